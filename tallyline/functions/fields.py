@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ColumnOrName, as_column
 
-# Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_QUOTED_TEXT = r'(?:[^"\n]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\n]*+)'
+# A quoted field with doubled quotes is a row of quoted stretches. Groups repeat possessively,
+# which keeps matching linear and off the stack on fields of any length.
+_FIELD = r'(?:(?:"[^"\n]*")++|[^",\n]*)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_AFTER_COMMA = rf',"?+((?<=,"){_QUOTED_TEXT}|[^,]*+)'
+_FIELD_AFTER_COMMA = r',"?+((?<=")[^"]*(?:""[^"]*)*+|[^,]*)'
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_TO_MILLIS = rf"\A{_DATE}T[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}(?:\z|\.[0-9]{{1,3}}+(?=[0-9]{{0,6}}\z))"
+_INTEGER = r"\A[+-]?\d+\z"
+_DATE = r"\A\d\d\d\d-\d\d-\d\d\z"
+_TIME = r"\A\d\d\d\d-\d\d-\d\dT\d\d?:\d\d:\d\d(?:\z|\.\d{1,9}\z)"
 
 
 def csv_fields(line: ColumnOrName) -> Column:
@@ -44,7 +44,7 @@ def parse_integer(text: ColumnOrName) -> Column:
 def parse_date(text: ColumnOrName) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text).try_cast("date")
+    return F.when(text.rlike(_DATE), text).try_cast("date")
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -53,4 +53,6 @@ def parse_time(text: ColumnOrName) -> Column:
     The hour may have one digit. A point and one to nine digits may follow, and are cut to
     milliseconds.
     """
-    return F.regexp_substr(as_column(text), F.lit(_TIME_TO_MILLIS)).try_cast("timestamp_ntz")
+    text = as_column(text)
+    to_millis = F.when(text.contains("."), F.left(text, F.instr(text, ".") + 3)).otherwise(text)
+    return F.when(text.rlike(_TIME), to_millis).try_cast("timestamp_ntz")

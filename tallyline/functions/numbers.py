@@ -53,10 +53,12 @@ def _shortest_scientific(number: Column) -> Column:
     """A one-element array with the shortest ``d.dddEx`` that reads back as ``number``.
 
     Before Java 19 the JVM's own exponent form can carry needless digits. It is kept unless a
-    shorter one exists.
+    shorter one exists. Floats lie twice as far apart above a power of two as below it, so the
+    shortest decimal may be the one nearest to a point slightly above the number.
     """
     own = number.cast("string")
-    candidates = F.array(*(F.format_string(f"%.{decimals}E", number) for decimals in range(8)))
+    layouts = " ".join(f"%1$.{decimals}E %2$.{decimals}E" for decimals in range(8))
+    candidates = F.split(F.format_string(layouts, number, number * (1 + 2**-26)), " ")
     shorter = F.filter(
         candidates, lambda text: (text.cast("float") == number) & (F.instr(text, "E") < F.instr(own, "E"))
     )

@@ -63,6 +63,11 @@ def since_epoch(time: ColumnOrName, unit: timedelta = MICROSECOND) -> Column:
     return elapsed(instant(EPOCH), time, unit)
 
 
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The inverse of ``since_epoch``."""
+    return instant(EPOCH) + F.lit(MICROSECOND) * as_column(micros)
+
+
 def to_zoned(time: ColumnOrName) -> Column:
     """The same instant as a ``timestamp``, the only type that a watermark accepts."""
     return F.timestamp_micros(since_epoch(time))
@@ -70,7 +75,7 @@ def to_zoned(time: ColumnOrName) -> Column:
 
 def from_zoned(time: ColumnOrName) -> Column:
     """The inverse of ``to_zoned``."""
-    return instant(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(time)
+    return from_epoch_micros(F.unix_micros(time))
 
 
 def date_time_text(time: ColumnOrName) -> Column:

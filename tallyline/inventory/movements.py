@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import narrow, ratio, widen
-from tallyline.functions.times import THIRTY_DAYS, elapsed, window_start
+from tallyline.functions.times import MICROSECOND, THIRTY_DAYS, from_epoch_micros, since_epoch, window_start
 from tallyline.inventory.feed import EVENT_ORDER, bare_readings
-from tallyline.operators.history import previous, scan_history
+from tallyline.operators.history import last_before, previous, scan_history
 
 
 def stock_movements(feed: DataFrame, size: timedelta = THIRTY_DAYS) -> DataFrame:
@@ -42,27 +42,25 @@ def time_weighted_means(
     A count holds until the item's next one, but no longer than ``max_hold``. A burst of counts
     therefore weighs no more than the time it covers.
     """
-    holds = scan_history(
-        bare_readings(feed), ["item_id"], EVENT_ORDER, backwards=True, next_time=previous("event_time")
-    ).select(
-        "item_id",
-        "qty",
-        F.col("event_time").alias("held_from"),
-        F.least("next_time", F.col("event_time") + F.lit(max_hold)).alias("held_until"),
-        window_start("event_time", size),
-    )
-    windows_later = F.explode(F.sequence(F.lit(0), elapsed("window_start", "held_until", size)))
-    window_end = F.col("window_start") + F.lit(size)
+    # Times are taken as microseconds, in which the arithmetic is several times cheaper.
+    width = size // MICROSECOND
+    readings = bare_readings(feed).withColumn("event_time", since_epoch("event_time"))
+    holds = scan_history(readings, ["item_id"], EVENT_ORDER, backwards=True, next_time=previous("event_time"))
+    held_from = F.col("event_time")
+    held_until = F.least("next_time", held_from + max_hold // MICROSECOND)
+    window_starts = F.sequence(held_from - F.pmod(held_from, F.lit(width)), held_until, F.lit(width))
     return (
-        holds.withColumn("windows_later", windows_later)
-        .withColumn("window_start", F.col("window_start") + F.lit(size) * F.col("windows_later"))
-        .withColumn("micros", elapsed(F.greatest("held_from", "window_start"), F.least("held_until", window_end)))
-        .groupBy("item_id", "window_start")
-        .agg(
-            ratio(F.sum(widen("qty") * F.col("micros")), F.sum("micros")).alias("mean_qty"),
-            (F.sum("micros") / 1e6).alias("held_seconds"),
+        holds.withColumn("start", F.explode(window_starts))
+        .withColumn("micros", F.least(held_until, F.col("start") + width) - F.greatest(held_from, "start"))
+        .where(F.col("micros") > 0)
+        .groupBy("item_id", "start")
+        .agg(F.sum(widen("qty") * F.col("micros")).alias("weighted"), F.sum("micros").alias("micros"))
+        .select(
+            "item_id",
+            from_epoch_micros("start").alias("window_start"),
+            ratio("weighted", "micros").alias("mean_qty"),
+            (F.col("micros") / 1e6).alias("held_seconds"),
         )
-        .where(F.col("held_seconds") > 0)
     )
 
 
@@ -78,7 +76,7 @@ def stockout_spells(feed: DataFrame) -> DataFrame:
         ["item_id"],
         EVENT_ORDER,
         backwards=True,
-        restocked=previous(with_stock),
+        restocked=last_before(with_stock),
         next_id=previous("reading_id"),
     )
     return (

@@ -15,15 +15,15 @@ from tallyline.operators.records import float_measure
 from tallyline.operators.windows import tumbling_window
 
 
-def keyed_report(records: DataFrame) -> DataFrame:
-    """Every record under its item id. Neither time nor quantity is checked."""
-    return records.select("item_id", record_line("item_id", "fields"))
+def keyed_report(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every record under its item id, with the columns ``keep``. Neither time nor quantity is checked."""
+    return records.select(*keep, "item_id", record_line("item_id", "fields"))
 
 
-def event_time_report(records: DataFrame) -> DataFrame:
-    """Every record that has a valid time, stamped with it."""
+def event_time_report(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every record that has a valid time, stamped with it, with the columns ``keep``."""
     return with_event_time(records).select(
-        "item_id", "event_time", stamped_record_line("item_id", "fields", "event_time")
+        *keep, "item_id", "event_time", stamped_record_line("item_id", "fields", "event_time")
     )
 
 

@@ -12,6 +12,8 @@ from tallyline.sources.scratch import materialize_measured
 QUARTERS = ("q1", "q2", "q3", "q4")
 
 _ATTEMPTS = 10
+# The centres have settled when none moves by more than this share of the shapes' spread.
+_SETTLED = 5e-4
 
 
 def seasonal_shapes(feed: DataFrame) -> DataFrame:
@@ -36,12 +38,16 @@ def seasonal_shapes(feed: DataFrame) -> DataFrame:
 
 def cluster_shapes(shapes: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
     """Add a k-means ``cluster_id`` from 0. All are used if there are that many distinct shapes."""
-    shapes, size = materialize_measured(shapes, items=F.count("*"))
+    spread = F.sqrt(sum(F.var_pop(name) for name in QUARTERS))
+    shapes, size = materialize_measured(shapes, items=F.count("*"), spread=spread)
     if size["items"] == 0:
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.array(*QUARTERS)))
+    # With one seeding step per cluster, even a rare shape among many copies gets a centre.
+    estimator = KMeans(k=n_clusters, initSteps=n_clusters, maxIter=200, predictionCol="cluster_id")
+    estimator.setTol(_SETTLED * min(size["spread"], 1))
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=n_clusters, predictionCol="cluster_id", maxIter=200, seed=seed + attempt).fit(points)
+        model = estimator.setSeed(seed + attempt).fit(points)
         n_used = sum(members > 0 for members in model.summary.clusterSizes)
         if n_used == n_clusters or n_used == shapes.select(*QUARTERS).distinct().count():
             return model.transform(points).drop("features")

@@ -9,8 +9,8 @@ from tallyline.functions.numbers import exact_sum
 from tallyline.functions.times import THIRTY_DAYS, instant
 from tallyline.inventory.parsing import classify_lines, parse_records, with_event_time
 from tallyline.operators.windows import tumbling_window
-from tallyline.sources.paths import check_output_path, escape_glob
-from tallyline.sources.text import number_lines, read_lines, read_written_lines, write_line_folders
+from tallyline.sources.paths import check_output_paths, escape_glob
+from tallyline.sources.text import number_lines, read_line_folders, read_lines, write_line_folders
 
 _LOADED, _QUARANTINED = "loaded", "quarantined"
 _ORIGIN = ("file_path", "line_no")
@@ -27,7 +27,7 @@ def load_readings(spark: SparkSession, input_path: str, output_path: str) -> Non
     Every line ends up exactly once, with its file and line number: in the typed table
     ``status=loaded`` or, with its reason, in ``status=quarantined``.
     """
-    check_output_path(spark, output_path, input_path)
+    check_output_paths(spark, [output_path], input_path)
     write_load(number_lines(read_lines(spark, input_path)), output_path)
 
 
@@ -79,7 +79,7 @@ def refile_by_window(
     Only the folders of the windows in the input are replaced, or with ``only_window_of`` just the
     one that holds that time. The input must therefore hold all records of those windows.
     """
-    check_output_path(spark, output_path, input_path)
+    check_output_paths(spark, [output_path], input_path)
     records = tumbling_window(with_event_time(parse_records(read_lines(spark, input_path))), size)
     if only_window_of is not None:
         moment = instant(only_window_of)
@@ -89,7 +89,7 @@ def refile_by_window(
 
 def read_window_folders(spark: SparkSession, path: str) -> DataFrame:
     """What ``refile_by_window`` wrote. A filter on ``window_start`` reads only the folders it needs."""
-    return read_written_lines(spark, path, "line string, window_start timestamp_ntz").select("window_start", "line")
+    return read_line_folders(spark, path, "window_start", "timestamp_ntz")
 
 
 def _read_load(spark: SparkSession, path: str) -> DataFrame:

@@ -33,9 +33,10 @@ def upsert_register(feed: DataFrame, path: str) -> DataFrame:
     Returns the merged register with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``.
     Only changed rows are written, and merging the same readings again changes nothing.
     """
+    newest = current_stock(feed).withColumnRenamed("event_time", "counted_at").select(*_REGISTER_COLUMNS)
     table = register_table(feed.sparkSession, path)
+    table.create(newest.schema)
     before = table.read().select("item_id", F.col("counted_at").alias("old_time"), F.lit(True).alias("was_stored"))
-    newest = current_stock(feed).withColumnRenamed("event_time", "counted_at")
     is_newer = F.col("old_time").isNull() | (F.col("old_time") < F.col("counted_at"))
     table.upsert(newest.join(before, "item_id", "left").where(is_newer).select(*_REGISTER_COLUMNS))
 

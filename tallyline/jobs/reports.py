@@ -2,46 +2,53 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.inventory import reports
 from tallyline.inventory.parsing import data_lines, parse_records
 from tallyline.operators.metrics import Metrics, observe
-from tallyline.sources.paths import check_output_path, join_path
+from tallyline.sources.paths import check_output_paths, join_path, require_path
 from tallyline.sources.scratch import store
 from tallyline.sources.text import ARRIVAL_ORDER, read_lines, write_lines
 
 
 @dataclass(frozen=True)
 class Report:
-    """How to get a report's rows from raw lines, and which of their columns is its text."""
+    """How to get a report's rows from the result of ``read_lines``, and which column is its text."""
 
     summary: str
     rows: Callable[[DataFrame], DataFrame]
     text_column: str = "report_line"
 
 
-def _on_records(report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    return lambda lines: report(parse_records(lines))
-
-
 REPORTS = {
-    "copy": Report("every line, unchanged", lambda lines: lines.select("line"), "line"),
-    "clean": Report("the data lines, without titles and headers", lambda lines: data_lines(lines).select("line"), "line"),
-    "keyed_report": Report("every record under its item id", _on_records(reports.keyed_report)),
-    "event_time": Report("every record with the time written in it", _on_records(reports.event_time_report)),
+    "copy": Report("every line, unchanged", lambda lines: lines, "line"),
+    "clean": Report("the data lines, without titles and headers", data_lines, "line"),
+    "keyed_report": Report(
+        "every record under its item id",
+        lambda lines: reports.keyed_report(parse_records(lines), keep=ARRIVAL_ORDER),
+    ),
+    "event_time": Report(
+        "every record with the time written in it",
+        lambda lines: reports.event_time_report(parse_records(lines), keep=ARRIVAL_ORDER),
+    ),
     "latest": Report(
-        "each item's last quantity to arrive", _on_records(partial(reports.latest_report, arrival=ARRIVAL_ORDER))
+        "each item's last quantity to arrive",
+        lambda lines: reports.latest_report(parse_records(lines), ARRIVAL_ORDER),
+    ),
+    "quantity_total": Report(
+        "the sum of each item's quantities",
+        lambda lines: reports.quantity_total_report(parse_records(lines)),
+    ),
+    "windowed_mean": Report(
+        "each item's mean per 30-day window",
+        lambda lines: reports.windowed_mean_report(parse_records(lines)),
     ),
-    "quantity_total": Report("the sum of each item's quantities", _on_records(reports.quantity_total_report)),
-    "windowed_mean": Report("each item's mean per 30-day window", _on_records(reports.windowed_mean_report)),
     "pairwise_mean": Report(
         "each item's pairwise average per 30-day window, which weighs later arrivals more",
-        _on_records(partial(reports.pairwise_mean_report, arrival=ARRIVAL_ORDER)),
+        lambda lines: reports.pairwise_mean_report(parse_records(lines), ARRIVAL_ORDER),
     ),
 }
 
@@ -59,42 +66,42 @@ def run_report(
 ) -> DataFrame:
     """Write the report ``name`` on the files at ``input_path``, and return its typed rows.
 
-    Files arrive in the order of their paths. Lines that a report cannot use are dropped. With
-    ``rows_path`` the typed rows are kept there as Parquet; without it, using the result computes
-    them again.
+    Files arrive in the order of their paths, and lines that a report cannot use are dropped. A
+    ``single_file`` lists records in the order they arrived, and items by id. With ``rows_path``
+    the typed rows are kept there as Parquet; without it, using the result computes them again.
     """
     report = _look_up(name)
-    check_output_path(spark, output_path, input_path)
-    if rows_path is not None:
-        check_output_path(spark, rows_path, input_path)
+    check_output_paths(spark, [output_path, rows_path], input_path)
     rows = report.rows(read_lines(spark, input_path))
+    order = [column for column in ARRIVAL_ORDER if single_file and column in rows.columns]
+    if not order:
+        rows = rows.drop(*ARRIVAL_ORDER)
     if rows_path is not None:
         rows = store(rows, rows_path)
-    write_lines(rows, output_path, report.text_column, single_file=single_file)
-    return rows
+    write_lines(rows, output_path, report.text_column, single_file=single_file, order=order)
+    return rows.drop(*order)
 
 
 def run_reports(
     spark: SparkSession, input_path: str, output_path: str, names: Sequence[str] = STANDARD_REPORTS
-) -> DataFrame:
-    """Write each named report to ``output_path/<name>``; return ``report`` and ``n_lines`` for each.
+) -> dict[str, int]:
+    """Write each named report to ``output_path/<name>``, and return how many lines each holds.
 
     All names and paths are checked before anything is written. The input is listed once, so all
     reports cover the same files even while new ones land.
     """
     chosen = {name: _look_up(name) for name in names}
-    if not output_path.strip():
-        raise ValueError("the output path is empty")
-    for name in chosen:
-        check_output_path(spark, join_path(output_path, name), input_path)
+    outputs = {name: join_path(require_path(output_path), name) for name in chosen}
+    check_output_paths(spark, outputs.values(), input_path)
 
     lines = read_lines(spark, input_path)
-    n_lines = []
+    n_lines = {}
     for name, report in chosen.items():
-        rows, written = observe(report.rows(lines), Metrics(counters={"n_lines": F.lit(1)}))
-        write_lines(rows, join_path(output_path, name), report.text_column)
-        n_lines.append(written.get["n_lines"])
-    return spark.createDataFrame(pa.table([list(chosen), n_lines], ["report", "n_lines"]), "report string, n_lines bigint")
+        text = report.rows(lines).select(report.text_column)
+        text, written = observe(text, Metrics(counters={"n_lines": F.lit(1)}))
+        write_lines(text, outputs[name], report.text_column)
+        n_lines[name] = written.get["n_lines"]
+    return n_lines
 
 
 def _look_up(name: str) -> Report:

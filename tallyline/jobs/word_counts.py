@@ -14,7 +14,7 @@ from tallyline.functions.times import HOUR
 from tallyline.operators.metrics import Metrics
 from tallyline.operators.windows import merge_windows, spread_event_time, tumbling_window
 from tallyline.operators.words import count_words_observed, text_metrics
-from tallyline.sources.paths import check_output_path
+from tallyline.sources.paths import check_output_paths
 from tallyline.sources.scratch import store
 from tallyline.sources.text import number_lines, read_lines, write_lines
 from tallyline.text.hourly import with_report_line
@@ -22,6 +22,10 @@ from tallyline.text.vocabulary import word_index
 
 logger = logging.getLogger(__name__)
 
+# The default lengths below which a word is small, without and with windows.
+SMALL_WORD_LIMIT = 9
+WINDOWED_SMALL_WORD_LIMIT = 6
+
 
 @dataclass(frozen=True)
 class WordCountRun:
@@ -35,7 +39,7 @@ def run_word_count(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    small_word_limit: int = 9,
+    small_word_limit: int = SMALL_WORD_LIMIT,
     *,
     single_file: bool = False,
     rows_path: str | None = None,
@@ -45,7 +49,7 @@ def run_word_count(
     The metrics are those of ``text_metrics``; small words are counted like any others. With
     ``rows_path`` the typed rows are kept there as Parquet.
     """
-    _check_outputs(spark, input_path, output_path, rows_path)
+    check_output_paths(spark, [output_path, rows_path], input_path)
     lines = read_lines(spark, input_path)
     metrics = text_metrics(small_word_limit)
     return write_word_counts(lines, output_path, metrics, single_file=single_file, rows_path=rows_path)
@@ -68,7 +72,7 @@ def run_windowed_word_count(
     seed: int = 0,
     *,
     span: timedelta = 2 * HOUR,
-    small_word_limit: int = 6,
+    small_word_limit: int = WINDOWED_SMALL_WORD_LIMIT,
     identity: Sequence[ColumnOrName] = (),
     single_file: bool = False,
     rows_path: str | None = None,
@@ -79,7 +83,7 @@ def run_windowed_word_count(
     seed and on ``identity``, columns over ``file_path`` and ``line_no``. By default these are the
     file's name and the line's number, so that moving the input changes nothing.
     """
-    _check_outputs(spark, input_path, output_path, rows_path)
+    check_output_paths(spark, [output_path, rows_path], input_path)
     stamped = spread_event_time(
         number_lines(read_lines(spark, input_path)),
         identity or [F.substring_index("file_path", "/", -1), "line_no"],
@@ -98,16 +102,10 @@ def write_word_index(lines: DataFrame, output_path: str) -> DataFrame:
 
     Each file is sorted by word, so that its statistics let a look-up skip nearly all of it.
     """
-    check_output_path(lines.sparkSession, output_path)
+    check_output_paths(lines.sparkSession, [output_path])
     return store(word_index(lines).sortWithinPartitions("word", "text_id"), output_path)
 
 
-def _check_outputs(spark: SparkSession, input_path: str, output_path: str, rows_path: str | None) -> None:
-    check_output_path(spark, output_path, input_path)
-    if rows_path is not None:
-        check_output_path(spark, rows_path, input_path)
-
-
 def _write(
     rows: DataFrame, observation: Observation, output_path: str, single_file: bool, rows_path: str | None
 ) -> WordCountRun:

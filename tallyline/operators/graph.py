@@ -1,16 +1,15 @@
 """Random-walk centrality on a weighted, directed graph."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach_summary
-from tallyline.sources.scratch import materialize_measured
+from tallyline.session import shuffle_partitions
+from tallyline.sources.scratch import materialize, materialize_measured
 
 MIN_HUB_LINKS = 4096
 
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 4
 
 
 def random_walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -28,79 +27,78 @@ def random_walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float
         raise ValueError(f"damping must lie in [0, 1), not {damping}")
     if not 1e-6 <= tolerance < 1:
         raise ValueError(f"the tolerance must lie in [0.000001, 1), not {tolerance}")
-    moves, size = materialize_measured(
-        _moves(links),
-        nodes=F.count_if("is_anchor"),
-        linked=F.count_if(F.col("is_anchor") & F.col("has_links")),
-        salts=F.max("n_salts"),
-    )
-    scores = moves.where("is_anchor").select("node", "n_salts", F.lit(1.0).alias("score"))
-    join_keys = ["node", "salt"] if (size["salts"] or 0) > 1 else ["node"]
-    total, linked = size["nodes"], size["linked"]
+    scores, moves, size = _prepare(links)
+    total, linked = size["total"], size["linked"]
     converged = size["nodes"] == 0
     while not converged:
         # Matching the jumps to the present total spares the many steps in which it would drift.
         jump = (total - damping * linked) / size["nodes"]
+        scores = scores.withColumn("score", F.col("score") / jump)
         for _ in range(_STEPS_PER_PASS):
-            scores = _step(scores, moves, join_keys, damping, jump)
-        scores, state = materialize_measured(
-            scores,
-            total=F.sum("score"),
-            linked=F.sum(F.when(F.col("has_links"), F.col("score")).otherwise(0.0)),
-            change=F.max(F.abs(F.col("score") - F.col("old_score"))),
-        )
+            scores = _step(scores, moves, damping, salted=size["hubs"] > 0)
+        change = F.max(F.abs(F.col("score") - F.col("old_score")))
+        scores, state = materialize_measured(scores, change=change, **_score_totals())
         total, linked = state["total"], state["linked"]
-        converged = state["change"] <= jump * tolerance / (2 + tolerance)
+        converged = state["change"] <= tolerance / (2 + tolerance)
     return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
 
 
-def _moves(links: DataFrame) -> DataFrame:
-    """Each link with its ``share`` of its node's weight, and an anchor from each node to itself.
+def _score_totals() -> dict[str, Column]:
+    return {"total": F.sum("score"), "linked": F.sum(F.when(F.col("has_links"), F.col("score")).otherwise(0))}
+
+
+def _prepare(links: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """The nodes with a first guess at their scores, the moves between them, and totals of the nodes.
 
-    Anchors carry no weight. They give every node a row in every step without an outer join.
-    The links of a hub, a node with more than a shuffle partition's worth, are spread by salt.
+    A move is a link with its ``share`` of its node's weight, or an anchor with no share from a
+    node to itself. Anchors give every node a row in every step without an outer join. The links
+    of a hub, a node with more than a shuffle partition's worth, are spread by salt.
     """
     links, size = materialize_measured(links.withColumnRenamed("source", "node"), links=F.count("*"))
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links_per_salt = max(size["links"] / partitions, MIN_HUB_LINKS)
-    real = F.col("target").isNotNull()
-    nodes = links.groupBy("node").agg(
-        F.sum(F.when(real, F.col("weight"))).alias("out_weight"), F.count("*").alias("n_rows")
+    links_per_salt = max(size["links"] / shuffle_partitions(links.sparkSession), MIN_HUB_LINKS)
+    is_link = F.col("target").isNotNull()
+    nodes, size = materialize_measured(
+        links.groupBy("node").agg(
+            F.sum(F.when(is_link, F.col("weight"))).alias("out_weight"),
+            F.sum("weight").cast("double").alias("score"),
+            F.bool_or(is_link).alias("has_links"),
+            F.count("*").alias("n_rows"),
+            F.ceil(F.count("*") / links_per_salt).alias("n_salts"),
+        ),
+        nodes=F.count("*"),
+        hubs=F.count_if(F.col("n_salts") > 1),
+        **_score_totals(),
     )
-    n_salts = F.ceil(F.col("n_rows") / links_per_salt)
-    weighted = attach_summary(links.where(real), nodes, ["node"]).select(
+    weighted = attach_summary(links.where(is_link), nodes, ["node"]).select(
         "node",
         "target",
-        F.pmod(F.xxhash64("target"), n_salts).alias("salt"),
+        F.pmod(F.xxhash64("target"), "n_salts").alias("salt"),
         (F.col("weight") / F.col("out_weight")).alias("share"),
-        F.lit(False).alias("is_anchor"),
     )
-    anchors = nodes.select(
-        "node",
-        F.col("node").alias("target"),
-        F.lit(0).alias("salt"),
-        F.lit(0.0).alias("share"),
-        F.lit(True).alias("is_anchor"),
-        F.col("out_weight").isNotNull().alias("has_links"),
-        n_salts.alias("n_salts"),
-    )
-    return weighted.unionByName(anchors, allowMissingColumns=True)
+    anchors = nodes.select("node", F.col("node").alias("target"), F.lit(0), F.lit(0.0))
+    # Catalyst would infer this filter for all steps but the last, whose shuffle then could not be shared.
+    return nodes, materialize(weighted.union(anchors)).where(is_link), size
 
 
-def _step(scores: DataFrame, moves: DataFrame, join_keys: Sequence[str], damping: float, jump: float) -> DataFrame:
-    """One step of the walk.
+def _step(scores: DataFrame, moves: DataFrame, damping: float, salted: bool) -> DataFrame:
+    """One step of the walk, scaled so that jumps bring 1 to each node.
 
     The steps of a pass share one shuffle of the moves. Without hubs, the scores leave each step
     partitioned as the next one needs them.
     """
-    salts = [F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")] if "salt" in join_keys else []
+    if salted:
+        scores = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("share") == 0, F.col(name)))
+
     return (
-        moves.join(scores.select("node", "score", *salts).hint("shuffle_hash"), list(join_keys))
+        moves.join(scores.hint("shuffle_hash"), ["node", "salt"] if salted else ["node"])
         .groupBy(F.col("target").alias("node"))
         .agg(
-            (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("is_anchor"), F.col("score"))).alias("old_score"),
-            F.max("has_links").alias("has_links"),
-            F.max("n_salts").alias("n_salts"),
+            (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+            own("score").alias("old_score"),
+            own("has_links").alias("has_links"),
+            own("n_salts").alias("n_salts"),
         )
     )

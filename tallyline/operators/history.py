@@ -7,11 +7,13 @@ gives the same results, but cuts every hot key's history into even slices:
    every row takes part in the scan, and the result is the same wherever they fall.
 2. The window runs within each slice. This is the only shuffle of the rows.
 3. Each slice of a hot key is summed up in one row. The same window over those rows tells each
-   slice what lies before it.
+   slice what lies before it. A cut is the last row of its slice, so a scan that looks back only
+   one row needs nothing but the cuts.
 """
 
+import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,15 +28,26 @@ _SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function that can be computed slice by slice."""
+    """A window function of ``value`` that can be computed slice by slice.
+
+    ``over`` applies it to the rows of a slice, and again to the slices of a key. ``sum_up`` reduces
+    a slice to one value, given the aggregate that finds its last. ``join`` combines the result
+    within a slice with what is carried into it, which is null for a key that was not cut.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
     sum_up: Callable[[Column, Callable[[Column], Column]], Column]
     join: Callable[[Column, Column], Column]
+    needs_whole_slices: bool = True
+
 
+def previous(column: str) -> Scan:
+    """The value in the row before; null for a key's first row. The column must hold no nulls."""
+    return replace(last_before(column), needs_whole_slices=False)
 
-def previous(value: ColumnOrName) -> Scan:
+
+def last_before(value: ColumnOrName) -> Scan:
     """The nearest non-null value among the rows before; null if there is none."""
     return Scan(
         as_column(value),
@@ -97,7 +110,7 @@ def scan_history(
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order))
     scanned = {name: scan.over(scan.value, within_slice) for name, scan in scans.items()}
     single_rows = df.withColumn("copies", F.lit(1).cast("long"))
-    cuts = _find_cuts(df, keys, order)
+    cuts = _find_cuts(single_rows, keys, order, backwards)
     if cuts is None:
         return single_rows.withColumn("_slice", F.lit(0)).withColumns(scanned).drop("_slice")
 
@@ -107,9 +120,10 @@ def scan_history(
 
     over_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
     carries = {f"_carried_{name}": scan for name, scan in scans.items()}
+    whole_slices = any(scan.needs_whole_slices for scan in scans.values())
+    hot_rows = cuts.assign(single_rows, "inner") if whole_slices else cuts.slice_ends()
     carried = (
-        cuts.assign(single_rows, "inner")
-        .groupBy(*keys, "_slice")
+        hot_rows.groupBy(*keys, "_slice")
         .agg(*(scan.sum_up(scan.value, last).alias(name) for name, scan in carries.items()))
         .withColumns({name: scan.over(F.col(name), over_slices) for name, scan in carries.items()})
     )
@@ -127,25 +141,34 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted cut points of each hot key: about ``slice_count`` in all, whatever the input."""
+    """The sorted rows at which each hot key is cut: about ``slice_count`` in all, whatever the input."""
 
     by_key: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    backwards: bool
     most_per_key: int
     piled: bool
 
+    def slice_ends(self) -> DataFrame:
+        """The row that ends each slice, and an empty one for each key's final slice, which no cut ends."""
+        final = F.lit(0) if self.backwards else F.array_size("_cuts")
+        ends = self.assign(self.by_key.select(F.inline("_rows")), "inner")
+        return ends.unionByName(self.by_key.select(*self.keys, final.alias("_slice")), allowMissingColumns=True)
+
     def assign(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add ``_slice``, the number of the key's cuts at or before the row, by binary search."""
-        rows = join_on_keys(rows, self.by_key, self.keys, how, broadcast=True).withColumn("_slice", F.lit(0))
+        """Add ``_slice``, the number of the key's cuts that sort before the row, by binary search."""
+        rows = join_on_keys(rows, self.by_key.select(*self.keys, "_cuts"), self.keys, how, broadcast=True)
+        rows = rows.withColumn("_slice", F.lit(0))
+        sorts_before = operator.le if self.backwards else operator.lt
         for bit in reversed(range(self.most_per_key.bit_length())):
             further = F.col("_slice") + 2**bit
-            passed = F.get("_cuts", further - 1) <= F.struct(*self.order)
+            passed = sorts_before(F.get("_cuts", further - 1), F.struct(*self.order))
             rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
         return rows.drop("_cuts")
 
 
-def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], backwards: bool) -> _Cuts | None:
     spark = df.sparkSession
     n_rows = df.count()
     if n_rows <= MIN_SLICE_ROWS:
@@ -153,21 +176,18 @@ def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cut
     slice_rows = max(n_rows // slice_count(spark), MIN_SLICE_ROWS)
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     found = (
-        df.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(fraction=samples_per_slice / slice_rows, seed=0)
-        .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        df.sample(fraction=samples_per_slice / slice_rows, seed=0)
+        .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_nth") % samples_per_slice == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_n_found"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"),
+            F.collect_list(F.struct(*df.columns)).alias("_rows"),
+        )
     )
     table = found.toArrow()
     if table.num_rows == 0:
         return None
     n_distinct = [len(cuts) for cuts in table["_cuts"]]
-    return _Cuts(
-        by_key=spark.createDataFrame(table, found.schema).drop("_n_found"),
-        keys=keys,
-        order=order,
-        most_per_key=max(n_distinct),
-        piled=n_distinct != table["_n_found"].to_pylist(),
-    )
+    piled = n_distinct != [len(rows) for rows in table["_rows"]]
+    return _Cuts(spark.createDataFrame(table, found.schema), keys, order, backwards, max(n_distinct), piled)

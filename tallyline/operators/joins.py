@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tallyline.session import shuffle_partitions
 from tallyline.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 64 * 2**20
@@ -21,7 +22,7 @@ def slice_count(spark: SparkSession) -> int:
 
     A key is hot when it fills more than one slice, so this also bounds the number of hot keys.
     """
-    return min(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SLICES)
+    return min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
 
 
 def row_bytes(df: DataFrame) -> Column:

@@ -38,8 +38,9 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
         .withColumn("merger", F.spark_partition_id() % _MERGERS)
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Without a grouping key, an empty input would still give a sketch, and one that cannot be read.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select(F.inline(candidates).alias(column, "approx_count"), "total")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ColumnOrName
-from tallyline.functions.times import MILLISECOND, instant, window_start
+from tallyline.functions.times import MILLISECOND, fixed_window, instant
 
 WINDOW_COLUMNS = ("window_start", "window_end", "window_last")
 
@@ -18,10 +18,9 @@ def tumbling_window(df: DataFrame, size: timedelta, time: str = "event_time") ->
     Windows are half-open and aligned to the Unix epoch, also before it. Rows without a time
     belong to no window and are dropped.
     """
-    end = F.col("window_start") + F.lit(size)
-    return df.withColumn("window_start", window_start(time, size)).withColumns(
-        {"window_end": end, "window_last": end - F.lit(MILLISECOND)}
-    )
+    window = fixed_window(time, size)
+    bounds = (window["start"], window["end"], window["end"] - F.lit(MILLISECOND))
+    return df.withColumns(dict(zip(WINDOW_COLUMNS, bounds, strict=True)))
 
 
 def merge_windows(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY
-from tallyline.jobs.word_counts import write_word_counts
+from tallyline.jobs.word_counts import SMALL_WORD_LIMIT, write_word_counts
 from tallyline.operators import words
 from tallyline.operators.metrics import Metrics
 from tallyline.operators.windows import tumbling_window
@@ -13,8 +13,6 @@ from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table
 from tallyline.text import hourly
 
-SMALL_WORD_LIMIT = 9
-
 _LINE_SIZES = ("sum_bytes", "min_bytes", "max_bytes")
 
 

@@ -1,0 +1,19 @@
+"""What all streams of arriving files have in common."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from tallyline.session import apply_defaults
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file once, oldest first. Files must appear whole, as by a rename.
+
+    By default Spark would silently skip a file that is dated a week before the newest, which a
+    late report that keeps its modification time often is.
+    """
+    # Spark looks a batch's files up again, and by default spends a whole task on each.
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    apply_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

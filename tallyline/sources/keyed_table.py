@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.sources.paths import escape_glob, join_path, locate
+from tallyline.sources.paths import escape_glob, join_path, locate, require_path
 
 _LAYERS_PER_MERGE = 8
 
@@ -42,10 +42,8 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge: Sequence[Column] = ()):
-        if not path:
-            raise ValueError("the table's path is empty")
         self._spark = spark
-        self._path = path
+        self._path = require_path(path)
         self._keys = list(keys)
         self._merge = list(merge)
         self._written: list[str] = []

@@ -1,5 +1,7 @@
 """Path checks that work on any file system Spark can reach."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(location)
 
 
+def matches_anything(spark: SparkSession, glob: str) -> bool:
+    file_system, pattern = locate(spark, glob)
+    return bool(file_system.globStatus(pattern))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
@@ -35,16 +42,31 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"no such folder: {path}")
 
 
-def check_output_path(spark: SparkSession, output_path: str, input_path: str | None = None) -> None:
-    """Refuse an output path whose replacement would destroy anything but earlier output."""
-    if not output_path or output_path.isspace():
+def require_path(path: str) -> str:
+    """Refuse an empty path, which would name the root or the working folder once it is joined."""
+    if not path.strip():
         raise ValueError("the output path is empty")
-    file_system, output = locate(spark, output_path)
-    if input_path is not None:
-        source = locate(spark, input_path)[1].toString()
-        if join_path(source, "").startswith(join_path(output.toString(), "")):
-            raise ValueError(f"the output path {output_path} holds the input {input_path}")
-    if file_system.exists(output) and len(file_system.listStatus(output)) > 0:
-        traces = locate(spark, join_path(escape_glob(output_path), _SPARK_OUTPUT))[1]
-        if not file_system.globStatus(traces):
-            raise ValueError(f"the output path {output_path} holds something other than Spark output")
+    return path
+
+
+def check_output_paths(spark: SparkSession, outputs: Iterable[str | None], input_path: str | None = None) -> None:
+    """Refuse output paths whose replacement would destroy anything but their own earlier output.
+
+    ``None`` stands for an output that is not wanted.
+    """
+    outputs = [require_path(path) for path in outputs if path is not None]
+    involved = outputs if input_path is None else [*outputs, input_path]
+    full_paths = [join_path(locate(spark, path)[1].toString(), "") for path in involved]
+    for place, path in enumerate(outputs):
+        for other, full_path in enumerate(full_paths):
+            if other != place and full_path.startswith(full_paths[place]):
+                raise ValueError(f"the output path {path} holds {involved[other]}, which the job also uses")
+        if not _is_replaceable(spark, path):
+            raise ValueError(f"the output path {path} holds something other than Spark output")
+
+
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location) or not file_system.listStatus(location):
+        return True
+    return matches_anything(spark, join_path(escape_glob(path), _SPARK_OUTPUT))

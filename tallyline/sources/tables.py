@@ -6,7 +6,8 @@ and the same table can be read as a stream.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.paths import escape_glob, join_path, locate
+from tallyline.sources.arrivals import file_stream
+from tallyline.sources.paths import escape_glob, join_path, matches_anything
 
 SCHEMAS = {
     "report_lines": "file_id bigint, line_no bigint, line string",
@@ -27,19 +28,23 @@ SCHEMAS = {
 LINE_ORDER = ("file_id", "line_no")
 
 
+def read_rows(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Read a Parquet file, folder or glob that has the columns of the table ``layout``."""
+    return spark.read.schema(SCHEMAS[layout]).parquet(path)
+
+
+def stream_rows(spark: SparkSession, path: str, layout: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder or glob, as a stream that takes each once."""
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[layout]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(escape_glob(data_dir), f"{name}.parquet"))
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table as a stream that picks up each of its files once, oldest first."""
-    file_system, table = locate(spark, join_path(data_dir, f"{name}.parquet"))
-    if not file_system.exists(table):
-        raise FileNotFoundError(f"no such table: {table.toString()}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return read_rows(spark, join_path(escape_glob(data_dir), f"{name}.parquet"), name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream takes a folder or a glob but not a file, so the name is given as a one-choice glob.
-    return reader.parquet(join_path(escape_glob(data_dir), f"{{{name}.parquet}}"))
+    table = join_path(escape_glob(data_dir), f"{{{name}.parquet}}")
+    if not matches_anything(spark, table):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+    return stream_rows(spark, table, name)

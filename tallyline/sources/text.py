@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach_summary
-from tallyline.sources.paths import check_output_path, escape_glob, join_path, locate, require_folder
+from tallyline.session import apply_defaults
+from tallyline.sources.arrivals import file_stream
+from tallyline.sources.paths import check_output_paths, escape_glob, join_path, locate, matches_anything, require_folder
 
 # Sorting by these columns of ``read_lines`` gives file after file by path, and line after line.
 ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
@@ -29,15 +31,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder or glob, as a stream of ``line`` and ``file_path``.
-
-    Files must appear whole, for instance by a rename. They are read however old their
-    modification time is; by default Spark would skip those a week older than the newest.
-    """
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader.text(path, lineSep="\n"))
+    """The text files that arrive in a folder or glob, as a stream of ``line`` and ``file_path``."""
+    return _lines(file_stream(spark, files_per_batch).text(path, lineSep="\n"))
 
 
 def with_scan_id(lines: DataFrame) -> DataFrame:
@@ -52,7 +47,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     split the lines of the splits before. So no line is shuffled, and a huge file is numbered by
     as many tasks as it has splits.
     """
-    _pin_split_size(lines.sparkSession)
+    # Unless this is set, each scan sizes its splits by the cores then alive, and the two could differ.
+    spark = lines.sparkSession
+    apply_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
     split = ["file_path", "split_start"]
     up_to_split = Window.partitionBy("file_path").orderBy("split_start")
     splits = (
@@ -77,8 +74,7 @@ def scan_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     require_folder(spark, folder)
     subfolders, _, name_glob = glob.rpartition("/")
     parents = join_path(escape_glob(folder), subfolders)
-    file_system, parents_glob = locate(spark, parents)
-    if not file_system.globStatus(parents_glob):
+    if not matches_anything(spark, parents):
         return spark.createDataFrame([], "file_path string, line_no bigint, line string")
 
     # Listing a folder once is far cheaper than Spark's look-up of every file that a glob matches.
@@ -98,7 +94,7 @@ def write_lines(
     With ``single_file`` the folder gets one part file, sorted by ``order`` or else by the lines
     themselves. One task writes it, so it is meant for small reports.
     """
-    check_output_path(df.sparkSession, path)
+    check_output_paths(df.sparkSession, [path])
     if single_file:
         df = df.coalesce(1).sortWithinPartitions(*(order or [column]))
     df.select(column).write.mode("overwrite").text(path)
@@ -106,14 +102,23 @@ def write_lines(
 
 def write_line_folders(df: DataFrame, path: str, folder_column: str, column: str = "line") -> None:
     """Write one text folder per value of ``folder_column``, replacing only those folders."""
-    check_output_path(df.sparkSession, path)
+    check_output_paths(df.sparkSession, [path])
     writer = df.select(folder_column, column).write.partitionBy(folder_column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
 
 
-def read_written_lines(spark: SparkSession, path: str, schema: str = "line string") -> DataFrame:
-    """Read back text output byte for byte. Name a folder column in ``schema`` to get it too."""
-    return spark.read.schema(schema).text(escape_glob(path), lineSep="\n")
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read back what ``write_lines`` wrote, keeping every carriage return."""
+    return spark.read.schema("line string").text(escape_glob(path), lineSep="\n")
+
+
+def read_line_folders(spark: SparkSession, path: str, folder_column: str, folder_type: str) -> DataFrame:
+    """Read back what ``write_line_folders`` wrote. A filter on the folder column skips whole folders."""
+    require_folder(spark, path)
+    schema = f"{folder_column} {folder_type}, line string"
+    if not matches_anything(spark, join_path(escape_glob(path), f"{folder_column}=*")):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(escape_glob(path), lineSep="\n").select(folder_column, "line")
 
 
 def _lines(files: DataFrame) -> DataFrame:
@@ -128,13 +133,3 @@ def _lines(files: DataFrame) -> DataFrame:
 def _decoded(uri: Column) -> Column:
     """Undo a URI's percent escapes. A plus sign in a path is a plus sign, not a space."""
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-
-
-def _pin_split_size(spark: SparkSession) -> None:
-    """Make two scans split their files alike, even if executors come or go between them.
-
-    Unless this setting is given, Spark derives it anew for each scan from the cores then alive.
-    """
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)

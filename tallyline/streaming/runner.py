@@ -1,15 +1,14 @@
 """Starting a stream whose checkpoint lies beside its result, so that the two cannot get out of step."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyline.functions.times import duration_text
+from tallyline.session import temporary_defaults
 from tallyline.sources.keyed_table import KeyedTable
-from tallyline.sources.paths import escape_glob, join_path
+from tallyline.sources.paths import escape_glob, join_path, require_path
 
 # Most streams here never forget a key, so their state belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -22,15 +21,14 @@ _STATE_DEFAULTS = {
 
 
 def result_path(folder: str) -> str:
-    if not folder.strip():
-        raise ValueError("the stream's folder is empty")
-    return join_path(folder, "result")
+    return join_path(require_path(folder), "result")
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: timedelta | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", join_path(folder, "checkpoint"))
     trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
-    with _state_defaults(spark):
+    # A query copies the session's settings as it starts.
+    with temporary_defaults(spark, _STATE_DEFAULTS):
         return writer.trigger(**trigger).start()
 
 
@@ -52,16 +50,3 @@ def start_appends(rows: DataFrame, folder: str, every: timedelta | None) -> Stre
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(escape_glob(result_path(folder)))
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session does not set. A query copies its settings as it starts."""
-    missing = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

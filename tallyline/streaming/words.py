@@ -1,12 +1,13 @@
 """Word counts over a stream of lines."""
 
-from datetime import timedelta
+import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.functions.times import HOUR, duration_text, fixed_window, from_zoned, to_zoned
+from tallyline.functions.times import EPOCH, HOUR, duration_text, fixed_window, from_zoned, to_zoned
 from tallyline.operators.metrics import Metrics
 from tallyline.operators.words import count_and_measure, count_words
 from tallyline.sources.keyed_table import KeyedTable
@@ -46,14 +47,17 @@ def start_closed_windows(
     A window closes when some line's ``event_time`` is at least ``wait`` past its end. Lines that
     come for it after that may be dropped.
     """
+    # Spark's watermark starts in 1970 and would drop all that is older. The clock that it sees
+    # therefore runs a whole number of windows ahead.
+    ahead = F.lit(math.ceil((EPOCH - datetime.min) / size) * size)
     windowed = (
         lines.where(F.isnotnull("event_time") & F.isnotnull("line"))
-        .select(to_zoned("event_time").alias("event_time"), "line")
+        .select(to_zoned(F.col("event_time") + ahead).alias("event_time"), "line")
         .withWatermark("event_time", duration_text(wait))
         .withColumn("window", fixed_window("event_time", size))
     )
     counts = count_words(windowed, by=["window"])
-    closed = counts.select(from_zoned("window.start").alias("window_start"), "word", "word_count")
+    closed = counts.select((from_zoned("window.start") - ahead).alias("window_start"), "word", "word_count")
     return start_appends(closed, folder, every)
 
 

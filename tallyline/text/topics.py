@@ -1,11 +1,13 @@
 """Topics learnt from the word counts of each text, by latent Dirichlet allocation."""
 
 from dataclasses import dataclass
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -13,17 +15,23 @@ from tallyline.functions.words import ascii_lower
 from tallyline.operators.aggregates import top_per_group
 from tallyline.operators.joins import attach_summary
 from tallyline.operators.words import count_words
-from tallyline.sources.paths import escape_glob, join_path
-from tallyline.sources.scratch import materialize, materialize_measured, scratch_folder
+from tallyline.session import shuffle_partitions
+from tallyline.sources.paths import escape_glob
+from tallyline.sources.scratch import materialize, materialize_measured, scratch_folder, store
 
-_RARE_WORDS = 0
+# LDA tends to settle with two themes in one topic and another topic empty. Fitting more topics
+# than are wanted, and then joining the most alike, avoids that.
+_SPARE_FACTOR = 2
+
+# An evenly spread word scores 1, and one that keeps to half of the collection scores 2.
+_MIN_CLUSTERING = 1.5
 
 
 @dataclass(frozen=True)
 class Topics:
     """``mixtures`` has ``text_id``, ``topic_id`` and ``topic_share``, which adds up to 1 per text.
 
-    ``leading_words`` has ``topic_id``, ``word_rank``, ``word`` and the word's ``probability``.
+    ``leading_words`` has ``topic_id``, ``word_rank``, ``word`` and ``relevance``.
     """
 
     mixtures: DataFrame
@@ -42,89 +50,132 @@ def learn_topics(
     lines: DataFrame,
     n_topics: int = 8,
     n_leading_words: int = 10,
-    vocabulary_size: int = 8192,
-    iterations: int = 20,
+    n_features: int = 4096,
+    iterations: int = 10,
     seed: int = 0,
 ) -> Topics:
-    """Learn topics from all words of all texts, ignoring ASCII case.
+    """Learn topics from the words that cluster in some texts, ignoring ASCII case.
 
-    The ``vocabulary_size`` most frequent words are features of their own, and all rarer words
-    share one. That bounds the model and each text's vector, however long the text. A text
-    without words gets an even mixture.
+    Those words are hashed into ``n_features``, which bounds the model and each text's vector
+    without capping the vocabulary. A text that has none of them gets an even mixture.
     """
     counts = materialize(count_words(lines.withColumn("line", ascii_lower("line")), by=["text_id"]))
-    vocabulary, size = materialize_measured(_vocabulary(counts, vocabulary_size), words=F.count("*"))
-    vectors = _count_vectors(counts, vocabulary, size["words"] + 1)
-    if size["words"]:
-        estimator = LDA(
-            k=n_topics,
-            maxIter=iterations,
-            seed=seed,
-            subsamplingRate=1.0,
-            learningOffset=1e-3,
-            optimizeDocConcentration=False,
-        )
-        model = estimator.fit(vectors)
-        shares = model.transform(vectors).select("text_id", vector_to_array(F.col("topicDistribution")).alias("shares"))
-        terms = model.describeTopics(size["words"] + 1)
+    texts, size = materialize_measured(
+        counts.groupBy("text_id").agg(F.count("*").alias("n_rows"), F.sum("word_count").alias("n_words")),
+        words=F.sum("n_words"),
+    )
+    vectors = _count_vectors(_clustered_words(counts, texts, size["words"]), n_features)
+    names = [f"share_{topic}" for topic in range(n_topics)]
+    if vectors.isEmpty():
+        fitted = vectors.select("text_id", *(F.lit(1 / n_topics).alias(name) for name in names))
     else:
-        shares = vectors.select("text_id", F.lit(None).cast("array<double>").alias("shares"))
-        terms = lines.sparkSession.createDataFrame([], "topic int, termIndices array<int>, termWeights array<double>")
-
-    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    texts = lines.select("text_id").distinct().join(shares, "text_id", "left")
-    mixtures = texts.select("text_id", F.posexplode(F.coalesce("shares", even)).alias("topic_id", "topic_share"))
-    return Topics(mixtures, _leading_words(terms, vocabulary, n_leading_words))
-
-
-def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """The most frequent words, each with a ``feature`` number from 1 and its texts as ``n_rows``."""
-    by_frequency = [F.desc("total"), "word"]
-    return (
-        counts.groupBy("word")
-        .agg(F.sum("word_count").alias("total"), F.count("*").alias("n_rows"))
-        .orderBy(*by_frequency)
-        .limit(size)
-        .select("word", "n_rows", F.row_number().over(Window.orderBy(*by_frequency)).alias("feature"))
+        fitted = _fit_shares(vectors, names, iterations, seed)
+
+    all_texts = lines.select("text_id").distinct().join(texts, "text_id", "left")
+    shares, topic_sizes = materialize_measured(
+        all_texts.join(fitted, "text_id", "left").fillna(1 / n_topics, names),
+        **{name: F.sum(F.col(name) * F.col("n_words")) / F.sum("n_words") for name in names},
     )
+    mixtures = shares.select("text_id", F.posexplode(F.array(*names)).alias("topic_id", "topic_share"))
+    return Topics(mixtures, _leading_words(counts, shares, topic_sizes, n_leading_words))
 
 
-def _count_vectors(counts: DataFrame, vocabulary: DataFrame, n_features: int) -> DataFrame:
-    """Each text's counts as a sparse vector.
+def _clustered_words(counts: DataFrame, texts: DataFrame, all_words: int | None) -> DataFrame:
+    """The counts of the words that are clearly more common beside themselves than in the collection.
 
-    No built-in function makes one, but Parquet written in a vector's layout reads back as such.
+    A word that is spread evenly, as function words are, says nothing about a text's topics.
     """
-    entries = (
-        attach_summary(counts, vocabulary, ["word"])
-        .groupBy("text_id", F.coalesce("feature", F.lit(_RARE_WORDS)).alias("feature"))
-        .agg(F.sum("word_count").cast("double").alias("count"))
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("entries"))
+    count = F.col("word_count")
+    rate_beside_itself = F.sum(count * F.try_divide(count - 1, F.col("n_words") - 1)) / F.sum(count)
+    clustering = rate_beside_itself * F.lit(all_words) / F.sum(count)
+    words = (
+        attach_summary(counts, texts, ["text_id"])
+        .groupBy("word")
+        .agg(F.count("*").alias("n_rows"), (clustering > _MIN_CLUSTERING).alias("is_clustered"))
     )
+    return attach_summary(counts, words, ["word"]).where("is_clustered")
+
+
+def _count_vectors(counts: DataFrame, n_features: int) -> DataFrame:
+    """Each text's hashed counts as the sparse vector ``features``.
+
+    No built-in function makes such a vector, but Parquet written in its layout reads back as one.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("feature", "count")))
     sparse_vector = F.struct(
         F.lit(0).cast("byte").alias("type"),
         F.lit(n_features).alias("size"),
-        F.col("entries.feature").alias("indices"),
-        F.col("entries.count").alias("values"),
+        entries["feature"].alias("indices"),
+        entries["count"].alias("values"),
     )
     spark = counts.sparkSession
-    path = join_path(scratch_folder(spark, "vectors"), "rows")
-    entries.select("text_id", sparse_vector.alias("features")).write.parquet(path)
-    schema = StructType([counts.schema["text_id"], StructField("features", VectorUDT())])
+    vectors = (
+        counts.groupBy("text_id", F.pmod(F.hash("word"), F.lit(n_features)).alias("feature"))
+        .agg(F.sum("word_count").cast("double").alias("count"))
+        # Fitting costs far more per byte than Spark assumes, so small partitions are not merged.
+        .repartition(shuffle_partitions(spark), "text_id")
+        .groupBy("text_id")
+        .agg(sparse_vector.alias("features"))
+    )
+    path = scratch_folder(spark, "vectors")
+    store(vectors, path)
+    schema = StructType([vectors.schema["text_id"], StructField("features", VectorUDT())])
     return spark.read.schema(schema).parquet(escape_glob(path))
 
 
-def _leading_words(terms: DataFrame, vocabulary: DataFrame, limit: int) -> DataFrame:
-    """Rank each topic's words by how much likelier they are there than in the average topic.
+def _fit_shares(vectors: DataFrame, names: list[str], iterations: int, seed: int) -> DataFrame:
+    """Each text's share of every topic, in the columns ``names``, the largest topic first."""
+    model = LDA(
+        k=_SPARE_FACTOR * len(names),
+        maxIter=iterations,
+        seed=seed,
+        subsamplingRate=1.0,
+        learningOffset=1e-3,
+        optimizeDocConcentration=False,
+    ).fit(vectors)
+    groups = _join_alike(model.topicsMatrix().toArray().T, len(names))
+    shares = (sum(F.col("parts")[part] for part in group) for group in groups)
+    parts = model.transform(vectors).withColumn("parts", vector_to_array(F.col("topicDistribution")))
+    return parts.select("text_id", *(share.alias(name) for share, name in zip(shares, names, strict=True)))
+
+
+def _join_alike(weights: np.ndarray, n_groups: int) -> list[tuple[int, ...]]:
+    """Group the rows of a topic-by-feature matrix, each time joining the pair that loses least likelihood."""
+
+    def likelihood(row: np.ndarray) -> float:
+        return row @ np.log(row / row.sum())
+
+    groups = {(topic,): row for topic, row in enumerate(weights)}
 
-    By probability alone, every topic would be led by the commonest words of the language.
+    def loss(pair: tuple) -> float:
+        first, second = map(groups.get, pair)
+        return likelihood(first) + likelihood(second) - likelihood(first + second)
+
+    while len(groups) > n_groups:
+        first, second = min(combinations(groups, 2), key=loss)
+        groups[first + second] = groups.pop(first) + groups.pop(second)
+    return sorted(groups, key=lambda group: -groups[group].sum())
+
+
+def _leading_words(counts: DataFrame, texts: DataFrame, topic_sizes: dict[str, float], limit: int) -> DataFrame:
+    """Rank the whole vocabulary per topic.
+
+    A word's occurrences are shared out as their texts are. Its relevance is what a topic gets of
+    them, times the logarithm of how far that exceeds the topic's share of all words.
     """
-    average = F.avg("probability").over(Window.partitionBy("feature"))
+    shared_out = [
+        F.struct(
+            F.sum(F.col("word_count") * F.col(name)).alias("occurrences"),
+            (F.sum("word_count") * F.lit(size)).alias("expected"),
+        )
+        for name, size in topic_sizes.items()
+    ]
     words = (
-        terms.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-        .toDF("topic_id", "feature", "probability")
-        .join(vocabulary, "feature")
-        .withColumn("relevance", F.col("probability") * F.log(F.col("probability") / average))
+        attach_summary(counts, texts, ["text_id"])
+        .groupBy("word")
+        .agg(F.array(*shared_out).alias("topics"))
+        .select("word", F.posexplode_outer("topics").alias("topic_id", "use"))
+        .withColumn("relevance", F.col("use.occurrences") * F.log(F.try_divide("use.occurrences", "use.expected")))
     )
     top = top_per_group(words, ["topic_id"], [F.desc("relevance"), "word"], limit, "word_rank")
-    return top.select("topic_id", "word_rank", "word", "probability")
+    return top.select("topic_id", "word_rank", "word", "relevance")

@@ -1,20 +1,22 @@
 """A session for tests, and comparing results without regard to row order."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyline.sources.tables import SCHEMAS
 
 
 def start_session(checkpoints: Path) -> SparkSession:
-    """A local session. Its zone has daylight saving, on which no result may depend."""
+    """A local session that retries a failed task once. No result may depend on its time zone."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
@@ -67,6 +69,30 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(actual, rows(expected))
 
 
+def write_files(folder: Path, files: Mapping[str, str | Sequence[str]]) -> str:
+    """Write each file, given as its text or as its lines, and return the folder."""
+    for name, content in files.items():
+        text = content if isinstance(content, str) else "".join(f"{line}\n" for line in content)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a text output, read without Spark."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
+def frame(spark: SparkSession, data: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small DataFrame. Unlike a list of rows, an Arrow table needs no Python worker."""
+    return spark.createDataFrame(arrow_table(data, schema), schema)
+
+
+def arrow_table(data: Iterable[Sequence], schema: str) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in data], arrow_schema)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
