@@ -1,4 +1,4 @@
-"""What counts as a word, a small word and a blank line."""
+"""What counts as a word and as a blank line."""
 
 import string
 
@@ -21,11 +21,6 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def count_small(words: ColumnOrName, limit: int) -> Column:
-    """How many of an array's words are strictly shorter than ``limit`` characters."""
-    return F.array_size(F.filter(words, lambda word: F.length(word) < limit))
-
-
 def is_blank(line: ColumnOrName) -> Column:
     """Whether a line is empty or all Unicode white space. ``trim`` knows only the plain space."""
     return as_column(line).rlike(r"\A\p{IsWhite_Space}*+\z")

@@ -88,7 +88,8 @@ def _levels(panes: DataFrame, origins: list[int]) -> DataFrame:
         for place, half_life in enumerate(_HALF_LIVES_IN_PANES)
     ]
     return (
-        panes.withColumn("origin", F.explode(F.lit(origins)))
+        panes.repartition("item_id")
+        .withColumn("origin", F.explode(F.lit(origins)))
         .where(F.col("pane") < F.col("origin") + _PANES_PER_WINDOW)
         .withColumn("age", newest - F.col("pane"))
         .groupBy("item_id", "origin")

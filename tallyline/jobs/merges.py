@@ -1,8 +1,9 @@
 """Stored tables that are kept current batch by batch, without going back to earlier input."""
 
 from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import ratio, widen
@@ -11,6 +12,7 @@ from tallyline.inventory.feed import usable_readings
 from tallyline.inventory.stock import current_stock
 from tallyline.operators.words import count_words
 from tallyline.sources.keyed_table import KeyedTable
+from tallyline.sources.scratch import materialize_measured, scratch_scope
 
 _REGISTER_COLUMNS = ("item_id", "description", "qty", "counted_at")
 
@@ -82,26 +84,32 @@ def merge_daily_word_counts(lines: DataFrame, path: str) -> DataFrame:
     """Merge the word counts of each day of ``received_at`` into a stored table, and return it.
 
     Each day is one commit, and days that are already there are skipped. So a stopped run resumes
-    where it was, and a day must be complete before it is passed in.
+    where it was, and a day must be complete before it is passed in. However many days are new,
+    their lines are read once.
     """
     merge = [
         F.sum("word_count").alias("word_count"),
         F.min("first_batch").alias("first_batch"),
         F.max("last_batch").alias("last_batch"),
     ]
-    table = KeyedTable(lines.sparkSession, path, ["word"], merge)
-    # One value per calendar day, however many lines there are.
-    days = lines.agg(F.sort_array(F.collect_set(F.to_date("received_at")))).first()[0]
-    merged = table.batch_names()
-    for day in days:
-        if day.isoformat() not in merged:
-            table.upsert(_word_counts_of_day(lines, day), day.isoformat())
-    return table.read() if table.exists() else _word_counts_of_day(lines, date.today())
-
-
-def _word_counts_of_day(lines: DataFrame, day: date) -> DataFrame:
-    """The filter is a plain range, so that Parquet statistics can skip the other days' data."""
-    midnight = datetime.combine(day, time())
-    received = F.col("received_at")
-    counts = count_words(lines.where((received >= instant(midnight)) & (received < instant(midnight + DAY))))
-    return counts.withColumns(dict.fromkeys(["first_batch", "last_batch"], F.to_date(instant(midnight))))
+    spark = lines.sparkSession
+    table = KeyedTable(spark, path, ["word"], merge)
+    new_lines = lines.where(~_received_on(sorted(map(date.fromisoformat, table.batch_names()))))
+    counts = count_words(new_lines.withColumn("day", F.to_date("received_at")), by=["day"])
+    counts = counts.withColumns({"first_batch": F.col("day"), "last_batch": F.col("day")})
+    table.create(counts.drop("day").schema)
+    with scratch_scope():
+        # The days are the only thing collected: one value each, however many lines there are.
+        counts, found = materialize_measured(counts, partition_by=["day"], days=F.collect_set("day"))
+        for day in sorted(found["days"]):
+            table.upsert(counts.where(F.col("day") == day.isoformat()).drop("day"), day.isoformat())
+    return table.read()
+
+
+def _received_on(days: list[date]) -> Column:
+    """Test for sorted days as a few plain ranges, for which Parquet statistics can skip whole files."""
+    on_any = F.lit(False)
+    for _, numbered in groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0]):
+        run = [datetime.combine(day, time()) for _, day in numbered]
+        on_any |= (F.col("received_at") >= instant(run[0])) & (F.col("received_at") < instant(run[-1] + DAY))
+    return on_any

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,45 +12,34 @@ from tallyline.inventory import reports
 from tallyline.inventory.parsing import data_lines, parse_records
 from tallyline.operators.metrics import Metrics, observe
 from tallyline.sources.paths import check_output_paths, join_path, require_path
-from tallyline.sources.scratch import store
+from tallyline.sources.scratch import scratch_scope, store
 from tallyline.sources.text import ARRIVAL_ORDER, read_lines, write_lines
 
 
 @dataclass(frozen=True)
 class Report:
-    """How to get a report's rows from the result of ``read_lines``, and which column is its text."""
+    """How to get a report's rows: from parsed records, or else from raw lines that it passes on."""
 
     summary: str
     rows: Callable[[DataFrame], DataFrame]
-    text_column: str = "report_line"
+    on_records: bool = True
+
+    @property
+    def text_column(self) -> str:
+        return "report_line" if self.on_records else "line"
 
 
 REPORTS = {
-    "copy": Report("every line, unchanged", lambda lines: lines, "line"),
-    "clean": Report("the data lines, without titles and headers", data_lines, "line"),
-    "keyed_report": Report(
-        "every record under its item id",
-        lambda lines: reports.keyed_report(parse_records(lines), keep=ARRIVAL_ORDER),
-    ),
-    "event_time": Report(
-        "every record with the time written in it",
-        lambda lines: reports.event_time_report(parse_records(lines), keep=ARRIVAL_ORDER),
-    ),
-    "latest": Report(
-        "each item's last quantity to arrive",
-        lambda lines: reports.latest_report(parse_records(lines), ARRIVAL_ORDER),
-    ),
-    "quantity_total": Report(
-        "the sum of each item's quantities",
-        lambda lines: reports.quantity_total_report(parse_records(lines)),
-    ),
-    "windowed_mean": Report(
-        "each item's mean per 30-day window",
-        lambda lines: reports.windowed_mean_report(parse_records(lines)),
-    ),
+    "copy": Report("every line, unchanged", lambda lines: lines, on_records=False),
+    "clean": Report("the data lines, without titles and headers", data_lines, on_records=False),
+    "keyed_report": Report("every record under its item id", partial(reports.keyed_report, keep=ARRIVAL_ORDER)),
+    "event_time": Report("every record with its own time", partial(reports.event_time_report, keep=ARRIVAL_ORDER)),
+    "latest": Report("each item's last quantity to arrive", partial(reports.latest_report, arrival=ARRIVAL_ORDER)),
+    "quantity_total": Report("the sum of each item's quantities", reports.quantity_total_report),
+    "windowed_mean": Report("each item's mean per 30-day window", reports.windowed_mean_report),
     "pairwise_mean": Report(
         "each item's pairwise average per 30-day window, which weighs later arrivals more",
-        lambda lines: reports.pairwise_mean_report(parse_records(lines), ARRIVAL_ORDER),
+        partial(reports.pairwise_mean_report, arrival=ARRIVAL_ORDER),
     ),
 }
 
@@ -72,7 +63,8 @@ def run_report(
     """
     report = _look_up(name)
     check_output_paths(spark, [output_path, rows_path], input_path)
-    rows = report.rows(read_lines(spark, input_path))
+    lines = read_lines(spark, input_path)
+    rows = report.rows(parse_records(lines) if report.on_records else lines)
     order = [column for column in ARRIVAL_ORDER if single_file and column in rows.columns]
     if not order:
         rows = rows.drop(*ARRIVAL_ORDER)
@@ -88,20 +80,32 @@ def run_reports(
     """Write each named report to ``output_path/<name>``, and return how many lines each holds.
 
     All names and paths are checked before anything is written. The input is listed once, so all
-    reports cover the same files even while new ones land.
+    reports cover the same files even while new ones land. It is also parsed once: the records wait
+    on the executors' disks, and those of a lost executor are parsed again from the files.
     """
     chosen = {name: _look_up(name) for name in names}
     outputs = {name: join_path(require_path(output_path), name) for name in chosen}
     check_output_paths(spark, outputs.values(), input_path)
 
     lines = read_lines(spark, input_path)
-    n_lines = {}
-    for name, report in chosen.items():
-        text = report.rows(lines).select(report.text_column)
-        text, written = observe(text, Metrics(counters={"n_lines": F.lit(1)}))
-        write_lines(text, outputs[name], report.text_column)
-        n_lines[name] = written.get["n_lines"]
-    return n_lines
+    records = parse_records(lines).drop("line")
+    if sum(report.on_records for report in chosen.values()) > 1:
+        records.persist(StorageLevel.DISK_ONLY)
+    try:
+        with scratch_scope():
+            return {
+                name: _write_counted(report, records if report.on_records else lines, outputs[name])
+                for name, report in chosen.items()
+            }
+    finally:
+        records.unpersist()
+
+
+def _write_counted(report: Report, source: DataFrame, path: str) -> int:
+    text = report.rows(source).select(report.text_column)
+    text, written = observe(text, Metrics(counters={"n_lines": F.lit(1)}))
+    write_lines(text, path, report.text_column)
+    return written.get["n_lines"]
 
 
 def _look_up(name: str) -> Report:

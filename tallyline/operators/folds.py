@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from tallyline.operators import batches
 from tallyline.operators.aggregates import top_per_group
 from tallyline.operators.batches import blocks, map_pieces, python_values, run_bounds, schema_with
-from tallyline.operators.joins import join_on_keys
+from tallyline.operators.joins import attach_summary, join_on_keys
 from tallyline.sources.scratch import materialize, materialize_measured
 
 Combiner = Callable[[Any, Any], Any]
@@ -166,14 +166,15 @@ def pairwise_mean(
 ) -> DataFrame:
     """Each key's ``mean`` as ``(running + next) / 2`` in 32-bit floats, plus any ``aggregates``.
 
-    Later values weigh more: 10, 20, 60 give 37.5.
+    Later values weigh more: 10, 20, 60 give 37.5. Rows without a key or a value are left out.
 
     Only the tail of a long history is shuffled. The step is monotonic, and the value that enters
     the tail lies between the key's least and greatest, so the tail is folded from both. Where
     the two results agree, that is the exact result. The rare keys where rounding keeps them
     apart are folded in full by ``fold_in_order``.
     """
-    rows = df.withColumn("_value", F.col(value).cast("float")).where(F.col("_value").isNotNull())
+    keys = list(keys)
+    rows = df.withColumn("_value", F.col(value).cast("float")).dropna(subset=[*keys, "_value"])
     extremes = rows.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.min("_value").alias("_least"),
@@ -195,15 +196,16 @@ def pairwise_mean(
         from_least == from_greatest, from_least
     )
     means, counts = materialize_measured(
-        join_on_keys(extremes, tails, keys, "inner").select(*keys, mean.alias("mean"), *aggregates),
+        extremes.join(tails, keys).select(*keys, "_n", mean.alias("mean"), *aggregates),
         unsettled=F.count_if(F.col("mean").isNull()),
     )
     if not counts["unsettled"]:
-        return means
+        return means.drop("_n")
 
-    unsettled = join_on_keys(rows, means.where(F.col("mean").isNull()).select(*keys), keys, "left_semi")
+    open_keys = means.where(F.col("mean").isNull()).select(*keys, F.col("_n").alias("n_rows"))
+    unsettled = attach_summary(rows, open_keys, keys).where(F.col("n_rows").isNotNull())
     folded = fold_in_order(unsettled, keys, order, "_value", _halfway).select(*keys, "combined")
-    return join_on_keys(means, folded, keys).withColumn("mean", F.coalesce("mean", "combined")).drop("combined")
+    return means.join(folded, keys, "left").select(*keys, F.coalesce("mean", "combined").alias("mean"), *aggregates)
 
 
 def _halfway(running: float, new: float) -> float:

@@ -21,28 +21,17 @@ class Metrics:
     counters: Mapping[str, Column] = field(default_factory=dict)
     distributions: Mapping[str, Column] = field(default_factory=dict)
 
-    def aggregates(self, where: Column | None = None) -> list[Column]:
-        """The metrics of a group's rows, or of those that meet ``where``."""
-        return [
-            measure((value if where is None else F.when(where, value)).cast("long")).alias(name)
-            for name, value, measure, _ in self._outputs()
-        ]
+    def with_counters(self, **counters: Column) -> "Metrics":
+        return Metrics({**self.counters, **counters}, self.distributions)
+
+    def aggregates(self) -> list[Column]:
+        """The metrics of a group's rows."""
+        return [measure(value.cast("long")).alias(name) for name, value, measure, _ in self._outputs()]
 
     def totals(self) -> list[Column]:
         """The metrics over several groups, from the ``aggregates`` of each."""
         return [merge(F.col(name)).alias(name) for name, _, _, merge in self._outputs()]
 
-    def take(self, df: DataFrame) -> tuple[DataFrame, "Metrics"]:
-        """Store each row's measurements in columns, and return the same metrics on those columns."""
-        counters = {name: f"_counter_{name}" for name in self.counters}
-        distributions = {name: f"_distribution_{name}" for name in self.distributions}
-        columns = {counters[name]: value for name, value in self.counters.items()}
-        columns |= {distributions[name]: value for name, value in self.distributions.items()}
-        return df.withColumns(columns), Metrics(
-            {name: F.col(column) for name, column in counters.items()},
-            {name: F.col(column) for name, column in distributions.items()},
-        )
-
     def names(self) -> list[str]:
         return [name for name, *_ in self._outputs()]
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyline.functions.words import WORD_PATTERN, count_small, is_blank, words_of
+from tallyline.functions.words import WORD_PATTERN, is_blank, words_of
 from tallyline.operators.metrics import Metrics
 
 
@@ -22,35 +22,35 @@ def count_words(lines: DataFrame, by: Sequence[str] = (), time: str | None = Non
     return tokenize(lines).groupBy(*by, "word").agg(*_word_aggregates(time))
 
 
+def line_metrics() -> Metrics:
+    """Blank lines, and line lengths in UTF-8 bytes."""
+    return Metrics({"blank_lines": is_blank("line")}, {"bytes": F.octet_length("line")})
+
+
 def text_metrics(small_word_limit: int) -> Metrics:
-    """Blank lines, words shorter than the limit, and line lengths in UTF-8 bytes."""
-    return Metrics(
-        counters={"blank_lines": is_blank("line"), "small_words": count_small("words", small_word_limit)},
-        distributions={"bytes": F.octet_length("line")},
-    )
+    """``line_metrics``, and the words that are strictly shorter than the limit."""
+    return line_metrics().with_counters(small_words=F.length("word") < small_word_limit)
 
 
-def measure_lines(lines: DataFrame, metrics: Metrics, by: Sequence[str] = ()) -> DataFrame:
-    """The metrics per group of ``by``. They may use ``line`` and ``words``, its array of words."""
-    return lines.withColumn("words", words_of("line")).groupBy(*by).agg(*metrics.aggregates())
+def measure_text(lines: DataFrame, metrics: Metrics, by: Sequence[str] = ()) -> DataFrame:
+    """The metrics per group of ``by``.
+
+    Each metric is on either ``line`` or ``word``, and sees every line or every word once. While
+    it sees one of them, the other is null.
+    """
+    return _words_and_lines(lines).groupBy(*by).agg(*metrics.aggregates())
 
 
 def count_and_measure(
     lines: DataFrame, metrics: Metrics, by: Sequence[str] = (), time: str | None = None
 ) -> DataFrame:
-    """``count_words`` and ``measure_lines`` in one scan and one shuffle.
+    """``count_words`` and ``measure_text`` in one scan and one shuffle.
 
     Each group gets one more row, with a null ``word``, that holds its metrics. They travel with
     the counts as data and are therefore exactly as right, whatever work Spark has to repeat.
     Accumulators ahead of a shuffle would count a lost executor's lines twice.
     """
-    measured, taken = metrics.take(lines.withColumn("words", words_of("line")))
-    words_and_end = F.array_append(F.coalesce("words", F.array()), F.lit(None).cast("string"))
-    return (
-        measured.withColumn("word", F.explode(words_and_end))
-        .groupBy(*by, "word")
-        .agg(*_word_aggregates(time), *taken.aggregates(where=F.col("word").isNull()))
-    )
+    return _words_and_lines(lines).groupBy(*by, "word").agg(*_word_aggregates(time), *metrics.aggregates())
 
 
 def count_words_observed(
@@ -95,6 +95,12 @@ def count_followers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _words_and_lines(lines: DataFrame) -> DataFrame:
+    words_and_end = F.concat(words_of("line"), F.array(F.lit(None).cast("string")))
+    tokens = lines.withColumn("word", F.explode(words_and_end))
+    return tokens.withColumn("line", F.when(F.col("word").isNull(), F.col("line")))
+
+
 def _each_word(df: DataFrame) -> DataFrame:
     """Explode ``words``. For an inner explode Catalyst adds a size check that tokenizes again."""
     return df.select("*", F.posexplode_outer("words").alias("place", "word")).where(F.col("word").isNotNull())

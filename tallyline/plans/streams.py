@@ -6,6 +6,7 @@ from tallyline.functions.times import HOUR
 from tallyline.operators.words import text_metrics
 from tallyline.plans import sql
 from tallyline.plans.stock import LATEST_BY_EVENT_TIME_SQL
+from tallyline.sources.arrivals import ALL_FILES
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import stream_table
 from tallyline.streaming import inventory, words
@@ -49,7 +50,8 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     The table's files follow no arrival order, so all that is there is taken as one batch.
     """
     folder = scratch_folder(spark, "closed-hours")
-    words.start_closed_windows(stream_table(spark, data_dir, "timed_lines"), folder, wait=HOUR).awaitTermination()
+    lines = stream_table(spark, data_dir, "timed_lines", files_per_batch=ALL_FILES)
+    words.start_closed_windows(lines, folder, wait=HOUR).awaitTermination()
     return words.read_closed_windows(spark, folder)
 
 
@@ -65,7 +67,7 @@ def stream_text_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a streaming word count over the timed lines, added up over its batches."""
     folder, metrics = scratch_folder(spark, "measured-counts"), text_metrics(small_word_limit=6)
     words.start_measured_counts(stream_table(spark, data_dir, "timed_lines"), folder, metrics).awaitTermination()
-    totals = words.read_batch_metrics(spark, folder, metrics).agg(*metrics.totals())
+    totals = words.read_batch_metrics(spark, folder).agg(*metrics.totals())
     return totals.withColumnRenamed("count_bytes", "n_lines")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import DAY
 from tallyline.jobs.word_counts import SMALL_WORD_LIMIT, write_word_counts
 from tallyline.operators import words
-from tallyline.operators.metrics import Metrics
 from tallyline.operators.windows import tumbling_window
 from tallyline.plans import sql
 from tallyline.sources.scratch import scratch_folder
@@ -24,9 +23,8 @@ def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "timed_lines")
 
 
-def _prose_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All the metrics. Catalyst computes only those that a query selects."""
-    return words.measure_lines(_prose(spark, data_dir), words.text_metrics(SMALL_WORD_LIMIT))
+def _line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prose(spark, data_dir).agg(*words.line_metrics().aggregates())
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +45,7 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS word_count FROM ({TOKENIZE_SQL}) GRO
 
 def blank_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of prose lines that are empty or all white space."""
-    return _prose_metrics(spark, data_dir).select("blank_lines")
+    return _line_metrics(spark, data_dir).select("blank_lines")
 
 
 BLANK_LINE_COUNT_SQL = f"SELECT count(*) AS blank_lines FROM prose_lines WHERE {sql.IS_BLANK}"
@@ -55,7 +53,7 @@ BLANK_LINE_COUNT_SQL = f"SELECT count(*) AS blank_lines FROM prose_lines WHERE {
 
 def small_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words in the prose that are shorter than ``SMALL_WORD_LIMIT``."""
-    return _prose_metrics(spark, data_dir).select("small_words")
+    return words.measure_text(_prose(spark, data_dir), words.text_metrics(SMALL_WORD_LIMIT)).select("small_words")
 
 
 SMALL_WORD_COUNT_SQL = f"""
@@ -65,7 +63,7 @@ SELECT count(*) AS small_words FROM ({TOKENIZE_SQL}) WHERE length(word) < {SMALL
 
 def line_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, sum and extremes of the prose lines' lengths in bytes."""
-    return _prose_metrics(spark, data_dir).select(F.col("count_bytes").alias("n_lines"), *_LINE_SIZES)
+    return _line_metrics(spark, data_dir).select(F.col("count_bytes").alias("n_lines"), *_LINE_SIZES)
 
 
 LINE_LENGTH_STATS_SQL = """
@@ -77,9 +75,8 @@ FROM prose_lines
 
 def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's lines, blank lines, words, small words and line sizes."""
-    usual = words.text_metrics(SMALL_WORD_LIMIT)
-    metrics = Metrics({**usual.counters, "n_words": F.array_size("words")}, usual.distributions)
-    return words.measure_lines(_prose(spark, data_dir), metrics, by=["text_id"]).select(
+    metrics = words.text_metrics(SMALL_WORD_LIMIT).with_counters(n_words=F.isnotnull("word"))
+    return words.measure_text(_prose(spark, data_dir), metrics, by=["text_id"]).select(
         "text_id", F.col("count_bytes").alias("n_lines"), "blank_lines", "n_words", "small_words", *_LINE_SIZES
     )
 

@@ -3,12 +3,19 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyline.session import apply_defaults
+from tallyline.session import apply_defaults, shuffle_partitions
+
+ALL_FILES = 2**31 - 1
+
+_BATCH_BYTES_PER_PARTITION = 2**30
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every file once, oldest first. Files must appear whole, as by a rename.
 
+    Without ``files_per_batch`` a batch takes up to a gibibyte per shuffle partition, so that a
+    backlog is worked off in steps that a restart need not repeat.
+
     By default Spark would silently skip a file that is dated a week before the newest, which a
     late report that keeps its modification time often is.
     """
@@ -16,4 +23,6 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     apply_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
+    return reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,46 +2,67 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyline.session import is_local
 from tallyline.sources.paths import escape_glob, join_path, locate
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the shared one. It is removed when the application ends."""
+    """Make a new folder in the shared one. It is removed when its scope or the application ends."""
     name = f"tallyline-{purpose}-{uuid.uuid4().hex}"
     file_system, folder = locate(spark, join_path(shared_folder(spark), name))
     file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
+    if (scope := _scope.get()) is None:
+        file_system.deleteOnExit(folder)
+    else:
+        scope.callback(file_system.delete, folder, True)
     return folder.toString()
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a long run does not pile them up.
+
+    Results that are computed in the block must also be used in it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet, replacing earlier output, and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for results that are read several times."""
-    return store(df, join_path(scratch_folder(df.sparkSession, "step"), "rows"))
+    return store(df, join_path(scratch_folder(df.sparkSession, "step"), "rows"), partition_by)
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    df: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates of the rows that are taken during the write."""
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed), observation.get
+    return materialize(observed, partition_by), observation.get

@@ -42,9 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_rows(spark, join_path(escape_glob(data_dir), f"{name}.parquet"), name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     # A stream takes a folder or a glob but not a file, so the name is given as a one-choice glob.
     table = join_path(escape_glob(data_dir), f"{{{name}.parquet}}")
     if not matches_anything(spark, table):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
-    return stream_rows(spark, table, name)
+    return stream_rows(spark, table, name, files_per_batch=files_per_batch)

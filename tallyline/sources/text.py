@@ -18,6 +18,10 @@ from tallyline.sources.paths import check_output_paths, escape_glob, join_path,
 # Sorting by these columns of ``read_lines`` gives file after file by path, and line after line.
 ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
 
+BYTE_ORDER_MARK = "\ufeff"
+
+_IDS_PER_TASK = 2**33
+
 # One row per file split: about 150 MB for 100 TB of large files.
 _SPLIT_TABLE_BYTES = 512 * 2**20
 
@@ -97,7 +101,10 @@ def write_lines(
     check_output_paths(df.sparkSession, [path])
     if single_file:
         df = df.coalesce(1).sortWithinPartitions(*(order or [column]))
-    df.select(column).write.mode("overwrite").text(path)
+    # Readers drop a byte-order mark that opens a file, so a first line's own gets one ahead of it.
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    mark = F.when(opens_file & F.col(column).startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    df.select(F.concat_ws("", mark, column)).write.mode("overwrite").text(path)
 
 
 def write_line_folders(df: DataFrame, path: str, folder_column: str, column: str = "line") -> None:

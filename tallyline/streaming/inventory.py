@@ -12,6 +12,7 @@ from tallyline.inventory.stock import current_stock, window_means
 from tallyline.jobs import loading
 from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.paths import join_path, make_folder
+from tallyline.sources.scratch import scratch_scope
 from tallyline.sources.tables import SCHEMAS
 from tallyline.sources.text import number_lines, with_scan_id
 from tallyline.streaming.runner import read_appended, result_path, start, start_appends, start_upserts
@@ -62,7 +63,8 @@ def start_loading(lines: DataFrame, folder: str, *, every: timedelta | None = No
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        loading.write_load(number_lines(with_scan_id(batch)), join_path(result_path(folder), f"batch={batch_id}"))
+        with scratch_scope():
+            loading.write_load(number_lines(with_scan_id(batch)), join_path(result_path(folder), f"batch={batch_id}"))
 
     make_folder(lines.sparkSession, result_path(folder))
     return start(lines.sparkSession, lines.writeStream.foreachBatch(load_batch), folder, every)

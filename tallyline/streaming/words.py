@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyline.functions.times import EPOCH, HOUR, duration_text, fixed_window, from_zoned, to_zoned
 from tallyline.operators.metrics import Metrics
@@ -68,30 +69,35 @@ def read_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
 def start_measured_counts(
     lines: DataFrame, folder: str, metrics: Metrics, *, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Count words and record each batch's ``metrics``.
+    """Keep every word's overall count current, and record each batch's ``metrics``.
 
-    Counts and metrics come from one pass and are stored in one commit under the batch's number,
-    so a repeated batch adds neither. Spark's own progress metrics do not outlive a restart.
+    Both come from one pass over the batch, and each is stored under the batch's number, so a
+    repeated batch adds neither. Spark's own progress metrics do not outlive a restart.
     """
-    table = _measured_table(lines.sparkSession, folder, metrics)
+    counts, batch_metrics = _added_counts_table(lines.sparkSession, folder), _metrics_table(lines.sparkSession, folder)
 
-    def measure(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = count_and_measure(batch.where(F.isnotnull("line")), metrics)
-        return rows.withColumn("batch_id", F.when(F.col("word").isNull(), batch_id).cast("long"))
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        measured = count_and_measure(batch, metrics).persist()
+        try:
+            counts.upsert(measured.where(F.isnotnull("word")).select("word", "word_count"), batch_id)
+            numbered = F.lit(batch_id).cast("long").alias("batch_id")
+            batch_metrics.upsert(measured.agg(numbered, *metrics.totals()), batch_id)
+        finally:
+            measured.unpersist()
 
-    table.create(measure(lines, 0).schema)
-    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(measure(batch, batch_id), batch_id))
-    return start(lines.sparkSession, writer, folder, every)
+    counts.create(count_words(lines).schema)
+    batch_metrics.create(StructType([StructField(name, LongType()) for name in ("batch_id", *metrics.names())]))
+    return start(lines.sparkSession, lines.writeStream.foreachBatch(store_batch), folder, every)
 
 
-def read_measured_counts(spark: SparkSession, folder: str, metrics: Metrics) -> DataFrame:
+def read_measured_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The word counts of ``start_measured_counts``."""
-    return _measured_table(spark, folder, metrics).read().where(F.isnotnull("word")).select("word", "word_count")
+    return _added_counts_table(spark, folder).read()
 
 
-def read_batch_metrics(spark: SparkSession, folder: str, metrics: Metrics) -> DataFrame:
-    """One row of metrics per ``batch_id`` with lines. ``metrics.totals()`` adds them up."""
-    return _measured_table(spark, folder, metrics).read().where(F.isnull("word")).select("batch_id", *metrics.names())
+def read_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of metrics per ``batch_id``. ``Metrics.totals`` adds them up."""
+    return _metrics_table(spark, folder).read()
 
 
 def _running_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -102,6 +108,9 @@ def _windowed_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, result_path(folder), ["window_start", "word"])
 
 
-def _measured_table(spark: SparkSession, folder: str, metrics: Metrics) -> KeyedTable:
-    merge = [F.sum("word_count").alias("word_count"), *metrics.totals()]
-    return KeyedTable(spark, result_path(folder), ["word", "batch_id"], merge)
+def _added_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, result_path(folder), ["word"], [F.sum("word_count").alias("word_count")])
+
+
+def _metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, result_path(folder, "metrics"), ["batch_id"])

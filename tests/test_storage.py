@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.sources import keyed_table
 from tallyline.sources.keyed_table import KeyedTable
-from tallyline.sources.scratch import materialize, shared_folder
+from tallyline.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.support import frame, rows
 
 SCHEMA = "key string, n long"
@@ -68,6 +69,14 @@ def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+    after = scratch_folder(spark, "after")
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -112,12 +112,12 @@ def test_hourly_word_counts(spark, inbox, awkward_tables):
 def test_measured_word_counts(spark, inbox, awkward_tables):
     metrics = text_metrics(6)
     folder = inbox("timed_lines").run_with_a_stop(partial(words.start_measured_counts, metrics=metrics)).folder
-    per_batch = words.read_batch_metrics(spark, folder, metrics)
+    per_batch = words.read_batch_metrics(spark, folder)
     assert rows(per_batch.select("batch_id")) == [(0,), (1,), (2,)]
     totals = per_batch.agg(*metrics.totals()).withColumnRenamed("count_bytes", "n_lines")
     assert_matches_sql(totals, awkward_tables, plans.STREAM_TEXT_METRICS_SQL)
     in_one_go = count_words(read_table(spark, awkward_tables, "timed_lines"))
-    assert rows(words.read_measured_counts(spark, folder, metrics)) == rows(in_one_go)
+    assert rows(words.read_measured_counts(spark, folder)) == rows(in_one_go)
 
 
 def test_an_hour_is_published_once_and_then_forgotten(spark, inbox):

@@ -76,6 +76,12 @@ def test_writing_replaces_earlier_output(spark, tmp_path):
     assert written_lines(tmp_path) == ["", " z ", '"q", \\']
 
 
+def test_a_line_that_starts_with_a_byte_order_mark_survives(spark, tmp_path):
+    lines = [("\ufeffa",), ("\ufeffb",)]
+    write_lines(frame(spark, lines, "line string"), str(tmp_path), single_file=True)
+    assert rows(read_lines(spark, str(tmp_path)).select("line")) == lines
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_writing_never_replaces_other_files(spark, tmp_path, target):
     write_files(tmp_path, {"notes.txt": "keep me"})

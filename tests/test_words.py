@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.words import is_blank, words_of
 from tallyline.operators.metrics import Metrics, observe
-from tallyline.operators.words import count_words, count_words_observed, measure_lines, text_metrics
+from tallyline.operators.words import count_words, count_words_observed, measure_text, text_metrics
 from tests.made_up import ODD_PROSE
 from tests.support import frame, physical_plan, rows
 
@@ -20,7 +20,7 @@ def test_what_a_blank_line_is(spark):
 
 def test_line_lengths_are_bytes_and_small_is_strictly_shorter(spark):
     lines = frame(spark, zip(["", "né four fives", "it's"]), "line string")
-    measured = measure_lines(lines, text_metrics(small_word_limit=5)).first().asDict()
+    measured = measure_text(lines, text_metrics(small_word_limit=5)).first().asDict()
     sizes = {"count_bytes": 3, "sum_bytes": 18, "min_bytes": 0, "max_bytes": 14}
     assert measured == {"blank_lines": 1, "small_words": 3} | sizes
 
@@ -28,13 +28,13 @@ def test_line_lengths_are_bytes_and_small_is_strictly_shorter(spark):
 def test_one_run_gives_the_counts_and_a_callers_own_metrics(spark):
     lines = frame(spark, zip([*ODD_PROSE, None]), "line string")
     metrics = Metrics(
-        counters={"rows": F.lit(1), "shouted": F.col("line").rlike("[A-Z]")},
-        distributions={"width": F.array_size("words")},
+        counters={"capitalized_lines": F.col("line").rlike("[A-Z]"), "echoes": F.col("word") == "echo"},
+        distributions={"letters": F.length("word")},
     )
     counts, observation = count_words_observed(lines, metrics)
     assert rows(counts) == rows(count_words(lines))
-    assert observation.get == measure_lines(lines, metrics).first().asDict()
-    assert observation.get["rows"] == observation.get["count_width"] + 1
+    assert observation.get == measure_text(lines, metrics).first().asDict()
+    assert observation.get.items() >= {"capitalized_lines": 1, "echoes": 3, "min_letters": 1, "max_letters": 7}.items()
 
 
 def test_metrics_are_observed_after_the_last_shuffle(spark):
