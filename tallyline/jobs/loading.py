@@ -9,8 +9,10 @@ from tallyline.functions.numbers import exact_sum
 from tallyline.functions.times import THIRTY_DAYS, instant
 from tallyline.inventory.parsing import classify_lines, parse_records, with_event_time
 from tallyline.operators.windows import tumbling_window
+from tallyline.session import temporary_defaults
+from tallyline.sources.numbered import read_numbered_lines
 from tallyline.sources.paths import check_output_paths, escape_glob
-from tallyline.sources.text import number_lines, read_line_folders, read_lines, write_line_folders
+from tallyline.sources.text import read_line_folders, read_lines, write_line_folders
 
 _LOADED, _QUARANTINED = "loaded", "quarantined"
 _ORIGIN = ("file_path", "line_no")
@@ -28,7 +30,7 @@ def load_readings(spark: SparkSession, input_path: str, output_path: str) -> Non
     ``status=loaded`` or, with its reason, in ``status=quarantined``.
     """
     check_output_paths(spark, [output_path], input_path)
-    write_load(number_lines(read_lines(spark, input_path)), output_path)
+    write_load(read_numbered_lines(spark, input_path), output_path)
 
 
 def write_load(numbered_lines: DataFrame, output_path: str) -> None:
@@ -41,7 +43,10 @@ def write_load(numbered_lines: DataFrame, output_path: str) -> None:
         "reason",
         F.when(is_reading, _LOADED).otherwise(_QUARANTINED).alias("status"),
     )
-    rows.write.partitionBy("status").mode("overwrite").option("partitionOverwriteMode", "static").parquet(output_path)
+    writer = rows.write.partitionBy("status").mode("overwrite").option("partitionOverwriteMode", "static")
+    # With a file open for each status, a task need not sort its rows first.
+    with temporary_defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        writer.parquet(output_path)
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:

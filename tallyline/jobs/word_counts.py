@@ -14,9 +14,10 @@ from tallyline.functions.times import HOUR
 from tallyline.operators.metrics import Metrics
 from tallyline.operators.windows import merge_windows, spread_event_time, tumbling_window
 from tallyline.operators.words import count_words_observed, text_metrics
+from tallyline.sources.numbered import read_numbered_lines
 from tallyline.sources.paths import check_output_paths
 from tallyline.sources.scratch import store
-from tallyline.sources.text import number_lines, read_lines, write_lines
+from tallyline.sources.text import read_lines, write_lines
 from tallyline.text.hourly import with_report_line
 from tallyline.text.vocabulary import word_index
 
@@ -85,7 +86,7 @@ def run_windowed_word_count(
     """
     check_output_paths(spark, [output_path, rows_path], input_path)
     stamped = spread_event_time(
-        number_lines(read_lines(spark, input_path)),
+        read_numbered_lines(spark, input_path),
         identity or [F.substring_index("file_path", "/", -1), "line_no"],
         base_time or datetime.now(UTC),
         span,

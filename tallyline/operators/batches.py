@@ -69,6 +69,19 @@ def run_bounds(block: pa.Table, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def thin_out_copies(df: DataFrame, identity: str) -> DataFrame:
+    """Drop the repeats within each batch of a task, without a shuffle. Rows equal in ``identity`` are copies.
+
+    On a stream, ``dropDuplicates`` shuffles every row, and would send a pile of copies to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[identity]), batch[identity]))
+
+    return df.mapInArrow(first_of_each, df.schema)
+
+
 def map_pieces(
     df: DataFrame,
     keys: Sequence[str],

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from typing import Any
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 
 from tallyline.operators import batches
 from tallyline.operators.aggregates import top_per_group
@@ -20,7 +20,7 @@ from tallyline.sources.scratch import materialize, materialize_measured
 
 Combiner = Callable[[Any, Any], Any]
 
-HEAD_VALUES = 1024
+HEAD_RUNS = 1024
 PIECES_PER_PASS = 32
 
 # Halving 300 times takes the widest gap between two 32-bit floats below the narrowest.
@@ -72,7 +72,7 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str, combine: Com
 def fold_in_order(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, step: Combiner
 ) -> DataFrame:
-    """Fold each key's non-null values by ``order`` with any deterministic ``step(running, next)``.
+    """Fold each key's non-null values by ``order`` with any pure function ``step(running, next)``.
 
     Gives the keys, ``combined`` and ``n_values``. The fold starts from the key's first value, and
     its result is always that of a plain loop, bit for bit.
@@ -84,18 +84,21 @@ def fold_in_order(
     again, a bounded number of pieces per pass. A step that never forgets thus costs one pass per
     ``PIECES_PER_PASS`` million values of the longest history; if it is associative and
     commutative, use ``combine_per_key``.
+
+    Equal values can keep two folds a last bit apart for ever, so a head is counted in runs of
+    equal values. A pile of copies, however high, is one run.
     """
-    value_type, head_values = df.schema[value].dataType, HEAD_VALUES
+    value_type, head_runs = df.schema[value].dataType, HEAD_RUNS
 
     def fold_block(values: pa.ChunkedArray, bounds: np.ndarray) -> list[list[Any]]:
         plain = python_values(values)
         first, *others = (plain[start:end] for start, end in pairwise(bounds.tolist()))
-        head, rest = first[:head_values], first[head_values:]
-        after_head = reduce(step, head)
+        runs = [list(run) for _, run in islice(groupby(first, repr), head_runs)]
+        head, repeats = [run[0] for run in runs], [len(run) for run in runs]
+        after_head, rest = reduce(step, first[: sum(repeats)]), first[sum(repeats) :]
         results = [reduce(step, rest, after_head), *(reduce(step, piece) for piece in others)]
         is_whole = [0 < number < len(others) for number in range(len(results))]
-        unused = [None] * len(others)
-        return [results, is_whole, [head, *unused], [after_head, *unused], [rest, *unused]]
+        return [results, is_whole, *([part] + [None] * len(others) for part in (head, repeats, after_head, rest))]
 
     pieces = materialize(
         map_pieces(
@@ -107,6 +110,7 @@ def fold_in_order(
             combined=value_type,
             is_whole=BooleanType(),
             head=ArrayType(value_type),
+            repeats=ArrayType(IntegerType()),
             after_head=value_type,
             rest=ArrayType(value_type),
         )
@@ -143,10 +147,10 @@ def _relay(work: DataFrame, keys: Sequence[str], step: Combiner) -> DataFrame:
     def join_up(pieces: Iterator[dict[str, Any]]) -> dict[str, Any]:
         so_far = next(pieces)
         for piece in pieces:
-            running = reduce(step, piece["head"], so_far["combined"])
+            running = _fold_runs(step, so_far["combined"], piece["head"], piece["repeats"])
             if repr(running) == repr(piece["after_head"]):
                 running = piece["combined"]
-            elif piece["n_values"] > len(piece["head"]):
+            elif piece["n_values"] > sum(piece["repeats"]):
                 if piece["rest"] is None:
                     return so_far | {"is_done": False}
                 running = reduce(step, piece["rest"], running)
@@ -161,6 +165,17 @@ def _relay(work: DataFrame, keys: Sequence[str], step: Combiner) -> DataFrame:
     return work.repartition(*keys).sortWithinPartitions(*keys, "piece").mapInArrow(relay, schema)
 
 
+def _fold_runs(step: Combiner, running: Any, values: list, repeats: list[int]) -> Any:
+    """Fold runs of equal values, leaving each as soon as it changes nothing more."""
+    for value, times in zip(values, repeats, strict=True):
+        running = step(running, value)
+        for _ in range(times - 1):
+            before, running = running, step(running, value)
+            if repr(before) == repr(running):
+                break
+    return running
+
+
 def pairwise_mean(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, **aggregates: Column
 ) -> DataFrame:

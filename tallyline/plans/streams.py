@@ -6,7 +6,7 @@ from tallyline.functions.times import HOUR
 from tallyline.operators.words import text_metrics
 from tallyline.plans import sql
 from tallyline.plans.stock import LATEST_BY_EVENT_TIME_SQL
-from tallyline.sources.arrivals import ALL_FILES
+from tallyline.sources.readers import ALL_FILES
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import stream_table
 from tallyline.streaming import inventory, words

@@ -6,7 +6,7 @@ from tallyline.jobs.word_counts import write_word_index
 from tallyline.plans import sql
 from tallyline.plans.words import TOKENIZE_SQL, WORD_COUNT_SQL
 from tallyline.sources.scratch import scratch_folder
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_table, read_table_spread
 from tallyline.text import vocabulary
 
 
@@ -93,7 +93,7 @@ QUALIFY word_rank <= 10
 
 def word_count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' word counts per language, ignoring ASCII case."""
-    return vocabulary.caseless_word_counts(read_table(spark, data_dir, "documents"), by=["lang"])
+    return vocabulary.caseless_word_counts(read_table_spread(spark, data_dir, "documents"), by=["lang"])
 
 
 WORD_COUNT_BY_LANGUAGE_SQL = """

@@ -1,6 +1,6 @@
-"""What all streams of arriving files have in common."""
+"""The readers that all file sources start from, for batches and for streams."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyline.session import apply_defaults, shuffle_partitions
@@ -10,6 +10,11 @@ ALL_FILES = 2**31 - 1
 _BATCH_BYTES_PER_PARTITION = 2**30
 
 
+def file_reader(spark: SparkSession) -> DataFrameReader:
+    _expect_small_files(spark)
+    return spark.read
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every file once, oldest first. Files must appear whole, as by a rename.
 
@@ -19,10 +24,21 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     By default Spark would silently skip a file that is dated a week before the newest, which a
     late report that keeps its modification time often is.
     """
-    # Spark looks a batch's files up again, and by default spends a whole task on each.
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    apply_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
+    _expect_small_files(spark)
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
         return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
     return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def _expect_small_files(spark: SparkSession) -> None:
+    """Reports are many and small, which Spark's own defaults do not expect.
+
+    They give a task at most 32 files, so that output comes in tiny parts, and spend a whole task
+    on looking up each file of a glob or of a stream's batch.
+    """
+    defaults = {
+        "spark.sql.files.openCostInBytes": 256 * 2**10,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 16),
+    }
+    apply_defaults(spark, defaults)

@@ -7,13 +7,11 @@ their extension and names that start with ``_`` or ``.`` are skipped.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import attach_summary
-from tallyline.session import apply_defaults
-from tallyline.sources.arrivals import file_stream
-from tallyline.sources.paths import check_output_paths, escape_glob, join_path, locate, matches_anything, require_folder
+from tallyline.sources.paths import check_output_paths, escape_glob, join_path, matches_anything, require_folder
+from tallyline.sources.readers import file_reader, file_stream
 
 # Sorting by these columns of ``read_lines`` gives file after file by path, and line after line.
 ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
@@ -22,21 +20,18 @@ BYTE_ORDER_MARK = "\ufeff"
 
 _IDS_PER_TASK = 2**33
 
-# One row per file split: about 150 MB for 100 TB of large files.
-_SPLIT_TABLE_BYTES = 512 * 2**20
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder, glob or URI as ``line`` and the columns of ``ARRIVAL_ORDER``.
 
     A path that matches nothing is an error.
     """
-    return with_scan_id(_lines(spark.read.text(path, lineSep="\n")))
+    return with_scan_id(lines_of(file_reader(spark).text(path, lineSep="\n")))
 
 
 def stream_lines(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The text files that arrive in a folder or glob, as a stream of ``line`` and ``file_path``."""
-    return _lines(file_stream(spark, files_per_batch).text(path, lineSep="\n"))
+    return lines_of(file_stream(spark, files_per_batch).text(path, lineSep="\n"))
 
 
 def with_scan_id(lines: DataFrame) -> DataFrame:
@@ -44,52 +39,6 @@ def with_scan_id(lines: DataFrame) -> DataFrame:
     return lines.withColumn("scan_id", F.monotonically_increasing_id())
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn the result of ``read_lines`` into ``file_path``, ``line_no`` (from 1) and ``line``.
-
-    A first scan counts the lines of each file split. The second adds to each line's place in its
-    split the lines of the splits before. So no line is shuffled, and a huge file is numbered by
-    as many tasks as it has splits.
-    """
-    # Unless this is set, each scan sizes its splits by the cores then alive, and the two could differ.
-    spark = lines.sparkSession
-    apply_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
-    split = ["file_path", "split_start"]
-    up_to_split = Window.partitionBy("file_path").orderBy("split_start")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_rows"), F.min("scan_id").alias("first_id"))
-        .withColumn("lines_before", F.sum("n_rows").over(up_to_split) - F.col("n_rows"))
-    )
-    place = F.col("scan_id") - F.col("first_id") + 1
-    line_no = F.when(place.between(1, F.col("n_rows")), F.col("lines_before") + place).otherwise(
-        F.raise_error(F.concat(F.lit("file changed while it was read: "), "file_path"))
-    )
-    numbered = attach_summary(lines, splits, split, broadcast_bytes=_SPLIT_TABLE_BYTES)
-    return numbered.select("file_path", line_no.alias("line_no"), "line")
-
-
-def scan_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The numbered lines of the files whose whole path below ``folder`` matches ``glob``.
-
-    ``file_path`` is relative to the folder, and ``*`` does not match ``/``. A missing folder is
-    an error; a folder without matching files gives no rows.
-    """
-    require_folder(spark, folder)
-    subfolders, _, name_glob = glob.rpartition("/")
-    parents = join_path(escape_glob(folder), subfolders)
-    if not matches_anything(spark, parents):
-        return spark.createDataFrame([], "file_path string, line_no bigint, line string")
-
-    # Listing a folder once is far cheaper than Spark's look-up of every file that a glob matches.
-    files = spark.read.text(parents, lineSep="\n", pathGlobFilter=name_glob, recursiveFileLookup=True)
-    levels = glob.count("/") + 1
-    depth = locate(spark, folder)[1].toUri().getPath().rstrip("/").count("/") + levels
-    at_depth = F.col("_metadata.file_path").rlike(rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}\z")
-    lines = number_lines(with_scan_id(_lines(files.where(at_depth))))
-    return lines.withColumn("file_path", F.substring_index("file_path", "/", -levels))
-
-
 def write_lines(
     df: DataFrame, path: str, column: str = "line", *, single_file: bool = False, order: Sequence[str] = ()
 ) -> None:
@@ -128,15 +77,18 @@ def read_line_folders(spark: SparkSession, path: str, folder_column: str, folder
     return spark.read.schema(schema).text(escape_glob(path), lineSep="\n").select(folder_column, "line")
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    raw = F.col("value")
-    return files.select(
-        _decoded(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line"),
-    )
+def file_path() -> Column:
+    """The path of the file being scanned, without the percent escapes of its URI."""
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
+
+
+def without_line_end(raw: Column) -> Column:
+    return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
 
 
-def _decoded(uri: Column) -> Column:
-    """Undo a URI's percent escapes. A plus sign in a path is a plus sign, not a space."""
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+def lines_of(files: DataFrame) -> DataFrame:
+    """Name the line and its origin in a scan of text files."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return files.select(file_path(), split_start, without_line_end(F.col("value")))

@@ -10,11 +10,13 @@ from tallyline.inventory.feed import bare_readings
 from tallyline.inventory.parsing import parse_readings
 from tallyline.inventory.stock import current_stock, window_means
 from tallyline.jobs import loading
+from tallyline.operators.batches import thin_out_copies
 from tallyline.sources.keyed_table import KeyedTable
+from tallyline.sources.numbered import number_lines
 from tallyline.sources.paths import join_path, make_folder
 from tallyline.sources.scratch import scratch_scope
 from tallyline.sources.tables import SCHEMAS
-from tallyline.sources.text import number_lines, with_scan_id
+from tallyline.sources.text import with_scan_id
 from tallyline.streaming.runner import read_appended, result_path, start, start_appends, start_upserts
 
 
@@ -49,7 +51,7 @@ def start_distinct_readings(feed: DataFrame, folder: str, *, every: timedelta |
 
     A watermark would let a late repeat through, so the state keeps every id, and nothing else.
     """
-    return start_appends(feed.dropDuplicates(["reading_id"]), folder, every)
+    return start_appends(thin_out_copies(feed, "reading_id").dropDuplicates(["reading_id"]), folder, every)
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def tiny_slices(monkeypatch):
     """Make a few dozen rows take the paths that are meant for hot keys."""
     monkeypatch.setattr(history, "MIN_SLICE_ROWS", 4)
     monkeypatch.setattr(graph, "MIN_HUB_LINKS", 4)
-    monkeypatch.setattr(folds, "HEAD_VALUES", 3)
+    monkeypatch.setattr(folds, "HEAD_RUNS", 3)
     monkeypatch.setattr(folds, "PAIRWISE_TAIL", 30)
 
 

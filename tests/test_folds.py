@@ -74,11 +74,20 @@ def test_a_step_that_forgets_takes_one_pass(spark, relay_passes):
     assert len(relay_passes) == 1
 
 
+def smooth(level, count):
+    return 0.9 * level + 0.1 * count
+
+
 @pytest.mark.usefixtures("tiny_slices")
-def test_smoothing_matches_a_loop_bit_for_bit(spark):
-    def smooth(level, count):
-        return 0.9 * level + 0.1 * count
+def test_a_long_run_of_equal_values_takes_one_pass(spark, relay_passes):
+    values = [5.0] + [0.0] * 200
+    folded = folds.fold_in_order(shuffled(spark, {"hot": values}, "double"), ["key"], ["place"], "value", smooth)
+    assert rows(folded) == [("hot", reduce(smooth, values), 201)]
+    assert len(relay_passes) == 1
 
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_smoothing_matches_a_loop_bit_for_bit(spark):
     values = histories(lambda draw: draw.uniform(-1e6, 1e6))
     folded = folds.fold_in_order(shuffled(spark, values, "double"), ["key"], ["place"], "value", smooth)
     assert rows(folded) == in_order((key, reduce(smooth, own), len(own)) for key, own in values.items())

@@ -3,7 +3,9 @@ import gzip
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyline.sources.text import ARRIVAL_ORDER, number_lines, read_lines, scan_folder, write_lines
+from tallyline.sources import numbered
+from tallyline.sources.numbered import read_numbered_lines, scan_folder
+from tallyline.sources.text import ARRIVAL_ORDER, read_lines, write_lines
 from tests.support import frame, physical_plan, rows, write_files, written_lines
 
 
@@ -15,6 +17,12 @@ def tiny_splits(spark):
     return session
 
 
+@pytest.fixture(params=[-1, 50, 2**20], ids=["all split", "some whole", "all whole"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr(numbered, "WHOLE_FILE_BYTES", request.param)
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_lines_end_only_at_line_feeds(spark, tmp_path):
     files = {"a": "crlf\r\ndoubled\r\r\nlone\rreturn x\n\n last\r", "empty": "", "one": "\n", "marked": "\ufeffx\n"}
     assert rows(scan_folder(spark, write_files(tmp_path, files))) == [
@@ -28,16 +36,24 @@ def test_lines_end_only_at_line_feeds(spark, tmp_path):
     ]
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_split_files_keep_their_order_and_their_numbers(tiny_splits, tmp_path):
     sizes = {"a b": 3, "a!": 400, "b": 1, "c": 90}
     files = {name: [f"{name} {'x' * (number**2 % 300)}" for number in range(size)] for name, size in sizes.items()}
     lines = read_lines(tiny_splits, write_files(tmp_path, files))
     assert [row.line for row in lines.orderBy(*ARRIVAL_ORDER).collect()] == sum(files.values(), [])
 
-    numbered = number_lines(lines)
+    with_numbers = read_numbered_lines(tiny_splits, str(tmp_path))
     expected = [(f"file:{tmp_path}/{name}", *line) for name in files for line in enumerate(files[name], start=1)]
-    assert rows(numbered) == expected
-    assert "hashpartitioning" not in physical_plan(numbered)
+    assert rows(with_numbers) == expected
+    assert "hashpartitioning" not in physical_plan(with_numbers)
+
+
+@pytest.mark.usefixtures("either_reader")
+def test_bytes_that_are_not_utf8_cost_no_line(spark, tmp_path):
+    # Made-up text in a legacy encoding.
+    (tmp_path / "latin").write_bytes(b"caf\xe9\nnext\n")
+    assert rows(scan_folder(spark, str(tmp_path)).selectExpr("line_no", "left(line, 3)")) == [(1, "caf"), (2, "nex")]
 
 
 def test_compressed_files_and_uris(spark, tmp_path):
@@ -45,6 +61,7 @@ def test_compressed_files_and_uris(spark, tmp_path):
     assert rows(scan_folder(spark, tmp_path.as_uri())) == [("lines.txt.gz", 1, "one"), ("lines.txt.gz", 2, "two")]
 
 
+@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize(
     ("glob", "expected"),
     [
