@@ -1,12 +1,19 @@
 """Checks on raw reports: what the report jobs drop silently, and where they would mislead."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.fields import parse_date
+from tallyline.functions.numbers import exact_mean, widen
+from tallyline.functions.times import THIRTY_DAYS
 from tallyline.inventory.parsing import WELL_FORMED_ID, classify_lines
+from tallyline.operators.folds import pairwise_mean
+from tallyline.operators.joins import attach_summary
+from tallyline.operators.windows import tumbling_window
+from tallyline.sources.scratch import materialize
 
 _DATE_LINE_START = "report date,"
 
@@ -41,6 +48,25 @@ def audit_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return audited.fillna(0, ["n_lines", "n_readings", "n_dropped"])
 
 
+def resent_reports(lines: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one line for line, and so count twice in totals and means.
+
+    A file is known by its length and by the sum of a 120-bit hash of each numbered line. A sum
+    needs no order, so no file is ever gathered in one place.
+    """
+    digest = F.md5(F.concat_ws(":", "line_no", "line"))
+    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16)]
+    files = materialize(
+        lines.select("file_id", halves[0].alias("high"), halves[1].alias("low"))
+        .groupBy("file_id")
+        .agg(F.count("*").alias("n_lines"), *(F.sum(widen(half)).alias(half) for half in ("high", "low")))
+    )
+    content = ["n_lines", "high", "low"]
+    originals = files.groupBy(*content).agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("n_rows"))
+    resent = attach_summary(files, originals, content).where(F.col("file_id") != F.col("first_file_id"))
+    return resent.select("file_id", "first_file_id", "n_lines")
+
+
 def suspect_item_ids(records: DataFrame) -> DataFrame:
     """The item ids that are not three capitals and six digits, yet become keys in the reports."""
     return (
@@ -65,6 +91,19 @@ def latest_order_conflicts(readings: DataFrame, arrival: Sequence[str]) -> DataF
     )
 
 
+def pairwise_mean_gaps(readings: DataFrame, arrival: Sequence[str], size: timedelta = THIRTY_DAYS) -> DataFrame:
+    """How far the pairwise average lies from the true mean, per item and window.
+
+    The two agree up to two readings. Beyond that the ``gap`` depends on the order of arrival.
+    """
+    keys = ["item_id", "window_start"]
+    both = pairwise_mean(
+        tumbling_window(readings, size), keys, arrival, "qty", n_readings=F.count("*"), mean_qty=exact_mean("qty")
+    )
+    gap = F.col("mean") - F.col("mean_qty")
+    return both.select(*keys, "n_readings", "mean_qty", F.col("mean").alias("pairwise_qty"), gap.alias("gap"))
+
+
 def reconcile_with_register(reported: DataFrame, register: DataFrame) -> DataFrame:
     """Compare two tables that each have one ``qty`` per ``item_id``, and name the ``finding``."""
     left = reported.select("item_id", F.col("qty").alias("reported_qty"), F.lit(True).alias("is_reported"))

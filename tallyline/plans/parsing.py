@@ -135,6 +135,18 @@ FROM report_files FULL JOIN sizes USING (file_id) LEFT JOIN periods USING (file_
 """
 
 
+def resent_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report files that repeat an earlier one line for line."""
+    return audit.resent_reports(_lines(spark, data_dir))
+
+
+RESENT_REPORTS_SQL = """
+SELECT file_id, min(file_id) OVER (PARTITION BY content) AS first_file_id, len(content) AS n_lines
+FROM (SELECT file_id, list((line_no, line) ORDER BY line_no) AS content FROM report_lines GROUP BY file_id)
+QUALIFY file_id <> first_file_id
+"""
+
+
 def suspect_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed item ids that pass the loose cleaning pattern and become keys."""
     return audit.suspect_item_ids(_records(spark, data_dir))
@@ -167,6 +179,21 @@ HAVING arrived_qty <> newest_qty
 """
 
 
+def pairwise_mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the reports' pairwise average lies from their true mean, per item and 30-day window."""
+    return audit.pairwise_mean_gaps(parsing.parse_readings(_lines(spark, data_dir)), LINE_ORDER)
+
+
+PAIRWISE_MEAN_GAP_SQL = f"""
+WITH {sql.REPORTS}, means AS (
+    SELECT item_id, {sql.window_of("event_time")} AS window_start, count(*) AS n_readings,
+           {sql.MEAN_QTY} AS mean_qty, {sql.pairwise_mean("file_id, line_no")} AS pairwise_qty
+    FROM readings GROUP BY item_id, window_start
+)
+SELECT *, pairwise_qty - mean_qty AS gap FROM means
+"""
+
+
 def reconcile_reports_with_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest reported quantity beside the one in the register."""
     reported = latest_quantities(_records(spark, data_dir), LINE_ORDER)

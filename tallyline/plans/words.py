@@ -1,5 +1,7 @@
 """Word counts and line metrics."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import read_table
 from tallyline.text import hourly
 
+WAITS_IN_MINUTES = (0, 5, 15, 60, 180, 720, 1440)
+
 _LINE_SIZES = ("sum_bytes", "min_bytes", "max_bytes")
 
 
@@ -182,3 +186,24 @@ WITH {sql.word_counts_per("1 HOUR")}, hours AS (
 )
 SELECT *, (sum(n_new) OVER (ORDER BY window_start))::BIGINT AS vocabulary_size FROM hours
 """
+
+
+def late_line_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many timed lines and words closing each hour would lose, for waits from none to a day."""
+    waits = [timedelta(minutes=minutes) for minutes in WAITS_IN_MINUTES]
+    return hourly.late_line_losses(_timed(spark, data_dir), ["received_at", "message_id"], waits)
+
+
+LATE_LINE_LOSSES_SQL = f"""
+WITH seen AS (
+    SELECT len({sql.WORDS}) AS words, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+           max(event_time) OVER (ORDER BY received_at, message_id) AS newest
+    FROM timed_lines WHERE event_time IS NOT NULL AND line IS NOT NULL
+)
+SELECT 60 * wait::BIGINT AS wait_seconds, counts.*
+FROM unnest({list(WAITS_IN_MINUTES)}) AS waits(wait), LATERAL (
+    SELECT count(*) FILTER (is_late) AS late_lines, coalesce(sum(words) FILTER (is_late), 0)::BIGINT AS late_words,
+           count(*) AS n_lines, coalesce(sum(words), 0)::BIGINT AS n_words
+    FROM (SELECT words, newest >= window_end + to_minutes(wait) AS is_late FROM seen)
+) AS counts
+"""

@@ -4,14 +4,17 @@ A window function here sees one row per word and hour, or one per hour, so the c
 its partitions.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.reports import windowed_count_line
-from tallyline.functions.times import HOUR, hour_text
+from tallyline.functions.times import HOUR, SECOND, hour_text
+from tallyline.functions.words import words_of
 from tallyline.operators.aggregates import top_per_group
+from tallyline.operators.history import max_before, scan_history
 from tallyline.operators.sketches import distinct_sketch
 from tallyline.operators.windows import tumbling_window
 from tallyline.operators.words import count_words, tokenize
@@ -63,6 +66,35 @@ def vocabulary_growth(lines: DataFrame, size: timedelta = HOUR) -> DataFrame:
     )
 
 
+def late_line_losses(
+    lines: DataFrame, arrival: Sequence[str], waits: Sequence[timedelta], size: timedelta = HOUR
+) -> DataFrame:
+    """For each wait, the most lines and words that a stream would lose if it closed its windows then.
+
+    A line is late when one that arrived before it was dated at least the wait past its window's
+    end. The columns ``arrival`` give the order of arrival.
+    """
+    measured = tumbling_window(lines.where(F.isnotnull("line")), size).select(
+        *arrival, "event_time", "window_end", F.array_size(words_of("line")).alias("n_words")
+    )
+    seen = scan_history(measured, [], arrival, newest=max_before("event_time"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value * F.col("copies")), F.lit(0))
+
+    def losses(wait: timedelta) -> Column:
+        is_late = F.col("newest") - F.col("window_end") >= F.lit(wait)
+        return F.struct(
+            F.lit(wait // SECOND).cast("long").alias("wait_seconds"),
+            total(F.when(is_late, 1)).alias("late_lines"),
+            total(F.when(is_late, F.col("n_words"))).alias("late_words"),
+            total(F.lit(1)).alias("n_lines"),
+            total(F.col("n_words")).alias("n_words"),
+        )
+
+    return seen.agg(F.array(*map(losses, waits)).alias("losses")).select(F.inline("losses"))
+
+
 def vocabulary_sketches(lines: DataFrame) -> DataFrame:
     """One summary of at most 16 KB per hour: its ``n_words`` and a ``sketch`` of its distinct words."""
     return (

@@ -137,6 +137,7 @@ def _report_lines(draw: random.Random) -> list[tuple]:
     fading = [f"2024-08-01T00:00:00,ZER000001,runs down,{qty}" for qty in [3] + [0] * 40]
     copies = ["2024-05-05T05:05:05,HOT000001,sent again and again,7"] * 120
     files = {-3: usual(40), 2: ODD_REPORT_LINES, 10: [*usual(150), *fading, *copies], 11: ODD_REPORT_LINES[::-1]}
+    files |= {20: files[-3], 21: files[-3][::-1], 22: files[-3], 23: files[-3][:-1]}
     rows = [(file_id, number, line) for file_id, lines in files.items() for number, line in enumerate(lines, 1)]
     rows += [(12, 4, "report date,2024-01-01"), (12, 9, usual(1)[0]), (13, 1, "\ufeffonly a title")]
     draw.shuffle(rows)
