@@ -1,16 +1,19 @@
 """Text files as ``file_path``, ``line_no`` (from 1) and ``line``, without shuffling a line."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach_summary
 from tallyline.session import apply_defaults
-from tallyline.sources.paths import escape_glob, join_path, locate, matches_anything, require_folder
-from tallyline.sources.readers import file_reader
+from tallyline.sources.paths import escape_glob, join_path, locate, require_folder
+from tallyline.sources.readers import ANY_FILE_NAME, file_reader
 from tallyline.sources.text import BYTE_ORDER_MARK, file_path, lines_of, with_scan_id, without_line_end
 
 WHOLE_FILE_BYTES = 4 * 2**20
 
+_SCHEME_AND_HOST = r"[^/]*(?://[^/]*)?+"
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
 # One row per file split: about 300 MB for 100 TB of large files.
 _SPLIT_TABLE_BYTES = 512 * 2**20
@@ -24,21 +27,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Read the files whose whole path below ``folder`` matches ``glob``.
 
-    ``file_path`` is relative to the folder, and ``*`` does not match ``/``. A missing folder is
-    an error; a folder without matching files gives no rows.
+    The glob may use ``*``, ``?`` and ``[a-z]``, none of which matches ``/``. ``file_path`` is relative
+    to the folder. A missing folder is an error; a folder without matching files gives no rows.
     """
     require_folder(spark, folder)
-    subfolders, _, name_glob = glob.rpartition("/")
-    parents = join_path(escape_glob(folder), subfolders)
-    if not matches_anything(spark, parents):
-        return spark.createDataFrame([], "file_path string, line_no bigint, line string")
-
-    levels = glob.count("/") + 1
-    depth = locate(spark, folder)[1].toUri().getPath().rstrip("/").count("/") + levels
-    at_depth = F.col("_metadata.file_path").rlike(rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}\z")
+    root = re.escape(join_path(locate(spark, folder)[1].toUri().getPath(), ""))
     # Listing a folder once is far cheaper than Spark's look-up of every file that a glob matches.
-    lines = _read_numbered(spark, parents, at_depth, pathGlobFilter=name_glob, recursiveFileLookup=True)
-    return lines.withColumn("file_path", F.substring_index("file_path", "/", -levels))
+    # The filter is applied to that listing, so no other file is opened.
+    is_wanted = file_path().rlike(rf"\A{_SCHEME_AND_HOST}{root}{_glob_pattern(glob)}\z")
+    lines = _read_numbered(spark, escape_glob(folder), is_wanted, recursive=True)
+    return lines.withColumn("file_path", F.substring_index("file_path", "/", -len(glob.split("/"))))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -65,20 +63,30 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.select("file_path", line_no.alias("line_no"), "line")
 
 
-def _read_numbered(spark: SparkSession, path: str, is_wanted: Column, **options: str | bool) -> DataFrame:
+def _read_numbered(spark: SparkSession, path: str, is_wanted: Column, recursive: bool = False) -> DataFrame:
     """Read small files whole, in one scan, and leave the others to ``number_lines``.
 
     Spark's text reader takes longer to open a small file than to read it.
     """
     is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    files = file_reader(spark).load(path, "binaryFile", **options).where(is_wanted)
+    reader = file_reader(spark).options(recursiveFileLookup=recursive, **ANY_FILE_NAME)
+    files = reader.load(path, "binaryFile").where(is_wanted)
     lines = _split_whole_files(files.where(is_small))
     if files.where(~is_small).isEmpty():
         return lines
-    others = file_reader(spark).text(path, lineSep="\n", **options).where(is_wanted & ~is_small)
+    others = reader.text(path, lineSep="\n").where(is_wanted & ~is_small)
     return lines.union(number_lines(with_scan_id(lines_of(others))))
 
 
+def _glob_pattern(glob: str) -> str:
+    def translated(part: str) -> str:
+        if len(part) > 1:
+            return "(?!/)" + part.replace("[!", "[^", 1)
+        return {"*": "[^/]*", "?": "[^/]"}.get(part, re.escape(part))
+
+    return "".join(map(translated, re.findall(r"\[[^]]+]|.", glob, re.DOTALL)))
+
+
 def _split_whole_files(files: DataFrame) -> DataFrame:
     mark = BYTE_ORDER_MARK.encode()
     content = F.col("content")

@@ -7,6 +7,10 @@ from tallyline.session import apply_defaults, shuffle_partitions
 
 ALL_FILES = 2**31 - 1
 
+# Reader options for files that others have named. On a local disk, Hadoop looks for a checksum file
+# beside each, and fails at that if the name holds a colon.
+ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _BATCH_BYTES_PER_PARTITION = 2**30
 
 

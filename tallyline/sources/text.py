@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.sources.paths import check_output_paths, escape_glob, join_path, matches_anything, require_folder
-from tallyline.sources.readers import file_reader, file_stream
+from tallyline.sources.readers import ANY_FILE_NAME, file_reader, file_stream
 
 # Sorting by these columns of ``read_lines`` gives file after file by path, and line after line.
 ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
@@ -26,12 +26,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A path that matches nothing is an error.
     """
-    return with_scan_id(lines_of(file_reader(spark).text(path, lineSep="\n")))
+    return with_scan_id(lines_of(file_reader(spark).options(**ANY_FILE_NAME).text(path, lineSep="\n")))
 
 
 def stream_lines(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The text files that arrive in a folder or glob, as a stream of ``line`` and ``file_path``."""
-    return lines_of(file_stream(spark, files_per_batch).text(path, lineSep="\n"))
+    return lines_of(file_stream(spark, files_per_batch).options(**ANY_FILE_NAME).text(path, lineSep="\n"))
 
 
 def with_scan_id(lines: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "report_files": [(number, f"report {number}.csv", datetime(2024, 6, 1)) for number in (-3, 2, 99)],
         "landing_files": [
             ("inventory.csv", "a\r\nb\r\r\n\r\nlone\rreturn\n\nno end"),
-            ("inventory 1 (copy)+50%.csv", "\ufeffmarked\nends in a return\r"),
+            ("inventory 10:00 (copy)+50%.csv", "\ufeffmarked\nends in a return\r"),
             ("inventory[2]{x}é.csv", "\n"),
             ("inventory_empty.csv", ""),
             ("inventory_dir.csv/inventory_inner.csv", "nested\n"),

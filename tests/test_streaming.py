@@ -32,7 +32,7 @@ class Inbox:
     def deliver(self, data):
         """Add a file. Each is dated a month before the last, as late reports can be."""
         number = len(list(self.path.iterdir()))
-        file = self.path / f"file {number}"
+        file = self.path / (f"file 10:0{number}" if self.is_text else f"file {number}")
         if self.is_text:
             write_files(self.path, {file.name: [row[-1] for row in data]})
         else:

@@ -65,20 +65,35 @@ def test_compressed_files_and_uris(spark, tmp_path):
 @pytest.mark.parametrize(
     ("glob", "expected"),
     [
-        ("in*.csv", ["in 1+1 (50%).csv", "in.csv", "in[é].csv"]),
+        ("in*.csv", ["in 10:00+1 (50%).csv", "in.csv", "in[é].csv"]),
         ("*/in*.csv", ["in_dir.csv/in.csv", "old/in.csv"]),
         ("old/*/*", ["old/older/in.csv"]),
+        ("[h-j]?.csv", ["in.csv"]),
+        ("[!i]n.csv", ["In.csv"]),
+        ("old[!x]in.csv", []),
         ("none*", []),
         ("none/*", []),
     ],
 )
 def test_a_glob_matches_whole_paths(spark, tmp_path, glob, expected):
-    names = ["in.csv", "in 1+1 (50%).csv", "in[é].csv", "In.csv", "in.csv.tmp", "draft_in.csv"]
+    names = ["in.csv", "in 10:00+1 (50%).csv", "in[é].csv", "In.csv", "in.csv.tmp", "draft_in.csv"]
     names += ["in_dir.csv/in.csv", "old/in.csv", "old/older/in.csv", "year=2024/other.txt"]
     folder = write_files(tmp_path / "drop [1] folder", dict.fromkeys(names, "line\n"))
     assert rows(scan_folder(spark, folder, glob)) == [(name, 1, "line") for name in expected]
 
 
+def test_files_that_do_not_match_are_never_opened(spark, tmp_path):
+    lines = scan_folder(spark, write_files(tmp_path, {"a b.csv": "kept", "a b.tmp": "about to be renamed"}), "*.csv")
+    (tmp_path / "a b.tmp").unlink()
+    assert rows(lines) == [("a b.csv", 1, "kept")]
+
+
+def test_a_glob_over_spark_output_skips_its_checksum_files(spark, tmp_path):
+    write_lines(frame(spark, zip("ab"), "line string"), str(tmp_path))
+    for read in (read_lines, read_numbered_lines):
+        assert rows(read(spark, f"{tmp_path}/*").select("line")) == [("a",), ("b",)]
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_folder(spark, str(tmp_path / "missing"))
