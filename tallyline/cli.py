@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tallyline.jobs import loading, merges, reports, word_counts
 from tallyline.operators.words import text_metrics
 from tallyline.plans.catalog import QUERIES
+from tallyline.session import session_builder
 from tallyline.sources.paths import check_output_paths
 from tallyline.sources.scratch import store
 from tallyline.sources.tables import read_rows, stream_rows
@@ -21,7 +22,7 @@ from tallyline.streaming import inventory, words
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print what it has to tell as JSON."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tallyline {args.command}").getOrCreate()
+    spark = session_builder(f"tallyline {args.command}").getOrCreate()
     if (outcome := args.run(spark, args)) is not None:
         print(json.dumps(outcome))
 

@@ -43,6 +43,7 @@ def fit_smoothing_weights(feed: DataFrame, weights: Sequence[float] = WEIGHTS) -
         overlap=ArrayType(DoubleType()),
         level=ArrayType(DoubleType()),
     )
+    # An item has one piece per task or per million readings, so this list stays short.
     in_order = F.sort_array(F.collect_list(F.struct(*pieces.drop("item_id").columns)))
     losses = F.transform(
         F.lit(weights), lambda weight, place: _squared_errors(weight, place) / (F.col("n_readings") - 1)

@@ -12,7 +12,9 @@ MIN_HUB_LINKS = 4096
 _STEPS_PER_PASS = 4
 
 
-def random_walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def random_walk_scores(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_steps: int = 1000
+) -> DataFrame:
     """Each ``node``'s ``score``: its long-run share of a random walk, as in PageRank.
 
     ``links`` has ``source``, ``target`` and a positive ``weight``. Every node must occur as a
@@ -25,22 +27,21 @@ def random_walk_scores(links: DataFrame, damping: float = 0.85, tolerance: float
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1), not {damping}")
-    if not 1e-6 <= tolerance < 1:
-        raise ValueError(f"the tolerance must lie in [0.000001, 1), not {tolerance}")
     scores, moves, size = _prepare(links)
-    total, linked = size["total"], size["linked"]
-    converged = size["nodes"] == 0
-    while not converged:
+    if size["nodes"] == 0:
+        return scores.select("node", "score")
+    state = size
+    for _ in range(0, max_steps, _STEPS_PER_PASS):
         # Matching the jumps to the present total spares the many steps in which it would drift.
-        jump = (total - damping * linked) / size["nodes"]
+        jump = (state["total"] - damping * state["linked"]) / size["nodes"]
         scores = scores.withColumn("score", F.col("score") / jump)
         for _ in range(_STEPS_PER_PASS):
             scores = _step(scores, moves, damping, salted=size["hubs"] > 0)
         change = F.max(F.abs(F.col("score") - F.col("old_score")))
         scores, state = materialize_measured(scores, change=change, **_score_totals())
-        total, linked = state["total"], state["linked"]
-        converged = state["change"] <= tolerance / (2 + tolerance)
-    return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
+        if state["change"] <= tolerance / (2 + tolerance):
+            return scores.select("node", (F.col("score") / state["total"]).alias("score"))
+    raise RuntimeError(f"the scores did not come within {tolerance} of their limit in {max_steps} steps")
 
 
 def _score_totals() -> dict[str, Column]:

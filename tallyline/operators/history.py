@@ -114,25 +114,30 @@ def scan_history(
     if cuts is None:
         return single_rows.withColumn("_slice", F.lit(0)).withColumns(scanned).drop("_slice")
 
-    def last(column: Column) -> Column:
-        position = F.when(column.isNotNull(), F.struct(*order))
-        return F.min_by(column, position) if backwards else F.max_by(column, position)
-
-    over_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
-    carries = {f"_carried_{name}": scan for name, scan in scans.items()}
-    whole_slices = any(scan.needs_whole_slices for scan in scans.values())
-    hot_rows = cuts.assign(single_rows, "inner") if whole_slices else cuts.slice_ends()
-    carried = (
-        hot_rows.groupBy(*keys, "_slice")
-        .agg(*(scan.sum_up(scan.value, last).alias(name) for name, scan in carries.items()))
-        .withColumns({name: scan.over(F.col(name), over_slices) for name, scan in carries.items()})
-    )
     rows = df.groupBy(*df.columns).agg(F.count("*").alias("copies")) if cuts.piled else single_rows
     rows = cuts.assign(rows, "left").withColumns(scanned)
     # There are at most twice as many slices of hot keys as cuts, which bounds this broadcast.
-    rows = join_on_keys(rows, carried, [*keys, "_slice"], broadcast=True)
+    rows = join_on_keys(rows, _carries(single_rows, cuts, scans), [*keys, "_slice"], broadcast=True)
     joined = {name: scan.join(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
-    return rows.withColumns(joined).drop("_slice", *carries)
+    return rows.withColumns(joined).drop("_slice", *(f"_carried_{name}" for name in scans))
+
+
+def _carries(rows: DataFrame, cuts: "_Cuts", scans: dict[str, Scan]) -> DataFrame:
+    """For each slice of a hot key, what each scan carries into it from the key's other slices."""
+
+    def last(column: Column) -> Column:
+        position = F.when(column.isNotNull(), F.struct(*cuts.order))
+        return F.min_by(column, position) if cuts.backwards else F.max_by(column, position)
+
+    whole_slices = any(scan.needs_whole_slices for scan in scans.values())
+    hot_rows = cuts.assign(rows, "inner") if whole_slices else cuts.slice_ends()
+    over_slices = Window.partitionBy(*cuts.keys).orderBy(F.desc("_slice") if cuts.backwards else "_slice")
+    carried = {f"_carried_{name}": scan for name, scan in scans.items()}
+    return (
+        hot_rows.groupBy(*cuts.keys, "_slice")
+        .agg(*(scan.sum_up(scan.value, last).alias(name) for name, scan in carried.items()))
+        .withColumns({name: scan.over(F.col(name), over_slices) for name, scan in carried.items()})
+    )
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -169,6 +174,7 @@ class _Cuts:
 
 
 def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], backwards: bool) -> _Cuts | None:
+    """Take every 32nd sampled row of a key as a cut. A key too small to fill a slice gets none."""
     spark = df.sparkSession
     n_rows = df.count()
     if n_rows <= MIN_SLICE_ROWS:

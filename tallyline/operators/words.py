@@ -46,9 +46,10 @@ def count_and_measure(
 ) -> DataFrame:
     """``count_words`` and ``measure_text`` in one scan and one shuffle.
 
-    Each group gets one more row, with a null ``word``, that holds its metrics. They travel with
-    the counts as data and are therefore exactly as right, whatever work Spark has to repeat.
-    Accumulators ahead of a shuffle would count a lost executor's lines twice.
+    Each word's row holds its part of the metrics, and one more row per group, with a null ``word``,
+    holds that of the lines. ``Metrics.totals`` adds them up. They travel with the counts as data,
+    and stay exact whatever work Spark has to repeat. Accumulators ahead of a shuffle would count a
+    lost executor's lines twice.
     """
     return _words_and_lines(lines).groupBy(*by, "word").agg(*_word_aggregates(time), *metrics.aggregates())
 

@@ -1,7 +1,4 @@
-"""Reading the session's settings, and supplying those that it leaves open.
-
-The library never overrides a setting that the caller or the cluster has made.
-"""
+"""Starting a session, reading its settings, and supplying those that it leaves open."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,6 +8,11 @@ from pyspark.sql import SparkSession
 Settings = Mapping[str, str | int]
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder for unattended jobs, which spares them recording the Python line behind every column."""
+    return SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -94,8 +94,9 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
     parts = files.select(file_path(), F.split(text.cast("string"), "\n").alias("parts"))
     line_no = F.col("place").cast("long") + 1
     return (
-        parts.select("*", F.posexplode_outer("parts").alias("place", "part"))
+        parts.withColumn("n_parts", F.array_size("parts"))
+        .select("file_path", "n_parts", F.posexplode_outer("parts").alias("place", "part"))
         # What follows the last line feed is a line only if it is not empty.
-        .where((line_no < F.array_size("parts")) | (F.col("part") != ""))
+        .where((line_no < F.col("n_parts")) | (F.col("part") != ""))
         .select("file_path", line_no.alias("line_no"), without_line_end(F.col("part")))
     )

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyline.session import session_builder
 from tallyline.sources.tables import SCHEMAS
 
 
 def start_session(checkpoints: Path) -> SparkSession:
     """A local session that retries a failed task once. No result may depend on its time zone."""
     spark = (
-        SparkSession.builder.master("local[*,2]")
+        session_builder("tests")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
