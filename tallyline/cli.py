@@ -3,7 +3,7 @@
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -75,7 +75,7 @@ def _merge_means(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_words(spark: SparkSession, args: Namespace) -> None:
     """Merge each new day of Parquet timed lines into the stored word counts."""
-    merges.merge_daily_word_counts(read_rows(spark, args.input, "timed_lines"), args.output)
+    merges.merge_daily_word_counts(read_rows(spark, args.input, "timed_lines"), args.output, args.before)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +89,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(source, args.output, *extra.get(args.name, []), every=args.every).awaitTermination()
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the present result of a merge or a stream as plain Parquet."""
+    check_output_paths(spark, [args.output], args.input)
+    store(_RESULTS[args.name][1](spark, args.input), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables, and write its result as Parquet."""
     check_output_paths(spark, [args.output], args.input)
@@ -106,6 +112,22 @@ _STREAMS = {
     "text-metrics": ("word counts with metrics per batch", "timed_lines", words.start_measured_counts),
 }
 
+_RESULTS = {
+    "register": ("of merge-register", merges.read_register),
+    "merged-means": ("of merge-means", merges.read_window_means),
+    "merged-words": ("of merge-words", merges.read_word_counts),
+    "means": ("of stream means", inventory.read_window_means),
+    "loaded": ("of stream load", inventory.read_loaded),
+    "quarantined": ("of stream load", inventory.read_quarantine),
+    "words": ("of stream words", words.read_running_counts),
+    "stock": ("of stream stock", inventory.read_current_stock),
+    "distinct": ("of stream distinct", inventory.read_distinct_readings),
+    "hourly-words": ("of stream hourly-words", words.read_windowed_counts),
+    "closed-hours": ("of stream closed-hours", words.read_closed_windows),
+    "measured-words": ("of stream text-metrics", words.read_measured_counts),
+    "text-metrics": ("of stream text-metrics", words.read_batch_metrics),
+}
+
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyline", description="Inventory reports and word counts on Spark.")
@@ -140,13 +162,16 @@ def _parser() -> ArgumentParser:
     register = command("merge-register", _merge_register)
     register.add_argument("--opening-stock", type=_path, help="Parquet rows that a new register starts from")
     command("merge-means", _merge_means).add_argument("--batch", required=True, help="the batch's unique name")
-    command("merge-words", _merge_words)
+    daily = command("merge-words", _merge_words)
+    today = datetime.now(UTC).date()
+    daily.add_argument("--before", type=date.fromisoformat, default=today, help="the first day to leave; today")
 
     stream = command("stream", _stream, {name: summary for name, (summary, _, _) in _STREAMS.items()})
     stream.add_argument("--every", type=_seconds, help="seconds between polls; by default, catch up and end")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--wait", type=_seconds, default="3600", help="seconds that closed-hours waits")
     stream.add_argument("--small-word-limit", type=int, default=word_counts.WINDOWED_SMALL_WORD_LIMIT)
+    command("export", _export, {name: origin for name, (origin, _) in _RESULTS.items()})
     command("query", _query, {name: query.summary for name, query in QUERIES.items()})
     return parser
 

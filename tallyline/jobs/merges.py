@@ -7,24 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import ratio, widen
-from tallyline.functions.times import DAY, THIRTY_DAYS, instant, window_start
+from tallyline.functions.times import DAY, THIRTY_DAYS, instant
 from tallyline.inventory.feed import usable_readings
 from tallyline.inventory.stock import current_stock
+from tallyline.operators.windows import tumbling_window
 from tallyline.operators.words import count_words
 from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.scratch import materialize_measured, scratch_scope
 
 _REGISTER_COLUMNS = ("item_id", "description", "qty", "counted_at")
-
-
-def register_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored stock register: ``item_id``, ``description``, ``qty`` and ``counted_at``."""
-    return KeyedTable(spark, path, ["item_id"])
+_WINDOW_KEYS = ["item_id", "window_start", "window_end"]
 
 
 def open_register(opening_stock: DataFrame, path: str) -> None:
     """Store ``opening_stock`` as the register at ``path``, unless there is one already."""
-    table = register_table(opening_stock.sparkSession, path)
+    table = _register_table(opening_stock.sparkSession, path)
     if not table.exists():
         table.upsert(opening_stock.select(*_REGISTER_COLUMNS))
 
@@ -36,7 +33,7 @@ def upsert_register(feed: DataFrame, path: str) -> DataFrame:
     Only changed rows are written, and merging the same readings again changes nothing.
     """
     newest = current_stock(feed).withColumnRenamed("event_time", "counted_at").select(*_REGISTER_COLUMNS)
-    table = register_table(feed.sparkSession, path)
+    table = _register_table(feed.sparkSession, path)
     table.create(newest.schema)
     before = table.read().select("item_id", F.col("counted_at").alias("old_time"), F.lit(True).alias("was_stored"))
     is_newer = F.col("old_time").isNull() | (F.col("old_time") < F.col("counted_at"))
@@ -50,6 +47,11 @@ def upsert_register(feed: DataFrame, path: str) -> DataFrame:
     return table.read().join(before, "item_id", "left").select(*_REGISTER_COLUMNS, outcome.alias("outcome"))
 
 
+def read_register(spark: SparkSession, path: str) -> DataFrame:
+    """The stored register: ``item_id``, ``description``, ``qty`` and ``counted_at``."""
+    return _register_table(spark, path).read()
+
+
 def merge_window_means(feed: DataFrame, path: str, batch: str, size: timedelta = THIRTY_DAYS) -> DataFrame:
     """Merge a named batch of readings, however late, into the stored means per item and window.
 
@@ -57,45 +59,36 @@ def merge_window_means(feed: DataFrame, path: str, batch: str, size: timedelta =
     batch whose name is already there is skipped. Returns the merged means, with ``old_mean_qty``
     and ``n_added`` to show what this call changed.
     """
-    keys = ["item_id", "window_start"]
-    add_up = [F.sum("total_qty").alias("total_qty"), F.sum("n_readings").alias("n_readings")]
-    table = KeyedTable(feed.sparkSession, path, keys, add_up)
+    table = _sums_table(feed.sparkSession, path)
     sums = (
-        usable_readings(feed)
-        .withColumn("window_start", window_start("event_time", size))
-        .groupBy(*keys)
+        tumbling_window(usable_readings(feed), size)
+        .groupBy(*_WINDOW_KEYS)
         .agg(F.sum(widen("qty")).alias("total_qty"), F.count("*").alias("n_readings"))
     )
-    before = table.read() if table.exists() else sums.where(F.lit(False))
+    table.create(sums.schema)
+    old = _means(table.read()).withColumnsRenamed({"mean_qty": "old_mean_qty", "n_readings": "old_n"})
     table.upsert(sums, batch)
+    n_added = F.col("n_readings") - F.coalesce("old_n", F.lit(0))
+    return _means(table.read()).join(old, _WINDOW_KEYS, "left").withColumn("n_added", n_added).drop("old_n")
 
-    mean = ratio("total_qty", "n_readings")
-    old = before.select(*keys, mean.alias("old_mean_qty"), F.col("n_readings").alias("old_n"))
-    return table.read().join(old, keys, "left").select(
-        *keys,
-        mean.alias("mean_qty"),
-        "n_readings",
-        "old_mean_qty",
-        (F.col("n_readings") - F.coalesce("old_n", F.lit(0))).alias("n_added"),
-    )
+
+def read_window_means(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ``mean_qty`` and ``n_readings`` per item and window."""
+    return _means(_sums_table(spark, path).read())
 
 
-def merge_daily_word_counts(lines: DataFrame, path: str) -> DataFrame:
+def merge_daily_word_counts(lines: DataFrame, path: str, before: date | None = None) -> DataFrame:
     """Merge the word counts of each day of ``received_at`` into a stored table, and return it.
 
-    Each day is one commit, and days that are already there are skipped. So a stopped run resumes
-    where it was, and a day must be complete before it is passed in. However many days are new,
-    their lines are read once.
+    Each day is one commit, and days that are already there are skipped, so a stopped run resumes
+    where it was. A day is merged only once: pass ``before`` to leave that day and later ones, which
+    may still be filling, to another run. However many days are new, their lines are read once.
     """
-    merge = [
-        F.sum("word_count").alias("word_count"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-    ]
-    spark = lines.sparkSession
-    table = KeyedTable(spark, path, ["word"], merge)
-    new_lines = lines.where(~_received_on(sorted(map(date.fromisoformat, table.batch_names()))))
-    counts = count_words(new_lines.withColumn("day", F.to_date("received_at")), by=["day"])
+    table = _words_table(lines.sparkSession, path)
+    lines = lines.where(~_received_on(sorted(map(date.fromisoformat, table.batch_names()))))
+    if before is not None:
+        lines = lines.where(F.col("received_at") < _midnight(before))
+    counts = count_words(lines.withColumn("day", F.to_date("received_at")), by=["day"])
     counts = counts.withColumns({"first_batch": F.col("day"), "last_batch": F.col("day")})
     table.create(counts.drop("day").schema)
     with scratch_scope():
@@ -106,10 +99,36 @@ def merge_daily_word_counts(lines: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored count of each word, with the first and the last day that held it."""
+    return _words_table(spark, path).read()
+
+
+def _register_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["item_id"])
+
+
+def _sums_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _WINDOW_KEYS, [F.sum(name).alias(name) for name in ("total_qty", "n_readings")])
+
+
+def _words_table(spark: SparkSession, path: str) -> KeyedTable:
+    merge = {"word_count": F.sum, "first_batch": F.min, "last_batch": F.max}
+    return KeyedTable(spark, path, ["word"], [aggregate(name).alias(name) for name, aggregate in merge.items()])
+
+
+def _means(sums: DataFrame) -> DataFrame:
+    return sums.select(*_WINDOW_KEYS, ratio("total_qty", "n_readings").alias("mean_qty"), "n_readings")
+
+
+def _midnight(day: date) -> Column:
+    return instant(datetime.combine(day, time()))
+
+
 def _received_on(days: list[date]) -> Column:
     """Test for sorted days as a few plain ranges, for which Parquet statistics can skip whole files."""
     on_any = F.lit(False)
     for _, numbered in groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0]):
-        run = [datetime.combine(day, time()) for _, day in numbered]
-        on_any |= (F.col("received_at") >= instant(run[0])) & (F.col("received_at") < instant(run[-1] + DAY))
+        run = [day for _, day in numbered]
+        on_any |= (F.col("received_at") >= _midnight(run[0])) & (F.col("received_at") < _midnight(run[-1] + DAY))
     return on_any

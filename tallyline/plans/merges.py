@@ -41,7 +41,7 @@ def restate_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "stock_readings")
     came_first = F.col("received_at") < instant(SECOND_BATCH_FROM)
     merges.merge_window_means(feed.where(came_first), path, batch="first")
-    return merges.merge_window_means(feed.where(~came_first), path, batch="second")
+    return merges.merge_window_means(feed.where(~came_first), path, batch="second").drop("window_end")
 
 
 RESTATE_WINDOW_MEANS_SQL = f"""

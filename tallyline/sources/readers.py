@@ -38,11 +38,11 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 def _expect_small_files(spark: SparkSession) -> None:
     """Reports are many and small, which Spark's own defaults do not expect.
 
-    They give a task at most 32 files, so that output comes in tiny parts, and spend a whole task
-    on looking up each file of a glob or of a stream's batch.
+    They deal such files out by number and not by size, at most 32 to a task, which makes tasks
+    uneven and output tiny. And they spend a task on looking up each file of a glob or a batch.
     """
     defaults = {
-        "spark.sql.files.openCostInBytes": 256 * 2**10,
+        "spark.sql.files.openCostInBytes": 16 * 2**10,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 16),
     }
     apply_defaults(spark, defaults)

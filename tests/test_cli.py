@@ -3,9 +3,8 @@ import json
 import pytest
 
 from tallyline.cli import main
-from tallyline.jobs import loading, merges
+from tallyline.jobs import loading
 from tallyline.plans.catalog import QUERIES
-from tallyline.streaming import words
 from tests.support import assert_matches_sql, rows, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -43,17 +42,37 @@ def test_load(spark, run, tmp_path):
     assert rows(loading.read_load_account(spark, str(tmp_path / "out")))[0][1:] == (1, 1, 3)
 
 
-def test_stream(spark, run, tmp_path, awkward_tables):
-    run("stream", "closed-hours", source=f"{awkward_tables}/timed_*.parquet")
-    published = words.read_closed_windows(spark, str(tmp_path / "out"))
-    assert_matches_sql(published, awkward_tables, QUERIES["stream_closed_hours"].sql)
-
-
-def test_merge_register_starts_empty_unless_told_otherwise(spark, run, tmp_path, awkward_tables):
-    run("merge-register", source=f"{awkward_tables}/stock_readings.parquet")
-    newest = QUERIES["latest_by_event_time"].sql
-    statement = f"SELECT item_id, description, qty, event_time AS counted_at FROM ({newest})"
-    assert_matches_sql(merges.register_table(spark, str(tmp_path / "out")).read(), awkward_tables, statement)
+@pytest.mark.parametrize(
+    ("command", "result", "table", "statement"),
+    [
+        ("stream closed-hours", "closed-hours", "timed_lines", QUERIES["stream_closed_hours"].sql),
+        ("stream stock", "stock", "stock_readings", QUERIES["stream_latest_per_key"].sql),
+        (
+            "merge-register",
+            "register",
+            "stock_readings",
+            f"SELECT item_id, description, qty, event_time AS counted_at FROM ({QUERIES['latest_by_event_time'].sql})",
+        ),
+        (
+            "merge-means --batch all",
+            "merged-means",
+            "stock_readings",
+            "SELECT item_id, window_start, window_start + INTERVAL 30 DAY AS window_end, mean_qty, n_readings"
+            f" FROM ({QUERIES['restate_window_means'].sql})",
+        ),
+        (
+            "merge-words --before 2024-03-12",
+            "merged-words",
+            "timed_lines",
+            QUERIES["merge_word_counts"].sql.replace("GROUP BY", "WHERE received_at < '2024-03-12' GROUP BY"),
+        ),
+    ],
+    ids=["closed hours", "stock", "register", "means", "words"],
+)
+def test_a_kept_result_can_be_exported(spark, run, tmp_path, awkward_tables, command, result, table, statement):
+    run(*command.split(), source=f"{awkward_tables}/{table}.*")
+    main(["export", result, "--input", str(tmp_path / "out"), "--output", str(tmp_path / "plain")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "plain")), awkward_tables, statement)
 
 
 def test_query(spark, run, tmp_path, awkward_tables):

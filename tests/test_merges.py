@@ -18,7 +18,7 @@ def test_merging_the_same_readings_again_keeps_every_row(spark, awkward_tables,
     first = merge()
     assert {row[-1] for row in first} == {"inserted", "updated", "kept"}
     assert merge() == [(*row[:-1], "kept") for row in first]
-    assert rows(merges.register_table(spark, str(tmp_path)).read()) == [row[:-1] for row in first]
+    assert rows(merges.read_register(spark, str(tmp_path))) == [row[:-1] for row in first]
 
 
 def test_means_depend_neither_on_the_cut_nor_on_repeats(spark, awkward_tables, tmp_path):
@@ -29,7 +29,7 @@ def test_means_depend_neither_on_the_cut_nor_on_repeats(spark, awkward_tables, t
     statement = f"""
         SELECT * REPLACE (mean_qty AS old_mean_qty, 0::BIGINT AS n_added) FROM ({plans.RESTATE_WINDOW_MEANS_SQL})
     """
-    assert_matches_sql(merged, awkward_tables, statement)
+    assert_matches_sql(merged.drop("window_end"), awkward_tables, statement)
 
 
 def test_word_counts_resume_with_the_days_not_yet_merged(spark, awkward_tables, tmp_path, monkeypatch):
