@@ -34,14 +34,15 @@ def duration_text(duration: timedelta) -> str:
     return f"{seconds}.{micros:06d} seconds"
 
 
-def fixed_window(time: ColumnOrName, size: timedelta) -> Column:
+def fixed_window(time: ColumnOrName, size: timedelta, slide: timedelta | None = None) -> Column:
     """The half-open window ``(start, end)`` that holds ``time``, aligned to the Unix epoch.
 
-    Spark drops the rows whose time is null from any step that uses this expression.
+    Spark drops the rows whose time is null from any step that uses this expression. If a window
+    starts every ``slide``, it also repeats each row for every window that holds it.
     """
     if size <= timedelta(0):
         raise ValueError(f"a window must have a positive length, not {size}")
-    return F.window(time, duration_text(size))
+    return F.window(time, duration_text(size), duration_text(size if slide is None else slide))
 
 
 def window_start(time: ColumnOrName, size: timedelta) -> Column:

@@ -1,5 +1,6 @@
 """Where each item's stock is heading: a fitted trend, and a forecast of the next window."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +56,7 @@ def forecast_window_means(feed: DataFrame, start: datetime, size: timedelta = TH
         usable_readings(feed)
         .where(F.col("event_time") < instant(start + size))
         .groupBy("item_id", elapsed(instant(start), "event_time", size / _PANES_PER_WINDOW).alias("pane"))
-        .agg(F.sum(widen("qty")).alias("total"), F.count("*").alias("n"))
+        .agg(F.sum(widen("qty")).cast("double").alias("total"), F.count("*").alias("n"))
     )
     candidates = _candidates()
     backtest = _levels(panes, [-back * _PANES_PER_WINDOW for back in range(1, _BACKTEST_WINDOWS + 1)])
@@ -77,21 +78,23 @@ def _candidates() -> list[Column]:
 def _levels(panes: DataFrame, origins: list[int]) -> DataFrame:
     """Per item and origin pane: its weighted means before the origin, and its mean in the window after."""
     is_past = F.col("pane") < F.col("origin")
-    # Ages count from the item's newest pane, so that the weights of a dormant item cannot all vanish.
-    newest = F.max(F.when(is_past, F.col("pane"))).over(Window.partitionBy("item_id", "origin"))
+
+    def seen_from(origin: int) -> Column:
+        """Ages count from the item's newest pane, so that the weights of a dormant item cannot all vanish."""
+        newest = F.max(F.when(F.col("pane") < origin, F.col("pane"))).over(Window.partitionBy("item_id"))
+        return F.struct(F.lit(origin).alias("origin"), (newest - F.col("pane")).alias("age"))
 
     def mean(weight: Column) -> Column:
         return ratio(F.sum(weight * F.col("total")), F.sum(weight * F.col("n")))
 
     levels = [
-        mean(F.when(is_past, F.pow(0.5, F.col("age") / half_life))).alias(f"level_{place}")
+        mean(F.when(is_past, F.exp(F.col("age") * (math.log(0.5) / half_life)))).alias(f"level_{place}")
         for place, half_life in enumerate(_HALF_LIVES_IN_PANES)
     ]
     return (
-        panes.repartition("item_id")
-        .withColumn("origin", F.explode(F.lit(origins)))
+        panes.withColumn("views", F.array(*map(seen_from, origins)))
+        .select("*", F.inline_outer("views"))
         .where(F.col("pane") < F.col("origin") + _PANES_PER_WINDOW)
-        .withColumn("age", newest - F.col("pane"))
         .groupBy("item_id", "origin")
         .agg(mean(F.when(is_past, 1)).alias("baseline_qty"), mean(F.when(~is_past, 1)).alias("actual_qty"), *levels)
         .where(F.col("baseline_qty").isNotNull())

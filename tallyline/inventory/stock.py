@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.numbers import exact_mean, narrow, widen
 from tallyline.functions.times import THIRTY_DAYS, instant, window_start
 from tallyline.inventory.feed import EVENT_ORDER, bare_readings, usable_readings
-from tallyline.operators.aggregates import latest_per_key, sliding_mean, top_per_group, windowed_mean
+from tallyline.operators.aggregates import latest_per_key, top_per_group, windowed_mean
 from tallyline.operators.sketches import distinct_sketch
 
 _MEAN_NAMES = {"mean": "mean_qty", "n_values": "n_readings"}
@@ -86,14 +86,9 @@ def stale_items(feed: DataFrame, register: DataFrame, now: datetime, max_age: ti
     )
 
 
-def window_means(readings: DataFrame, size: timedelta = THIRTY_DAYS) -> DataFrame:
-    """Each item's mean stock per fixed window, on a table or a stream."""
-    return windowed_mean(readings, ["item_id"], "event_time", "qty", size).withColumnsRenamed(_MEAN_NAMES)
-
-
-def moving_means(readings: DataFrame, slide: timedelta, size: timedelta = THIRTY_DAYS) -> DataFrame:
-    """Each item's mean stock over ``size``, renewed every ``slide``."""
-    return sliding_mean(readings, ["item_id"], "event_time", "qty", size, slide).withColumnsRenamed(_MEAN_NAMES)
+def window_means(readings: DataFrame, size: timedelta = THIRTY_DAYS, slide: timedelta | None = None) -> DataFrame:
+    """Each item's mean stock per window, on a table or a stream. With ``slide`` it is a moving mean."""
+    return windowed_mean(readings, ["item_id"], "event_time", "qty", size, slide).withColumnsRenamed(_MEAN_NAMES)
 
 
 def calendar_month_means(readings: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyline.functions.columns import ColumnOrName
 from tallyline.functions.numbers import exact_sum, ratio, widen
-from tallyline.functions.times import MICROSECOND, duration_text, window_start
+from tallyline.functions.times import fixed_window
 
 
 def count_per_element(df: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
@@ -34,47 +34,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "_latest.*").select(*df.columns)
 
 
-def windowed_mean(df: DataFrame, keys: Sequence[str], time: str, value: str, size: timedelta) -> DataFrame:
-    """The mean of ``value`` per key and fixed window, on a table or a stream.
+def windowed_mean(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, size: timedelta, slide: timedelta | None = None
+) -> DataFrame:
+    """The mean of ``value`` per key and window, on a table or a stream.
 
-    Gives the keys, ``window_start``, ``mean``, ``n_values`` and ``first_event_time``. Rows without
-    a key, a time or a finite value are left out. Row order does not matter.
+    Windows follow each other, or with ``slide`` overlap. Gives the keys, ``window_start``, ``mean``,
+    ``n_values`` and ``first_event_time``. Rows without a key, a time or a finite value are left
+    out. Row order does not matter.
     """
+    if isinstance(df.schema[value].dataType, IntegralType):
+        addend, is_usable = widen(value), F.isnotnull(value)
+    else:
+        # Spark orders NaN above infinity, so one comparison removes both.
+        addend, is_usable = F.col(value), F.abs(value) < math.inf
+    for key in keys:
+        is_usable &= F.isnotnull(key)
     return (
-        _measurable(df, keys, value)
-        .withColumn("window_start", window_start(time, size))
+        df.where(is_usable)
+        .withColumn("window_start", fixed_window(time, size, slide)["start"])
         .groupBy(*keys, "window_start")
         .agg(
-            ratio(_total(df, value), F.count("*")).alias("mean"),
+            ratio(F.sum(addend), F.count("*")).alias("mean"),
             F.count("*").alias("n_values"),
             F.min(time).alias("first_event_time"),
         )
     )
 
 
-def sliding_mean(
-    df: DataFrame, keys: Sequence[str], time: str, value: str, size: timedelta, slide: timedelta
-) -> DataFrame:
-    """``mean`` and ``n_values`` per key and window, where a window starts every ``slide``.
-
-    Rows are first summed into panes that no window boundary cuts. Only those sums, not the rows,
-    are repeated for each window that overlaps them.
-    """
-    pane = math.gcd(size // MICROSECOND, slide // MICROSECOND) * MICROSECOND
-    panes = (
-        _measurable(df, keys, value)
-        .withColumn("pane_start", window_start(time, pane))
-        .groupBy(*keys, "pane_start")
-        .agg(_total(df, value).alias("total"), F.count("*").alias("n_values"))
-    )
-    start = F.window("pane_start", duration_text(size), duration_text(slide))["start"]
-    return (
-        panes.withColumn("window_start", start)
-        .groupBy(*keys, "window_start")
-        .agg(ratio(F.sum("total"), F.sum("n_values")).alias("mean"), F.sum("n_values").alias("n_values"))
-    )
-
-
 def top_per_group(
     df: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str = "rank"
 ) -> DataFrame:
@@ -85,18 +72,3 @@ def top_per_group(
     """
     ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(F.col(rank) <= limit)
-
-
-def _is_integer(df: DataFrame, value: str) -> bool:
-    return isinstance(df.schema[value].dataType, IntegralType)
-
-
-def _total(df: DataFrame, value: str) -> Column:
-    return F.sum(widen(value) if _is_integer(df, value) else value)
-
-
-def _measurable(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    for name in (*keys, value):
-        df = df.where(F.col(name).isNotNull())
-    # Spark orders NaN above infinity, so one comparison removes both.
-    return df if _is_integer(df, value) else df.where(F.abs(value) < math.inf)

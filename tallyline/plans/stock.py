@@ -119,7 +119,7 @@ GROUP BY ALL
 
 def sliding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's moving 30-day mean, renewed every ten days."""
-    return stock.moving_means(_feed(spark, data_dir), slide=timedelta(days=10))
+    return stock.window_means(_feed(spark, data_dir), slide=timedelta(days=10)).drop("first_event_time")
 
 
 SLIDING_MEAN_SQL = f"""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyline.functions.times import DAY, EPOCH
-from tallyline.operators.aggregates import latest_per_key, sliding_mean, sum_per_key, windowed_mean
+from tallyline.operators.aggregates import latest_per_key, sum_per_key, windowed_mean
 from tests.made_up import LARGEST
 from tests.support import assert_rows, frame, rows
 
@@ -47,4 +47,4 @@ def test_sliding_windows_need_not_be_a_multiple_of_their_slide(spark):
             windows[EPOCH + start * DAY].append(values[day])
     df = frame(spark, [("k", EPOCH + day * DAY, v) for day, v in values.items()], "k string, t timestamp_ntz, v int")
     expected = [("k", start, float(mean(inside)), len(inside)) for start, inside in windows.items()]
-    assert_rows(sliding_mean(df, ["k"], "t", "v", 7 * DAY, 3 * DAY), expected)
+    assert_rows(windowed_mean(df, ["k"], "t", "v", 7 * DAY, 3 * DAY).drop("first_event_time"), expected)

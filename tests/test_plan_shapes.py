@@ -10,8 +10,8 @@ from tests.support import physical_plan
 SHUFFLES = {
     0: "csv_records rejected_lines report_event_time tumbling_window spread_event_time tokenize",
     1: "windowed_mean report_mean report_key_value latest_by_event_time stock_as_of stale_items stock_trend"
-    " word_count windowed_word_count text_profile approx_distinct_items",
-    2: "sliding_mean top_items_per_window top_words_per_hour window_stock_summary",
+    " word_count windowed_word_count text_profile approx_distinct_items sliding_mean",
+    2: "top_items_per_window top_words_per_hour window_stock_summary",
 }
 
 
