@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, DataType, DoubleType, FloatType, LongType, StructField, StructType
 
 import tallyline
+from tallyline.session import shuffle_partitions
 
 # Task functions travel with the job, so executors need Arrow and NumPy but not this package.
 cloudpickle.register_pickle_by_value(tallyline)
@@ -110,12 +111,13 @@ def map_pieces(
             columns = [*firsts.columns, np.diff(bounds), *sum_up(block[value], bounds)]
             yield from pa.Table.from_arrays(columns, schema=arrow_schema).to_batches()
 
-    # The value settles ties in the order. The source partition lets a pile of copies be parted.
+    # The value settles ties in the order. The source partition lets a pile of copies be parted, and
+    # a fixed number of partitions keeps Spark from joining it up again because it compresses so well.
     sorting = list(dict.fromkeys([*keys, *order, value]))
     return (
         df.select(*sorting, F.spark_partition_id().alias("_source"))
         .where(F.col(value).isNotNull())
-        .repartitionByRange(*sorting, "_source")
+        .repartitionByRange(shuffle_partitions(df.sparkSession), *sorting, "_source")
         .sortWithinPartitions(*sorting)
         .select(*keys, F.monotonically_increasing_id().alias("piece"), value)
         .mapInArrow(cut, schema)

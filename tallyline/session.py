@@ -19,6 +19,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. One machine has no use for the default of 200, and gets one per core."""
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

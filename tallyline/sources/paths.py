@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # What a finished or an interrupted Spark write leaves at the top of its folder.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,part-*,*=*,.spark-staging-*}"
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,__magic*,part-*,*=*,.spark-staging-*,.*.crc}"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -67,6 +67,7 @@ def check_output_paths(spark: SparkSession, outputs: Iterable[str | None], input
 
 def _is_replaceable(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
-    if not file_system.exists(location) or not file_system.listStatus(location):
+    if not file_system.exists(location):
         return True
-    return matches_anything(spark, join_path(escape_glob(path), _SPARK_OUTPUT))
+    written_by_spark = file_system.globStatus(locate(spark, join_path(escape_glob(path), _SPARK_OUTPUT))[1])
+    return len(file_system.listStatus(location)) == len(written_by_spark or ())

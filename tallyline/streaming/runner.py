@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyline.functions.times import duration_text
-from tallyline.session import is_local, temporary_defaults
+from tallyline.session import shuffle_partitions, temporary_defaults
 from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.paths import escape_glob, join_path, require_path
 
@@ -27,10 +27,8 @@ def result_path(folder: str, name: str = "result") -> str:
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: timedelta | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", join_path(folder, "checkpoint"))
     trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
-    # Each partition is a state store that every batch commits, and one machine has no use for 200.
-    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
     # A query copies the session's settings as it starts.
-    with temporary_defaults(spark, _STATE_DEFAULTS | partitions):
+    with temporary_defaults(spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
         return writer.trigger(**trigger).start()
 
 

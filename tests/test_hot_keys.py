@@ -7,7 +7,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.operators.batches import thin_out_copies
+from tallyline.operators.batches import map_pieces, thin_out_copies
 from tallyline.operators.history import last_before, max_before, previous, scan_history, sum_before, sum_of_all
 from tallyline.operators.joins import attach_summary
 from tallyline.operators.quantiles import lower_median
@@ -91,6 +91,13 @@ def test_a_pile_of_copies_is_counted_before_the_shuffle(spark):
     assert rows(scan_history(df, [], ["id"], before=sum_before("id"))) == [(1, 1, 0), (2, 300, 1), (3, 1, 601)]
 
 
+def test_a_pile_of_copies_is_cut_into_pieces(spark):
+    pile = spark.range(80_000, numPartitions=16).select(F.lit("hot").alias("key"), (F.col("id") * 0).alias("value"))
+    pieces = rows(map_pieces(pile, ["key"], ["value"], "value", lambda *_: []).select("n_values"))
+    assert sum(size for (size,) in pieces) == 80_000
+    assert max(pieces) <= (20_000,)
+
+
 def test_copies_are_thinned_out_without_a_shuffle(spark):
     ids = spark.range(3000, numPartitions=2).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
     thinned = thin_out_copies(ids, "id")

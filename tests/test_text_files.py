@@ -115,8 +115,9 @@ def test_a_line_that_starts_with_a_byte_order_mark_survives(spark, tmp_path):
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"])
-def test_writing_never_replaces_other_files(spark, tmp_path, target):
-    write_files(tmp_path, {"notes.txt": "keep me"})
+@pytest.mark.parametrize("earlier_output", [{}, {"_SUCCESS": "", "part-00000.txt": "old"}])
+def test_writing_never_replaces_other_files(spark, tmp_path, target, earlier_output):
+    write_files(tmp_path, {"notes.txt": "keep me", **earlier_output})
     with pytest.raises(ValueError, match="other than Spark output"):
         write_lines(frame(spark, zip("a"), "line string"), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
