@@ -1,6 +1,7 @@
 """The inventory report jobs: text files in, one text report out."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +13,7 @@ from tallyline.inventory import reports
 from tallyline.inventory.parsing import data_lines, parse_records
 from tallyline.operators.metrics import Metrics, observe
 from tallyline.sources.paths import check_output_paths, join_path, require_path
-from tallyline.sources.scratch import scratch_scope, store
+from tallyline.sources.scratch import cached, scratch_scope, store
 from tallyline.sources.text import ARRIVAL_ORDER, read_lines, write_lines
 
 
@@ -89,16 +90,12 @@ def run_reports(
 
     lines = read_lines(spark, input_path)
     records = parse_records(lines).drop("line")
-    if sum(report.on_records for report in chosen.values()) > 1:
-        records.persist(StorageLevel.DISK_ONLY)
-    try:
-        with scratch_scope():
-            return {
-                name: _write_counted(report, records if report.on_records else lines, outputs[name])
-                for name, report in chosen.items()
-            }
-    finally:
-        records.unpersist()
+    is_shared = sum(report.on_records for report in chosen.values()) > 1
+    with scratch_scope(), cached(records, StorageLevel.DISK_ONLY) if is_shared else nullcontext():
+        return {
+            name: _write_counted(report, records if report.on_records else lines, outputs[name])
+            for name, report in chosen.items()
+        }
 
 
 def _write_counted(report: Report, source: DataFrame, path: str) -> int:

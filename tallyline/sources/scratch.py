@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyline.session import is_local
@@ -48,6 +49,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block. What one of them loses is computed again."""
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet, replacing earlier output, and return the written table."""
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

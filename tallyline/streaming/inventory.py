@@ -14,7 +14,7 @@ from tallyline.operators.batches import thin_out_copies
 from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.numbered import number_lines
 from tallyline.sources.paths import join_path, make_folder
-from tallyline.sources.scratch import scratch_scope
+from tallyline.sources.scratch import cached, scratch_scope
 from tallyline.sources.tables import SCHEMAS
 from tallyline.sources.text import with_scan_id
 from tallyline.streaming.runner import read_appended, result_path, start, start_appends, start_upserts
@@ -65,8 +65,8 @@ def start_loading(lines: DataFrame, folder: str, *, every: timedelta | None = No
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            loading.write_load(number_lines(with_scan_id(batch)), join_path(result_path(folder), f"batch={batch_id}"))
+        with scratch_scope(), cached(with_scan_id(batch)) as scanned:
+            loading.write_load(number_lines(scanned), join_path(result_path(folder), f"batch={batch_id}"))
 
     make_folder(lines.sparkSession, result_path(folder))
     return start(lines.sparkSession, lines.writeStream.foreachBatch(load_batch), folder, every)

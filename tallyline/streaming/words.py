@@ -12,6 +12,7 @@ from tallyline.functions.times import EPOCH, HOUR, duration_text, fixed_window,
 from tallyline.operators.metrics import Metrics
 from tallyline.operators.words import count_and_measure, count_words
 from tallyline.sources.keyed_table import KeyedTable
+from tallyline.sources.scratch import cached
 from tallyline.streaming.runner import read_appended, result_path, start, start_appends, start_upserts
 from tallyline.text.hourly import windowed_word_counts
 
@@ -77,13 +78,10 @@ def start_measured_counts(
     counts, batch_metrics = _added_counts_table(lines.sparkSession, folder), _metrics_table(lines.sparkSession, folder)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        measured = count_and_measure(batch, metrics).persist()
-        try:
+        with cached(count_and_measure(batch, metrics)) as measured:
             counts.upsert(measured.where(F.isnotnull("word")).select("word", "word_count"), batch_id)
             numbered = F.lit(batch_id).cast("long").alias("batch_id")
             batch_metrics.upsert(measured.agg(numbered, *metrics.totals()), batch_id)
-        finally:
-            measured.unpersist()
 
     counts.create(count_words(lines).schema)
     batch_metrics.create(StructType([StructField(name, LongType()) for name in ("batch_id", *metrics.names())]))
