@@ -1,5 +1,7 @@
 """The stored tables come out the same however their batches are cut, repeated or interrupted."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tallyline.jobs import merges
 from tallyline.plans import merges as plans
 from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.tables import read_table
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, physical_plan, rows
 
 
 def test_merging_the_same_readings_again_keeps_every_row(spark, awkward_tables, tmp_path):
@@ -49,3 +51,10 @@ def test_word_counts_resume_with_the_days_not_yet_merged(spark, awkward_tables,
     merged = merges.merge_daily_word_counts(lines, str(tmp_path))
     assert published == ["2024-03-10", "2024-03-11", "2024-03-11"]
     assert_matches_sql(merged, awkward_tables, plans.MERGE_WORD_COUNTS_SQL)
+
+
+def test_merged_days_are_skipped_at_the_scan(spark, awkward_tables):
+    merged = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 12)]
+    new = read_table(spark, awkward_tables, "timed_lines").where(~merges._received_on(merged))
+    assert rows(new.select(F.to_date("received_at")).distinct()) == [(date(2024, 3, 11),)]
+    assert "PushedFilters: [Or(LessThan(received_at" in physical_plan(new)

@@ -137,6 +137,12 @@ def test_a_walk_with_a_hub_a_trap_and_a_cycle(spark):
     assert_walk(dict(rows(scores)), range(41), links)
 
 
+def test_a_walk_that_has_not_settled_is_an_error(spark):
+    cycle = frame(spark, [(0, 1, 1), (1, 0, 100)], "source int, target int, weight int")
+    with pytest.raises(RuntimeError, match="in 4 steps"):
+        random_walk_scores(cycle, max_steps=4)
+
+
 def test_planted_topics_are_found(spark):
     draw = random.Random(2)
     themes = [[f"{stem}{letter}" for letter in "abcdefgh"] for stem in ("sea", "farm", "town")]

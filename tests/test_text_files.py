@@ -1,7 +1,7 @@
 import gzip
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from tallyline.sources import numbered
 from tallyline.sources.numbered import read_numbered_lines, scan_folder
@@ -56,6 +56,13 @@ def test_bytes_that_are_not_utf8_cost_no_line(spark, tmp_path):
     assert rows(scan_folder(spark, str(tmp_path)).selectExpr("line_no", "left(line, 3)")) == [(1, "caf"), (2, "nex")]
 
 
+def test_a_file_that_changes_between_the_two_scans_is_an_error(spark, tmp_path):
+    lines = numbered.number_lines(read_lines(spark, write_files(tmp_path, {"a": "one line\n"})))
+    write_files(tmp_path, {"a": "two\nlines"})
+    with pytest.raises(PySparkException, match="file changed while it was read"):
+        lines.collect()
+
+
 def test_compressed_files_and_uris(spark, tmp_path):
     (tmp_path / "lines.txt.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     assert rows(scan_folder(spark, tmp_path.as_uri())) == [("lines.txt.gz", 1, "one"), ("lines.txt.gz", 2, "two")]
