@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from tallyline.session import shuffle_partitions
 from tallyline.sources.scratch import materialize_measured
@@ -26,14 +26,17 @@ def slice_count(spark: SparkSession) -> int:
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """An upper bound on the memory that one row of flat columns takes in a hash table."""
-    size = F.lit(32 + 24 * len(df.columns)).cast("long")
-    for field in df.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot size the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += 2 * F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    """An upper bound on the memory that one row takes in a hash table."""
+    return sum((_value_bytes(F.col(field.name), field.dataType) for field in df.schema), F.lit(32).cast("long"))
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join, and mark it for broadcast if it fits ``BROADCAST_BYTES``.
+
+    A larger one is shuffled. Where a key of the other side may be hot, use a ``Summary``.
+    """
+    stored, size = materialize_measured(df, bytes=F.sum(row_bytes(df)))
+    return F.broadcast(stored) if (size["bytes"] or 0) <= BROADCAST_BYTES else stored
 
 
 def join_on_keys(
@@ -46,25 +49,53 @@ def join_on_keys(
     return left.join(F.broadcast(right) if broadcast else right, same_key, how).drop(*renamed.values())
 
 
-def attach_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], *, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Left-join ``summary``, which has one row per key and counts the key's rows in ``n_rows``.
-
-    The summary is computed once and measured. If it fits ``broadcast_bytes`` it is broadcast and
-    the rows stay where they are. Otherwise both sides are shuffled, with each hot key's rows
-    salted in proportion to their number and its summary row repeated for every salt.
-    """
-    summary, size = materialize_measured(summary, bytes=F.sum(row_bytes(summary)), rows=F.sum("n_rows"))
-    if (size["bytes"] or 0) <= broadcast_bytes:
-        return join_on_keys(rows, summary, keys, broadcast=True)
-
-    rows_per_salt = max(size["rows"] / slice_count(rows.sparkSession), 1)
-    n_salts = F.greatest(F.ceil(F.col("n_rows") / rows_per_salt), F.lit(1))
-    hot_keys = summary.where(n_salts > 1).select(*keys, n_salts.alias("_salts"))
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = join_on_keys(rows, hot_keys, keys, broadcast=True).withColumn(
-        "_salt", F.coalesce(F.pmod(scatter, "_salts"), F.lit(0))
-    )
-    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on_keys(salted, repeated, [*keys, "_salt"]).drop("_salt", "_salts")
+class Summary:
+    """A table with one row per key that counts the key's rows in ``n_rows``, computed once and measured."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.table, size = materialize_measured(table, bytes=F.sum(row_bytes(table)), rows=F.sum("n_rows"))
+        self._bytes, self._rows = size["bytes"] or 0, size["rows"] or 0
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Left-join the summary to the rows that it counts, or to some of them.
+
+        If it fits ``BROADCAST_BYTES`` it is broadcast and the rows stay where they are. Otherwise
+        both sides are shuffled, with each hot key's rows salted in proportion to their number and
+        its summary row repeated for every salt.
+        """
+        if self._bytes <= BROADCAST_BYTES:
+            return join_on_keys(rows, self.table, self.keys, broadcast=True)
+
+        rows_per_salt = max(self._rows / slice_count(rows.sparkSession), 1)
+        n_salts = F.greatest(F.ceil(F.col("n_rows") / rows_per_salt), F.lit(1))
+        hot_keys = self.table.where(n_salts > 1).select(*self.keys, n_salts.alias("_salts"))
+        scatter = F.xxhash64(F.spark_partition_id(), *(field.name for field in rows.schema if _is_flat(field.dataType)))
+        salted = join_on_keys(rows, hot_keys, self.keys, broadcast=True).withColumn(
+            "_salt", F.coalesce(F.pmod(scatter, "_salts"), F.lit(0))
+        )
+        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return join_on_keys(salted, repeated, [*self.keys, "_salt"]).drop("_salt", "_salts")
+
+
+def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a ``Summary`` that is needed only once."""
+    return Summary(summary, keys).attach_to(rows)
+
+
+def _is_flat(data_type: DataType) -> bool:
+    return isinstance(data_type, AtomicType)
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(24).cast("long")
+    if isinstance(data_type, StringType | BinaryType):
+        return slot + 2 * F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, ArrayType):
+        filled = F.aggregate(value, slot, lambda size, element: size + _value_bytes(element, data_type.elementType))
+        return F.coalesce(filled, slot)
+    if not _is_flat(data_type):
+        raise TypeError(f"cannot size a value of the type {data_type.simpleString()}")
+    return slot

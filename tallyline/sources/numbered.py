@@ -15,8 +15,6 @@ WHOLE_FILE_BYTES = 4 * 2**20
 
 _SCHEME_AND_HOST = r"[^/]*(?://[^/]*)?+"
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
-# One row per file split: about 300 MB for 100 TB of large files.
-_SPLIT_TABLE_BYTES = 512 * 2**20
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +57,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     line_no = F.when(place.between(1, F.col("n_rows")), F.col("lines_before") + place).otherwise(
         F.raise_error(F.concat(F.lit("file changed while it was read: "), "file_path"))
     )
-    numbered = attach_summary(lines, splits, split, broadcast_bytes=_SPLIT_TABLE_BYTES)
+    numbered = attach_summary(lines, splits, split)
     return numbered.select("file_path", line_no.alias("line_no"), "line")
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -74,6 +74,43 @@ def materialize_measured(
     df: DataFrame, partition_by: Sequence[str] = (), **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates of the rows that are taken during the write."""
-    observation = Observation()
-    observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed, observation = _observe(df, measures)
     return materialize(observed, partition_by), observation.get
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` gives, and remove the scratch folders that it made on the way."""
+    path = join_path(scratch_folder(spark, "result"), "rows")
+    with scratch_scope():
+        return store(compute(), path)
+
+
+class Passes:
+    """Stores the passes of a loop, and removes each as soon as the next has been written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "passes")
+        self._n_stored = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """As ``materialize``. The pass before can no longer be read afterwards."""
+        stored = store(df, self._path(self._n_stored))
+        if self._n_stored:
+            file_system, superseded = locate(self._spark, self._path(self._n_stored - 1))
+            file_system.delete(superseded, True)
+        self._n_stored += 1
+        return stored
+
+    def store_measured(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``store``, also returning aggregates of the rows that are taken during the write."""
+        observed, observation = _observe(df, measures)
+        return self.store(observed), observation.get
+
+    def _path(self, number: int) -> str:
+        return join_path(self._folder, str(number))
+
+
+def _observe(df: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return df.observe(observation, *(value.alias(name) for name, value in measures.items())), observation

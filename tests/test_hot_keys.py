@@ -7,6 +7,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.operators import joins
 from tallyline.operators.batches import map_pieces, thin_out_copies
 from tallyline.operators.history import last_before, max_before, previous, scan_history, sum_before, sum_of_all
 from tallyline.operators.joins import attach_summary
@@ -129,17 +130,18 @@ def test_lower_median(spark, events):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_a_summary_reaches_every_row_once(spark, events, broadcast_bytes):
+def test_a_summary_reaches_every_row_once(spark, events, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     df = frame(spark, events, SCHEMA)
     summary = df.where(~F.col("key").eqNullSafe("single")).groupBy("key").agg(F.count("*").alias("n_rows"))
     sizes = Counter(event[0] for event in events if event[0] != "single")
-    attached = attach_summary(df, summary, ["key"], broadcast_bytes=broadcast_bytes)
+    attached = attach_summary(df, summary, ["key"])
     assert_rows(attached, [(*event, sizes.get(event[0])) for event in events])
 
 
 def test_a_summary_too_large_to_broadcast_spreads_the_hot_key(unmerged_partitions):
     df = unmerged_partitions.range(100_000).withColumn("key", F.col("id") * (F.col("id") % 2))
     summary = df.groupBy("key").agg(F.count("*").alias("n_rows"))
-    attached = attach_summary(df, summary, ["key"], broadcast_bytes=2**20)
+    attached = attach_summary(df, summary, ["key"])
     assert "SortMergeJoin" in physical_plan(attached)
     assert largest_share(attached, "n_rows") < 0.25
