@@ -1,6 +1,6 @@
 """Stored tables that are kept current batch by batch, without going back to earlier input."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tallyline.inventory.stock import current_stock
 from tallyline.operators.windows import tumbling_window
 from tallyline.operators.words import count_words
 from tallyline.sources.keyed_table import KeyedTable
-from tallyline.sources.scratch import materialize_measured, scratch_scope
+from tallyline.sources.scratch import materialize, scratch_scope
 
 _REGISTER_COLUMNS = ("item_id", "description", "qty", "counted_at")
 _WINDOW_KEYS = ["item_id", "window_start", "window_end"]
@@ -81,24 +81,33 @@ def merge_daily_word_counts(lines: DataFrame, path: str, before: date | None = N
     """Merge the word counts of each day of ``received_at`` into a stored table, and return it.
 
     Each day is one commit, and days that are already there are skipped, so a stopped run resumes
-    where it was. A day is merged only once: pass ``before`` to leave that day and later ones, which
-    may still be filling, to another run. However many days are new, their lines are read once.
+    where it was. A day is merged only once, so ``before`` and all later days are left to another
+    run. By default that is the newest day of the lines, or today if that is earlier, since it may
+    still be filling. Pass ``date.max`` for lines that are known to be complete.
     """
     table = _words_table(lines.sparkSession, path)
-    lines = lines.where(~_received_on(sorted(map(date.fromisoformat, table.batch_names()))))
-    if before is not None:
-        lines = lines.where(F.col("received_at") < _midnight(before))
-    counts = count_words(lines.withColumn("day", F.to_date("received_at")), by=["day"])
+    merged_days = sorted(map(date.fromisoformat, table.batch_names()))
+    sizes = _lines_per_day(lines.where(~_received_on(merged_days)))
+    before = before or min(max([*merged_days, *sizes], default=date.max), datetime.now(UTC).date())
+    days = sorted(day for day in sizes if day < before)
+    counts = count_words(lines.where(_received_on(days)).withColumn("day", F.to_date("received_at")), by=["day"])
     counts = counts.withColumns({"first_batch": F.col("day"), "last_batch": F.col("day")})
     table.create(counts.drop("day").schema)
     with scratch_scope():
-        # The days are the only thing collected: one value each, however many lines there are.
-        counts, found = materialize_measured(counts, partition_by=["day"], days=F.collect_set("day"))
-        for day in sorted(found["days"]):
-            table.upsert(counts.where(F.col("day") == day.isoformat()).drop("day"), day.isoformat())
+        counts = materialize(counts, partition_by=["day"])
+        for day in days:
+            table.upsert(counts.where(F.col("day") == day.isoformat()).drop("day"), day.isoformat(), sizes[day])
     return table.read()
 
 
+def unmerged_lines(lines: DataFrame, path: str) -> dict[date, int]:
+    """The days that have grown since ``merge_daily_word_counts`` took them, and by how many lines."""
+    stored = _words_table(lines.sparkSession, path).batch_sizes()
+    merged = {date.fromisoformat(name): size for name, size in stored.items()}
+    present = _lines_per_day(lines.where(_received_on(sorted(merged))))
+    return {day: size - merged[day] for day, size in sorted(present.items()) if size > merged[day]}
+
+
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """The stored count of each word, with the first and the last day that held it."""
     return _words_table(spark, path).read()
@@ -121,6 +130,10 @@ def _means(sums: DataFrame) -> DataFrame:
     return sums.select(*_WINDOW_KEYS, ratio("total_qty", "n_readings").alias("mean_qty"), "n_readings")
 
 
+def _lines_per_day(lines: DataFrame) -> dict[date, int]:
+    return dict(lines.where(F.isnotnull("received_at")).groupBy(F.to_date("received_at")).count().collect())
+
+
 def _midnight(day: date) -> Column:
     return instant(datetime.combine(day, time()))
 

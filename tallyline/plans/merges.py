@@ -1,6 +1,6 @@
 """The incremental jobs, each run from an empty stored table in the shared folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ GROUP BY ALL
 def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the timed lines into a stored table of word counts, one day of receipt at a time."""
     lines = read_table(spark, data_dir, "timed_lines")
-    return merges.merge_daily_word_counts(lines, scratch_folder(spark, "word-counts"))
+    return merges.merge_daily_word_counts(lines, scratch_folder(spark, "word-counts"), before=date.max)
 
 
 MERGE_WORD_COUNTS_SQL = f"""

@@ -3,9 +3,11 @@
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from tallyline.sources.paths import escape_glob, join_path, locate, require_path
 
 _LAYERS_PER_MERGE = 8
+_RECENT_VERSION = "recent-version"
 
 
 @dataclass
@@ -24,6 +27,7 @@ class _Commit:
     layers: list[tuple[str, int]] = field(default_factory=list)
     batch_names: list[str] = field(default_factory=list)
     last_batch_number: int = -1
+    batch_sizes: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: str | int | None) -> bool:
         return batch <= self.last_batch_number if isinstance(batch, int) else batch in self.batch_names
@@ -61,6 +65,22 @@ class KeyedTable:
         """The named batches that the table has taken in."""
         return set(self._last_commit().batch_names)
 
+    def batch_sizes(self) -> dict[str, int]:
+        """The ``size`` of each named batch that was given one."""
+        return self._last_commit().batch_sizes
+
+    def superseded_paths(self) -> list[str]:
+        """The layers and commit files that the newest commit does not need, such as those of earlier runs.
+
+        A run removes only what it wrote itself. These may be removed while nothing writes or reads the table.
+        """
+        commit = self._last_commit()
+        if commit.version == 0:
+            raise FileNotFoundError(f"nothing has been stored in {self._path}")
+        file_system, pattern = locate(self._spark, join_path(escape_glob(self._path), "{commits,layers}", "[0-9a-f]*"))
+        paths = (entry.getPath().toString() for entry in file_system.globStatus(pattern))
+        return [path for path in paths if not path.endswith(tuple(_files_in_use(commit)))]
+
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not show in the result."""
         commit = self._last_commit()
@@ -70,11 +90,11 @@ class KeyedTable:
             return self._spark.createDataFrame([], StructType.fromJson(commit.schema))
         return self._merged(commit.layers, commit.schema)
 
-    def upsert(self, changes: DataFrame, batch: str | int | None = None) -> bool:
+    def upsert(self, changes: DataFrame, batch: str | int | None = None, size: int | None = None) -> bool:
         """Merge in ``changes``, which hold one row per key, and tell whether that was needed.
 
         A ``batch`` that the table already holds is skipped. Batches have either names, in any
-        order, or rising numbers, as a stream gives them.
+        order, or rising numbers, as a stream gives them. A named batch's ``size`` is kept with it.
         """
         commit = self._last_commit()
         if commit.holds(batch):
@@ -90,6 +110,8 @@ class KeyedTable:
             commit.last_batch_number = batch
         elif batch is not None:
             commit.batch_names.append(batch)
+            if size is not None:
+                commit.batch_sizes[batch] = size
         commit.version += 1
         self._publish(commit)
         if compacted:
@@ -122,38 +144,60 @@ class KeyedTable:
         return folder
 
     def _last_commit(self) -> _Commit:
+        """Go on from the version that the last writer noted. Only without such a note are all commits listed."""
+        noted = self._read_file(_RECENT_VERSION) if self._exists(_RECENT_VERSION) else ""
+        version = int(noted) if noted.isdigit() and self._exists(_commit_file(int(noted))) else self._listed_version()
+        while self._exists(_commit_file(version + 1)):
+            version += 1
+        return _Commit(**json.loads(self._read_file(_commit_file(version)))) if version else _Commit()
+
+    def _listed_version(self) -> int:
         file_system, pattern = locate(self._spark, join_path(escape_glob(self._path), "commits", "*.json"))
         by_name = file_system.globStatus(pattern)
-        if not by_name:
-            return _Commit()
-        stream = file_system.open(by_name[-1].getPath())
-        try:
-            return _Commit(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        return int(by_name[-1].getPath().getName().removesuffix(".json")) if by_name else 0
 
     def _publish(self, commit: _Commit) -> None:
-        name = _commit_file(commit)
-        file_system, target = locate(self._spark, join_path(self._path, name))
-        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft)
-        try:
-            stream.write(json.dumps(asdict(commit)).encode())
-        finally:
-            stream.close()
-        if file_system.exists(target) or not file_system.rename(draft, target):
+        name = _commit_file(commit.version)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self._write_file(draft, json.dumps(asdict(commit)))
+        file_system, target = self._locate(name)
+        if file_system.exists(target) or not file_system.rename(self._locate(draft)[1], target):
             raise RuntimeError(f"another writer has changed {self._path}")
         self._written.append(name)
+        self._write_file(_RECENT_VERSION, str(commit.version))
+
+    def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
+        """A local disk is used without checksum files, which a reader could catch out of step with the note."""
+        file_system, location = locate(self._spark, join_path(self._path, name))
+        return file_system.getRawFileSystem() if location.toUri().getScheme() == "file" else file_system, location
+
+    def _exists(self, name: str) -> bool:
+        file_system, location = self._locate(name)
+        return file_system.exists(location)
+
+    def _read_file(self, name: str) -> str:
+        file_system, location = self._locate(name)
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def _write_file(self, name: str, text: str) -> None:
+        file_system, location = self._locate(name)
+        with closing(file_system.create(location)) as stream:
+            stream.write(text.encode())
 
     def _retire_own_files(self, commit: _Commit) -> None:
         """Remove superseded files that this object wrote, one merge late so that readers can finish."""
         for name in self._retired:
             file_system, location = locate(self._spark, join_path(self._path, name))
             file_system.delete(location, True)
-        in_use = {folder for folder, _ in commit.layers} | {_commit_file(commit)}
+        in_use = _files_in_use(commit)
         self._retired = [name for name in self._written if name not in in_use]
         self._written = [name for name in self._written if name in in_use]
 
 
-def _commit_file(commit: _Commit) -> str:
-    return f"commits/{commit.version:012d}.json"
+def _commit_file(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
+def _files_in_use(commit: _Commit) -> set[str]:
+    return {folder for folder, _ in commit.layers} | {_commit_file(commit.version)}

@@ -1,6 +1,6 @@
 """The stored tables come out the same however their batches are cut, repeated or interrupted."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tallyline.jobs import merges
 from tallyline.plans import merges as plans
 from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.tables import read_table
-from tests.support import assert_matches_sql, physical_plan, rows
+from tests.support import assert_matches_sql, frame, physical_plan, rows
 
 
 def test_merging_the_same_readings_again_keeps_every_row(spark, awkward_tables, tmp_path):
@@ -36,7 +36,7 @@ def test_means_depend_neither_on_the_cut_nor_on_repeats(spark, awkward_tables, t
 
 def test_word_counts_resume_with_the_days_not_yet_merged(spark, awkward_tables, tmp_path, monkeypatch):
     lines = read_table(spark, awkward_tables, "timed_lines")
-    merges.merge_daily_word_counts(lines.where(F.day("received_at") == 12), str(tmp_path))
+    merges.merge_daily_word_counts(lines.where(F.day("received_at") == 12), str(tmp_path), before=date.max)
     published, publish = [], KeyedTable._publish
 
     def stop_before_the_second_commit(table, commit):
@@ -47,12 +47,25 @@ def test_word_counts_resume_with_the_days_not_yet_merged(spark, awkward_tables,
 
     monkeypatch.setattr(KeyedTable, "_publish", stop_before_the_second_commit)
     with pytest.raises(InterruptedError):
-        merges.merge_daily_word_counts(lines, str(tmp_path))
-    merged = merges.merge_daily_word_counts(lines, str(tmp_path))
+        merges.merge_daily_word_counts(lines, str(tmp_path), before=date.max)
+    merged = merges.merge_daily_word_counts(lines, str(tmp_path), before=date.max)
     assert published == ["2024-03-10", "2024-03-11", "2024-03-11"]
     assert_matches_sql(merged, awkward_tables, plans.MERGE_WORD_COUNTS_SQL)
 
 
+def test_a_day_that_may_still_be_filling_is_not_sealed(spark, tmp_path):
+    def received(*moments):
+        data = [("word", datetime(2024, 3, *moment)) for moment in moments]
+        return frame(spark, data, "line string, received_at timestamp_ntz")
+
+    day = date(2024, 3, 9)
+    assert rows(merges.merge_daily_word_counts(received((9, 8)), str(tmp_path))) == []
+    finished = received((9, 8), (9, 20), (10, 1))
+    assert rows(merges.merge_daily_word_counts(finished, str(tmp_path))) == [("word", 2, day, day)]
+    assert merges.unmerged_lines(finished, str(tmp_path)) == {}
+    assert merges.unmerged_lines(finished.union(received((9, 23))), str(tmp_path)) == {day: 1}
+
+
 def test_merged_days_are_skipped_at_the_scan(spark, awkward_tables):
     merged = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 12)]
     new = read_table(spark, awkward_tables, "timed_lines").where(~merges._received_on(merged))

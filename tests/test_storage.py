@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.sources import keyed_table
 from tallyline.sources.keyed_table import KeyedTable
-from tallyline.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tallyline.sources.scratch import Passes, materialize, scratch_folder, scratch_scope, shared_folder
 from tests.support import frame, rows
 
 SCHEMA = "key string, n long"
@@ -56,6 +56,34 @@ def test_layers_are_merged_and_only_this_runs_files_are_removed(spark, tmp_path,
     assert len(list(tmp_path.glob("layers/*"))) < 10
 
 
+def test_what_earlier_runs_left_behind_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_LAYERS_PER_MERGE", 2)
+    for _ in range(3):
+        counts_table(spark, tmp_path).upsert(frame(spark, [("a", 1)], SCHEMA))
+    table = counts_table(spark, tmp_path)
+    needed = {f"file:{path}" for path in tmp_path.glob("*/*")} - set(table.superseded_paths())
+    layers = {f"file:{Path(file.removeprefix('file:')).parent}" for file in table.read().inputFiles()}
+    assert len(layers) == 2 and needed == {*layers, f"file:{tmp_path}/commits/000000000003.json"}
+
+
+@pytest.mark.parametrize("note", ["", "1", "2", "7"])
+def test_the_newest_commit_is_found_whatever_the_note_says(spark, tmp_path, monkeypatch, note):
+    for _ in range(2):
+        counts_table(spark, tmp_path).upsert(frame(spark, [("a", 1)], SCHEMA))
+    (tmp_path / "recent-version").write_text(note)
+    if note in ("1", "2"):
+        monkeypatch.delattr(KeyedTable, "_listed_version")
+    assert rows(counts_table(spark, tmp_path).read()) == [("a", 2)]
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes(spark)
+    first = passes.store(spark.range(3))
+    first_files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert rows(passes.store(first.selectExpr("id + 1"))) == [(1,), (2,), (3,)]
+    assert first_files and not any(file.exists() for file in first_files)
+
+
 def test_another_schema_is_refused(spark, tmp_path):
     table = counts_table(spark, tmp_path)
     table.create(frame(spark, [], SCHEMA).schema)
