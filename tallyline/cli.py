@@ -3,7 +3,7 @@
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 from tallyline.jobs import loading, merges, reports, word_counts
 from tallyline.operators.words import text_metrics
 from tallyline.plans.catalog import QUERIES
-from tallyline.session import session_builder
-from tallyline.sources.paths import check_output_paths
+from tallyline.session import open_session, session_builder
+from tallyline.sources.keyed_table import KeyedTable
+from tallyline.sources.outputs import check_outputs
+from tallyline.sources.paths import join_path
 from tallyline.sources.scratch import store
 from tallyline.sources.tables import read_rows, stream_rows
 from tallyline.sources.text import stream_lines
@@ -22,7 +24,7 @@ from tallyline.streaming import inventory, words
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print what it has to tell as JSON."""
     args = _parser().parse_args(argv)
-    spark = session_builder(f"tallyline {args.command}").getOrCreate()
+    spark = open_session(session_builder(f"tallyline {args.command}"))
     if (outcome := args.run(spark, args)) is not None:
         print(json.dumps(outcome))
 
@@ -37,6 +39,12 @@ def _reports(spark: SparkSession, args: Namespace) -> dict:
     return reports.run_reports(spark, args.input, args.output, args.only)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> dict:
+    """Write reports as plain files with names of your choice, and print their line counts."""
+    files = {report: join_path(args.output, name) for report, name in args.file}
+    return reports.publish_reports(spark, args.input, args.glob, files)
+
+
 def _word_count(spark: SparkSession, args: Namespace) -> dict:
     """Count the words of text files, and print line statistics."""
     return word_counts.run_word_count(
@@ -78,6 +86,17 @@ def _merge_words(spark: SparkSession, args: Namespace) -> None:
     merges.merge_daily_word_counts(read_rows(spark, args.input, "timed_lines"), args.output, args.before)
 
 
+def _check_words(spark: SparkSession, args: Namespace) -> dict:
+    """Print the days that have grown since merge-words took them, with the number of lines it missed."""
+    missed = merges.unmerged_lines(read_rows(spark, args.input, "timed_lines"), args.output)
+    return {day.isoformat(): n_lines for day, n_lines in missed.items()}
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> list[str]:
+    """Print the files of a stored table that it no longer needs."""
+    return KeyedTable(spark, args.input, keys=[]).superseded_paths()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current while files arrive."""
     _, layout, start = _STREAMS[args.name]
@@ -91,13 +110,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the present result of a merge or a stream as plain Parquet."""
-    check_output_paths(spark, [args.output], args.input)
+    check_outputs(spark, [args.output], args.input)
     store(_RESULTS[args.name][1](spark, args.input), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables, and write its result as Parquet."""
-    check_output_paths(spark, [args.output], args.input)
+    check_outputs(spark, [args.output], args.input)
     store(QUERIES[args.name].run(spark, args.input), args.output)
 
 
@@ -148,13 +167,16 @@ def _parser() -> ArgumentParser:
     report = command("report", _report, {name: report.summary for name, report in reports.REPORTS.items()})
     several = command("reports", _reports)
     several.add_argument("--only", nargs="+", choices=reports.REPORTS, default=reports.STANDARD_REPORTS)
+    publish = command("publish", _publish)
+    publish.add_argument("--glob", default="*", help="which files of the input folder to read")
+    publish.add_argument("--file", nargs=2, type=_path, action="append", required=True, metavar=("REPORT", "NAME"))
     word_count = command("word-count", _word_count)
     word_count.add_argument("--small-word-limit", type=int, default=word_counts.SMALL_WORD_LIMIT)
     windowed = command("windowed-word-count", _windowed_word_count)
     windowed.add_argument("--base-time", type=datetime.fromisoformat, help="ISO time, UTC; now by default")
     windowed.add_argument("--seed", type=int, default=0)
     for text_report in (report, word_count, windowed):
-        text_report.add_argument("--single-file", action="store_true", help="write one part file")
+        text_report.add_argument("--single-file", action="store_true", help="make the output one plain file")
         text_report.add_argument("--rows", type=_path, help="a folder for the typed rows, as Parquet")
 
     command("load", _load)
@@ -163,8 +185,11 @@ def _parser() -> ArgumentParser:
     register.add_argument("--opening-stock", type=_path, help="Parquet rows that a new register starts from")
     command("merge-means", _merge_means).add_argument("--batch", required=True, help="the batch's unique name")
     daily = command("merge-words", _merge_words)
-    today = datetime.now(UTC).date()
-    daily.add_argument("--before", type=date.fromisoformat, default=today, help="the first day to leave; today")
+    daily.add_argument("--before", type=date.fromisoformat, help="the first day to leave; by default the newest")
+    command("check-words", _check_words)
+    superseded = commands.add_parser("superseded", help=_superseded.__doc__, description=_superseded.__doc__)
+    superseded.add_argument("--input", required=True, type=_path, help="the table's folder")
+    superseded.set_defaults(run=_superseded)
 
     stream = command("stream", _stream, {name: summary for name, (summary, _, _) in _STREAMS.items()})
     stream.add_argument("--every", type=_seconds, help="seconds between polls; by default, catch up and end")

@@ -11,7 +11,8 @@ from tallyline.inventory.parsing import classify_lines, parse_records, with_even
 from tallyline.operators.windows import tumbling_window
 from tallyline.session import temporary_defaults
 from tallyline.sources.numbered import read_numbered_lines
-from tallyline.sources.paths import check_output_paths, escape_glob
+from tallyline.sources.outputs import Output, check_outputs
+from tallyline.sources.paths import escape_glob
 from tallyline.sources.text import read_line_folders, read_lines, write_line_folders
 
 _LOADED, _QUARANTINED = "loaded", "quarantined"
@@ -29,7 +30,7 @@ def load_readings(spark: SparkSession, input_path: str, output_path: str) -> Non
     Every line ends up exactly once, with its file and line number: in the typed table
     ``status=loaded`` or, with its reason, in ``status=quarantined``.
     """
-    check_output_paths(spark, [output_path], input_path)
+    check_outputs(spark, [Output(output_path, partition_column="status")], input_path)
     write_load(read_numbered_lines(spark, input_path), output_path)
 
 
@@ -84,7 +85,7 @@ def refile_by_window(
     Only the folders of the windows in the input are replaced, or with ``only_window_of`` just the
     one that holds that time. The input must therefore hold all records of those windows.
     """
-    check_output_paths(spark, [output_path], input_path)
+    check_outputs(spark, [Output(output_path, partition_column="window_start")], input_path)
     records = tumbling_window(with_event_time(parse_records(read_lines(spark, input_path))), size)
     if only_window_of is not None:
         moment = instant(only_window_of)

@@ -1,20 +1,19 @@
 """The inventory report jobs: text files in, one text report out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.inventory import reports
 from tallyline.inventory.parsing import data_lines, parse_records
-from tallyline.operators.metrics import Metrics, observe
-from tallyline.sources.paths import check_output_paths, join_path, require_path
+from tallyline.sources.outputs import Output, check_outputs
+from tallyline.sources.paths import escape_glob, join_path, require_path
 from tallyline.sources.scratch import cached, scratch_scope, store
-from tallyline.sources.text import ARRIVAL_ORDER, read_lines, write_lines
+from tallyline.sources.text import ARRIVAL_ORDER, read_folder_lines, read_lines, write_lines
 
 
 @dataclass(frozen=True)
@@ -58,12 +57,13 @@ def run_report(
 ) -> DataFrame:
     """Write the report ``name`` on the files at ``input_path``, and return its typed rows.
 
-    Files arrive in the order of their paths, and lines that a report cannot use are dropped. A
-    ``single_file`` lists records in the order they arrived, and items by id. With ``rows_path``
-    the typed rows are kept there as Parquet; without it, using the result computes them again.
+    Files arrive in the order of their paths, and lines that a report cannot use are dropped. With
+    ``single_file`` the output is one plain file, which lists records in the order they arrived, and
+    items by id. With ``rows_path`` the typed rows are kept there as Parquet; without it, using the
+    result computes them again.
     """
     report = _look_up(name)
-    check_output_paths(spark, [output_path, rows_path], input_path)
+    check_outputs(spark, [Output(output_path, is_file=single_file), rows_path], input_path)
     lines = read_lines(spark, input_path)
     rows = report.rows(parse_records(lines) if report.on_records else lines)
     order = [column for column in ARRIVAL_ORDER if single_file and column in rows.columns]
@@ -84,11 +84,30 @@ def run_reports(
     reports cover the same files even while new ones land. It is also parsed once: the records wait
     on the executors' disks, and those of a lost executor are parsed again from the files.
     """
-    chosen = {name: _look_up(name) for name in names}
-    outputs = {name: join_path(require_path(output_path), name) for name in chosen}
-    check_output_paths(spark, outputs.values(), input_path)
+    outputs = {name: Output(join_path(require_path(output_path), name)) for name in names}
+    _check_request(spark, outputs, input_path)
+    return _write_reports(read_lines(spark, input_path), outputs)
 
-    lines = read_lines(spark, input_path)
+
+def publish_reports(spark: SparkSession, folder: str, glob: str, file_paths: Mapping[str, str]) -> dict[str, int]:
+    """As ``run_reports``, from the files of a drop folder that match ``glob`` to one plain file per report.
+
+    Each report goes to exactly the path given for its name, and is an empty file if it has no lines.
+    A rerun replaces those files and touches no others.
+    """
+    outputs = {name: Output(path, is_file=True) for name, path in file_paths.items()}
+    _check_request(spark, outputs, join_path(escape_glob(folder), glob))
+    return _write_reports(read_folder_lines(spark, folder, glob), outputs)
+
+
+def _check_request(spark: SparkSession, outputs: Mapping[str, Output], input_path: str) -> None:
+    for name in outputs:
+        _look_up(name)
+    check_outputs(spark, outputs.values(), input_path)
+
+
+def _write_reports(lines: DataFrame, outputs: Mapping[str, Output]) -> dict[str, int]:
+    chosen = {name: REPORTS[name] for name in outputs}
     records = parse_records(lines).drop("line")
     is_shared = sum(report.on_records for report in chosen.values()) > 1
     with scratch_scope(), cached(records, StorageLevel.DISK_ONLY) if is_shared else nullcontext():
@@ -98,11 +117,10 @@ def run_reports(
         }
 
 
-def _write_counted(report: Report, source: DataFrame, path: str) -> int:
-    text = report.rows(source).select(report.text_column)
-    text, written = observe(text, Metrics(counters={"n_lines": F.lit(1)}))
-    write_lines(text, path, report.text_column)
-    return written.get["n_lines"]
+def _write_counted(report: Report, source: DataFrame, output: Output) -> int:
+    rows = report.rows(source)
+    order = [column for column in ARRIVAL_ORDER if output.is_file and column in rows.columns]
+    return write_lines(rows, output.path, report.text_column, single_file=output.is_file, order=order)
 
 
 def _look_up(name: str) -> Report:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ColumnOrName
 from tallyline.functions.reports import count_line
@@ -15,9 +14,9 @@ from tallyline.operators.metrics import Metrics
 from tallyline.operators.windows import merge_windows, spread_event_time, tumbling_window
 from tallyline.operators.words import count_words_observed, text_metrics
 from tallyline.sources.numbered import read_numbered_lines
-from tallyline.sources.paths import check_output_paths
+from tallyline.sources.outputs import Output, check_outputs
 from tallyline.sources.scratch import store
-from tallyline.sources.text import read_lines, write_lines
+from tallyline.sources.text import path_below, read_lines, write_lines
 from tallyline.text.hourly import with_report_line
 from tallyline.text.vocabulary import word_index
 
@@ -50,7 +49,7 @@ def run_word_count(
     The metrics are those of ``text_metrics``; small words are counted like any others. With
     ``rows_path`` the typed rows are kept there as Parquet.
     """
-    check_output_paths(spark, [output_path, rows_path], input_path)
+    check_outputs(spark, [Output(output_path, is_file=single_file), rows_path], input_path)
     lines = read_lines(spark, input_path)
     metrics = text_metrics(small_word_limit)
     return write_word_counts(lines, output_path, metrics, single_file=single_file, rows_path=rows_path)
@@ -82,12 +81,13 @@ def run_windowed_word_count(
 
     All hours go into one report. ``base_time`` defaults to now. A line's time depends only on the
     seed and on ``identity``, columns over ``file_path`` and ``line_no``. By default these are the
-    file's name and the line's number, so that moving the input changes nothing.
+    file's path below the input's fixed folders and the line's number: every line has its own draw,
+    and moving the input changes nothing.
     """
-    check_output_paths(spark, [output_path, rows_path], input_path)
+    check_outputs(spark, [Output(output_path, is_file=single_file), rows_path], input_path)
     stamped = spread_event_time(
         read_numbered_lines(spark, input_path),
-        identity or [F.substring_index("file_path", "/", -1), "line_no"],
+        identity or [path_below(spark, input_path), "line_no"],
         base_time or datetime.now(UTC),
         span,
         seed,
@@ -103,7 +103,7 @@ def write_word_index(lines: DataFrame, output_path: str) -> DataFrame:
 
     Each file is sorted by word, so that its statistics let a look-up skip nearly all of it.
     """
-    check_output_paths(lines.sparkSession, [output_path])
+    check_outputs(lines.sparkSession, [output_path])
     return store(word_index(lines).sortWithinPartitions("word", "text_id"), output_path)
 
 

@@ -6,7 +6,6 @@ from tallyline.functions.times import HOUR
 from tallyline.operators.words import text_metrics
 from tallyline.plans import sql
 from tallyline.plans.stock import LATEST_BY_EVENT_TIME_SQL
-from tallyline.sources.readers import ALL_FILES
 from tallyline.sources.scratch import scratch_folder
 from tallyline.sources.tables import stream_table
 from tallyline.streaming import inventory, words
@@ -47,11 +46,10 @@ STREAM_WORD_COUNT_SQL = f"WITH {sql.word_counts_per('1 HOUR')} SELECT * FROM cou
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of the hours that the stream has closed, after waiting one hour for each.
 
-    The table's files follow no arrival order, so all that is there is taken as one batch.
+    The table's files are taken in bounded batches, oldest first, so they must be dated in the order they arrived.
     """
     folder = scratch_folder(spark, "closed-hours")
-    lines = stream_table(spark, data_dir, "timed_lines", files_per_batch=ALL_FILES)
-    words.start_closed_windows(lines, folder, wait=HOUR).awaitTermination()
+    words.start_closed_windows(stream_table(spark, data_dir, "timed_lines"), folder, wait=HOUR).awaitTermination()
     return words.read_closed_windows(spark, folder)
 
 

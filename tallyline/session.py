@@ -13,6 +13,24 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
 
 
+def open_session(builder: SparkSession.Builder) -> SparkSession:
+    """Start a session that expects many small files, unless it was given settings of its own for them.
+
+    Spark's defaults deal such files out by number and not by size, at most 32 to a task, which makes
+    tasks uneven and output tiny. And they spend a task on looking up each file of a glob.
+    """
+    spark = builder.getOrCreate()
+    _apply_defaults(spark, small_file_settings(spark))
+    return spark
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
+    return {
+        "spark.sql.files.openCostInBytes": 16 * 2**10,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 16),
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -25,20 +43,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def apply_defaults(spark: SparkSession, settings: Settings) -> list[str]:
-    """Apply the settings that the session does not have, and return their names."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    return missing
-
-
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Settings) -> Iterator[None]:
-    """``apply_defaults`` for the length of a block."""
-    applied = apply_defaults(spark, settings)
+    """Apply the settings that the session does not have, for the length of a block."""
+    applied = _apply_defaults(spark, settings)
     try:
         yield
     finally:
         for name in applied:
             spark.conf.unset(name)
+
+
+def _apply_defaults(spark: SparkSession, settings: Settings) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

@@ -1,39 +1,22 @@
 """Text files as ``file_path``, ``line_no`` (from 1) and ``line``, without shuffling a line."""
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach_summary
-from tallyline.session import apply_defaults
-from tallyline.sources.paths import escape_glob, join_path, locate, require_folder
-from tallyline.sources.readers import ANY_FILE_NAME, file_reader
-from tallyline.sources.text import BYTE_ORDER_MARK, file_path, lines_of, with_scan_id, without_line_end
-
-WHOLE_FILE_BYTES = 4 * 2**20
-
-_SCHEME_AND_HOST = r"[^/]*(?://[^/]*)?+"
-_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
+from tallyline.session import is_local
+from tallyline.sources.scratch import materialize
+from tallyline.sources.text import read_folder_lines, read_lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder, glob or URI. A path that matches nothing is an error."""
-    return _read_numbered(spark, path, F.lit(True))
+    """Read a file, folder, glob or URI as ``read_lines`` does. A path that matches nothing is an error."""
+    return number_lines(_with_fixed_splits(read_lines(spark, path)))
 
 
 def scan_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Read the files whose whole path below ``folder`` matches ``glob``.
-
-    The glob may use ``*``, ``?`` and ``[a-z]``, none of which matches ``/``. ``file_path`` is relative
-    to the folder. A missing folder is an error; a folder without matching files gives no rows.
-    """
-    require_folder(spark, folder)
-    root = re.escape(join_path(locate(spark, folder)[1].toUri().getPath(), ""))
-    # Listing a folder once is far cheaper than Spark's look-up of every file that a glob matches.
-    # The filter is applied to that listing, so no other file is opened.
-    is_wanted = file_path().rlike(rf"\A{_SCHEME_AND_HOST}{root}{_glob_pattern(glob)}\z")
-    lines = _read_numbered(spark, escape_glob(folder), is_wanted, recursive=True)
+    """Number what ``read_folder_lines`` reads. ``file_path`` is relative to the folder."""
+    lines = number_lines(_with_fixed_splits(read_folder_lines(spark, folder, glob)))
     return lines.withColumn("file_path", F.substring_index("file_path", "/", -len(glob.split("/"))))
 
 
@@ -43,9 +26,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     A first scan counts the lines of each file split. The second adds to each line's place in its
     split the lines of the splits before. So a huge file is numbered by as many tasks as it has splits.
     """
-    # Unless this is set, each scan sizes its splits by the cores then alive, and the two could differ.
-    spark = lines.sparkSession
-    apply_defaults(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism})
     split = ["file_path", "split_start"]
     up_to_split = Window.partitionBy("file_path").orderBy("split_start")
     splits = (
@@ -61,40 +41,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.select("file_path", line_no.alias("line_no"), "line")
 
 
-def _read_numbered(spark: SparkSession, path: str, is_wanted: Column, recursive: bool = False) -> DataFrame:
-    """Read small files whole, in one scan, and leave the others to ``number_lines``.
-
-    Spark's text reader takes longer to open a small file than to read it.
-    """
-    is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    reader = file_reader(spark).options(recursiveFileLookup=recursive, **ANY_FILE_NAME)
-    files = reader.load(path, "binaryFile").where(is_wanted)
-    lines = _split_whole_files(files.where(is_small))
-    if files.where(~is_small).isEmpty():
-        return lines
-    others = reader.text(path, lineSep="\n").where(is_wanted & ~is_small)
-    return lines.union(number_lines(with_scan_id(lines_of(others))))
-
-
-def _glob_pattern(glob: str) -> str:
-    def translated(part: str) -> str:
-        if len(part) > 1:
-            return "(?!/)" + part.replace("[!", "[^", 1)
-        return {"*": "[^/]*", "?": "[^/]"}.get(part, re.escape(part))
-
-    return "".join(map(translated, re.findall(r"\[[^]]+]|.", glob, re.DOTALL)))
-
-
-def _split_whole_files(files: DataFrame) -> DataFrame:
-    mark = BYTE_ORDER_MARK.encode()
-    content = F.col("content")
-    text = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
-    parts = files.select(file_path(), F.split(text.cast("string"), "\n").alias("parts"))
-    line_no = F.col("place").cast("long") + 1
-    return (
-        parts.withColumn("n_parts", F.array_size("parts"))
-        .select("file_path", "n_parts", F.posexplode_outer("parts").alias("place", "part"))
-        # What follows the last line feed is a line only if it is not empty.
-        .where((line_no < F.col("n_parts")) | (F.col("part") != ""))
-        .select("file_path", line_no.alias("line_no"), without_line_end(F.col("part")))
-    )
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """Store the lines if two scans could split them differently, as each goes by the cores that are then alive."""
+    spark = lines.sparkSession
+    is_fixed = is_local(spark) or spark.conf.get("spark.sql.files.minPartitionNum", None) is not None
+    return lines if is_fixed else materialize(lines)

@@ -1,12 +1,11 @@
-"""Path checks that work on any file system Spark can reach."""
+"""Paths and globs on any file system that Spark can reach."""
 
-from collections.abc import Iterable
+import re
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-# What a finished or an interrupted Spark write leaves at the top of its folder.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,__magic*,part-*,*=*,.spark-staging-*,.*.crc}"
+_PLAIN_START = re.compile(r"(?:\\.|[^\\*?\[{])*", re.DOTALL)
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -19,16 +18,34 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
+def hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds ``path``, and the fully qualified ``Path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = hadoop_class(spark, "Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
 
 def matches_anything(spark: SparkSession, glob: str) -> bool:
+    return count_matches(spark, glob) > 0
+
+
+def count_matches(spark: SparkSession, glob: str) -> int:
     file_system, pattern = locate(spark, glob)
-    return bool(file_system.globStatus(pattern))
+    return len(file_system.globStatus(pattern) or ())
+
+
+def fixed_depth(spark: SparkSession, glob: str) -> int:
+    """How many folders, from the root down, lie above all that a file name, folder or glob can stand for."""
+    file_system, location = locate(spark, glob)
+    path = location.toUri().getPath()
+    plain_start = _PLAIN_START.match(path)[0]
+    if plain_start == path and any(match.isDirectory() for match in file_system.globStatus(location) or ()):
+        return location.depth()
+    return plain_start.count("/") - 1
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -47,27 +64,3 @@ def require_path(path: str) -> str:
     if not path.strip():
         raise ValueError("the output path is empty")
     return path
-
-
-def check_output_paths(spark: SparkSession, outputs: Iterable[str | None], input_path: str | None = None) -> None:
-    """Refuse output paths whose replacement would destroy anything but their own earlier output.
-
-    ``None`` stands for an output that is not wanted.
-    """
-    outputs = [require_path(path) for path in outputs if path is not None]
-    involved = outputs if input_path is None else [*outputs, input_path]
-    full_paths = [join_path(locate(spark, path)[1].toString(), "") for path in involved]
-    for place, path in enumerate(outputs):
-        for other, full_path in enumerate(full_paths):
-            if other != place and full_path.startswith(full_paths[place]):
-                raise ValueError(f"the output path {path} holds {involved[other]}, which the job also uses")
-        if not _is_replaceable(spark, path):
-            raise ValueError(f"the output path {path} holds something other than Spark output")
-
-
-def _is_replaceable(spark: SparkSession, path: str) -> bool:
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return True
-    written_by_spark = file_system.globStatus(locate(spark, join_path(escape_glob(path), _SPARK_OUTPUT))[1])
-    return len(file_system.listStatus(location)) == len(written_by_spark or ())

@@ -1,48 +1,46 @@
-"""The readers that all file sources start from, for batches and for streams."""
+"""What the readers of files have in common, for batches and for streams."""
 
-from pyspark.sql import DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from itertools import islice
+from statistics import fmean
 
-from tallyline.session import apply_defaults, shuffle_partitions
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-ALL_FILES = 2**31 - 1
+from tallyline.session import shuffle_partitions
+from tallyline.sources.paths import locate
 
-# Reader options for files that others have named. On a local disk, Hadoop looks for a checksum file
-# beside each, and fails at that if the name holds a colon.
+# Options for files that others have named. On a local disk, Hadoop keeps a checksum file beside
+# each, and fails at that if the name holds a colon.
 ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-_BATCH_BYTES_PER_PARTITION = 2**30
+BATCH_FILES = 50_000
+BATCH_BYTES_PER_PARTITION = 2**30
 
+_FILES_TO_MEASURE = 32
 
-def file_reader(spark: SparkSession) -> DataFrameReader:
-    _expect_small_files(spark)
-    return spark.read
 
+def file_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file at ``path`` once, oldest first. Files must appear whole, as by a rename.
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes every file once, oldest first. Files must appear whole, as by a rename.
-
-    Without ``files_per_batch`` a batch takes up to a gibibyte per shuffle partition, so that a
-    backlog is worked off in steps that a restart need not repeat.
+    A backlog is worked off in steps that a restart need not repeat. Spark can bound a batch by files
+    or by bytes, but not by both. So without ``files_per_batch`` it gets the bound that files like the
+    present ones reach first: ``BATCH_FILES``, or a gibibyte per shuffle partition.
 
     By default Spark would silently skip a file that is dated a week before the newest, which a
     late report that keeps its modification time often is.
     """
-    _expect_small_files(spark)
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
-    return reader.option("maxFilesPerTrigger", files_per_batch)
-
-
-def _expect_small_files(spark: SparkSession) -> None:
-    """Reports are many and small, which Spark's own defaults do not expect.
-
-    They deal such files out by number and not by size, at most 32 to a task, which makes tasks
-    uneven and output tiny. And they spend a task on looking up each file of a glob or a batch.
-    """
-    defaults = {
-        "spark.sql.files.openCostInBytes": 16 * 2**10,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 16),
-    }
-    apply_defaults(spark, defaults)
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    if files_per_batch is None and _usual_file_size(spark, path) * BATCH_FILES > batch_bytes:
+        return reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxFilesPerTrigger", files_per_batch or BATCH_FILES)
+
+
+def _usual_file_size(spark: SparkSession, path: str) -> float:
+    file_system, pattern = locate(spark, path)
+    entries = (
+        entry
+        for match in file_system.globStatus(pattern) or ()
+        for entry in (file_system.listStatus(match.getPath()) if match.isDirectory() else [match])
+    )
+    return fmean([entry.getLen() for entry in islice(entries, _FILES_TO_MEASURE)] or [0])

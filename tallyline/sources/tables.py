@@ -6,8 +6,8 @@ and the same table can be read as a stream.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.sources.paths import escape_glob, join_path, locate, matches_anything
-from tallyline.sources.readers import file_reader, file_stream
+from tallyline.sources.paths import escape_glob, join_path, matches_anything
+from tallyline.sources.readers import file_stream
 
 SCHEMAS = {
     "report_lines": "file_id bigint, line_no bigint, line string",
@@ -27,35 +27,21 @@ SCHEMAS = {
 # The order in which the rows of ``report_lines`` arrived.
 LINE_ORDER = ("file_id", "line_no")
 
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def read_rows(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a Parquet file, folder or glob that has the columns of the table ``layout``."""
-    return file_reader(spark).schema(SCHEMAS[layout]).parquet(path)
+    return spark.read.schema(SCHEMAS[layout]).parquet(path)
 
 
 def stream_rows(spark: SparkSession, path: str, layout: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder or glob, as a stream that takes each once."""
-    return file_stream(spark, files_per_batch).schema(SCHEMAS[layout]).parquet(path)
+    return file_stream(spark, path, files_per_batch).schema(SCHEMAS[layout]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_rows(spark, join_path(escape_glob(data_dir), f"{name}.parquet"), name)
 
 
-def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for rows that each take much work, such as whole documents.
-
-    A table small enough to be one Parquet row group would go to one task, so it is dealt out to
-    all cores. A larger one is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    file_system, location = locate(spark, join_path(data_dir, f"{name}.parquet"))
-    is_small = file_system.getContentSummary(location).getLength() <= _ROW_GROUP_BYTES
-    return table.repartition(spark.sparkContext.defaultParallelism) if is_small else table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     # A stream takes a folder or a glob but not a file, so the name is given as a one-choice glob.
     table = join_path(escape_glob(data_dir), f"{{{name}.parquet}}")

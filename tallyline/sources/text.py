@@ -1,17 +1,31 @@
 """Text files as tables of lines, and tables of lines as text files.
 
-Lines end at a line feed, and one carriage return before it is dropped. A byte-order mark that
-opens a file is not part of its first line. As everywhere in Spark, compressed files are read by
-their extension and names that start with ``_`` or ``.`` are skipped.
+Lines end at a line feed, and one carriage return before it is dropped. All other bytes are kept as
+they are, whatever their encoding, but a byte-order mark that opens a file is not part of its first
+line. As everywhere in Spark, compressed files are read by their extension and names that start
+with ``_`` or ``.`` are skipped. A folder stands for the files directly in it; reach those of its
+subfolders with a glob such as ``folder/*/*``.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.sources.paths import check_output_paths, escape_glob, join_path, matches_anything, require_folder
-from tallyline.sources.readers import ANY_FILE_NAME, file_reader, file_stream
+from tallyline.session import small_file_settings, temporary_defaults
+from tallyline.sources.outputs import Output, check_outputs
+from tallyline.sources.paths import (
+    escape_glob,
+    fixed_depth,
+    hadoop_class,
+    join_path,
+    locate,
+    matches_anything,
+    require_folder,
+)
+from tallyline.sources.readers import ANY_FILE_NAME, file_stream
 
 # Sorting by these columns of ``read_lines`` gives file after file by path, and line after line.
 ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
@@ -19,6 +33,7 @@ ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
 BYTE_ORDER_MARK = "\ufeff"
 
 _IDS_PER_TASK = 2**33
+_SCHEME_AND_HOST = r"[^/]*(?://[^/]*)?+"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,12 +41,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A path that matches nothing is an error.
     """
-    return with_scan_id(lines_of(file_reader(spark).options(**ANY_FILE_NAME).text(path, lineSep="\n")))
+    return with_scan_id(lines_of(_scan_text(spark, path)))
+
+
+def read_folder_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """As ``read_lines``, for the files of a drop folder whose whole path below it matches ``glob``.
+
+    The glob may use ``*``, ``?`` and ``[a-z]``, none of which matches ``/``. A missing folder is an
+    error; a folder without matching files gives no rows.
+    """
+    require_folder(spark, folder)
+    root = re.escape(join_path(locate(spark, folder)[1].toUri().getPath(), ""))
+    # Listing a folder once is far cheaper than Spark's look-up of every file that a glob matches.
+    # The filter is applied to that listing, so no other file is opened.
+    is_wanted = file_path().rlike(rf"\A{_SCHEME_AND_HOST}{root}{_glob_pattern(glob)}\z")
+    return with_scan_id(lines_of(_scan_text(spark, escape_glob(folder), recursive=True).where(is_wanted)))
 
 
 def stream_lines(spark: SparkSession, path: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The text files that arrive in a folder or glob, as a stream of ``line`` and ``file_path``."""
-    return lines_of(file_stream(spark, files_per_batch).options(**ANY_FILE_NAME).text(path, lineSep="\n"))
+    return lines_of(file_stream(spark, path, files_per_batch).options(**ANY_FILE_NAME).text(path, lineSep="\n"))
 
 
 def with_scan_id(lines: DataFrame) -> DataFrame:
@@ -41,31 +70,41 @@ def with_scan_id(lines: DataFrame) -> DataFrame:
 
 def write_lines(
     df: DataFrame, path: str, column: str = "line", *, single_file: bool = False, order: Sequence[str] = ()
-) -> None:
-    """Write one string column as text into the folder ``path``, replacing earlier output.
+) -> int:
+    """Write one string column as text into the folder ``path``, replacing earlier output, and count the lines.
 
-    With ``single_file`` the folder gets one part file, sorted by ``order`` or else by the lines
-    themselves. One task writes it, so it is meant for small reports.
+    With ``single_file``, ``path`` becomes one plain file, sorted by ``order`` or else by the lines
+    themselves. All tasks compute the lines, but one sorts and writes them, so it is meant for
+    reports that one machine can hold. The file appears whole or not at all.
     """
-    check_output_paths(df.sparkSession, [path])
+    check_outputs(df.sparkSession, [Output(path, is_file=single_file)])
     if single_file:
-        df = df.coalesce(1).sortWithinPartitions(*(order or [column]))
+        df = df.repartition(1).sortWithinPartitions(*(order or [column]))
     # Readers drop a byte-order mark that opens a file, so a first line's own gets one ahead of it.
     opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
     mark = F.when(opens_file & F.col(column).startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    df.select(F.concat_ws("", mark, column)).write.mode("overwrite").text(path)
+    written = Observation()
+    text = df.select(F.concat_ws("", mark, column)).observe(written, F.count("*").alias("n_lines"))
+    if single_file:
+        _publish_file(text, path)
+    else:
+        text.write.mode("overwrite").text(path)
+    return written.get["n_lines"]
 
 
 def write_line_folders(df: DataFrame, path: str, folder_column: str, column: str = "line") -> None:
-    """Write one text folder per value of ``folder_column``, replacing only those folders."""
-    check_output_paths(df.sparkSession, [path])
-    writer = df.select(folder_column, column).write.partitionBy(folder_column)
+    """Write one text folder per value of ``folder_column``, replacing only those folders.
+
+    The lines are regrouped so that each folder gets few files of even size. A large folder is split.
+    """
+    check_outputs(df.sparkSession, [Output(path, partition_column=folder_column)])
+    writer = df.select(folder_column, column).hint("rebalance", folder_column).write.partitionBy(folder_column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
 
 
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_lines`` wrote, keeping every carriage return."""
-    return spark.read.schema("line string").text(escape_glob(path), lineSep="\n")
+    return spark.read.options(**ANY_FILE_NAME).schema("line string").text(escape_glob(path), lineSep="\n")
 
 
 def read_line_folders(spark: SparkSession, path: str, folder_column: str, folder_type: str) -> DataFrame:
@@ -84,11 +123,49 @@ def file_path() -> Column:
     return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
 
 
+def path_below(spark: SparkSession, path: str) -> Column:
+    """The part of ``file_path`` that tells apart the files read from ``path``, wherever they are moved together."""
+    return F.regexp_replace("file_path", rf"\A{_SCHEME_AND_HOST}(?:/[^/]*){{{fixed_depth(spark, path)}}}/", "")
+
+
 def without_line_end(raw: Column) -> Column:
-    return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
+    """Drop a closing carriage return as a byte. Counting characters would cut into text that is not UTF-8."""
+    shortened = F.substr(raw.cast("binary"), F.lit(1), F.octet_length(raw) - 1).cast("string")
+    return F.when(raw.endswith("\r"), shortened).otherwise(raw).alias("line")
 
 
 def lines_of(files: DataFrame) -> DataFrame:
     """Name the line and its origin in a scan of text files."""
     split_start = F.col("_metadata.file_block_start").alias("split_start")
     return files.select(file_path(), split_start, without_line_end(F.col("value")))
+
+
+def _scan_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    with temporary_defaults(spark, small_file_settings(spark)):
+        return spark.read.options(**ANY_FILE_NAME).text(path, lineSep="\n", recursiveFileLookup=recursive)
+
+
+def _glob_pattern(glob: str) -> str:
+    def translated(part: str) -> str:
+        if len(part) > 1:
+            return "(?!/)" + part.replace("[!", "[^", 1)
+        return {"*": "[^/]*", "?": "[^/]"}.get(part, re.escape(part))
+
+    return "".join(map(translated, re.findall(r"\[[^]]+]|.", glob, re.DOTALL)))
+
+
+def _publish_file(text: DataFrame, path: str) -> None:
+    """Write one partition into a hidden folder beside ``path``, and move its file into place."""
+    spark = text.sparkSession
+    file_system, target = locate(spark, path)
+    draft = join_path(target.getParent().toString(), f".tallyline-draft-{uuid.uuid4().hex}")
+    rename = hadoop_class(spark, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    try:
+        text.write.options(maxRecordsPerFile=0, **ANY_FILE_NAME).text(draft)
+        (written,) = file_system.globStatus(locate(spark, join_path(escape_glob(draft), "part-*"))[1])
+        files = hadoop_class(spark, "FileContext").getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+        files.rename(written.getPath(), target, overwrite)
+    finally:
+        file_system.delete(locate(spark, draft)[1], True)

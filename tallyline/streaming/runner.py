@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyline.functions.times import duration_text
-from tallyline.session import shuffle_partitions, temporary_defaults
+from tallyline.session import shuffle_partitions, small_file_settings, temporary_defaults
 from tallyline.sources.keyed_table import KeyedTable
 from tallyline.sources.paths import escape_glob, join_path, require_path
 
@@ -28,7 +28,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: tim
     writer = writer.option("checkpointLocation", join_path(folder, "checkpoint"))
     trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
     # A query copies the session's settings as it starts.
-    with temporary_defaults(spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}):
+    partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+    with temporary_defaults(spark, _STATE_DEFAULTS | small_file_settings(spark) | partitions):
         return writer.trigger(**trigger).start()
 
 

@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.session import session_builder
-from tallyline.sources.tables import SCHEMAS
 
 
 def start_session(checkpoints: Path) -> SparkSession:
@@ -35,9 +34,8 @@ def start_session(checkpoints: Path) -> SparkSession:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (table := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(table)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -80,9 +78,10 @@ def write_files(folder: Path, files: Mapping[str, str | Sequence[str]]) -> str:
     return str(folder)
 
 
-def written_lines(folder: Path) -> list[str]:
-    """The lines of a text output, read without Spark."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+def written_lines(output: Path) -> list[str]:
+    """The lines of a text file or of a folder of part files, read without Spark."""
+    parts = [output] if output.is_file() else sorted(output.glob("part-*"))
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
 def frame(spark: SparkSession, data: Iterable[Sequence], schema: str) -> DataFrame:

@@ -31,6 +31,18 @@ def test_reports(run):
     assert run("reports", "--only", "copy", "clean") == {"copy": 2, "clean": 1}
 
 
+def test_publish(run, tmp_path):
+    assert run("publish", "--file", "latest", "stock.csv", "--file", "copy", "all.txt") == {"latest": 1, "copy": 2}
+    assert (tmp_path / "out" / "stock.csv").read_text() == "NUT000001,3\n"
+
+
+def test_checks_on_a_stored_table(run, tmp_path, awkward_tables, capsys):
+    run("merge-words", source=f"{awkward_tables}/timed_lines.parquet")
+    assert run("check-words", source=f"{awkward_tables}/timed_lines.parquet") == {}
+    main(["superseded", "--input", str(tmp_path / "out")])
+    assert f"file:{tmp_path}/out/commits/000000000001.json" in json.loads(capsys.readouterr().out)
+
+
 def test_word_counts(run, tmp_path):
     assert run("word-count", "--small-word-limit", "4")["small_words"] == 2
     assert run("windowed-word-count", "--base-time", "2024-01-01T05:00")["count_bytes"] == 2

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tallyline.jobs import loading
-from tallyline.jobs.reports import REPORTS, STANDARD_REPORTS, run_report, run_reports
+from tallyline.jobs.reports import REPORTS, STANDARD_REPORTS, publish_reports, run_report, run_reports
 from tallyline.jobs.word_counts import run_windowed_word_count, run_word_count
 from tests.made_up import LARGEST
 from tests.support import rows, write_files, written_lines
@@ -70,7 +70,7 @@ def out(tmp_path):
 @pytest.mark.parametrize("name", REPORTS)
 def test_each_report_as_one_ordered_file(spark, reports, out, name):
     run_report(spark, name, reports, str(out), single_file=True)
-    assert len(list(out.glob("part-*"))) == 1
+    assert out.is_file()
     assert written_lines(out) == EXPECTED[name]
 
 
@@ -107,6 +107,60 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, reports, ou
     assert not out.exists()
 
 
+def test_named_reports_replace_only_their_own_files(spark, reports, tmp_path):
+    files = {name: tmp_path / "in" / f"{name}.txt" for name in ("keyed_report", "latest", "quantity_total")}
+    untouched = {path: path.read_bytes() for path in (tmp_path / "in").iterdir()}
+    files["latest"].write_text("left by an earlier run\n")
+    sizes = publish_reports(spark, *reports.rsplit("/", 1), {name: str(path) for name, path in files.items()})
+    assert sizes == {name: len(EXPECTED[name]) for name in files}
+    published = {path: "".join(f"{line}\n" for line in EXPECTED[name]).encode() for name, path in files.items()}
+    assert {path: path.read_bytes() for path in (tmp_path / "in").iterdir()} == untouched | published
+
+
+def test_a_named_report_without_lines_is_an_empty_file(spark, tmp_path, out):
+    publish_reports(spark, write_files(tmp_path / "in", {"a.csv": ["Title"]}), "*", {"latest": str(out / "x.csv")})
+    assert (out / "x.csv").read_bytes() == b""
+
+
+@pytest.mark.parametrize(("name", "reason"), [("count_1.csv", "uses"), ("count_3.csv", "uses"), ("", "folder")])
+def test_a_named_report_takes_the_place_of_no_input_or_folder(spark, reports, tmp_path, name, reason):
+    with pytest.raises(ValueError, match=reason):
+        publish_reports(spark, *reports.rsplit("/", 1), {"latest": str(tmp_path / "in" / name)})
+    with pytest.raises(ValueError, match="empty"):
+        publish_reports(spark, str(tmp_path / "missing"), "*", {"latest": ""})
+
+
+@pytest.mark.parametrize(
+    ("file", "glob", "output"),
+    [
+        ("d/jan/part-00000.txt", "d/*/part-*", "d/jan"),
+        ("d/jan/part-00000.txt", "{in,d/jan}/*", "d"),
+        ("n/a.csv", "n/*", "n/out"),
+        ("u/year=2024/mine.csv", "in", "u"),
+        ("u/year=2024/part-00000.parquet", "in", "u"),
+        ("u/status=loaded/mine.csv", "in", "u"),
+        ("u/part-list.csv", "in", "u"),
+    ],
+)
+@pytest.mark.usefixtures("reports")
+def test_no_job_replaces_its_input_or_a_foreign_file(spark, tmp_path, file, glob, output):
+    write_files(tmp_path, {file: FIRST})
+    before = set(tmp_path.rglob("*"))
+    for job in (lambda session, *paths: run_report(session, "copy", *paths), loading.load_readings, run_word_count):
+        with pytest.raises(ValueError, match="the output path"):
+            job(spark, f"{tmp_path}/{glob}", f"{tmp_path}/{output}")
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_legacy_encoding_costs_no_quantity(spark, tmp_path, out):
+    records = b"2024-01-01T00:00:00,ABC123456,x,5\r\n2024-01-02T00:00:00,ABC123456,Mir\xf3,8\r\n"
+    (tmp_path / "export.csv").write_bytes(records)
+    names = ("copy", "latest", "quantity_total")
+    publish_reports(spark, str(tmp_path), "export.csv", {name: str(out / name) for name in names})
+    expected = [records.replace(b"\r", b""), b"ABC123456,8\n", b"ABC123456,13\n"]
+    assert [(out / name).read_bytes() for name in names] == expected
+
+
 def test_a_failing_report_fails_the_run(spark, tmp_path, out):
     too_much = write_files(tmp_path / "in", {"a.csv": [f"2024-01-01T00:00:00,BIG000001,x,{LARGEST}"] * 2})
     with pytest.raises(PySparkException, match="does not fit in 64 bits"):
@@ -150,7 +204,7 @@ def test_word_count(spark, tmp_path, out):
     assert written_lines(out) == ["The: 1", "caf: 1", "lighthouse: 1", "s: 1", "sea: 1", "the: 2"]
     sizes = {"count_bytes": 3, "sum_bytes": 35, "min_bytes": 1, "max_bytes": 23}
     assert run.metrics == {"blank_lines": 1, "small_words": 6} | sizes
-    assert run_word_count(spark, texts, str(out), small_word_limit=3).metrics["small_words"] == 1
+    assert run_word_count(spark, texts, str(out), small_word_limit=3, single_file=True).metrics["small_words"] == 1
     assert len(written_lines(out)) == 6
 
 
@@ -177,3 +231,9 @@ def test_windowed_word_count(spark, tmp_path, out):
 
     moved = run_windowed_word_count(spark, write_files(tmp_path / "moved", files), str(out), base, seed=1)
     assert rows(moved.rows) == counted
+
+
+def test_files_with_one_name_get_times_of_their_own(spark, tmp_path, out):
+    texts = write_files(tmp_path / "t", {f"{number}/book.txt": ["word"] for number in range(100)})
+    run = run_windowed_word_count(spark, f"{texts}/*/book.txt", str(out), datetime(2024, 1, 1, 0, 30), seed=1)
+    assert {row[0].hour: row[2] for row in rows(run.rows)} == pytest.approx({0: 25, 1: 50, 2: 25}, abs=15)

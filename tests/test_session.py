@@ -2,13 +2,17 @@
 
 import subprocess
 import sys
+from types import SimpleNamespace
 
 from pyspark import cloudpickle
 
 from tallyline.functions.words import WORD_PATTERN
 from tallyline.plans.custom import SmallWordCounter
-from tallyline.session import temporary_defaults
-from tallyline.sources.readers import file_reader
+from tallyline.session import open_session, temporary_defaults
+from tallyline.sources.numbered import read_numbered_lines
+from tallyline.sources.tables import read_table
+from tallyline.sources.text import stream_lines
+from tests.support import write_files
 
 OPEN_COST = "spark.sql.files.openCostInBytes"
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -17,12 +21,21 @@ WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 def test_a_callers_setting_is_never_overridden(spark):
     session = spark.newSession()
     session.conf.set(OPEN_COST, 123)
-    file_reader(session)
+    open_session(SimpleNamespace(getOrCreate=lambda: session))
     with temporary_defaults(session, {OPEN_COST: 1, WRITERS: 7}):
         assert (session.conf.get(OPEN_COST), session.conf.get(WRITERS)) == ("123", "7")
     assert (session.conf.get(OPEN_COST), session.conf.get(WRITERS, None)) == ("123", None)
 
 
+def test_reading_leaves_the_session_as_it_was(spark, small_tables, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_numbered_lines(session, write_files(tmp_path, {"a": "line"})).count()
+    stream_lines(session, str(tmp_path))
+    read_table(session, small_tables, "report_lines").count()
+    assert session.conf.getAll == before
+
+
 def test_task_code_runs_where_the_package_cannot_be_imported():
     script = (
         "import pickle, sys; sys.modules['tallyline'] = None;"

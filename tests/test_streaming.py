@@ -13,6 +13,7 @@ from tallyline.inventory.stock import window_means
 from tallyline.jobs import loading
 from tallyline.operators.words import count_words, text_metrics
 from tallyline.plans import streams as plans
+from tallyline.sources import readers
 from tallyline.sources.tables import SCHEMAS, read_table, stream_rows
 from tallyline.sources.text import read_lines, stream_lines
 from tallyline.streaming import inventory, words
@@ -151,3 +152,13 @@ def test_a_polling_stream_runs_until_it_is_stopped(spark, inbox):
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(("limit", "value"), [("BATCH_FILES", 2), ("BATCH_BYTES_PER_PARTITION", 25)])
+def test_a_backlog_is_bounded_by_files_or_bytes(spark, tmp_path, monkeypatch, limit, value):
+    monkeypatch.setattr(readers, limit, value)
+    backlog = write_files(tmp_path / "in", {f"file {number}": "x" * 100 for number in range(5)})
+    writer = stream_lines(spark, backlog).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 1]

@@ -2,10 +2,11 @@ import gzip
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
-from tallyline.sources import numbered
+from tallyline.sources import numbered, text
 from tallyline.sources.numbered import read_numbered_lines, scan_folder
-from tallyline.sources.text import ARRIVAL_ORDER, read_lines, write_lines
+from tallyline.sources.text import ARRIVAL_ORDER, path_below, read_lines, stream_lines, write_line_folders, write_lines
 from tests.support import frame, physical_plan, rows, write_files, written_lines
 
 
@@ -17,12 +18,6 @@ def tiny_splits(spark):
     return session
 
 
-@pytest.fixture(params=[-1, 50, 2**20], ids=["all split", "some whole", "all whole"])
-def either_reader(request, monkeypatch):
-    monkeypatch.setattr(numbered, "WHOLE_FILE_BYTES", request.param)
-
-
-@pytest.mark.usefixtures("either_reader")
 def test_lines_end_only_at_line_feeds(spark, tmp_path):
     files = {"a": "crlf\r\ndoubled\r\r\nlone\rreturn x\n\n last\r", "empty": "", "one": "\n", "marked": "\ufeffx\n"}
     assert rows(scan_folder(spark, write_files(tmp_path, files))) == [
@@ -36,7 +31,6 @@ def test_lines_end_only_at_line_feeds(spark, tmp_path):
     ]
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_split_files_keep_their_order_and_their_numbers(tiny_splits, tmp_path):
     sizes = {"a b": 3, "a!": 400, "b": 1, "c": 90}
     files = {name: [f"{name} {'x' * (number**2 % 300)}" for number in range(size)] for name, size in sizes.items()}
@@ -49,11 +43,30 @@ def test_split_files_keep_their_order_and_their_numbers(tiny_splits, tmp_path):
     assert "hashpartitioning" not in physical_plan(with_numbers)
 
 
-@pytest.mark.usefixtures("either_reader")
-def test_bytes_that_are_not_utf8_cost_no_line(spark, tmp_path):
-    # Made-up text in a legacy encoding.
-    (tmp_path / "latin").write_bytes(b"caf\xe9\nnext\n")
-    assert rows(scan_folder(spark, str(tmp_path)).selectExpr("line_no", "left(line, 3)")) == [(1, "caf"), (2, "nex")]
+@pytest.mark.parametrize(("name", "n_padding_lines"), [("small", 0), ("large", 5000), ("packed.gz", 10)])
+def test_legacy_text_is_read_byte_for_byte_whatever_its_size(spark, tmp_path, name, n_padding_lines):
+    # Made-up records in Latin-1, whose accents look like the first bytes of longer UTF-8 characters.
+    lines = [b"Mir\xf3,8", b"caf\xe9", b"\xff\xfe,\xf0", *[b"x" * 1000] * n_padding_lines]
+    content = b"".join(line + b"\r\n" for line in lines)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    as_bytes = F.col("line").cast("binary")
+    assert rows(scan_folder(spark, str(folder)).select("line_no", as_bytes)) == list(enumerate(lines, start=1))
+    assert rows(read_lines(spark, str(folder)).select(as_bytes)) == sorted(zip(lines))
+
+    streamed = stream_lines(spark, str(folder)).select(as_bytes).writeStream.trigger(availableNow=True)
+    streamed.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == sorted(zip(lines))
+
+
+@pytest.mark.parametrize(
+    ("path", "expected"),
+    [("t/*/book", ["1/book", "2/book"]), ("t/1", ["book"]), ("t/1/book", ["book"]), ("{t/1,u}/b*", ["t/1/book"])],
+)
+def test_files_are_known_by_their_path_below_the_fixed_folders(spark, tmp_path, path, expected):
+    path = f"{write_files(tmp_path, dict.fromkeys(['t/1/book', 't/2/book'], 'line'))}/{path}"
+    assert rows(read_lines(spark, path).select(path_below(spark, path))) == list(zip(expected))
 
 
 def test_a_file_that_changes_between_the_two_scans_is_an_error(spark, tmp_path):
@@ -68,7 +81,6 @@ def test_compressed_files_and_uris(spark, tmp_path):
     assert rows(scan_folder(spark, tmp_path.as_uri())) == [("lines.txt.gz", 1, "one"), ("lines.txt.gz", 2, "two")]
 
 
-@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize(
     ("glob", "expected"),
     [
@@ -108,16 +120,40 @@ def test_missing_input_is_an_error(spark, tmp_path):
         read_lines(spark, str(tmp_path / "*.csv"))
 
 
-def test_writing_replaces_earlier_output(spark, tmp_path):
-    write_lines(frame(spark, zip("abcdefgh"), "line string"), str(tmp_path))
-    write_lines(frame(spark, zip(['"q", \\', "", " z "]), "line string"), str(tmp_path), single_file=True)
-    assert len(list(tmp_path.glob("part-*"))) == 1
-    assert written_lines(tmp_path) == ["", " z ", '"q", \\']
+@pytest.mark.parametrize("single_file", [False, True])
+def test_writing_replaces_earlier_output(spark, tmp_path, single_file):
+    out = tmp_path / "report [1].txt"
+    assert write_lines(frame(spark, zip("abcdefgh"), "line string"), str(out), single_file=single_file) == 8
+    write_lines(frame(spark, zip(['"q", \\', "", " z "]), "line string"), str(out), single_file=single_file)
+    assert sorted(written_lines(out)) == ["", " z ", '"q", \\']
+    assert list(tmp_path.iterdir()) == [out] and out.is_file() == single_file
+
+
+def test_a_single_file_is_computed_by_all_tasks(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(text, "_publish_file", lambda lines, _: plans.append(physical_plan(lines)) or lines.collect())
+    lines = read_lines(spark, write_files(tmp_path / "in", {"a": "x"})).select(F.upper("line").alias("line"))
+    write_lines(lines, str(tmp_path / "out"), single_file=True)
+    assert plans[0].index("Sort") < plans[0].index("Exchange SinglePartition") < plans[0].index("upper")
+
+
+def test_a_failed_write_leaves_the_earlier_file_whole(spark, tmp_path):
+    write_files(tmp_path, {"out": ["earlier"]})
+    with pytest.raises(PySparkException, match="stopped"):
+        failing = F.when(F.col("id") == 1, F.raise_error("stopped")).otherwise("new")
+        write_lines(spark.range(2).select(failing.alias("line")), str(tmp_path / "out"), single_file=True)
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("out", "earlier\n")]
+
+
+def test_many_tasks_write_few_files_per_folder(spark, tmp_path):
+    lines = spark.range(3200, numPartitions=32).selectExpr("id % 5 AS folder", "string(id) AS line")
+    write_line_folders(lines, str(tmp_path), "folder")
+    assert len(list(tmp_path.glob("*/part-*"))) == 5
 
 
 def test_a_line_that_starts_with_a_byte_order_mark_survives(spark, tmp_path):
     lines = [("\ufeffa",), ("\ufeffb",)]
-    write_lines(frame(spark, lines, "line string"), str(tmp_path), single_file=True)
+    write_lines(frame(spark, lines, "line string"), str(tmp_path / "out"), single_file=True)
     assert rows(read_lines(spark, str(tmp_path)).select("line")) == lines
 
 
