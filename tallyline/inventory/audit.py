@@ -97,9 +97,8 @@ def pairwise_mean_gaps(readings: DataFrame, arrival: Sequence[str], size: timede
     The two agree up to two readings. Beyond that the ``gap`` depends on the order of arrival.
     """
     keys = ["item_id", "window_start"]
-    both = pairwise_mean(
-        tumbling_window(readings, size), keys, arrival, "qty", n_readings=F.count("*"), mean_qty=exact_mean("qty")
-    )
+    aggregates = {"n_readings": F.count("*"), "mean_qty": exact_mean("qty")}
+    both = pairwise_mean(tumbling_window(readings, size), keys, arrival, "qty", unique_order=True, **aggregates)
     gap = F.col("mean") - F.col("mean_qty")
     return both.select(*keys, "n_readings", "mean_qty", F.col("mean").alias("pairwise_qty"), gap.alias("gap"))
 

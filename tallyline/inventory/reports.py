@@ -54,7 +54,8 @@ def pairwise_mean_report(records: DataFrame, arrival: Sequence[str], size: timed
     """Each item's running pairwise average per window, in which later arrivals weigh more."""
     readings = tumbling_window(float_measure(with_event_time(records), QUANTITY_FIELD, "qty"), size)
     keys = ["item_id", "window_start"]
-    return _mean_rows(pairwise_mean(readings, keys, arrival, "qty", first_event_time=F.min("event_time")))
+    means = pairwise_mean(readings, keys, arrival, "qty", unique_order=True, first_event_time=F.min("event_time"))
+    return _mean_rows(means)
 
 
 def _mean_rows(means: DataFrame) -> DataFrame:

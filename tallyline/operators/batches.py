@@ -19,6 +19,7 @@ from tallyline.session import shuffle_partitions
 cloudpickle.register_pickle_by_value(tallyline)
 
 BLOCK_ROWS = 2**20
+BLOCK_BYTES = 32 * 2**20
 
 
 def python_values(array: pa.Array | pa.ChunkedArray) -> list[Any]:
@@ -47,14 +48,14 @@ def require_plain_keys(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """Gather a task's batches into tables of about ``n_rows`` rows."""
-    gathered, size = [], 0
+    """Gather a task's batches into tables of about ``n_rows`` rows, or fewer once they fill ``BLOCK_BYTES``."""
+    gathered, size, n_bytes = [], 0, 0
     for batch in batches:
         gathered.append(batch)
-        size += batch.num_rows
-        if size >= n_rows:
+        size, n_bytes = size + batch.num_rows, n_bytes + batch.nbytes
+        if size >= n_rows or n_bytes >= BLOCK_BYTES:
             yield pa.Table.from_batches(gathered)
-            gathered, size = [], 0
+            gathered, size, n_bytes = [], 0, 0
     if size:
         yield pa.Table.from_batches(gathered)
 

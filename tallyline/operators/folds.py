@@ -1,7 +1,7 @@
 """Reducing each key's values with a function of two values."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, islice, pairwise
 from typing import Any
 
@@ -15,16 +15,22 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 from tallyline.operators import batches
 from tallyline.operators.aggregates import top_per_group
 from tallyline.operators.batches import blocks, map_pieces, python_values, run_bounds, schema_with
-from tallyline.operators.joins import attach_summary, join_on_keys
+from tallyline.operators.joins import Summary, attach_summary, join_on_keys
 from tallyline.sources.scratch import materialize, materialize_measured
 
+Aggregates = dict[str, Column]
 Combiner = Callable[[Any, Any], Any]
 
 HEAD_RUNS = 1024
 PIECES_PER_PASS = 32
+CHUNK_VALUES = 4096
 
 # Halving 300 times takes the widest gap between two 32-bit floats below the narrowest.
 PAIRWISE_TAIL = 300
+# From about this many values on, a key's pairwise average is not computed from a list of them all.
+HOT_KEY_VALUES = 2**16
+
+_SAMPLES_PER_HOT_KEY = 32
 
 
 def combine_per_key(df: DataFrame, keys: Sequence[str], value: str, combine: Combiner) -> DataFrame:
@@ -88,7 +94,7 @@ def fold_in_order(
     Equal values can keep two folds a last bit apart for ever, so a head is counted in runs of
     equal values. A pile of copies, however high, is one run.
     """
-    value_type, head_runs = df.schema[value].dataType, HEAD_RUNS
+    value_type, head_runs, chunk_values = df.schema[value].dataType, HEAD_RUNS, CHUNK_VALUES
 
     def fold_block(values: pa.ChunkedArray, bounds: np.ndarray) -> list[list[Any]]:
         plain = python_values(values)
@@ -98,31 +104,38 @@ def fold_in_order(
         after_head, rest = reduce(step, first[: sum(repeats)]), first[sum(repeats) :]
         results = [reduce(step, rest, after_head), *(reduce(step, piece) for piece in others)]
         is_whole = [0 < number < len(others) for number in range(len(results))]
-        return [results, is_whole, *([part] + [None] * len(others) for part in (head, repeats, after_head, rest))]
-
-    pieces = materialize(
-        map_pieces(
-            df,
-            keys,
-            order,
-            value,
-            fold_block,
-            combined=value_type,
-            is_whole=BooleanType(),
-            head=ArrayType(value_type),
-            repeats=ArrayType(IntegerType()),
-            after_head=value_type,
-            rest=ArrayType(value_type),
-        )
+        chunks = [rest[start : start + chunk_values] for start in range(0, len(rest), chunk_values)]
+        return [results, is_whole, *([part] + [None] * len(others) for part in (head, repeats, after_head, chunks))]
+
+    summed_up = map_pieces(
+        df,
+        keys,
+        order,
+        value,
+        fold_block,
+        combined=value_type,
+        is_whole=BooleanType(),
+        head=ArrayType(value_type),
+        repeats=ArrayType(IntegerType()),
+        after_head=value_type,
+        chunks=ArrayType(ArrayType(value_type)),
     )
-    results = [pieces.where("is_whole"), *_relay_passes(pieces.where(~F.col("is_whole")), keys, step)]
+    # Chunk 0 describes a piece. The values after its head follow in short rows of their own.
+    chunks = F.array_prepend(F.coalesce("chunks", F.array()), F.lit(None).cast(ArrayType(value_type)))
+    stored = materialize(
+        summed_up.select("*", F.posexplode(chunks).alias("chunk", "rest"))
+        .withColumns({name: F.when(F.col("chunk") == 0, F.col(name)) for name in ("head", "repeats")})
+        .drop("chunks")
+    )
+    pieces, rests = stored.where("chunk = 0").drop("rest"), stored.where("chunk > 0")
+    relayed = _relay_passes(pieces.where(~F.col("is_whole")), rests.select(*keys, "piece", "chunk", "rest"), keys, step)
+    results = [pieces.where("is_whole"), *relayed]
     return reduce(DataFrame.union, (result.select(*keys, "combined", "n_values") for result in results))
 
 
-def _relay_passes(pieces: DataFrame, keys: Sequence[str], step: Combiner) -> Iterator[DataFrame]:
+def _relay_passes(heads: DataFrame, rests: DataFrame, keys: Sequence[str], step: Combiner) -> Iterator[DataFrame]:
     """Join up each key's pieces, yielding the keys that each pass finishes."""
-    heads = pieces.drop("rest")
-    work = heads.withColumn("rest", F.lit(None).cast(pieces.schema["rest"].dataType))
+    work = heads
     while True:
         progress, counts = materialize_measured(
             _relay(work, keys, step), done=F.count_if("is_done"), left=F.count_if(~F.col("is_done"))
@@ -135,8 +148,8 @@ def _relay_passes(pieces: DataFrame, keys: Sequence[str], step: Combiner) -> Ite
         reached = stuck.select(*keys, F.col("piece").alias("reached"))
         ahead = join_on_keys(heads, reached, keys, "inner").where(F.col("piece") > F.col("reached"))
         next_up = top_per_group(ahead, keys, ["piece"], PIECES_PER_PASS).select("piece")
-        rests = pieces.select("piece", "rest").join(next_up, "piece", "left_semi")
-        work = ahead.join(rests, "piece", "left").unionByName(stuck, allowMissingColumns=True)
+        parts = [ahead, rests.join(next_up, "piece", "left_semi"), stuck]
+        work = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _relay(work: DataFrame, keys: Sequence[str], step: Combiner) -> DataFrame:
@@ -144,16 +157,17 @@ def _relay(work: DataFrame, keys: Sequence[str], step: Combiner) -> DataFrame:
     schema = schema_with(work, [*keys, "piece", "n_values", "combined"], is_done=BooleanType())
     arrow_schema = to_arrow_schema(schema)
 
-    def join_up(pieces: Iterator[dict[str, Any]]) -> dict[str, Any]:
-        so_far = next(pieces)
-        for piece in pieces:
+    def join_up(rows: Iterator[dict[str, Any]]) -> dict[str, Any]:
+        pieces = (list(own_rows) for _, own_rows in groupby(rows, lambda row: row["piece"]))
+        so_far = next(pieces)[0]
+        for piece, *chunks in pieces:
             running = _fold_runs(step, so_far["combined"], piece["head"], piece["repeats"])
             if repr(running) == repr(piece["after_head"]):
                 running = piece["combined"]
             elif piece["n_values"] > sum(piece["repeats"]):
-                if piece["rest"] is None:
+                if not chunks:
                     return so_far | {"is_done": False}
-                running = reduce(step, piece["rest"], running)
+                running = reduce(step, (value for chunk in chunks for value in chunk["rest"]), running)
             so_far = piece | {"combined": running, "n_values": so_far["n_values"] + piece["n_values"]}
         return so_far | {"is_done": True}
 
@@ -162,7 +176,7 @@ def _relay(work: DataFrame, keys: Sequence[str], step: Combiner) -> DataFrame:
         for _, pieces in groupby(one_by_one, lambda piece: [piece[key] for key in keys]):
             yield pa.RecordBatch.from_pylist([join_up(pieces)], arrow_schema)
 
-    return work.repartition(*keys).sortWithinPartitions(*keys, "piece").mapInArrow(relay, schema)
+    return work.repartition(*keys).sortWithinPartitions(*keys, "piece", "chunk").mapInArrow(relay, schema)
 
 
 def _fold_runs(step: Combiner, running: Any, values: list, repeats: list[int]) -> Any:
@@ -177,19 +191,52 @@ def _fold_runs(step: Combiner, running: Any, values: list, repeats: list[int]) -
 
 
 def pairwise_mean(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, **aggregates: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    *,
+    unique_order: bool = False,
+    **aggregates: Column,
 ) -> DataFrame:
     """Each key's ``mean`` as ``(running + next) / 2`` in 32-bit floats, plus any ``aggregates``.
 
     Later values weigh more: 10, 20, 60 give 37.5. Rows without a key or a value are left out.
 
-    Only the tail of a long history is shuffled. The step is monotonic, and the value that enters
-    the tail lies between the key's least and greatest, so the tail is folded from both. Where
-    the two results agree, that is the exact result. The rare keys where rounding keeps them
-    apart are folded in full by ``fold_in_order``.
+    A sample finds the hot keys, which are folded from their tails. All others take one aggregate,
+    and either way the result is that of a plain loop, bit for bit. Set ``unique_order`` if no two
+    rows tie in ``order``: the sample is then drawn by those columns, before the rest is computed.
     """
     keys = list(keys)
     rows = df.withColumn("_value", F.col(value).cast("float")).dropna(subset=[*keys, "_value"])
+    rows_per_sample = max(HOT_KEY_VALUES // _SAMPLES_PER_HOT_KEY, 1)
+    draw = F.xxhash64(*order) if unique_order else F.floor(F.rand(0) * rows_per_sample)
+    sizes = rows.where(draw % rows_per_sample == 0).groupBy(*keys).agg((F.count("*") * rows_per_sample).alias("n_rows"))
+    hot_keys = Summary(sizes.where(F.col("n_rows") >= HOT_KEY_VALUES), keys)
+    if hot_keys.is_empty():
+        return _pairwise_in_full(rows, keys, order, aggregates)
+    marked, is_hot = hot_keys.attach_to(rows), F.col("n_rows").isNotNull()
+    from_tails = _pairwise_from_tails(marked.where(is_hot).drop("n_rows"), keys, order, aggregates)
+    return _pairwise_in_full(marked.where(~is_hot), keys, order, aggregates).unionByName(from_tails)
+
+
+def _pairwise_fold(values: Column, start: Column) -> Column:
+    return F.aggregate(values, start, lambda running, new: F.coalesce(((running + new) / 2).cast("float"), new))
+
+
+def _pairwise_in_full(rows: DataFrame, keys: list[str], order: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    values = F.sort_array(F.collect_list(F.struct(*order, "_value")))["_value"]
+    mean = _pairwise_fold(values, F.lit(None).cast("float"))
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in ({"mean": mean} | aggregates).items()))
+
+
+def _pairwise_from_tails(rows: DataFrame, keys: list[str], order: Sequence[str], aggregates: Aggregates) -> DataFrame:
+    """Shuffle only the tail of each history.
+
+    The step is monotonic, and the value that enters the tail lies between the key's least and
+    greatest, so the tail is folded from both. Where the two results agree, that is the exact result.
+    The rare keys where rounding keeps them apart are folded in full by ``fold_in_order``.
+    """
     extremes = rows.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.min("_value").alias("_least"),
@@ -202,12 +249,9 @@ def pairwise_mean(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("_age", "_value")), asc=False)["_value"].alias("_tail"))
     )
-
-    def fold_tail(start: Column) -> Column:
-        return F.aggregate("_tail", start, lambda running, new: ((running + new) / 2).cast("float"))
-
-    from_least, from_greatest = fold_tail(F.col("_least")), fold_tail(F.col("_greatest"))
-    mean = F.when(F.col("_n") <= PAIRWISE_TAIL, fold_tail(F.col("_tail")[0])).when(
+    tail = F.col("_tail")
+    from_least, from_greatest = _pairwise_fold(tail, F.col("_least")), _pairwise_fold(tail, F.col("_greatest"))
+    mean = F.when(F.col("_n") <= PAIRWISE_TAIL, _pairwise_fold(tail, tail[0])).when(
         from_least == from_greatest, from_least
     )
     means, counts = materialize_measured(

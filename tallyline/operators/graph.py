@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.joins import attach_summary
 from tallyline.session import shuffle_partitions
-from tallyline.sources.scratch import materialize, materialize_measured
+from tallyline.sources.scratch import Passes, materialize, materialize_measured, scratch_scope
 
 MIN_HUB_LINKS = 4096
 
@@ -27,9 +27,15 @@ def random_walk_scores(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1), not {damping}")
+    passes = Passes(links.sparkSession)
+    with scratch_scope():
+        return _walk(links, passes, damping, tolerance, max_steps)
+
+
+def _walk(links: DataFrame, passes: Passes, damping: float, tolerance: float, max_steps: int) -> DataFrame:
     scores, moves, size = _prepare(links)
     if size["nodes"] == 0:
-        return scores.select("node", "score")
+        return passes.store(scores.select("node", "score"))
     state = size
     for _ in range(0, max_steps, _STEPS_PER_PASS):
         # Matching the jumps to the present total spares the many steps in which it would drift.
@@ -38,7 +44,7 @@ def random_walk_scores(
         for _ in range(_STEPS_PER_PASS):
             scores = _step(scores, moves, damping, salted=size["hubs"] > 0)
         change = F.max(F.abs(F.col("score") - F.col("old_score")))
-        scores, state = materialize_measured(scores, change=change, **_score_totals())
+        scores, state = passes.store_measured(scores, change=change, **_score_totals())
         if state["change"] <= tolerance / (2 + tolerance):
             return scores.select("node", (F.col("score") / state["total"]).alias("score"))
     raise RuntimeError(f"the scores did not come within {tolerance} of their limit in {max_steps} steps")

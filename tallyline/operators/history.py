@@ -95,9 +95,8 @@ def scan_history(
     """Add one column per scan, going through each key's rows by ``order``, or ``backwards``.
 
     Without keys the whole table is one history. Rows that tie in ``order`` must be copies of each
-    other. No cut can part those, so when they pile up beyond a slice, copies are counted before
-    the shuffle and come back as one row. The added column ``copies`` says how many rows each
-    stands for.
+    other. They come back as one row, and the added column ``copies`` says how many it stands for.
+    No cut can part copies, so where they pile up beyond a slice they are counted before the shuffle.
 
     ``df`` is read up to four times; ``materialize`` it first unless it is a plain scan.
     """
@@ -108,14 +107,24 @@ def scan_history(
 
     direction = F.desc if backwards else F.asc
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order))
-    scanned = {name: scan.over(scan.value, within_slice) for name, scan in scans.items()}
+
+    def scan_slices(rows: DataFrame) -> DataFrame:
+        scanned = {name: scan.over(scan.value, within_slice) for name, scan in scans.items()}
+        n_before = F.coalesce(F.sum("copies").over(_before(within_slice)), F.lit(0))
+        merging = {
+            "_is_first_copy": F.row_number().over(within_slice) == F.rank().over(within_slice),
+            "_n_copies": F.sum("copies").over(within_slice) - n_before,
+        }
+        firsts = rows.withColumns(scanned | merging).where("_is_first_copy")
+        return firsts.withColumn("copies", F.col("_n_copies")).drop(*merging)
+
     single_rows = df.withColumn("copies", F.lit(1).cast("long"))
     cuts = _find_cuts(single_rows, keys, order, backwards)
     if cuts is None:
-        return single_rows.withColumn("_slice", F.lit(0)).withColumns(scanned).drop("_slice")
+        return scan_slices(single_rows.withColumn("_slice", F.lit(0))).drop("_slice")
 
     rows = df.groupBy(*df.columns).agg(F.count("*").alias("copies")) if cuts.piled else single_rows
-    rows = cuts.assign(rows, "left").withColumns(scanned)
+    rows = scan_slices(cuts.assign(rows, "left"))
     # There are at most twice as many slices of hot keys as cuts, which bounds this broadcast.
     rows = join_on_keys(rows, _carries(single_rows, cuts, scans), [*keys, "_slice"], broadcast=True)
     joined = {name: scan.join(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}

@@ -57,6 +57,9 @@ class Summary:
         self.table, size = materialize_measured(table, bytes=F.sum(row_bytes(table)), rows=F.sum("n_rows"))
         self._bytes, self._rows = size["bytes"] or 0, size["rows"] or 0
 
+    def is_empty(self) -> bool:
+        return self._bytes == 0
+
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Left-join the summary to the rows that it counts, or to some of them.
 

@@ -40,6 +40,8 @@ def tiny_slices(monkeypatch):
     monkeypatch.setattr(graph, "MIN_HUB_LINKS", 4)
     monkeypatch.setattr(folds, "HEAD_RUNS", 3)
     monkeypatch.setattr(folds, "PAIRWISE_TAIL", 30)
+    monkeypatch.setattr(folds, "HOT_KEY_VALUES", 20)
+    monkeypatch.setattr(folds, "CHUNK_VALUES", 4)
 
 
 @pytest.fixture

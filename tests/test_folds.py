@@ -5,13 +5,14 @@ from datetime import datetime
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY
-from tallyline.operators import folds
+from tallyline.operators import batches, folds
 from tallyline.operators.windows import tumbling_window
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("tiny_blocks")
 
@@ -93,10 +94,35 @@ def test_smoothing_matches_a_loop_bit_for_bit(spark):
     assert rows(folded) == in_order((key, reduce(smooth, own), len(own)) for key, own in values.items())
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_no_stored_row_holds_a_long_piece(spark, monkeypatch):
+    stored, materialize = [], folds.materialize
+    monkeypatch.setattr(folds, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    folds.fold_in_order(shuffled(spark, {"hot": range(200)}, "long"), ["key"], ["place"], "value", max)
+    assert rows(stored[0].agg(F.max(F.size("rest")))) == [(folds.CHUNK_VALUES,)]
+
+
+def test_blocks_of_long_values_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(batches, "BLOCK_BYTES", 2000)
+    long_values = [pa.record_batch({"value": ["x" * 1000]})] * 5
+    assert [block.num_rows for block in batches.blocks(long_values, 100)] == [2, 2, 1]
+
+
+def test_keys_that_are_not_hot_take_one_shuffle_for_their_pairwise_mean(spark):
+    plan = physical_plan(folds.pairwise_mean(shuffled(spark, {"a": [1, 2]}, "long"), ["key"], ["place"], "value"))
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+
+
 def pairwise_loop(values):
     return float(reduce(lambda a, b: (a + b) / np.float32(2), map(np.float32, values)))
 
 
+@pytest.fixture(params=[64, 2**16], ids=["some keys hot", "no key hot"])
+def either_pairwise_plan(request, monkeypatch):
+    monkeypatch.setattr(folds, "HOT_KEY_VALUES", request.param)
+
+
+@pytest.mark.usefixtures("either_pairwise_plan")
 def test_pairwise_mean_weighs_later_values_more(spark, relay_passes):
     draw = random.Random(5)
     values = {"up": [10, 20, 60], "down": [60, 20, 10], "hot": [2**62] + [draw.randrange(999) for _ in range(2000)]}
@@ -105,6 +131,7 @@ def test_pairwise_mean_weighs_later_values_more(spark, relay_passes):
     assert not relay_passes
 
 
+@pytest.mark.usefixtures("either_pairwise_plan")
 def test_pairwise_mean_is_exact_where_rounding_never_forgets(spark):
     odd = 2**23 + 1
     values = {"from above": [0, 2**30] + [odd] * 400, "from below": [2**30] + [0] * 40 + [odd] * 400, "short": [1, 2]}

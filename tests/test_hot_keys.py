@@ -86,10 +86,14 @@ def test_the_previous_row_is_found_across_cuts(spark, events, backwards):
     assert_rows(scanned.select("id", "p"), expected)
 
 
-@pytest.mark.usefixtures("tiny_slices")
-def test_a_pile_of_copies_is_counted_before_the_shuffle(spark):
-    df = frame(spark, [(1,), *[(2,)] * 300, (3,)], "id int")
-    assert rows(scan_history(df, [], ["id"], before=sum_before("id"))) == [(1, 1, 0), (2, 300, 1), (3, 1, 601)]
+@pytest.mark.parametrize("sliced", [False, True])
+def test_copies_come_back_as_one_row_and_a_pile_is_counted_before_the_shuffle(spark, request, sliced):
+    if sliced:
+        request.getfixturevalue("tiny_slices")
+    df = frame(spark, [(1,), *[(2,)] * 300, (3,), (3,)], "id int")
+    scanned = scan_history(df, [], ["id"], before=sum_before("id"))
+    assert rows(scanned) == [(1, 1, 0), (2, 300, 1), (3, 2, 601)]
+    assert ("partial_count" in physical_plan(scanned)) == sliced
 
 
 def test_a_pile_of_copies_is_cut_into_pieces(spark):
@@ -139,7 +143,8 @@ def test_a_summary_reaches_every_row_once(spark, events, broadcast_bytes, monkey
     assert_rows(attached, [(*event, sizes.get(event[0])) for event in events])
 
 
-def test_a_summary_too_large_to_broadcast_spreads_the_hot_key(unmerged_partitions):
+def test_a_summary_too_large_to_broadcast_spreads_the_hot_key(unmerged_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**20)
     df = unmerged_partitions.range(100_000).withColumn("key", F.col("id") * (F.col("id") % 2))
     summary = df.groupBy("key").agg(F.count("*").alias("n_rows"))
     attached = attach_summary(df, summary, ["key"])
