@@ -1,30 +1,37 @@
-"""Topics learnt from the word counts of each text, by latent Dirichlet allocation."""
+"""Topics learnt from the word counts of each text, by variational EM for latent Dirichlet allocation.
 
+Every word takes part, weighed by how few texts hold it. The model is a table with one row per word,
+so no machine ever holds the vocabulary. The texts are dealt into blocks once. In each pass a block
+is sent the rows of its own words, fits its texts' mixtures, and sends back how it shares out those
+words among the topics.
+"""
+
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tallyline.functions.words import ascii_lower
 from tallyline.operators.aggregates import top_per_group
-from tallyline.operators.joins import attach_summary
+from tallyline.operators.batches import run_bounds
+from tallyline.operators.joins import Summary
 from tallyline.operators.words import count_words
-from tallyline.session import shuffle_partitions
-from tallyline.sources.paths import escape_glob
-from tallyline.sources.scratch import materialize, materialize_measured, scratch_folder, store
+from tallyline.sources.scratch import Passes, materialize, materialize_measured, scratch_scope
+
+BLOCK_ENTRIES = 2**18
 
-# LDA tends to settle with two themes in one topic and another topic empty. Fitting more topics
+# The fit tends to settle with two themes in one topic and another topic empty. Fitting more topics
 # than are wanted, and then joining the most alike, avoids that.
 _SPARE_FACTOR = 2
-
-# An evenly spread word scores 1, and one that keeps to half of the collection scores 2.
-_MIN_CLUSTERING = 1.5
+_STEPS_PER_TEXT = 10
+_TINY = 1e-12
+_SHARED_OUT = "word_id long, text_id long, parts array<float>, likelihood double"
 
 
 @dataclass(frozen=True)
@@ -50,132 +57,178 @@ def learn_topics(
     lines: DataFrame,
     n_topics: int = 8,
     n_leading_words: int = 10,
-    n_features: int = 4096,
-    iterations: int = 10,
+    tolerance: float = 0.01,
+    max_passes: int = 200,
     seed: int = 0,
 ) -> Topics:
-    """Learn topics from the words that cluster in some texts, ignoring ASCII case.
+    """Learn topics from all words, ignoring ASCII case. Only a text without words gets an even mixture.
 
-    Those words are hashed into ``n_features``, which bounds the model and each text's vector
-    without capping the vocabulary. A text that has none of them gets an even mixture.
+    The fit has settled when a pass adds less than ``tolerance`` to the mean log-likelihood of a word.
+    It is an error if that takes more than ``max_passes``.
     """
-    counts = materialize(count_words(lines.withColumn("line", ascii_lower("line")), by=["text_id"]))
-    texts, size = materialize_measured(
-        counts.groupBy("text_id").agg(F.count("*").alias("n_rows"), F.sum("word_count").alias("n_words")),
-        words=F.sum("n_words"),
-    )
-    vectors = _count_vectors(_clustered_words(counts, texts, size["words"]), n_features)
-    names = [f"share_{topic}" for topic in range(n_topics)]
-    if vectors.isEmpty():
-        fitted = vectors.select("text_id", *(F.lit(1 / n_topics).alias(name) for name in names))
-    else:
-        fitted = _fit_shares(vectors, names, iterations, seed)
-
-    all_texts = lines.select("text_id").distinct().join(texts, "text_id", "left")
-    shares, topic_sizes = materialize_measured(
-        all_texts.join(fitted, "text_id", "left").fillna(1 / n_topics, names),
-        **{name: F.sum(F.col(name) * F.col("n_words")) / F.sum("n_words") for name in names},
-    )
-    mixtures = shares.select("text_id", F.posexplode(F.array(*names)).alias("topic_id", "topic_share"))
-    return Topics(mixtures, _leading_words(counts, shares, topic_sizes, n_leading_words))
+    spark = lines.sparkSession
+    stored_mixtures, stored_words = Passes(spark), Passes(spark)
+    with scratch_scope():
+        entries, words = _weighted_entries(lines)
+        routes = materialize(entries.select("block", "word_id").distinct())
+        settle = partial(_settle, entries, routes, Passes(spark), tolerance, max_passes)
+        with_spares = settle(_random_model(words, _SPARE_FACTOR * n_topics, seed))
+        fit = settle(_join_alike(with_spares, n_topics))
+
+        parts, whole = F.col("parts"), _sum_of(range(n_topics))
+        texts = lines.select("text_id").distinct().join(fit.totals("text_id"), "text_id", "left")
+        shares = F.array(*(F.coalesce(parts[topic] / whole, F.lit(1 / n_topics)) for topic in range(n_topics)))
+        mixtures = texts.select("text_id", F.posexplode(shares).alias("topic_id", "topic_share"))
+        return Topics(stored_mixtures.store(mixtures), stored_words.store(_leading_words(fit, words, n_leading_words)))
 
 
-def _clustered_words(counts: DataFrame, texts: DataFrame, all_words: int | None) -> DataFrame:
-    """The counts of the words that are clearly more common beside themselves than in the collection.
+@dataclass(frozen=True)
+class _Model:
+    """What the topics have got: ``parts`` of words and, after a pass, of texts. ``sizes`` are their totals."""
 
-    A word that is spread evenly, as function words are, says nothing about a text's topics.
-    """
-    count = F.col("word_count")
-    rate_beside_itself = F.sum(count * F.try_divide(count - 1, F.col("n_words") - 1)) / F.sum(count)
-    clustering = rate_beside_itself * F.lit(all_words) / F.sum(count)
-    words = (
-        attach_summary(counts, texts, ["text_id"])
-        .groupBy("word")
-        .agg(F.count("*").alias("n_rows"), (clustering > _MIN_CLUSTERING).alias("is_clustered"))
-    )
-    return attach_summary(counts, words, ["word"]).where("is_clustered")
+    shared_out: DataFrame
+    sizes: np.ndarray
+
+    def totals(self, key: str) -> DataFrame:
+        """The parts per ``word_id`` or per ``text_id``."""
+        sums = F.array(*(F.sum(F.col("parts")[topic]) for topic in range(len(self.sizes))))
+        return self.shared_out.where(F.isnotnull(key)).groupBy(key).agg(sums.alias("parts"))
 
+    def word_parts(self) -> DataFrame:
+        """Each word's totals once per ``topic_id``, with that topic's ``part`` and the word's ``whole`` weight."""
+        whole = _sum_of(range(len(self.sizes))).alias("whole")
+        return self.totals("word_id").select("*", whole, F.posexplode("parts").alias("topic_id", "part"))
 
-def _count_vectors(counts: DataFrame, n_features: int) -> DataFrame:
-    """Each text's hashed counts as the sparse vector ``features``.
 
-    No built-in function makes such a vector, but Parquet written in its layout reads back as one.
+def _sum_of(topics: Iterable[int]) -> Column:
+    return sum(F.col("parts")[topic] for topic in topics)
+
+
+def _weighted_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``weight`` of each ``word_id`` in each ``text_id``, by ``block``, and the ``word`` of each id.
+
+    A text with more words than a block should hold is dealt over several, which each fit their own part of it.
     """
-    entries = F.sort_array(F.collect_list(F.struct("feature", "count")))
-    sparse_vector = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(n_features).alias("size"),
-        entries["feature"].alias("indices"),
-        entries["count"].alias("values"),
-    )
-    spark = counts.sparkSession
-    vectors = (
-        counts.groupBy("text_id", F.pmod(F.hash("word"), F.lit(n_features)).alias("feature"))
-        .agg(F.sum("word_count").cast("double").alias("count"))
-        # Fitting costs far more per byte than Spark assumes, so small partitions are not merged.
-        .repartition(shuffle_partitions(spark), "text_id")
-        .groupBy("text_id")
-        .agg(sparse_vector.alias("features"))
+    counts, size = materialize_measured(
+        count_words(lines.withColumn("line", ascii_lower("line")), by=["text_id"]), entries=F.count("*")
     )
-    path = scratch_folder(spark, "vectors")
-    store(vectors, path)
-    schema = StructType([vectors.schema["text_id"], StructField("features", VectorUDT())])
-    return spark.read.schema(schema).parquet(escape_glob(path))
+    texts = Summary(counts.groupBy("text_id").agg(F.count("*").alias("n_rows")), ["text_id"])
+    holders = counts.groupBy("word").agg(F.count("*").alias("n_rows"))
+    words = Summary(holders.withColumn("word_id", F.xxhash64("word")), ["word"])
 
+    n_blocks = max(math.ceil(size["entries"] / BLOCK_ENTRIES), lines.sparkSession.sparkContext.defaultParallelism)
+    weight = F.col("word_count") * F.log((texts.table.count() + 1) / F.col("n_rows"))
+    weighted = words.attach_to(counts).select("text_id", "word_id", weight.alias("weight"))
+    part_of_text = F.pmod("word_id", F.ceil(F.col("n_rows") / BLOCK_ENTRIES))
+    block = F.pmod(F.xxhash64("text_id", part_of_text), F.lit(n_blocks)).cast("int")
+    entries = texts.attach_to(weighted).select(block.alias("block"), *weighted.columns)
+    return materialize(entries).repartitionById(n_blocks, "block"), words.table.select("word_id", "word")
 
-def _fit_shares(vectors: DataFrame, names: list[str], iterations: int, seed: int) -> DataFrame:
-    """Each text's share of every topic, in the columns ``names``, the largest topic first."""
-    model = LDA(
-        k=_SPARE_FACTOR * len(names),
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=1e-3,
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    groups = _join_alike(model.topicsMatrix().toArray().T, len(names))
-    shares = (sum(F.col("parts")[part] for part in group) for group in groups)
-    parts = model.transform(vectors).withColumn("parts", vector_to_array(F.col("topicDistribution")))
-    return parts.select("text_id", *(share.alias(name) for share, name in zip(shares, names, strict=True)))
 
+def _random_model(words: DataFrame, n_topics: int, seed: int) -> _Model:
+    """Give every topic an exponentially distributed part of every word."""
+    draws = (F.pmod(F.xxhash64(F.lit(seed), F.lit(topic), "word"), F.lit(2**32)) + 0.5 for topic in range(n_topics))
+    parts = F.array(*(-F.log(draw / 2**32) for draw in draws))
+    return _Model(words.select("word_id", parts.alias("parts")), np.full(n_topics, words.count()))
 
-def _join_alike(weights: np.ndarray, n_groups: int) -> list[tuple[int, ...]]:
-    """Group the rows of a topic-by-feature matrix, each time joining the pair that loses least likelihood."""
 
-    def likelihood(row: np.ndarray) -> float:
-        return row @ np.log(row / row.sum())
+def _settle(
+    entries: DataFrame, routes: DataFrame, passes: Passes, tolerance: float, max_passes: int, model: _Model
+) -> _Model:
+    """Improve a model pass by pass. ``routes`` says which blocks need which words.
 
-    groups = {(topic,): row for topic, row in enumerate(weights)}
+    A word that one topic has to itself would stay there for good. So the first pass shares each word
+    out loosely, just as its texts are, and the comparison of likelihoods starts after it.
+    """
+    of_texts, likelihood = F.when(F.isnotnull("text_id"), F.col("parts")), -math.inf
+    measures = {
+        "likelihood": F.coalesce(F.sum("likelihood"), F.lit(0.0)),
+        "sizes": F.array(*(F.coalesce(F.sum(of_texts[topic]), F.lit(0.0)) for topic in range(len(model.sizes)))),
+    }
+    for number in range(max_passes):
+        blocks = entries.groupBy("block").cogroup(routes.join(model.totals("word_id"), "word_id").groupBy("block"))
+        shared_out = blocks.applyInArrow(partial(_share_out, model.sizes, number == 0), _SHARED_OUT)
+        shared_out, totals = passes.store_measured(shared_out, **measures)
+        model = _Model(shared_out, np.array(totals["sizes"]) + _TINY)
+        if (totals["likelihood"] - likelihood) / model.sizes.sum() < tolerance:
+            return model
+        likelihood = totals["likelihood"] if number else -math.inf
+    raise RuntimeError(f"the topics did not settle in {max_passes} passes")
+
+
+def _share_out(topic_sizes: np.ndarray, loosely: bool, entries: pa.Table, model: pa.Table) -> pa.Table:
+    """Fit the mixtures of a block's texts, and give what each topic then gets of every word and of every text."""
+    entries, model = entries.sort_by([("text_id", "ascending"), ("word_id", "ascending")]), model.sort_by("word_id")
+    word_ids, weights = model["word_id"].to_numpy(), entries["weight"].to_numpy()
+    bounds = run_bounds(entries, ["text_id"])
+    word_at, lengths = word_ids.searchsorted(entries["word_id"].to_numpy()), np.diff(bounds)
+    word_parts = model["parts"].combine_chunks().flatten().to_numpy().reshape(len(word_ids), -1)
+    in_topic = (_discounted(word_parts) / (topic_sizes + 1)).T[:, word_at]
+
+    text_parts = np.ones((len(topic_sizes), len(lengths)))
+    for _ in range(_STEPS_PER_TEXT):
+        mixtures = _discounted(text_parts)
+        parts = np.repeat(mixtures / mixtures.sum(axis=0), lengths, axis=1) * in_topic
+        chances = parts.sum(axis=0)
+        parts *= weights / chances
+        text_parts = np.add.reduceat(parts, bounds[:-1], axis=1)
+    if loosely:
+        parts = np.repeat(mixtures / mixtures.sum(axis=0), lengths, axis=1) * weights
+    word_parts = np.array([np.bincount(word_at, own, len(word_ids)) for own in parts])
+
+    def as_lists(by_topic: np.ndarray) -> pa.Array:
+        rows = pa.FixedSizeListArray.from_arrays(by_topic.T.ravel().astype(np.float32), len(topic_sizes))
+        return rows.cast(pa.list_(pa.float32()))
+
+    per_text = {
+        "text_id": entries["text_id"].take(bounds[:-1]),
+        "parts": as_lists(text_parts),
+        "likelihood": np.add.reduceat(weights * np.log(chances), bounds[:-1]),
+    }
+    per_word = {"word_id": word_ids, "parts": as_lists(word_parts)}
+    return pa.concat_tables([pa.table(per_word), pa.table(per_text)], promote_options="default")
+
+
+def _discounted(counts: np.ndarray) -> np.ndarray:
+    """Close to exp(digamma(counts)), by which the variational fit distrusts small counts. It is never zero."""
+    return counts.astype(np.float64) ** 2 / (counts + 0.5) + _TINY
+
+
+def _join_alike(model: _Model, n_topics: int) -> _Model:
+    """Join topics until ``n_topics`` are left, the largest first, each time the pair that loses least.
+
+    The loss is in Pearson's chi-square of the table of topics by words. It needs only the weight that
+    each two topics have on the same words, where a word counts relative to its own weight.
+    """
+    topics, parts = range(len(model.sizes)), F.col("parts")
+    overlaps = np.zeros((len(topics), len(topics)))
+    products = (F.sum(parts[other] * F.col("part") / F.col("whole")) for other in topics)
+    for topic, *row in model.word_parts().groupBy("topic_id").agg(*products).collect():
+        overlaps[topic] = row
 
-    def loss(pair: tuple) -> float:
-        first, second = map(groups.get, pair)
-        return likelihood(first) + likelihood(second) - likelihood(first + second)
+    def distinctness(group: list[int]) -> float:
+        return overlaps[np.ix_(group, group)].sum() / model.sizes[group].sum()
 
-    while len(groups) > n_groups:
-        first, second = min(combinations(groups, 2), key=loss)
-        groups[first + second] = groups.pop(first) + groups.pop(second)
-    return sorted(groups, key=lambda group: -groups[group].sum())
+    def loss(pair: tuple[list[int], list[int]]) -> float:
+        return distinctness(pair[0]) + distinctness(pair[1]) - distinctness(pair[0] + pair[1])
 
+    groups = [[topic] for topic in topics]
+    while len(groups) > n_topics:
+        pair = min(combinations(groups, 2), key=loss)
+        groups = [*(group for group in groups if group not in pair), pair[0] + pair[1]]
+    groups.sort(key=lambda group: -model.sizes[group].sum())
+    joined = model.shared_out.withColumn("parts", F.array(*map(_sum_of, groups)))
+    return _Model(joined, np.array([model.sizes[group].sum() for group in groups]))
 
-def _leading_words(counts: DataFrame, texts: DataFrame, topic_sizes: dict[str, float], limit: int) -> DataFrame:
+
+def _leading_words(model: _Model, words: DataFrame, limit: int) -> DataFrame:
     """Rank the whole vocabulary per topic.
 
-    A word's occurrences are shared out as their texts are. Its relevance is what a topic gets of
-    them, times the logarithm of how far that exceeds the topic's share of all words.
+    A word's relevance is what a topic gets of it, times the logarithm of how far that exceeds the
+    topic's share of all words.
     """
-    shared_out = [
-        F.struct(
-            F.sum(F.col("word_count") * F.col(name)).alias("occurrences"),
-            (F.sum("word_count") * F.lit(size)).alias("expected"),
-        )
-        for name, size in topic_sizes.items()
-    ]
-    words = (
-        attach_summary(counts, texts, ["text_id"])
-        .groupBy("word")
-        .agg(F.array(*shared_out).alias("topics"))
-        .select("word", F.posexplode_outer("topics").alias("topic_id", "use"))
-        .withColumn("relevance", F.col("use.occurrences") * F.log(F.try_divide("use.occurrences", "use.expected")))
-    )
-    top = top_per_group(words, ["topic_id"], [F.desc("relevance"), "word"], limit, "word_rank")
+    due = F.col("whole") * F.lit((model.sizes / model.sizes.sum()).tolist())[F.col("topic_id")]
+    relevance = F.col("part") * F.log(F.try_divide("part", due))
+    scored = model.word_parts().select("word_id", "topic_id", relevance.alias("relevance")).join(words, "word_id")
+    top = top_per_group(scored, ["topic_id"], [F.desc("relevance"), "word"], limit, "word_rank")
     return top.select("topic_id", "word_rank", "word", "relevance")

@@ -162,7 +162,16 @@ def test_planted_topics_are_found(spark):
         shares[text_id][theme_of[topic]] = share
     assert all(shares[text_id][text_id % 3] > 0.95 for text_id in range(30))
     assert shares[30] == pytest.approx({0: 0.5, 1: 0.5, 2: 0}, abs=0.15)
-    assert shares[31] == shares[32] == dict.fromkeys(range(3), 1 / 3)
+    assert shares[31] == dict.fromkeys(range(3), 1 / 3) != shares[32]
+
+
+def test_topics_are_found_in_short_texts_that_repeat_no_word(spark):
+    draw = random.Random(3)
+    themes = [[f"{stem}{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"] for stem in ("sea", "farm", "town")]
+    lines = [(text_id, " ".join(draw.sample(themes[text_id % 3], 8))) for text_id in range(300)]
+    mixtures = rows(learn_topics(frame(spark, lines, "text_id long, line string"), n_topics=3).mixtures)
+    leading = [(text_id % 3, topic) for text_id, topic, share in mixtures if share > 0.95]
+    assert len(leading) == 300 and len(set(leading)) == len({topic for _, topic in leading}) == 3
 
 
 def test_every_text_gets_a_whole_mixture(spark, awkward_tables):
