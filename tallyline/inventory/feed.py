@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import narrow, ratio, widen
 from tallyline.functions.times import SECOND, THIRTY_DAYS, elapsed, fixed_window, window_start
+from tallyline.operators.as_of import as_of_join
 from tallyline.operators.history import max_before, scan_history
 from tallyline.operators.joins import attach_summary
 from tallyline.operators.quantiles import approx_percentiles, lower_median
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import materialize, materialize_result
 
 # The orders in which counts arrived and in which they were taken. Readings that tie are copies.
 RECEIPT_ORDER = ("received_at", "reading_id")
@@ -109,6 +110,28 @@ def quantity_outliers(feed: DataFrame, factor: int = 6) -> DataFrame:
     several times counts once.
     """
     readings = usable_readings(feed).select("reading_id", "item_id", "event_time", "qty")
+    limits = materialize_result(feed.sparkSession, lambda: _usual_ranges(readings, factor))
+    return (
+        attach_summary(readings, limits, ["item_id"])
+        .where((F.col("qty") < F.col("lowest")) | (F.col("qty") > F.col("highest")))
+        .select(*readings.columns, "median_qty", "median_deviation")
+        .distinct()
+    )
+
+
+def with_feed_stock(readings: DataFrame, feed: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Set beside each reading the newest usable count that the feed has for its item at or before its time.
+
+    Adds ``feed_reading_id``, ``feed_event_time`` and ``feed_qty``, which are null if there is none.
+    It does not matter when that count was received. The columns ``identity`` tell the readings apart.
+    """
+    matched = as_of_join(readings, bare_readings(feed), ["item_id"], "event_time", identity, RECEIPT_ORDER, "feed")
+    return matched.select(
+        *readings.columns, *(F.col("feed")[name].alias(f"feed_{name}") for name in ("reading_id", "event_time", "qty"))
+    )
+
+
+def _usual_ranges(readings: DataFrame, factor: int) -> DataFrame:
     histogram = materialize(readings.groupBy("item_id", "qty").agg(F.count_distinct("reading_id").alias("n")))
     medians = lower_median(histogram, ["item_id"], "qty", "n").withColumnRenamed("median", "median_qty")
     distances = attach_summary(histogram, medians, ["item_id"]).withColumn(
@@ -116,7 +139,7 @@ def quantity_outliers(feed: DataFrame, factor: int = 6) -> DataFrame:
     )
     reach = factor * F.greatest("median", F.lit(1))
     # A limit beyond 64 bits becomes null, and no quantity lies past it.
-    limits = lower_median(distances, ["item_id", "median_qty"], "distance", "n").select(
+    return lower_median(distances, ["item_id", "median_qty"], "distance", "n").select(
         "item_id",
         "n_rows",
         "median_qty",
@@ -124,9 +147,3 @@ def quantity_outliers(feed: DataFrame, factor: int = 6) -> DataFrame:
         (F.col("median_qty") - reach).try_cast("long").alias("lowest"),
         (F.col("median_qty") + reach).try_cast("long").alias("highest"),
     )
-    return (
-        attach_summary(readings, limits, ["item_id"])
-        .where((F.col("qty") < F.col("lowest")) | (F.col("qty") > F.col("highest")))
-        .select(*readings.columns, "median_qty", "median_deviation")
-        .distinct()
-    )

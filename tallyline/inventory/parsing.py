@@ -51,6 +51,11 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     return with_quantity(with_event_time(parse_records(lines)))
 
 
+def parse_counts(lines: DataFrame) -> DataFrame:
+    """As ``parse_readings``, but whatever the item field holds, so that counts under a cut id are kept too."""
+    return with_quantity(with_event_time(key_by_field(parse_csv(lines), ITEM_FIELD, "item_id")))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line, with the typed fields that could be read and the first check it fails.
 

@@ -1,10 +1,13 @@
-"""The quality of the feed of readings: disorder, delay, conflicts and slips."""
+"""The quality of the feed of readings: disorder, delay, conflicts, slips and changing names."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.inventory import feed
+from tallyline.inventory.items import write_description_history
+from tallyline.inventory.parsing import parse_readings
 from tallyline.plans import sql
-from tallyline.sources.tables import read_table
+from tallyline.sources.scratch import scratch_folder
+from tallyline.sources.tables import LINE_ORDER, read_table
 
 
 def out_of_order_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +81,44 @@ SELECT reading_id, item_id, event_time, qty, median_qty,
 FROM centred
 QUALIFY distance > 6 * greatest(median_deviation::HUGEINT, 1)
 """
+
+
+def item_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of the names that each item has had, and when each was valid."""
+    return write_description_history(read_table(spark, data_dir, "stock_readings"), scratch_folder(spark, "names"))
+
+
+ITEM_DESCRIPTION_HISTORY_SQL = f"""
+WITH named AS (
+    SELECT DISTINCT *, {sql.comparable("description")} AS name
+    FROM stock_readings
+    WHERE item_id IS NOT NULL AND event_time IS NOT NULL AND name <> ''
+), changes AS (
+    SELECT *, name IS DISTINCT FROM lag(name) OVER (PARTITION BY item_id ORDER BY {sql.EVENT_ORDER}) AS is_new
+    FROM named
+), numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY item_id ORDER BY {sql.EVENT_ORDER}) AS version_no
+    FROM changes
+)
+SELECT item_id, version_no, any_value(description) FILTER (is_new) AS description, min(event_time) AS valid_from,
+       lead(valid_from) OVER (PARTITION BY item_id ORDER BY version_no) AS valid_to, count(*) AS n_readings
+FROM numbered
+GROUP BY item_id, version_no
+"""
+
+
+def feed_stock_at_report_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count in the raw reports, beside the stock that the feed showed at that moment."""
+    readings = parse_readings(read_table(spark, data_dir, "report_lines"))
+    reported = readings.select(*LINE_ORDER, "item_id", "event_time", readings["qty"].alias("reported_qty"))
+    return feed.with_feed_stock(reported, read_table(spark, data_dir, "stock_readings"), LINE_ORDER)
+
+
+FEED_STOCK_AT_REPORT_TIME_SQL = f"""
+WITH {sql.REPORTS}, {sql.USABLE}, feed AS (
+    SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY item_id, event_time ORDER BY {sql.NEWEST_FIRST}) = 1
+)
+SELECT file_id, line_no, readings.item_id, readings.event_time, readings.qty AS reported_qty,
+       feed.reading_id AS feed_reading_id, feed.event_time AS feed_event_time, feed.qty AS feed_qty
+FROM readings ASOF LEFT JOIN feed ON readings.item_id = feed.item_id AND readings.event_time >= feed.event_time
+"""

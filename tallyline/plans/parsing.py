@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.inventory import audit, parsing
+from tallyline.inventory import audit, items, parsing
 from tallyline.inventory.reports import latest_quantities
 from tallyline.operators import aggregates, records
 from tallyline.plans import sql
@@ -213,3 +213,29 @@ SELECT item_id, reported.qty AS reported_qty, stock_register.qty AS register_qty
        END AS finding
 FROM reported FULL JOIN stock_register USING (item_id)
 """
+
+
+def match_unknown_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reported id that the register lacks, the registered item that it probably means."""
+    counts = parsing.parse_counts(_lines(spark, data_dir))
+    return items.suggest_item_ids(counts, read_table(spark, data_dir, "stock_register"))
+
+
+MATCH_UNKNOWN_ITEM_IDS_SQL = f"""
+WITH {sql.REPORTS}, unknown AS (
+    SELECT item_id, count(*) AS n_lines, {sql.comparable("item_id")} AS own
+    FROM parsed ANTI JOIN stock_register USING (item_id)
+    WHERE event_time IS NOT NULL AND qty IS NOT NULL
+    GROUP BY item_id
+), closest AS (
+    SELECT unknown.item_id, registered_id, (own <> other)::INT AS distance
+    FROM unknown, (SELECT item_id AS registered_id, {sql.comparable("item_id")} AS other FROM stock_register)
+    WHERE list_bool_or(list_transform(range(length(own) + 1), lambda n: left(own, n) = left(other, n) AND (
+        own[n + 2:] = other[n + 2:] OR own[n + 1:] = other[n + 2:] OR own[n + 2:] = other[n + 1:])))
+    QUALIFY distance = min(distance) OVER (PARTITION BY unknown.item_id)
+)
+SELECT item_id, n_lines, min(distance) AS match_distance, count(registered_id) AS n_candidates,
+       if(n_candidates = 1, min(registered_id), NULL) AS suggested_id
+FROM unknown LEFT JOIN closest USING (item_id)
+GROUP BY item_id, n_lines
+"""

@@ -1,5 +1,7 @@
 """Definitions that the queries' SQL statements share, in DuckDB's dialect."""
 
+import string
+
 IS_DATA_LINE = r"regexp_matches(line, '\w{3}\d{6}')"
 IS_BLANK = r"regexp_full_match(line, '[\t-\r\x{85}\p{Z}]*')"
 WORDS = "regexp_extract_all(line, '[a-zA-Z]+(''[a-z])?', 0)"
@@ -38,6 +40,11 @@ MEAN_QTY = "sum(qty)::DOUBLE / count(*)"
 RECORD_LINE = "item_id || ': ' || array_to_string(fields, '|')"
 
 
+def comparable(text: str) -> str:
+    """A text without its outer spaces, and with a to z in capitals."""
+    return f"translate(trim({text}, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+
 def window_of(time: str, size: str = "30 DAY") -> str:
     """The start of the fixed window that holds ``time``."""
     return f"time_bucket(INTERVAL {size}, {time}, TIMESTAMP '1970-01-01')"
