@@ -107,7 +107,7 @@ def _insult(is_primed: bool, tag: str) -> tuple[str, float, bool]:
 
 
 def _threat(cues: tuple[int, int, int], tag: str) -> tuple[str, float, tuple[int, int, int]]:
-    """Violence followed by its target is a match. With a stated intent it weighs more, and the target may come first."""
+    """Violence and then its target is a match. A stated intent adds weight, and lets the target come first."""
     intent, target, violence = cues
     if (tag == TARGET and violence) or (tag == VIOLENCE and target and intent):
         return THREAT, _THREATENED * (_INTENDED if intent else 1.0), (0, 0, 0)

@@ -20,12 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, state = passes.store_measured(downward.where("node != parent").distinct(), unsettled=F.count("*"))
     while state["unsettled"]:
         with scratch_scope():
-            edges, state = passes.store_measured(_move_up(edges.select("node", "parent")), unsettled=F.count_if("moved"))
+            edges, state = passes.store_measured(_move_up(edges), unsettled=F.count_if("moved"))
     return edges.where("node != parent").select("node", F.col("parent").alias("root"))
 
 
 def _move_up(edges: DataFrame) -> DataFrame:
-    edges = edges.where("node != parent")
+    edges = edges.where("node != parent").select("node", "parent")
     ends = edges.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
     lowest = Summary(ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("n_rows")), ["node"])
     from_parent = lowest.attach_to(edges).select(

@@ -30,6 +30,7 @@ _MAX_ORDER = 6
 _ROOT = 1
 _SLICE_BYTES = 4 * 2**20
 _CLASSES_PER_DOUBLING = 8
+_VERDICT = "lang_pred string, score double, code_bits double"
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
 
     text = F.when(text_or_empty().rlike(r"\p{L}"), _padded_text(order)).otherwise(F.lit(b" " * order))
-    return with_fields(docs, text_function(classify, "lang_pred string, score double, code_bits double", _SLICE_BYTES)(text))
+    return with_fields(docs, text_function(classify, _VERDICT, _SLICE_BYTES)(text))
 
 
 class ContextTree:
@@ -174,7 +175,7 @@ def _count_longest(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _commonest_contexts(entries: DataFrame, max_entries: int) -> DataFrame:
-    """The entries of each language's commonest contexts. No context is commoner than its parent, so they form a tree."""
+    """The entries of each language's commonest contexts. None is commoner than its parent, so they form a tree."""
     context = F.shiftright("string", 8)
     total = F.sum("n").over(Window.partitionBy("lang", context))
     rarity = F.when(context == _ROOT, float("-inf")).otherwise(-F.floor(F.log2(total) * _CLASSES_PER_DOUBLING))

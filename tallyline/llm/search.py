@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ColumnOrName, as_column
@@ -56,7 +56,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, *, s
             visits = range(n_visited, min(max(n_visited * _WAVE_GROWTH, 1), n_shards))
             queries_per_shard = asked["rows"] * len(visits) / n_shards
             n_blocks = max(math.ceil(queries_per_shard / min(shard_rows, BLOCK_QUERIES)), 1)
-            floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
             tiles = _tiles(queries.join(floors, "vec_id", "left"), vectors, visits, n_shards, n_blocks)
             found = tiles.applyInArrow(lambda block, shard: _search_tile(block, shard, width, k, skip_own_id), _MATCHES)
             best = waves.store(_ranked(best.drop("rank").union(found), k))
@@ -71,7 +71,7 @@ def _usable(table: DataFrame) -> tuple[DataFrame, dict[str, int | None]]:
     return materialize_measured(distinct, rows=F.count("*"), width=F.max(F.size("vector")))
 
 
-def _tiles(queries: DataFrame, vectors: DataFrame, visits: range, n_shards: int, n_blocks: int):
+def _tiles(queries: DataFrame, vectors: DataFrame, visits: range, n_shards: int, n_blocks: int) -> PandasCogroupedOps:
     """Pair each shard with the blocks of the queries that visit it. Each query starts at a shard of its own."""
     home = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
     visiting = queries.withColumn("visit", F.explode(F.sequence(F.lit(visits[0]), F.lit(visits[-1])))).withColumns(
