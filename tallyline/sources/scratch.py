@@ -10,9 +10,12 @@ from typing import Any
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyline.session import is_local
+from tallyline.session import is_local, temporary_defaults
 from tallyline.sources.paths import escape_glob, join_path, locate
 
+# Options for storing hashes, which neither a dictionary nor compression would shrink.
+INCOMPRESSIBLE = {"parquet.enable.dictionary": "false", "compression": "none"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,15 +62,19 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DES
         df.unpersist()
 
 
-def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet, replacing earlier output, and return the written table."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Write ``df`` as Parquet, replacing earlier output, and return the written table.
+
+    Its shuffle files go at once. Spark would keep them until some later garbage collection.
+    """
+    with temporary_defaults(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.mode("overwrite").partitionBy(*partition_by).options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for results that are read several times."""
-    return store(df, join_path(scratch_folder(df.sparkSession, "step"), "rows"), partition_by)
+    return store(df, join_path(scratch_folder(df.sparkSession, "step"), "rows"), partition_by, **options)
 
 
 def materialize_measured(
