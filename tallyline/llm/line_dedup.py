@@ -146,19 +146,22 @@ def _mark_copies(lines: DataFrame) -> DataFrame:
 
 def _similar_to_earlier(lines: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     """Those of some lines with different sets that match an earlier one of them."""
-    postings = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    postings = postings.withColumn("rest", F.col("size") - F.col("position")).select("token", *_POSTED)
     is_common = F.shiftright("token", _CLASS_SHIFT - _TOKEN_SHIFT) >= _frequency_class(F.lit(COMMON_COUNT))
-    rare, common = postings.where(~is_common), postings.where(is_common)
+    rare, common = _postings(lines).where(~is_common), _postings(lines).where(is_common)
 
     rare_pairs = materialize(_candidates(rare, rare, least))
     earliest = rare_pairs.groupBy(*_LINE).agg(F.min(F.struct(*_EARLIER)).alias("first")).select(*_LINE, "first.*")
     settled = broadcast_if_small(_verified(earliest.union(_list_heads(common, least)), texts, least))
 
-    other_pairs = _candidates(common.join(settled, _LINE, "left_anti"), common, least)
+    other_pairs = _candidates(_postings(lines.join(settled, _LINE, "left_anti")).where(is_common), common, least)
     return settled.union(_verified(rare_pairs.join(settled, _LINE, "left_anti").union(other_pairs), texts, least))
 
 
+def _postings(lines: DataFrame) -> DataFrame:
+    postings = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    return postings.withColumn("rest", F.col("size") - F.col("position")).select("token", *_POSTED)
+
+
 def _candidates(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFrame:
     """All pairs of postings that share a token and pass the filters. Spark splits a long list on either side."""
     earlier = earlier.withColumnsRenamed({name: f"earlier_{name}" for name in _POSTED})
