@@ -33,9 +33,9 @@ def text_bytes() -> Column:
     return text_or_empty().cast("binary")
 
 
-def words_of(text: Column) -> Column:
-    """What stands between spaces, tabs and line ends. Splitting at one character is far cheaper than at a pattern."""
-    for gap in "\t\r\n":
+def words_of(text: Column, gaps: str = "\t\r\n") -> Column:
+    """What stands between spaces and ``gaps``. Splitting at one character is far cheaper than at a pattern."""
+    for gap in gaps:
         text = F.replace(text, F.lit(gap), F.lit(" "))
     return F.array_remove(F.split(text, " "), "")
 

@@ -4,8 +4,8 @@ A line is the set of its lower-cased words. It is a repeat if its Jaccard simila
 line of the corpus, by (``doc_id``, place in the text), reaches the threshold. That line may be a
 repeat itself, so the result does not depend on the order in which matches are found.
 
-1. Each line's words are ordered by their rarity in the corpus. Lines with equal sets are copies,
-   and only the first of them goes on.
+1. Lines with the same words in the same order are copies, and only the first of them goes on. Each
+   remaining line's words are ordered by their rarity among all those lines.
 2. Similar lines share a word among the rarest few of each: the prefix filter. Lines are joined on
    those words, and the join tests their lengths, the word's positions and a bitmap of each set.
 3. The pairs that are left are verified on their words.
@@ -15,31 +15,38 @@ remain are compared with all. A family of a million near copies thus costs a mil
 their square. Everything runs as DataFrame expressions.
 """
 
-import operator
+from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import let, one_row_per_id, with_findings, with_new_text, words_of
 from tallyline.operators.joins import attach_summary, broadcast_if_small
-from tallyline.sources.scratch import materialize, materialize_result
+from tallyline.sources.scratch import (
+    INCOMPRESSIBLE,
+    materialize,
+    materialize_result,
+    scratch_folder,
+    scratch_scope,
+    store,
+)
 
 # Words are counted in this many hash buckets, which bounds the table that every task gets. Words that
 # share a bucket seem commoner than they are. That costs candidates, never matches: any order is exact.
 FREQUENCY_BUCKETS = 2**20
-# A word that is counted less often than this cannot head a long list.
+# From about this count on, a word's list may be long enough to hold a large family of near copies.
 COMMON_COUNT = 256
 
 _CLASSES_PER_DOUBLING = 2
-_CLASS_SHIFT = 56
-_TOKEN_SHIFT = 24
+_HASH_BITS = 32
+_LONG_LINE = 64
 _BUCKETS_PER_PAGE = 2**10
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
-_BITMAPS = ["low_bits", "high_bits"]
-_POSTED = [*_LINE, "size", "rest", *_BITMAPS]
+_DIGESTS = ["digest", "second_digest"]
+_POSTED = [*_LINE, "size", "rest", "bits", "half_bits"]
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -73,26 +80,55 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
 
     def compute() -> DataFrame:
-        lines = _mark_copies(materialize(_describe_lines(texts, least)))
-        originals = lines.where(~F.col("is_copy"))
-        return lines.where("is_copy").select(*_LINE).union(_similar_to_earlier(originals, texts, least))
+        copies_path, lines_path = (scratch_folder(docs.sparkSession, purpose) for purpose in ("copies", "lines"))
+        with scratch_scope():
+            hashed = materialize(_hash_lines(texts), **INCOMPRESSIBLE)
+            copies = store(_copies(hashed), copies_path)
+            originals = hashed.join(broadcast_if_small(copies), _LINE, "left_anti")
+            lines = store(_describe_lines(originals, least), lines_path, **INCOMPRESSIBLE)
+        return copies.union(_similar_to_earlier(lines, texts, least))
 
     return materialize_result(docs.sparkSession, compute)
 
 
 def _line_words(line: Column) -> Column:
-    return words_of(F.lower(line))
+    return words_of(F.lower(line), gaps="\t\r")
+
+
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """Each line's distinct ``words`` as 32-bit hashes, and two digests of them all, which are null if it has none.
+
+    Words that share such a hash are still counted apart, so they can only add candidates.
+    """
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes, size = F.col("hashes"), F.size("hashes")
+    return lines.withColumn(
+        "hashes", F.array_distinct(F.transform(_line_words(F.col("line")), lambda word: F.xxhash64(word)))
+    ).select(
+        *_LINE,
+        *(F.when(size > 0, F.xxhash64(F.lit(name), hashes)).alias(name) for name in _DIGESTS),
+        F.transform(hashes, lambda word: F.hash(word)).alias("words"),
+    )
+
+
+def _copies(hashed: DataFrame) -> DataFrame:
+    lines, place = hashed.select(*_LINE, *_DIGESTS).dropna(), F.struct(*_LINE)
+    firsts = lines.groupBy(*_DIGESTS).agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
+    return attach_summary(lines, firsts.where("n_rows > 1"), _DIGESTS).where(F.col("first") != place).select(*_LINE)
 
 
 def _frequency_class(count: Column) -> Column:
     return F.floor(F.log2(F.greatest(count, F.lit(1))) * _CLASSES_PER_DOUBLING)
 
 
+def _bucket_of(word: Column) -> Column:
+    return word.bitwiseAND(FREQUENCY_BUCKETS - 1)
+
+
 def _frequency_table(lines: DataFrame) -> DataFrame:
     """One row with an array that gives, for each bucket of words, the logarithm of its count in all lines."""
-    words = lines.select(F.explode(_line_words(F.col("line"))).alias("word"))
-    seen = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(FREQUENCY_BUCKETS)).alias("bucket")).count()
-    buckets = lines.sparkSession.range(FREQUENCY_BUCKETS).toDF("bucket").join(seen, "bucket", "left")
+    seen = lines.select(F.explode("words").alias("word")).groupBy(_bucket_of(F.col("word")).alias("bucket")).count()
+    buckets = lines.sparkSession.range(FREQUENCY_BUCKETS).selectExpr("int(id) AS bucket").join(seen, "bucket", "left")
 
     def in_order(place: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.struct(place, value.alias("value"))))["value"]
@@ -103,50 +139,36 @@ def _frequency_table(lines: DataFrame) -> DataFrame:
     return pages.agg(F.flatten(in_order("page", F.col("classes"))).alias("classes"))
 
 
-def _describe_lines(texts: DataFrame, least: Fraction) -> DataFrame:
-    """Each line that has words: a digest of its set, its size, its rarest words and a 128-bit map of them all."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    classes, ranked, size = F.col("classes"), F.col("ranked"), F.size("ranked").cast("long")
-
-    def rank(word_hash: Column) -> Column:
-        rarity = classes[F.pmod(word_hash, F.lit(FREQUENCY_BUCKETS))].cast("long")
-        return F.shiftleft(rarity, _CLASS_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _CLASS_SHIFT))
-
-    def bitmap(half: int) -> Column:
-        flips = F.lit([_signed_bit(place - 64 * half) for place in range(128)]).cast("array<long>")
-        return F.aggregate(ranked, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(flips[word % 128]))
-
-    hashes = F.transform(_line_words(F.col("line")), lambda word: F.xxhash64(word))
-    may_lack = F.floor(size * (least.denominator - least.numerator) / least.denominator).cast("int")
-    return (
-        lines.withColumn("classes", materialize(_frequency_table(lines)).scalar())
-        .select(*_LINE, F.sort_array(F.array_distinct(F.transform(hashes, rank))).alias("ranked"))
-        .select(
-            *_LINE,
-            F.xxhash64(ranked).alias("digest"),
-            F.xxhash64(size, ranked).alias("second_digest"),
-            size.alias("size"),
-            F.transform(F.slice(ranked, 1, may_lack + 1), lambda word: F.shiftright(word, _TOKEN_SHIFT)).alias("prefix"),
-            *(bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
-        )
-    )
-
-
-def _signed_bit(place: int) -> int:
-    """The long that has only that bit set, or zero if a long has no such bit."""
-    return -(2**63) if place == 63 else 2**place if 0 <= place < 63 else 0
-
+def _describe_lines(lines: DataFrame, least: Fraction) -> DataFrame:
+    """Each line's ``size``, its rarest words as the tokens of its ``prefix``, and bitmaps of all its words.
 
-def _mark_copies(lines: DataFrame) -> DataFrame:
-    lines, digests, place = lines.where("size > 0"), ["digest", "second_digest"], F.struct(*_LINE)
-    sets = lines.groupBy(*digests).agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
-    marked = attach_summary(lines, sets.where("n_rows > 1"), digests)
-    return marked.select(*lines.columns, F.coalesce(F.col("first") != place, F.lit(False)).alias("is_copy"))
+    Each word flips one of the 64 ``bits``. That says little about a long line, which also gets
+    ``half_bits``, flipped only by the words with a negative hash.
+    """
+    words, size, zero = F.col("words"), F.size("words"), F.lit(0).cast("long")
+
+    def token(word: Column) -> Column:
+        rarity = F.col("classes")[_bucket_of(word)].cast("long")
+        # Knowing that no element is null lets Spark sort the array as plain numbers.
+        return F.coalesce(F.shiftleft(rarity, _HASH_BITS) + word, zero)
+
+    def bitmap(flips: Callable[[Column], Column]) -> Column:
+        shift = partial(F.call_function, "shiftleft")
+        return F.aggregate(words, zero, lambda bits, word: bits.bitwiseXOR(shift(flips(word), word)))
+
+    may_lack = F.floor(size.cast("long") * (least.denominator - least.numerator) / least.denominator).cast("int")
+    return lines.withColumn("classes", materialize(_frequency_table(lines)).scalar()).select(
+        *_LINE,
+        size.alias("size"),
+        F.slice(F.sort_array(F.transform(words, token)), 1, may_lack + 1).alias("prefix"),
+        bitmap(lambda _: zero + 1).alias("bits"),
+        F.when(size >= _LONG_LINE, bitmap(lambda word: (word < 0).cast("long"))).alias("half_bits"),
+    )
 
 
 def _similar_to_earlier(lines: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
-    """Those of some lines with different sets that match an earlier one of them."""
-    is_common = F.shiftright("token", _CLASS_SHIFT - _TOKEN_SHIFT) >= _frequency_class(F.lit(COMMON_COUNT))
+    """The described lines that match an earlier one of them."""
+    is_common = F.shiftright("token", _HASH_BITS) >= _frequency_class(F.lit(COMMON_COUNT))
     rare, common = _postings(lines).where(~is_common), _postings(lines).where(is_common)
 
     rare_pairs = materialize(_candidates(rare, rare, least))
@@ -164,32 +186,32 @@ def _postings(lines: DataFrame) -> DataFrame:
 
 def _candidates(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFrame:
     """All pairs of postings that share a token and pass the filters. Spark splits a long list on either side."""
-    earlier = earlier.withColumnsRenamed({name: f"earlier_{name}" for name in _POSTED})
-    return later.join(earlier.hint("merge"), "token").where(_may_match(least)).select(*_LINE, *_EARLIER).distinct()
+    return _filtered(later.alias("later").join(earlier.alias("earlier").hint("merge"), "token"), least).distinct()
 
 
 def _list_heads(postings: DataFrame, least: Fraction) -> DataFrame:
     """The candidates whose earlier line is the first of its list."""
-    first = F.min(F.struct(*(F.col(name).alias(f"earlier_{name}") for name in _POSTED)))
-    heads = postings.groupBy("token").agg(first.alias("head"), F.count("*").alias("n_rows"))
-    paired = attach_summary(postings, heads.select("token", "n_rows", "head.*").where("n_rows > 1"), ["token"])
-    return paired.where(_may_match(least)).select(*_LINE, *_EARLIER)
-
-
-def _may_match(least: Fraction) -> Column:
-    """Tests that a similar pair passes at the rarest word it shares, after which at most ``rest`` words follow."""
-    size, other_size = F.col("size"), F.col("earlier_size")
-    lengths_fit = F.least(size, other_size) * least.denominator >= F.greatest(size, other_size) * least.numerator
-    positions_fit = _is_enough(F.least("rest", "earlier_rest"), size + other_size, least)
-    # Each word that only one line has accounts for at most one bit in which their maps differ.
-    unshared = reduce(operator.add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _BITMAPS))
-    bitmaps_fit = _is_enough(size + other_size - unshared, 2 * (size + other_size), least)
-    return positions_fit & lengths_fit & bitmaps_fit & _is_later()
-
-
-def _is_later() -> Column:
-    doc_id, other_id = F.col("doc_id"), F.col("earlier_doc_id")
-    return (doc_id > other_id) | ((doc_id == other_id) & (F.col("line_no") > F.col("earlier_line_no")))
+    packed = postings.select("token", *_LINE, F.struct(*_POSTED).alias("later"))
+    heads = packed.groupBy("token").agg(F.min("later").alias("earlier"), F.count("*").alias("n_rows"))
+    return _filtered(attach_summary(packed, heads.where("n_rows > 1"), ["token"]), least)
+
+
+def _filtered(pairs: DataFrame, least: Fraction) -> DataFrame:
+    """Apply tests that a similar pair passes at the rarest word it shares, where ``rest`` words are left."""
+    later, earlier = ({name: F.col(f"{side}.{name}") for name in _POSTED} for side in ("later", "earlier"))
+    shorter, longer = (pick(later["size"], earlier["size"]).cast("long") for pick in (F.least, F.greatest))
+    lengths_fit = shorter * least.denominator >= longer * least.numerator
+    positions_fit = _is_enough(F.least(later["rest"], earlier["rest"]), shorter + longer, least)
+
+    # Each word that only one line has accounts for at most one bit in which the maps of its half differ.
+    differing = later["bits"].bitwiseXOR(earlier["bits"])
+    in_one_half = F.coalesce(later["half_bits"].bitwiseXOR(earlier["half_bits"]), F.lit(0))
+    unshared = F.bit_count(in_one_half) + F.bit_count(differing.bitwiseXOR(in_one_half))
+    bitmaps_fit = _is_enough(shorter + longer - unshared, 2 * (shorter + longer), least)
+
+    is_later = F.struct(*map(later.get, _LINE)) > F.struct(*map(earlier.get, _LINE))
+    passed = pairs.where(lengths_fit & positions_fit & bitmaps_fit & is_later)
+    return passed.select(*map(later.get, _LINE), *map(earlier.get, _LINE)).toDF(*_LINE, *_EARLIER)
 
 
 def _is_enough(shared: Column, sizes: Column, least: Fraction) -> Column:
