@@ -22,7 +22,7 @@ from tallyline.operators.aggregates import top_per_group
 from tallyline.operators.batches import run_bounds
 from tallyline.operators.joins import Summary
 from tallyline.operators.words import count_words
-from tallyline.sources.scratch import Passes, materialize, materialize_measured, scratch_scope
+from tallyline.sources.scratch import Passes, materialize, materialize_measured, scratch_folder, scratch_scope, store
 
 BLOCK_ENTRIES = 2**18
 
@@ -67,7 +67,7 @@ def learn_topics(
     It is an error if that takes more than ``max_passes``.
     """
     spark = lines.sparkSession
-    stored_mixtures, stored_words = Passes(spark), Passes(spark)
+    mixtures_path, words_path = scratch_folder(spark, "mixtures"), scratch_folder(spark, "leading-words")
     with scratch_scope():
         entries, words = _weighted_entries(lines)
         routes = materialize(entries.select("block", "word_id").distinct())
@@ -79,7 +79,7 @@ def learn_topics(
         texts = lines.select("text_id").distinct().join(fit.totals("text_id"), "text_id", "left")
         shares = F.array(*(F.coalesce(parts[topic] / whole, F.lit(1 / n_topics)) for topic in range(n_topics)))
         mixtures = texts.select("text_id", F.posexplode(shares).alias("topic_id", "topic_share"))
-        return Topics(stored_mixtures.store(mixtures), stored_words.store(_leading_words(fit, words, n_leading_words)))
+        return Topics(store(mixtures, mixtures_path), store(_leading_words(fit, words, n_leading_words), words_path))
 
 
 @dataclass(frozen=True)
