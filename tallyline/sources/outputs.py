@@ -6,7 +6,7 @@ from itertools import permutations
 
 from pyspark.sql import SparkSession
 
-from tallyline.sources.paths import count_matches, escape_glob, hadoop_class, join_path, locate, require_path
+from tallyline.sources.paths import escape_glob, hadoop_class, join_path, list_matches, locate, require_path
 
 # What a finished or an interrupted Spark write leaves in its folder.
 _SPARK_OUTPUT = "{_SUCCESS,_temporary,__magic*,part-[0-9][0-9][0-9][0-9][0-9]*,.spark-staging-*,.*.crc}"
@@ -68,7 +68,7 @@ def _is_replaceable(spark: SparkSession, output: Output) -> bool:
         return output.is_file and not file_system.isDirectory(location)
 
     def count(*names: str) -> int:
-        return count_matches(spark, join_path(escape_glob(output.path), *names))
+        return len(list_matches(spark, join_path(escape_glob(output.path), *names)))
 
     n_foreign = len(file_system.listStatus(location)) - count(_SPARK_OUTPUT)
     if output.partition_column is not None:

@@ -1,6 +1,7 @@
 """Paths and globs on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -29,21 +30,24 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(location)
 
 
-def matches_anything(spark: SparkSession, glob: str) -> bool:
-    return count_matches(spark, glob) > 0
+def list_matches(spark: SparkSession, glob: str) -> Sequence[JavaObject]:
+    """The ``FileStatus`` of each match. A plain path is looked up directly, as Hadoop's globs fail at a colon."""
+    file_system, pattern = locate(spark, glob)
+    if escape_glob(glob) == glob:
+        return [file_system.getFileStatus(pattern)] if file_system.exists(pattern) else []
+    return file_system.globStatus(pattern) or []
 
 
-def count_matches(spark: SparkSession, glob: str) -> int:
-    file_system, pattern = locate(spark, glob)
-    return len(file_system.globStatus(pattern) or ())
+def matches_anything(spark: SparkSession, glob: str) -> bool:
+    return len(list_matches(spark, glob)) > 0
 
 
 def fixed_depth(spark: SparkSession, glob: str) -> int:
     """How many folders, from the root down, lie above all that a file name, folder or glob can stand for."""
-    file_system, location = locate(spark, glob)
+    location = locate(spark, glob)[1]
     path = location.toUri().getPath()
     plain_start = _PLAIN_START.match(path)[0]
-    if plain_start == path and any(match.isDirectory() for match in file_system.globStatus(location) or ()):
+    if plain_start == path and any(match.isDirectory() for match in list_matches(spark, glob)):
         return location.depth()
     return plain_start.count("/") - 1
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyline.session import shuffle_partitions
-from tallyline.sources.paths import locate
+from tallyline.sources.paths import list_matches, locate
 
 # Options for files that others have named. On a local disk, Hadoop keeps a checksum file beside
 # each, and fails at that if the name holds a colon.
@@ -37,10 +37,10 @@ def file_stream(spark: SparkSession, path: str, files_per_batch: int | None) ->
 
 
 def _usual_file_size(spark: SparkSession, path: str) -> float:
-    file_system, pattern = locate(spark, path)
+    file_system, _ = locate(spark, path)
     entries = (
         entry
-        for match in file_system.globStatus(pattern) or ()
+        for match in list_matches(spark, path)
         for entry in (file_system.listStatus(match.getPath()) if match.isDirectory() else [match])
     )
     return fmean([entry.getLen() for entry in islice(entries, _FILES_TO_MEASURE)] or [0])

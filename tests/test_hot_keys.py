@@ -150,3 +150,11 @@ def test_a_summary_too_large_to_broadcast_spreads_the_hot_key(unmerged_partition
     attached = attach_summary(df, summary, ["key"])
     assert "SortMergeJoin" in physical_plan(attached)
     assert largest_share(attached, "n_rows") < 0.25
+
+
+@pytest.mark.parametrize(("n_values", "is_broadcast"), [(1, True), (100, False)])
+def test_nested_values_count_towards_the_broadcast_limit(unmerged_partitions, monkeypatch, n_values, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    ids = unmerged_partitions.range(2)
+    side = joins.broadcast_if_small(ids.withColumn("nested", F.array_repeat(F.struct(F.lit("text")), n_values)))
+    assert ("Broadcast" in physical_plan(ids.join(side, "id"))) == is_broadcast

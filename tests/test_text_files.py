@@ -69,6 +69,11 @@ def test_files_are_known_by_their_path_below_the_fixed_folders(spark, tmp_path,
     assert rows(read_lines(spark, path).select(path_below(spark, path))) == list(zip(expected))
 
 
+def test_a_folder_may_have_a_colon_in_its_name(spark, tmp_path):
+    folder = write_files(tmp_path / "at 10:00", {"book": "line"})
+    assert rows(read_lines(spark, folder).select(path_below(spark, folder))) == [("book",)]
+
+
 def test_a_file_that_changes_between_the_two_scans_is_an_error(spark, tmp_path):
     lines = numbered.number_lines(read_lines(spark, write_files(tmp_path, {"a": "one line\n"})))
     write_files(tmp_path, {"a": "two\nlines"})
