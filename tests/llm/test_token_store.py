@@ -1,11 +1,13 @@
 import zlib
+from contextlib import contextmanager
 from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from tallyline.llm import perfect_hash, queries
+from tallyline.llm import perfect_hash, queries, token_store
 from tallyline.llm.packing import Packing
 from tallyline.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -51,6 +53,24 @@ def test_a_store_holds_the_librarys_ids_in_order_and_finds_each_document(spark,
     assert rows(store.read(wanted)) == whole[::2]
 
 
+def test_tasks_that_die_after_writing_are_repeated_without_harm(spark, tmp_path, monkeypatch):
+    new_file = token_store._new_file
+
+    @contextmanager
+    def die_at_first_attempt(folder, name):
+        with new_file(folder, name) as file:
+            yield file
+        if TaskContext.get() and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("this executor is made to fail")
+
+    docs = documents(spark, [prose(seed, 9) for seed in range(20)])
+    write_token_store(docs, str(tmp_path / "calm"), WORD_BPE, n_shards=2)
+    monkeypatch.setattr(token_store, "_new_file", die_at_first_attempt)
+    write_token_store(docs, str(tmp_path / "rough"), WORD_BPE, n_shards=2)
+    calm, rough = ({file.name: file.read_bytes() for file in folder.iterdir()} for folder in tmp_path.iterdir())
+    assert calm == rough
+
+
 def test_an_empty_table_makes_an_empty_store_and_no_store_is_overwritten(spark, tmp_path):
     store = write_token_store(documents(spark, []), str(tmp_path), WORD_BPE)
     assert store.get(0) is None and rows(store.read(documents(spark, ["x"]))) == []
