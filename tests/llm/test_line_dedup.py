@@ -66,10 +66,16 @@ def test_a_family_of_near_copies_is_not_expanded_into_all_pairs(spark, monkeypat
     assert sum(tried) < 20 * 2000
 
 
-def test_the_table_of_frequencies_is_not_copied_into_every_row(spark):
-    lines = line_dedup._hash_lines(documents(spark, ["a b"]).repartition(1))
-    last_step = physical_plan(line_dedup._describe_lines(lines, Fraction("0.8"))).splitlines()[1]
-    assert re.search(r"lambdafunction\(.*Subquery subquery", last_step)
+def test_the_table_of_frequencies_is_not_copied_into_every_row(spark, monkeypatch):
+    plans, store = [], line_dedup.store
+
+    def store_and_note(df, *args, **options):
+        plans.append(physical_plan(df))
+        return store(df, *args, **options)
+
+    monkeypatch.setattr(line_dedup, "store", store_and_note)
+    repeated_lines(documents(spark, ["a b"]))
+    assert re.search(r"lambdafunction\(.*Subquery", plans[-1])
 
 
 def test_an_empty_table(spark):
