@@ -24,14 +24,23 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import decodable_text
 from tallyline.llm.rank_queue import RankQueue
-from tallyline.llm.tasks import byte_view, concatenate_pieces, list_offsets, offsets_of, once_per_worker, text_function
+from tallyline.llm.tasks import (
+    byte_view,
+    concatenate_pieces,
+    even_slices,
+    list_offsets,
+    offsets_of,
+    once_per_worker,
+    text_function,
+)
 
 # The pre-tokens of the public byte-level vocabularies: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Ranks = Mapping[bytes, int]
 
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 8 * 2**20
+_SLICE_IDS = 2**20
 _NO_RANK = 2**31 - 1
 
 
@@ -55,15 +64,20 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     vocabulary = once_per_worker(encoded.sparkSession, _tokens_by_id, dict(ranks))
 
     def decode(ids: pa.Array) -> pa.Array:
-        known, flat, offsets = vocabulary(), ids.flatten().fill_null(-1).to_numpy(), list_offsets(ids)
-        tokens = known.take(pa.array(flat, mask=(flat < 0) | (flat >= len(known))))
-        is_sound = ids.is_valid().to_numpy(zero_copy_only=False)
-        is_sound[np.searchsorted(offsets, pc.indices_nonzero(tokens.is_null()).to_numpy(), "right") - 1] = False
-        return pc.if_else(is_sound, concatenate_pieces(tokens.fill_null(b""), offsets), None)
+        slices = even_slices(np.diff(list_offsets(ids)), _SLICE_IDS)
+        return pa.concat_arrays([_decode(ids[rows], vocabulary()) for rows in slices])
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
 
 
+def _decode(ids: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    flat, offsets = ids.flatten().fill_null(-1).to_numpy(), list_offsets(ids)
+    tokens = vocabulary.take(pa.array(flat, mask=(flat < 0) | (flat >= len(vocabulary))))
+    is_sound = ids.is_valid().to_numpy(zero_copy_only=False)
+    is_sound[np.searchsorted(offsets, pc.indices_nonzero(tokens.is_null()).to_numpy(), "right") - 1] = False
+    return pc.if_else(is_sound, concatenate_pieces(tokens.fill_null(b""), offsets), None)
+
+
 def _tokens_by_id(ranks: Ranks) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
@@ -96,7 +110,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text."""
         numbers = defaultdict(count().__next__)
-        split = [np.fromiter(map(numbers.__getitem__, self._pattern.findall(text)), np.int32) for text in texts.to_pylist()]
+        matches = map(self._pattern.findall, texts.to_pylist())
+        split = [np.fromiter(map(numbers.__getitem__, pre_tokens), np.int32) for pre_tokens in matches]
         distinct = _Symbols(self, pa.array(list(numbers), pa.large_string())).merge_all()
         in_order = distinct.take(np.concatenate(split))
         text_offsets = list_offsets(in_order)[offsets_of([len(pre_tokens) for pre_tokens in split])]

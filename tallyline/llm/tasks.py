@@ -34,9 +34,14 @@ def text_function(
     """A column function that hands ``apply`` about ``slice_bytes`` of whole, non-null texts at a time."""
 
     def apply_to_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([apply(texts[rows]) for rows in text_slices(texts, slice_bytes)])
-
-    return F.arrow_udf(apply_to_batch, result_type)
+        results = []
+        for rows in text_slices(texts, slice_bytes):
+            results.append(apply(texts[rows]))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
+
+    # The result is repeatable. The mark only stops Spark from copying the call into the steps that use it.
+    return F.arrow_udf(apply_to_batch, result_type).asNondeterministic()
 
 
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
