@@ -1,10 +1,17 @@
-"""The array work behind passage deduplication: compact windows, and the similarity of sliding windows."""
+"""The array work behind passage deduplication: shingles, compact windows, and the similarity of sliding windows."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from tallyline.llm.hashing import scramble
+from tallyline.llm.tasks import offsets_of
 
 _PLACE_BITS = 32
+_CHUNK_BYTES = 8
 
 
 class CompactWindows(NamedTuple):
@@ -16,8 +23,41 @@ class CompactWindows(NamedTuple):
     last: np.ndarray
 
 
-def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> CompactWindows:
-    """The nodes of each text's Cartesian tree whose subtrees span at least ``width`` hashes.
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last byte of each word. Words are parted by ASCII white space."""
+    return true_runs((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+
+
+def shingle_sequences(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``n_words`` successive words of binary texts, ignoring ASCII case, and each text's offset."""
+    plain = texts.to_pylist()
+    data = np.frombuffer(b" ".join([*plain, b" " * _CHUNK_BYTES]).lower(), np.uint8)
+    firsts, lasts = word_bounds(data)
+    # A word is read eight bytes at a time, and each such chunk is hashed with its place in the word.
+    n_chunks = (lasts - firsts) // _CHUNK_BYTES + 1
+    first_chunks = offsets_of(n_chunks)[:-1]
+    place = (np.arange(n_chunks.sum()) - first_chunks.repeat(n_chunks)) * _CHUNK_BYTES
+    n_left = (lasts - firsts + 1).repeat(n_chunks) - place
+    chunks = np.ndarray(len(data) - _CHUNK_BYTES + 1, "<u8", data, strides=1)[firsts.repeat(n_chunks) + place]
+    chunks <<= (8 * np.maximum(_CHUNK_BYTES - n_left, 0)).astype(np.uint64)
+    words = np.add.reduceat(scramble(chunks, n_left), first_chunks)
+
+    word_offsets = firsts.searchsorted(offsets_of([len(text) + 1 for text in plain]))
+    starts = np.flatnonzero(fitting_starts(word_offsets, n_words))
+    return _over_windows(words, n_words, _hash_both)[starts], starts.searchsorted(word_offsets)
+
+
+def own_repeats(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Whether the ``width`` hashes from each place on already stand further up in the same text."""
+    is_repeat = fitting_starts(offsets, width)
+    starts = np.flatnonzero(is_repeat)
+    text = np.arange(len(offsets) - 1).repeat(np.diff(offsets))
+    is_repeat[starts] = pd.Series(scramble(_over_windows(hashes, width, _hash_both)[starts], text[starts])).duplicated()
+    return is_repeat
+
+
+def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int, starts: np.ndarray) -> CompactWindows:
+    """The nodes of each text's Cartesian tree whose subtrees span ``width`` hashes from one of ``starts`` on.
 
     The tree has the smallest hash at its root, and the trees of what lies to either side as children.
     So all passages that hold a node and stay within its subtree have its hash as their minimum, and
@@ -27,14 +67,10 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Comp
     A node is that wide exactly if it is the minimum of some ``width`` successive hashes. These minima
     are found by doubling, which takes the same few steps even where repetition makes the tree a chain.
     """
-    lowest = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-    spanned = 1
-    while spanned < width:
-        step = min(spanned, width - spanned)
-        lowest, spanned = np.minimum(lowest[:-step], lowest[step:]), spanned + step
-    starts = np.flatnonzero(fitting_starts(offsets, width))
-    centres = (lowest[starts] & (2**_PLACE_BITS - 1)).astype(np.int64)
-    opens, closes = np.diff(centres, prepend=-1) != 0, np.diff(centres, append=-1) != 0
+    placed = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    centres = (_over_windows(placed, width, np.minimum)[starts] & (2**_PLACE_BITS - 1)).astype(np.int64)
+    opens = (np.diff(centres, prepend=-1) != 0) | (np.diff(starts, prepend=-1) != 1)
+    closes = np.roll(opens, -1)
     text = offsets.searchsorted(centres[opens], "right") - 1
     base = offsets[text]
     return CompactWindows(text, centres[opens] - base, starts[opens] - base, starts[closes] - base)
@@ -46,7 +82,7 @@ def fitting_starts(offsets: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_overlaps(own: np.ndarray, other: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each start, the sizes of the intersection and of the union of two sequences' next ``width`` values as sets."""
+    """For each start, the sizes of the intersection and the union of two sequences' next ``width`` values."""
     union = _distinct_counts(np.column_stack([own, other]).ravel(), 2 * width)[::2]
     return _distinct_counts(own, width) + _distinct_counts(other, width) - union, union
 
@@ -63,6 +99,19 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
+def _over_windows(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Reduce every ``width`` successive values, by joining ever longer stretches that may overlap."""
+    spanned = 1
+    while spanned < width:
+        step = min(spanned, width - spanned)
+        values, spanned = join(values[:-step], values[step:]), spanned + step
+    return values
+
+
+def _hash_both(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    return scramble(earlier, later)
+
+
 def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     """A window has one distinct value less for each two successive occurrences of a value that it holds."""
     order = values.argsort(kind="stable")

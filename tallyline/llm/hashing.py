@@ -1,38 +1,19 @@
-"""64-bit hashes of integers and of word shingles, for use inside tasks."""
-
-from itertools import repeat
+"""Hashing 64-bit integers inside tasks."""
 
 import numpy as np
-import pyarrow as pa
-import xxhash
-
-from tallyline.llm.tasks import offsets_of
 
 # The seed of Spark's ``xxhash64``, so that both sides can compute the same values.
 SEED = 42
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_INCREMENT, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# The increment of the SplitMix64 generator, and the shifts and multipliers of its output function.
+_INCREMENT = 0x9E3779B97F4A7C15
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 def scramble(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     """Hash 64-bit integers. Each salt gives another function, and none maps two values to one."""
-    mixed = values.astype(np.uint64) + np.atleast_1d(salt).astype(np.uint64) * np.uint64(_INCREMENT)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(_FIRST_FACTOR)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(_SECOND_FACTOR)
-    return mixed ^ (mixed >> 31)
-
-
-def shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The XXH64 of every ``n_words`` successive words of binary texts, and the offset of each text's hashes.
-
-    Words are parted by ASCII white space, have A to Z lowered, and are joined by one space.
-    A text with fewer words has one shingle of them all, and a text without words has none.
-    """
-    hashes = [_hash_shingles(text.lower().split(), n_words) for text in texts.to_pylist()]
-    return np.concatenate([np.empty(0, np.uint64), *hashes]), offsets_of([len(own) for own in hashes])
-
-
-def _hash_shingles(words: list[bytes], n_words: int) -> np.ndarray:
-    shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(min(n_words, len(words))))))
-    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+    mixed = values.astype(np.uint64, copy=False) + np.atleast_1d(salt).astype(np.uint64, copy=False) * _INCREMENT
+    for shift, factor in _MIXING_STEPS:
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return mixed

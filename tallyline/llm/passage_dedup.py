@@ -4,7 +4,8 @@ A text is a sequence of word shingles, and a passage is a fixed number of succes
 passages have the same min-hash with a probability equal to their Jaccard similarity.
 
 1. For each of several hash functions, a Cartesian tree groups all passages of a text that have one
-   min-hash into a compact window: that signature and an interval of starts.
+   min-hash into a compact window: that signature and an interval of starts. A passage that exactly
+   repeats one of its own text is settled on the spot, and needs no window.
 2. Each window is joined to the earliest window of the corpus with its signature, so that a passage
    with a million copies makes a million pairs and not their square.
 3. Where the intervals of enough hash functions overlap and point to the same place, both passages
@@ -26,17 +27,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.compact_windows import compact_windows, fitting_starts, true_runs, window_overlaps, window_sums
+from tallyline.llm.compact_windows import (
+    CompactWindows,
+    compact_windows,
+    fitting_starts,
+    own_repeats,
+    shingle_sequences,
+    true_runs,
+    window_overlaps,
+    window_sums,
+    word_bounds,
+)
 from tallyline.llm.corpus import one_row_per_id, text_bytes, with_findings, with_new_text
-from tallyline.llm.hashing import scramble, shingle_hashes
+from tallyline.llm.hashing import scramble
 from tallyline.llm.tasks import binary_array, byte_view, text_function, text_slices
 from tallyline.operators.joins import attach_summary, broadcast_if_small
 from tallyline.sources.scratch import materialize, materialize_result
 
-_SLICE_BYTES = 4 * 2**20
-_HASH_BYTES = 8
-_WHITE_SPACE = np.frombuffer(b" \t\n\v\f\r", np.uint8)
-_WINDOWS = "signature long, doc_id long, centre int, first int, last int, repeats boolean, salt int"
+_SLICE_BYTES = 2 * 2**20
+_HASH_BYTES = 4
+# A signature is crowded if more windows than this have it in one slice of the texts.
+_CROWD = 4
+_ORDINARY, _CROWDED, _OWN_REPEAT = range(3)
+_WINDOWS = "signature long, doc_id long, centre int, first int, last int, kind int, salt int"
 _VERDICTS = "doc_id long, source_id long, is_exact boolean, first int, last int"
 
 
@@ -85,7 +98,7 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 
 
 def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """The stretches of text that repeat an earlier one: ``doc_id``, ``first_word`` (from 0), ``n_words``, ``source_id``.
+    """The stretches that repeat an earlier one: ``doc_id``, ``first_word`` (from 0), ``n_words``, ``source_id``.
 
     Earlier means in a document with a smaller id, or further up in the same one. A span joins repeated
     passages that touch, begins and ends with a shingle that its source has too, and has at least
@@ -95,7 +108,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
 
     def compute() -> DataFrame:
-        followers = materialize(_followers(texts.mapInArrow(partial(_emit_windows, rule), _WINDOWS)))
+        followers, repeats_within = _follow_earliest(texts.mapInArrow(partial(_emit_windows, rule), _WINDOWS))
         candidates = materialize(_covered(followers, ["source_id", "shift"], rule.min_agreeing))
         # A passage that is the earliest in ``min_agreeing`` hashes is the source of all its exact repeats.
         suspects = materialize(_covered(followers, [], rule.n_hashes - rule.min_agreeing + 1))
@@ -105,35 +118,57 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
         verdicts = materialize(_verify(candidates, shingles, rule))
         exact = verdicts.where("is_exact").select(*suspects.columns, F.lit(-1).alias("weight"))
         unmatched = _covered(suspects.withColumn("weight", F.lit(1)).union(exact), [], 1)
-        similar = verdicts.where(~F.col("is_exact")).drop("is_exact")
+        similar = verdicts.where(~F.col("is_exact")).drop("is_exact").unionByName(repeats_within)
         return _join_spans(similar.unionByName(_exact_repeats(unmatched, shingles, rule)), rule)
 
     return materialize_result(docs.sparkSession, compute)
 
 
 def _emit_windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All compact windows. Of those in a slice that share a signature, all but one get a salt that spreads them."""
     for batch in batches:
         for rows in text_slices(batch["text"], _SLICE_BYTES):
-            shingles, offsets = shingle_hashes(batch["text"][rows], rule.shingle_words)
-            for function in range(rule.n_hashes):
-                hashes = scramble(shingles, function)
-                windows = compact_windows(hashes, offsets, rule.width)
-                signatures = hashes[offsets[windows.text] + windows.centre].view(np.int64)
-                _, firsts, groups, sizes = np.unique_all(signatures)
-                yield pa.record_batch(
-                    {"signature": signatures, "doc_id": batch["doc_id"][rows].take(windows.text)}
-                    | {name: getattr(windows, name).astype(np.int32) for name in ("centre", "first", "last")}
-                    | {"repeats": sizes[groups] > 1, "salt": (np.arange(len(groups)) - firsts[groups]).astype(np.int32)}
-                )
-
-
-def _followers(windows: DataFrame) -> DataFrame:
-    """The windows that are not the earliest of their signature, with that one's document and relative place."""
-    company = F.count("*").over(Window.partitionBy("signature", "salt"))
-    shared = windows.withColumn("company", company).where("repeats OR company > 1")
-    shared = materialize(shared.drop("repeats", "salt", "company"))
-    return _after_earliest(shared, "signature", "centre").select(
+            yield from _windows_of(batch[rows], rule)
+
+
+def _windows_of(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The compact windows of some texts, and the runs of shingles in which a text repeats itself."""
+    shingles, offsets = shingle_sequences(docs["text"], rule.shingle_words)
+
+    def as_rows(signatures: np.ndarray, windows: CompactWindows, kind: np.ndarray, salt: np.ndarray) -> pa.RecordBatch:
+        numbers = {"centre": windows.centre, "first": windows.first, "last": windows.last, "kind": kind, "salt": salt}
+        keys = {"signature": signatures.view(np.int64), "doc_id": docs["doc_id"].take(windows.text)}
+        return pa.record_batch(keys | {name: values.astype(np.int32) for name, values in numbers.items()})
+
+    is_repeat = own_repeats(shingles, offsets, rule.width)
+    first, last = true_runs(is_repeat)
+    text = offsets.searchsorted(first, "right") - 1
+    runs = CompactWindows(text, first - offsets[text], first - offsets[text], last + rule.width - 1 - offsets[text])
+    yield as_rows(docs["doc_id"].to_numpy()[text], runs, np.full_like(text, _OWN_REPEAT), np.full_like(text, -1))
+
+    starts = np.flatnonzero(fitting_starts(offsets, rule.width) & ~is_repeat)
+    for function in range(rule.n_hashes):
+        hashes = scramble(shingles, function)
+        windows = compact_windows(hashes, offsets, rule.width, starts)
+        signatures = hashes[offsets[windows.text] + windows.centre]
+        _, firsts, groups, sizes = np.unique_all(signatures)
+        # One window of a crowd stays unsalted, to meet the ordinary ones that have its signature elsewhere.
+        is_crowded, salt = sizes[groups] > _CROWD, np.arange(len(groups)) - firsts[groups]
+        yield as_rows(signatures, windows, np.where(is_crowded, _CROWDED, _ORDINARY), salt * is_crowded)
+
+
+def _follow_earliest(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The windows that are not the earliest of their signature, and the texts' repeats of themselves.
+
+    A follower has the earliest window's document as ``source_id``, and the distance to it as ``shift``.
+    The windows of a signature are brought together, unless it is crowded: its earliest is then found
+    by an aggregate.
+    """
+    together, own, kind = Window.partitionBy("signature", "salt"), F.struct("doc_id", "centre"), F.col("kind")
+    met = windows.withColumns({"earliest": F.min(own).over(together), "kind": F.max(kind).over(together)})
+    kept = met.where((kind != _ORDINARY) | (F.col("earliest") != own))
+    kept = materialize(kept.withColumn("signature", F.when(kind == _CROWDED, F.col("signature"))).drop("salt"))
+    crowds = _after_earliest(kept.where(kind == _CROWDED).drop("earliest"), "signature", "centre")
+    followers = kept.where(kind == _ORDINARY).unionByName(crowds.drop("n_rows")).select(
         "doc_id",
         F.col("earliest.doc_id").alias("source_id"),
         (F.col("earliest.centre") - F.col("centre")).alias("shift"),
@@ -141,6 +176,7 @@ def _followers(windows: DataFrame) -> DataFrame:
         "last",
         F.lit(1).alias("weight"),
     )
+    return followers, kept.where(kind == _OWN_REPEAT).selectExpr("doc_id", "doc_id AS source_id", "first", "last")
 
 
 def _after_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
@@ -175,9 +211,14 @@ def _covered(intervals: DataFrame, keys: Sequence[str], min_weight: int) -> Data
 
 
 def _shingles_of(texts: DataFrame, ids: DataFrame, rule: PassageRule) -> DataFrame:
-    """The packed shingle hashes of some documents."""
-    pack = text_function(lambda some: binary_array(*shingle_hashes(some, rule.shingle_words)), "binary", _SLICE_BYTES)
-    return texts.join(broadcast_if_small(ids), "doc_id").select("doc_id", pack(F.col("text")).alias("shingles"))
+    """The packed shingle hashes of some documents. 32 bits are ample to compare two passages."""
+
+    def pack(some: pa.Array) -> pa.Array:
+        hashes, offsets = shingle_sequences(some, rule.shingle_words)
+        return binary_array(hashes.astype(np.uint32), offsets)
+
+    shingles = text_function(pack, "binary", _SLICE_BYTES)(F.col("text"))
+    return texts.join(broadcast_if_small(ids), "doc_id").select("doc_id", shingles.alias("shingles"))
 
 
 def _excerpt(first: Column, last: Column, rule: PassageRule) -> Column:
@@ -211,7 +252,7 @@ def _compare_excerpts(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.R
     offsets = offsets // _HASH_BYTES
     pair_at = np.repeat(np.arange(pairs.num_rows), np.diff(offsets))
     # Salted by pair, the shingles of all pairs can be compared at once without meeting one another.
-    own, other = scramble(own.view(np.uint64), pair_at), scramble(other.view(np.uint64), pair_at)
+    own, other = scramble(own.view(np.uint32), pair_at), scramble(other.view(np.uint32), pair_at)
     fits = fitting_starts(offsets, rule.width)
     n_shared, n_either = window_overlaps(own, other, rule.width)
     first_start, last_start = true_runs(fits & (n_shared / n_either >= rule.threshold))
@@ -268,7 +309,7 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _without_spans(text: bytes, spans: list[dict[str, int]]) -> bytes:
     data = np.frombuffer(text, np.uint8)
-    word_starts = np.append(true_runs(~np.isin(data, _WHITE_SPACE))[0], len(data))
+    word_starts = np.append(word_bounds(data)[0], len(data))
     is_kept = np.ones(len(data), bool)
     for span in spans:
         is_kept[word_starts[span["first_word"]] : word_starts[span["first_word"] + span["n_words"]]] = False

@@ -10,17 +10,18 @@ three such lists, chosen so that every pair with enough shared bytes meets in on
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components, unite
 from tallyline.llm.corpus import one_row_per_id, text_bytes, unused_name
-from tallyline.llm.hashing import shingle_hashes
-from tallyline.llm.tasks import text_function, whole_runs
+from tallyline.llm.hashing import SEED
+from tallyline.llm.tasks import offsets_of, text_function, whole_runs
 from tallyline.operators.batches import run_bounds
 from tallyline.operators.joins import attach_summary, broadcast_if_small
 from tallyline.sources.scratch import materialize, materialize_result
@@ -37,11 +38,13 @@ _PENDING_LINKS = 2**20
 def simhash(shingle_words: int = 4) -> Column:
     """The 64-bit SimHash of ``text``, as a signed long: the bits that over half of its shingles' hashes set.
 
-    See ``shingle_hashes`` for the shingles. A text that is null or has no words gives zero.
+    Words are parted by ASCII white space and have A to Z lowered. A shingle joins ``shingle_words`` of
+    them with spaces, or all if there are fewer, and is hashed by XXH64. Null or no words give zero.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        hashes, offsets = shingle_hashes(texts, shingle_words)
+        per_text = [_shingle_hashes(text, shingle_words) for text in texts.to_pylist()]
+        hashes, offsets = np.concatenate(per_text), offsets_of([len(own) for own in per_text])
         n_shingles = np.diff(offsets)
         has_words = n_shingles > 0
         majority = np.zeros(len(texts), np.uint64)
@@ -106,13 +109,20 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return gathered.mapInArrow(partial(_link_cells, max_distance), "fingerprint long, other long")
 
 
+def _shingle_hashes(text: bytes, n_words: int) -> np.ndarray:
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(min(n_words, len(words)))), strict=False))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+
+
 def _postings(fingerprints: DataFrame, min_shared: int) -> DataFrame:
     """List each fingerprint under every choice of positions that can be the first ones a close pair shares."""
     depth = min(_BYTES_PER_LIST, min_shared)
     choices = combinations(range(_N_BYTES - min_shared + depth), depth)
     masks = np.array([sum(0xFF << 8 * position for position in choice) for choice in choices], np.uint64)
     masked = fingerprints.select("fingerprint", F.explode(F.lit(masks.view(np.int64).tolist())).alias("mask"))
-    return masked.select(F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("list"), "fingerprint")
+    chosen_bytes = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return masked.select(F.xxhash64("mask", chosen_bytes).alias("list"), "fingerprint")
 
 
 def _cells(postings: DataFrame) -> DataFrame:
