@@ -73,11 +73,15 @@ class _WordEncoder(_TextEncoder):
         self._separator, self._packed_type = self._tokenizer.token_to_id("\n"), id_type
 
     def pack(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
+        coded, text_offsets = self._split(texts)
         calls = (coded.dictionary[rows].to_pylist() for rows in text_slices(coded.dictionary, _CALL_BYTES))
         ids = np.concatenate([self._ids("\n".join([*call, ""])) for call in calls])
         is_separator = ids == self._separator
         lengths = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
         packed_words = binary_array(ids[~is_separator].astype(self._packed_type), offsets_of(lengths))
-        return concatenate_pieces(packed_words.take(coded.indices), list_offsets(words))
+        return concatenate_pieces(packed_words.take(coded.indices), text_offsets)
+
+    @staticmethod
+    def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        words = pc.ascii_split_whitespace(texts)
+        return words.flatten().dictionary_encode(), list_offsets(words)
