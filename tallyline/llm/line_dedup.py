@@ -228,8 +228,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda line_no: F.struct(line_no.alias("line_no"), lines[line_no].alias("line")))
 
-    lines = materialize(texts.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), pick))))
-    both = pairs.join(lines, _LINE).join(lines.toDF(*_EARLIER, "earlier_line"), _EARLIER)
-    own, other = (F.array_distinct(_line_words(F.col(name))) for name in ("line", "earlier_line"))
-    is_similar = _is_enough(F.size(F.array_intersect(own, other)), F.size(own) + F.size(other), least)
+    lines = texts.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), pick)))
+    sets = materialize(lines).select(*_LINE, F.array_distinct(_line_words(F.col("line"))).alias("own"))
+    both = pairs.join(sets, _LINE).join(sets.toDF(*_EARLIER, "other"), _EARLIER)
+    is_similar = _is_enough(F.size(F.array_intersect("own", "other")), F.size("own") + F.size("other"), least)
     return both.where(is_similar).select(*_LINE).distinct()
