@@ -2,7 +2,8 @@
 
 A paragraph is what stands between line feeds. A section ends with an empty paragraph or with one
 whose digest says so, about every fourth. Since content decides this, an insertion leaves the other
-sections as they were. A node's digest is the SHA-256 of its level and its children's digests.
+sections as they were. The leaves are a paragraph's sentences, so that an edit does not make all of
+a long paragraph look new. A node's digest is the SHA-256 of its level and its children's digests.
 
 Equal roots mean equal texts, and the branches that differ lead to the edits. Everything runs as
 DataFrame expressions, in time proportional to the text.
@@ -16,6 +17,8 @@ from tallyline.llm.corpus import let
 
 # A quarter of all hexadecimal digests sort before this.
 _ENDS_SECTION_BELOW = "4"
+# What a sentence ends with, unless its paragraph ends first.
+_SENTENCE_ENDS = (". ", "! ", "? ", "。")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -26,26 +29,29 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: ColumnOrName) -> Column:
     """A struct of ``root`` and ``sections``, each with its ``digest`` and ``paragraphs``.
 
-    A paragraph has its ``digest``, its ``number`` in the text, from 0, and ``n_chars``. A null text
-    is an empty one, which has one empty paragraph.
+    A paragraph has its ``digest``, its ``number`` in the text, from 0, ``n_chars`` and ``sentences``,
+    each with its ``digest`` and ``n_chars``. A null text is an empty one, which has one empty paragraph.
     """
 
-    def leaf(paragraph: Column, number: Column) -> Column:
-        digest = _digest("paragraph", paragraph)
-        return F.struct(digest.alias("digest"), number.alias("number"), F.length(paragraph).alias("n_chars"))
+    def node(paragraph: Column, number: Column) -> Column:
+        def above(sentences: Column) -> Column:
+            digest, n_chars = _parent_digest("paragraph", sentences).alias("digest"), F.length(paragraph)
+            return F.struct(digest, number.alias("number"), n_chars.alias("n_chars"), sentences.alias("sentences"))
+
+        return let(_sentences(paragraph), above)
 
     def with_root(sections: Column) -> Column:
         return F.struct(_parent_digest("document", sections).alias("root"), sections.alias("sections"))
 
     paragraphs = F.split(F.coalesce(as_column(text).cast("string"), F.lit("")), "\n")
-    return let(let(F.transform(paragraphs, leaf), _sections), with_root)
+    return let(let(F.transform(paragraphs, node), _sections), with_root)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts' characters that stand in paragraphs they both have, from 0 to 1.
+    """The share of two texts' characters that stand in sentences they both have, from 0 to 1.
 
-    A paragraph counts once, with its line end. Differing roots count as one more character that is
-    not shared, so only equal texts reach 1.
+    A sentence counts once, with one character for its end. Differing roots count as one more character
+    that is not shared, so only equal texts reach 1.
     """
 
     def weight(leaves: Column) -> Column:
@@ -104,26 +110,36 @@ def _parent_digest(level: str, children: Column) -> Column:
     return _digest(level, F.array_join(children["digest"], ""))
 
 
-def _sections(leaves: Column) -> Column:
-    def ends_section(leaf: Column) -> Column:
-        return (leaf["n_chars"] == 0) | (leaf["digest"] < _ENDS_SECTION_BELOW) | (leaf["number"] == F.size(leaves) - 1)
+def _sentences(paragraph: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence).alias("digest"), F.length(sentence).alias("n_chars"))
+
+    for end in _SENTENCE_ENDS:
+        paragraph = F.replace(paragraph, F.lit(end), F.lit(f"{end}\n"))
+    return F.transform(F.split(paragraph, "\n"), leaf)
+
+
+def _sections(paragraphs: Column) -> Column:
+    def ends_section(paragraph: Column) -> Column:
+        is_last = paragraph["number"] == F.size(paragraphs) - 1
+        return (paragraph["n_chars"] == 0) | (paragraph["digest"] < _ENDS_SECTION_BELOW) | is_last
 
     def cut(ends: Column) -> Column:
         def section(end: Column, place: Column) -> Column:
             start = F.coalesce(F.get(ends, place - 1) + 1, F.lit(0))
-            return F.transform(F.sequence(start, end), lambda number: leaves[number])
+            return F.transform(F.sequence(start, end), lambda number: paragraphs[number])
 
         return F.transform(ends, section)
 
-    def node(paragraphs: Column) -> Column:
-        return F.struct(_parent_digest("section", paragraphs).alias("digest"), paragraphs.alias("paragraphs"))
+    def node(children: Column) -> Column:
+        return F.struct(_parent_digest("section", children).alias("digest"), children.alias("paragraphs"))
 
-    return F.transform(let(F.filter(leaves, ends_section)["number"], cut), node)
+    return F.transform(let(F.filter(paragraphs, ends_section)["number"], cut), node)
 
 
 def _leaf_set(tree: Column) -> Column:
-    """The distinct paragraphs as ``<n_chars> <digest>``. Spark intersects strings by hashing, but not structs."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
+    """The distinct sentences as ``<n_chars> <digest>``. Spark intersects strings by hashing, but not structs."""
+    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
     return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws(" ", leaf["n_chars"], leaf["digest"])))
 
 

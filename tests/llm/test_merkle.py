@@ -16,14 +16,17 @@ def plain_root(text):
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += digest("paragraph", paragraph)
-        if not paragraph or digest("paragraph", paragraph)[0] in "0123":
+        sentences = re.split("(?<=[.!?] )|(?<=。)", paragraph)
+        node = digest("paragraph", "".join(digest("sentence", sentence) for sentence in sentences))
+        sections[-1] += node
+        if not paragraph or node[0] in "0123":
             sections.append("")
     return digest("document", "".join(digest("section", section) for section in sections if section))
 
 
 def test_roots_are_those_of_a_plain_tree(spark):
     texts = [*ODD_TEXTS, "one", "one\n", "\n".join(PARAGRAPHS), "\n".join(map(str, range(50_000)))]
+    texts += ["One. Two!  Three? 四。3.5. ", "One.\nTwo", "One. \nTwo", "One. Two", ". ".join(map(str, range(20_000)))]
     result = fingerprint_documents(with_clashing_columns(documents(spark, texts).repartition(2)))
     assert not re.search("Python|Arrow", physical_plan(result))
     roots = rows(without_clashing_columns(result.drop("tree"))["doc_id", "fingerprint"])
@@ -41,6 +44,8 @@ def test_likeness_and_the_first_edit(spark):
         ("abc\nde", "abc", 8 / 12, 1),
         ("abc\n", "abc\n\nx", 10 / 13, 2),
         ("abc", "xyz", 0.0, 0),
+        ("One. Two? Three", "One. Two? Other", 24 / 37, 0),
+        ("One. Two", "One. \nTwo", 20 / 22, 0),
         ("\n".join(PARAGRAPHS), "\n".join(PARAGRAPHS[:29] + PARAGRAPHS[30:]), 2 * 39 * 13 / (79 * 13 + 1), 29),
     ]
     pairs = frame(spark, [case[:2] for case in cases], "old string, new string")
