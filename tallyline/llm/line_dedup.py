@@ -6,8 +6,9 @@ repeat itself, so the result does not depend on the order in which matches are f
 
 1. Lines with the same words in the same order are copies, and only the first of them goes on. Each
    remaining line's words are ordered by their rarity among all those lines.
-2. Similar lines share a word among the rarest few of each: the prefix filter. Lines are joined on
-   those words, and the join tests their lengths, the word's positions and a bitmap of each set.
+2. Similar lines share a word among the rarest few of each, and among still fewer of the shorter:
+   the prefix filter. Lines are joined on those words, and the join tests their lengths, the word's
+   positions and a bitmap of each set.
 3. The pairs that are left are verified on their words.
 
 One match settles a line. So each line first tries its likeliest partners, and only those that
@@ -171,47 +172,75 @@ def _similar_to_earlier(lines: DataFrame, texts: DataFrame, least: Fraction) ->
     is_common = F.shiftright("token", _HASH_BITS) >= _frequency_class(F.lit(COMMON_COUNT))
     rare, common = _postings(lines).where(~is_common), _postings(lines).where(is_common)
 
-    rare_pairs = materialize(_candidates(rare, rare, least))
+    rare_pairs = materialize(_filtered(_meetings(rare, rare, ["token"]), least, _one_is_later()).distinct())
     earliest = rare_pairs.groupBy(*_LINE).agg(F.min(F.struct(*_EARLIER)).alias("first")).select(*_LINE, "first.*")
     settled = broadcast_if_small(_verified(earliest.union(_list_heads(common, least)), texts, least))
 
-    other_pairs = _candidates(_postings(lines.join(settled, _LINE, "left_anti")).where(is_common), common, least)
+    marked = lines.join(settled.withColumn("is_settled", F.lit(True)), _LINE, "left").fillna({"is_settled": False})
+    other_pairs = _open_candidates(_postings(marked).where(is_common), least)
     return settled.union(_verified(rare_pairs.join(settled, _LINE, "left_anti").union(other_pairs), texts, least))
 
 
 def _postings(lines: DataFrame) -> DataFrame:
     postings = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    return postings.withColumn("rest", F.col("size") - F.col("position")).select("token", *_POSTED)
+    return postings.withColumn("rest", F.col("size") - F.col("position")).drop("prefix", "position")
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, least: Fraction) -> DataFrame:
-    """All pairs of postings that share a token and pass the filters. Spark splits a long list on either side."""
-    return _filtered(later.alias("later").join(earlier.alias("earlier").hint("merge"), "token"), least).distinct()
+def _meetings(ones: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The postings that share the keys, as ``one`` and ``other``. Spark splits a long list on either side."""
+    return ones.alias("one").join(others.alias("other").hint("merge"), keys)
+
+
+def _open_candidates(postings: DataFrame, least: Fraction) -> DataFrame:
+    """The candidates whose later line is not settled. Two settled lines never meet.
+
+    The shorter line of a pair must share at least as many words as it would with one of its own size.
+    That rules out the second half of its prefix, whose words have the longest lists.
+    """
+    partners = F.when(F.col("is_settled"), F.lit([False])).otherwise(F.lit([False, True]))
+    longer = postings.withColumn("side", F.col("is_settled"))
+    shorter = postings.where(_is_enough(F.col("rest"), 2 * F.col("size"), least))
+    met = _meetings(longer, shorter.withColumn("side", F.explode(partners)), ["token", "side"])
+    later_is_longer = _one_is_later() & ~F.col("one.is_settled")
+    later_is_shorter = ~_one_is_later() & ~F.col("other.is_settled") & (F.col("one.size") > F.col("other.size"))
+    return _filtered(met.where("one.size >= other.size"), least, later_is_longer | later_is_shorter)
+
+
+def _place(side: str) -> Column:
+    return F.struct(*(F.col(f"{side}.{name}").alias(name) for name in _LINE))
+
+
+def _one_is_later() -> Column:
+    return _place("one") > _place("other")
 
 
 def _list_heads(postings: DataFrame, least: Fraction) -> DataFrame:
     """The candidates whose earlier line is the first of its list."""
-    packed = postings.select("token", *_LINE, F.struct(*_POSTED).alias("later"))
-    heads = packed.groupBy("token").agg(F.min("later").alias("earlier"), F.count("*").alias("n_rows"))
-    return _filtered(attach_summary(packed, heads.where("n_rows > 1"), ["token"]), least)
+    packed = postings.select("token", *_LINE, F.struct(*_POSTED).alias("one"))
+    heads = packed.groupBy("token").agg(F.min("one").alias("other"), F.count("*").alias("n_rows"))
+    return _filtered(attach_summary(packed, heads.where("n_rows > 1"), ["token"]), least, _one_is_later())
 
 
-def _filtered(pairs: DataFrame, least: Fraction) -> DataFrame:
-    """Apply tests that a similar pair passes at the rarest word it shares, where ``rest`` words are left."""
-    later, earlier = ({name: F.col(f"{side}.{name}") for name in _POSTED} for side in ("later", "earlier"))
-    shorter, longer = (pick(later["size"], earlier["size"]).cast("long") for pick in (F.least, F.greatest))
+def _filtered(pairs: DataFrame, least: Fraction, is_wanted: Column) -> DataFrame:
+    """Apply tests that a similar pair passes at the rarest word it shares, where ``rest`` words are left.
+
+    The result names the later line of each pair first.
+    """
+    one, other = ({name: F.col(f"{side}.{name}") for name in _POSTED} for side in ("one", "other"))
+    shorter, longer = (pick(one["size"], other["size"]).cast("long") for pick in (F.least, F.greatest))
     lengths_fit = shorter * least.denominator >= longer * least.numerator
-    positions_fit = _is_enough(F.least(later["rest"], earlier["rest"]), shorter + longer, least)
+    positions_fit = _is_enough(F.least(one["rest"], other["rest"]), shorter + longer, least)
 
     # Each word that only one line has accounts for at most one bit in which the maps of its half differ.
-    differing = later["bits"].bitwiseXOR(earlier["bits"])
-    in_one_half = F.coalesce(later["half_bits"].bitwiseXOR(earlier["half_bits"]), F.lit(0))
+    differing = one["bits"].bitwiseXOR(other["bits"])
+    in_one_half = F.coalesce(one["half_bits"].bitwiseXOR(other["half_bits"]), F.lit(0))
     unshared = F.bit_count(in_one_half) + F.bit_count(differing.bitwiseXOR(in_one_half))
     bitmaps_fit = _is_enough(shorter + longer - unshared, 2 * (shorter + longer), least)
 
-    is_later = F.struct(*map(later.get, _LINE)) > F.struct(*map(earlier.get, _LINE))
-    passed = pairs.where(lengths_fit & positions_fit & bitmaps_fit & is_later)
-    return passed.select(*map(later.get, _LINE), *map(earlier.get, _LINE)).toDF(*_LINE, *_EARLIER)
+    places = _place("one"), _place("other")
+    passed = pairs.where(lengths_fit & positions_fit & bitmaps_fit & is_wanted)
+    in_order = passed.select(F.greatest(*places).alias("later"), F.least(*places).alias("earlier"))
+    return in_order.select("later.*", "earlier.*").toDF(*_LINE, *_EARLIER)
 
 
 def _is_enough(shared: Column, sizes: Column, least: Fraction) -> Column:

@@ -42,6 +42,14 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark, request, monkeypat
     assert rows(repeated_lines(documents(spark, texts), float(threshold))) == expected
 
 
+def test_a_settled_line_still_removes_longer_and_shorter_later_ones(spark, monkeypatch):
+    """Each line of a chain is just similar enough to the one before it, and to no other."""
+    monkeypatch.setattr(line_dedup, "COMMON_COUNT", 1)
+    chains = [[prose(seed, size) for size in (64, 80, 100, 125)[:: (-1) ** seed]] for seed in range(8)]
+    expected = [(doc_id, line_no) for doc_id in range(8) for line_no in (1, 2, 3)]
+    assert rows(repeated_lines(documents(spark, map("\n".join, chains)))) == expected
+
+
 def test_later_lines_go_and_all_else_stays(spark):
     long_line = prose(0, 20_000)
     texts = ["a b c d\n\nA  b\tc d e\r\n\nf", "d c b a", "d c b a", "x", "a b c d", long_line, f"g\n{long_line} more"]
