@@ -257,8 +257,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda line_no: F.struct(line_no.alias("line_no"), lines[line_no].alias("line")))
 
+    def is_at(side: str, place: list[str]) -> list[Column]:
+        return [F.col(f"{side}.{own}") == F.col(f"pair.{name}") for own, name in zip(_LINE, place, strict=True)]
+
     lines = texts.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), pick)))
-    sets = materialize(lines).select(*_LINE, F.array_distinct(_line_words(F.col("line"))).alias("own"))
-    both = pairs.join(sets, _LINE).join(sets.toDF(*_EARLIER, "other"), _EARLIER)
-    is_similar = _is_enough(F.size(F.array_intersect("own", "other")), F.size("own") + F.size("other"), least)
-    return both.where(is_similar).select(*_LINE).distinct()
+    sets = materialize(lines).select(*_LINE, F.array_distinct(_line_words(F.col("line"))).alias("words"))
+    # With the same column names in both joins, Spark splits and shuffles the lines only once.
+    both = (
+        pairs.alias("pair")
+        .join(sets.alias("own"), is_at("own", _LINE))
+        .join(sets.alias("other"), is_at("other", _EARLIER))
+    )
+    own, other = F.col("own.words"), F.col("other.words")
+    is_similar = _is_enough(F.size(F.array_intersect(own, other)), F.size(own) + F.size(other), least)
+    return both.where(is_similar).select("pair.doc_id", "pair.line_no").distinct()
