@@ -21,8 +21,13 @@ from tallyline.llm.tasks import (
     text_slices,
 )
 
-_SLICE_BYTES = 32 * 2**20
+# How much of the words that it met last, and of their ids, each Python worker keeps.
+MEMORY_BYTES = 32 * 2**20
+
+_SLICE_BYTES = 8 * 2**20
 _CALL_BYTES = 2 * 2**10
+_OFFSET_BYTES = 4
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class Packing:
     """A tokenizer file, and the id that ends every document. Executors need no copy of the file.
 
     Set ``by_word`` if the tokenizer drops white space and encodes each word without regard to its
-    neighbours. The ids stay the same, and each distinct word of a batch is encoded only once.
+    neighbours. The ids stay the same, and a word is encoded again only if it has not been met for long.
     """
 
     tokenizer_path: str
@@ -71,15 +76,31 @@ class _WordEncoder(_TextEncoder):
         super().__init__(definition, np.dtype(np.uint32))
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._separator, self._packed_type = self._tokenizer.token_to_id("\n"), id_type
+        self._known = _KNOWN_WORDS.empty_table()
 
     def pack(self, texts: pa.Array) -> pa.Array:
         coded, text_offsets = self._split(texts)
-        calls = (coded.dictionary[rows].to_pylist() for rows in text_slices(coded.dictionary, _CALL_BYTES))
-        ids = np.concatenate([self._ids("\n".join([*call, ""])) for call in calls])
+        return concatenate_pieces(self._recall(coded.dictionary.cast(pa.string())).take(coded.indices), text_offsets)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only the unknown ones are encoded, and all become the newest known."""
+        places = pc.index_in(self._known["word"], words)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), met)
+        found = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, self._encode(words.take(new))])
+        ids = found.take(np.concatenate([met, new]).argsort())
+
+        known = pa.concat_tables([pa.table([words, ids], schema=_KNOWN_WORDS), self._known.filter(places.is_null())])
+        sizes = sum(pc.binary_length(column).to_numpy() + _OFFSET_BYTES for column in known.columns)
+        self._known = known[: sizes.cumsum().searchsorted(MEMORY_BYTES)]
+        return ids
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        calls = (words[rows].to_pylist() for rows in text_slices(words, _CALL_BYTES))
+        ids = np.concatenate([self._ids(""), *(self._ids("\n".join([*call, ""])) for call in calls)])
         is_separator = ids == self._separator
         lengths = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
-        packed_words = binary_array(ids[~is_separator].astype(self._packed_type), offsets_of(lengths))
-        return concatenate_pieces(packed_words.take(coded.indices), text_offsets)
+        return binary_array(ids[~is_separator].astype(self._packed_type), offsets_of(lengths))
 
     @staticmethod
     def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -1,14 +1,16 @@
 import zlib
 from contextlib import contextmanager
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tallyline.llm import perfect_hash, queries, token_store
-from tallyline.llm.packing import Packing
+from tallyline.llm.packing import Packing, _WordEncoder
 from tallyline.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows, run_sql
@@ -53,6 +55,19 @@ def test_a_store_holds_the_librarys_ids_in_order_and_finds_each_document(spark,
     assert rows(store.read(wanted)) == whole[::2]
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 600, 2**20])
+def test_remembered_words_change_no_id_and_stay_within_their_bound(monkeypatch, memory_bytes):
+    monkeypatch.setattr("tallyline.llm.packing.MEMORY_BYTES", memory_bytes)
+    encoder = _WordEncoder(Path(WORD_BPE.tokenizer_path).read_text(encoding="utf-8"), np.dtype("<u4"))
+    encoded, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: encoded.extend(words.to_pylist()) or encode(words))
+    texts = [*ODD_TEXTS[1:], *(prose(seed, 12, vocabulary=60) for seed in range(40)), *ODD_TEXTS[1:]]
+    for text, expected in zip(texts, library_ids(WORD_BPE, texts), strict=True):
+        assert encoder.pack(pa.array([text])).to_pylist() == [expected[:-1].tobytes()]
+        assert sum(len(row["word"].encode()) + len(row["ids"]) for row in encoder._known.to_pylist()) <= memory_bytes
+    assert (len(encoded) == len(set(encoded))) == (memory_bytes == 2**20)
+
+
 def test_tasks_that_die_after_writing_are_repeated_without_harm(spark, tmp_path, monkeypatch):
     new_file = token_store._new_file
 
