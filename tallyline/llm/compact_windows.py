@@ -83,8 +83,8 @@ def fitting_starts(offsets: np.ndarray, width: int) -> np.ndarray:
 
 def window_overlaps(own: np.ndarray, other: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each start, the sizes of the intersection and the union of two sequences' next ``width`` values."""
-    union = _distinct_counts(np.column_stack([own, other]).ravel(), 2 * width)[::2]
-    return _distinct_counts(own, width) + _distinct_counts(other, width) - union, union
+    union = distinct_counts(np.column_stack([own, other]).ravel(), 2 * width)[::2]
+    return distinct_counts(own, width) + distinct_counts(other, width) - union, union
 
 
 def window_sums(values: np.ndarray, width: int) -> np.ndarray:
@@ -112,7 +112,7 @@ def _hash_both(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return scramble(earlier, later)
 
 
-def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
+def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     """A window has one distinct value less for each two successive occurrences of a value that it holds."""
     order = values.argsort(kind="stable")
     earlier, later = order[:-1], order[1:]

@@ -6,16 +6,20 @@ passages have the same min-hash with a probability equal to their Jaccard simila
 1. For each of several hash functions, a Cartesian tree groups all passages of a text that have one
    min-hash into a compact window: that signature and an interval of starts. A passage that exactly
    repeats one of its own text is settled on the spot, and needs no window.
-2. Each window is joined to the earliest window of the corpus with its signature, so that a passage
+2. Each window first tries the earliest window of the corpus with its signature, so that a passage
    with a million copies makes a million pairs and not their square.
 3. Where the intervals of enough hash functions overlap and point to the same place, both passages
    are read and their Jaccard similarity is verified, start by start.
 4. The earliest window of a signature may belong to an unrelated passage. The passages that have
    most of their signatures in common with others, but no exact match so far, are therefore also
    grouped by a hash of all their shingles.
+5. The passages that are not yet wholly marked as repeats meet all earlier windows of their signatures,
+   except those of exact copies, until nothing is left to mark. A passage is spared this if so many
+   of its shingles are new that no earlier one can be similar, as around a common line.
 
-So every exact repeat is found. A near repeat is found unless too few min-hashes lead to its source:
-with the defaults, chance does that to 2 in 1,000 passages that just reach the threshold.
+So every exact repeat is found, and every near repeat that shares enough min-hashes with a source that
+it does not overlap, whatever other texts have them too. With the defaults, chance gives too few to 2
+in 1,000 passages that just reach the threshold.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,17 +44,23 @@ from tallyline.llm.compact_windows import (
 )
 from tallyline.llm.corpus import one_row_per_id, text_bytes, with_findings, with_new_text
 from tallyline.llm.hashing import scramble
-from tallyline.llm.tasks import binary_array, byte_view, text_function, text_slices
+from tallyline.llm.passage_matching import PAGE_PLACES, Cells, listed_places, promising_runs
+from tallyline.llm.tasks import binary_array, byte_view, even_slices, text_function, text_slices, whole_runs
+from tallyline.operators.batches import run_bounds
 from tallyline.operators.joins import attach_summary, broadcast_if_small
-from tallyline.sources.scratch import materialize, materialize_result
+from tallyline.sources.scratch import materialize, materialize_measured, materialize_result
 
 _SLICE_BYTES = 2 * 2**20
 _HASH_BYTES = 4
 # A signature is crowded if more windows than this have it in one slice of the texts.
 _CROWD = 4
+# The windows of a hot signature meet in cells of about this many on either side.
+_CELL_WINDOWS = 4096
+_CELL = ["signature", "row", "column"]
 _ORDINARY, _CROWDED, _OWN_REPEAT = range(3)
 _WINDOWS = "signature long, doc_id long, centre int, first int, last int, kind int, salt int"
 _VERDICTS = "doc_id long, source_id long, is_exact boolean, first int, last int"
+_RUNS = "doc_id long, source_id long, first int, last int"
 
 
 @dataclass(frozen=True)
@@ -102,28 +112,41 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
     Earlier means in a document with a smaller id, or further up in the same one. A span joins repeated
     passages that touch, begins and ends with a shingle that its source has too, and has at least
-    ``min_words`` words. ``source_id`` is the smallest id among its sources. No two rows of ``docs`` may
-    share an id. Rows without one take no part.
+    ``min_words`` words. ``source_id`` is the smallest id among the sources that marked it. No two rows of
+    ``docs`` may share an id. Rows without one take no part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
 
     def compute() -> DataFrame:
         followers, repeats_within = _follow_earliest(texts.mapInArrow(partial(_emit_windows, rule), _WINDOWS))
-        candidates = materialize(_covered(followers, ["source_id", "shift"], rule.min_agreeing))
-        # A passage that is the earliest in ``min_agreeing`` hashes is the source of all its exact repeats.
-        suspects = materialize(_covered(followers, [], rule.n_hashes - rule.min_agreeing + 1))
-        wanted = candidates.select(F.explode(F.array("doc_id", "source_id"))).union(suspects.select("doc_id"))
-        shingles = materialize(_shingles_of(texts, wanted.toDF("doc_id").distinct(), rule))
-
-        verdicts = materialize(_verify(candidates, shingles, rule))
-        exact = verdicts.where("is_exact").select(*suspects.columns, F.lit(-1).alias("weight"))
-        unmatched = _covered(suspects.withColumn("weight", F.lit(1)).union(exact), [], 1)
-        similar = verdicts.where(~F.col("is_exact")).drop("is_exact").unionByName(repeats_within)
-        return _join_spans(similar.unionByName(_exact_repeats(unmatched, shingles, rule)), rule)
+        verdicts = materialize_result(docs.sparkSession, partial(_first_verdicts, followers, texts, rule))
+        runs = verdicts.where(~F.col("is_exact")).drop("is_exact").unionByName(repeats_within)
+        spans = materialize(_join_spans(runs, rule))
+        copies = materialize(_covered(_weighted(verdicts.where("is_exact"), 1), [], 1))
+        spans = _join_spans(spans.unionByName(_hidden_repeats(followers, spans, copies, texts, rule)), rule)
+        n_words = F.col("last") - F.col("first") + rule.shingle_words
+        return spans.where(n_words >= rule.min_words).select(
+            "doc_id", F.col("first").alias("first_word"), n_words.alias("n_words"), "source_id"
+        )
 
     return materialize_result(docs.sparkSession, compute)
 
 
+def _first_verdicts(followers: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """What ``_verify`` says of the earliest window of each signature, and the same for all other exact repeats."""
+    candidates = materialize(_covered(followers, ["source_id", "shift"], rule.min_agreeing))
+    # A passage that is the earliest in ``min_agreeing`` hashes is the source of all its exact repeats.
+    suspects = materialize(_covered(followers, [], rule.n_hashes - rule.min_agreeing + 1))
+    wanted = candidates.select(F.explode(F.array("doc_id", "source_id"))).union(suspects.select("doc_id"))
+    shingles = materialize(_shingles_of(texts, wanted.toDF("doc_id").distinct(), rule))
+
+    verdicts = materialize(_verify(candidates, shingles, rule))
+    unmatched = _covered(_weighted(suspects, 1).union(_weighted(verdicts.where("is_exact"), -1)), [], 1)
+    repeats = _exact_repeats(unmatched, shingles, rule).withColumn("is_exact", F.explode(F.lit([False, True])))
+    last = F.when(F.col("is_exact"), F.col("first")).otherwise(F.col("last"))
+    return verdicts.unionByName(repeats.withColumn("last", last))
+
+
 def _emit_windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], _SLICE_BYTES):
@@ -165,11 +188,12 @@ def _follow_earliest(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     together, own, kind = Window.partitionBy("signature", "salt"), F.struct("doc_id", "centre"), F.col("kind")
     met = windows.withColumns({"earliest": F.min(own).over(together), "kind": F.max(kind).over(together)})
-    kept = met.where((kind != _ORDINARY) | (F.col("earliest") != own))
-    kept = materialize(kept.withColumn("signature", F.when(kind == _CROWDED, F.col("signature"))).drop("salt"))
+    kept = materialize(met.where((kind != _ORDINARY) | (F.col("earliest") != own)).drop("salt"))
     crowds = _after_earliest(kept.where(kind == _CROWDED).drop("earliest"), "signature", "centre")
     followers = kept.where(kind == _ORDINARY).unionByName(crowds.drop("n_rows")).select(
+        "signature",
         "doc_id",
+        "centre",
         F.col("earliest.doc_id").alias("source_id"),
         (F.col("earliest.centre") - F.col("centre")).alias("shift"),
         "first",
@@ -210,15 +234,19 @@ def _covered(intervals: DataFrame, keys: Sequence[str], min_weight: int) -> Data
     )
 
 
+def _weighted(intervals: DataFrame, weight: int) -> DataFrame:
+    return intervals.select("doc_id", "first", "last", F.lit(weight).alias("weight"))
+
+
 def _shingles_of(texts: DataFrame, ids: DataFrame, rule: PassageRule) -> DataFrame:
-    """The packed shingle hashes of some documents. 32 bits are ample to compare two passages."""
+    """Add the packed shingle hashes to a table of some documents. 32 bits are ample to compare two passages."""
 
     def pack(some: pa.Array) -> pa.Array:
         hashes, offsets = shingle_sequences(some, rule.shingle_words)
         return binary_array(hashes.astype(np.uint32), offsets)
 
     shingles = text_function(pack, "binary", _SLICE_BYTES)(F.col("text"))
-    return texts.join(broadcast_if_small(ids), "doc_id").select("doc_id", shingles.alias("shingles"))
+    return texts.join(broadcast_if_small(ids), "doc_id").select(*ids.columns, shingles.alias("shingles"))
 
 
 def _excerpt(first: Column, last: Column, rule: PassageRule) -> Column:
@@ -283,8 +311,130 @@ def _exact_repeats(starts: DataFrame, shingles: DataFrame, rule: PassageRule) ->
     )
 
 
+def _hidden_repeats(
+    followers: DataFrame, marked: DataFrame, copies: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The runs of shingles that any earlier window of a signature adds to the ``marked`` ones.
+
+    ``copies`` are the starts of exact repeats, which need not be sources as their originals are.
+    """
+    first, last, run_first, run_last = map(F.col, ("first", "last", "run_first", "run_last"))
+    promising, size = materialize_measured(_promising_starts(followers, marked, copies, texts, rule), n=F.count("*"))
+    if not size["n"]:
+        return marked.limit(0)
+    seekers = _within(followers, promising)
+    marks = F.substr(F.col("marks"), first - run_first + 1, last - first + rule.width)
+    seekers = materialize(seekers.withColumn("marks", marks))
+
+    sources = followers.join(broadcast_if_small(seekers.select("signature").distinct()), "signature")
+    is_copy = (F.col("doc_id") == F.col("copy_id")) & (run_first <= first) & (last <= run_last)
+    sources = sources.join(copies.toDF("copy_id", "run_first", "run_last"), is_copy, "left_anti")
+    heads = _earliest_windows(seekers, rule)
+    sources = sources.select(heads.columns).union(heads).withColumn("marks", F.lit(None).cast("binary"))
+
+    window = F.struct("signature", "first", "last", "marks")
+    per_document = sources.union(seekers.select(sources.columns)).groupBy("doc_id")
+    shingles = _shingles_of(texts, per_document.agg(F.collect_list(window).alias("windows")), rule)
+    windows = shingles.select("doc_id", "shingles", F.inline("windows"))
+    cells = _in_cells(materialize(windows.withColumn("shingles", _excerpt(first, last, rule))), rule)
+    return cells.mapInArrow(partial(_match_cells, rule), _RUNS)
+
+
+def _promising_starts(
+    followers: DataFrame, marked: DataFrame, copies: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The runs of starts whose passages some earlier one might still mark further, with their ``marks`` so far."""
+    first, last = F.col("first"), F.col("last")
+
+    def agreeing(windows: DataFrame, without: DataFrame) -> DataFrame:
+        return _covered(_weighted(windows, 1).union(_weighted(without, -rule.n_hashes)), [], rule.min_agreeing)
+
+    def listed(runs: DataFrame, name: str) -> DataFrame:
+        return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias(name))
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in even_slices(batch["n_pages"].to_numpy(), _SLICE_BYTES // _HASH_BYTES // PAGE_PLACES):
+                yield promising_runs(batch[rows], rule.width, rule.threshold)
+
+    settled = marked.withColumn("last", last - rule.width + 1).where(first <= last)
+    unsettled = materialize(agreeing(followers, settled))
+    heads = _earliest_windows(_within(followers, unsettled), rule)
+    involved = agreeing(followers.select(heads.columns).union(heads), copies).withColumn("last", last + rule.width - 1)
+    return (
+        listed(unsettled, "open")
+        .join(listed(marked, "marked"), "doc_id", "left")
+        .join(_new_shingles(listed(involved, "runs"), texts, rule), "doc_id", "left")
+        .withColumn("n_pages", F.floor((F.array_max("open.last") + rule.width) / PAGE_PLACES) + 1)
+        .mapInArrow(narrow, "doc_id long, first int, last int, marks binary")
+    )
+
+
+def _within(windows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The parts of the windows that lie in runs of starts, each with its ``run_first`` and ``run_last``."""
+    met = windows.join(runs.withColumnsRenamed({"first": "run_first", "last": "run_last"}), "doc_id")
+    ends = {"first": F.greatest("first", "run_first"), "last": F.least("last", "run_last")}
+    return met.withColumns(ends).where(F.col("first") <= F.col("last"))
+
+
+def _earliest_windows(followers: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows that are followed, each widened to all passages that hold its centre."""
+    centre = F.col("centre")
+    heads = followers.selectExpr("signature", "source_id AS doc_id", "centre + shift AS centre").distinct()
+    first = F.greatest(centre - rule.width + 1, F.lit(0))
+    return heads.select("signature", "doc_id", first.alias("first"), centre.alias("last"))
+
+
+def _new_shingles(stretches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, pages of bits for the places where a shingle first stands among all the listed ``runs``."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], _SLICE_BYTES):
+                docs = batch[rows]
+                shingles, offsets = shingle_sequences(docs["text"], rule.shingle_words)
+                text, place = listed_places(docs["runs"], offsets)
+                places = {"doc_id": docs["doc_id"].take(text), "place": place.astype(np.int32)}
+                yield pa.record_batch({"shingle": shingles[offsets[text] + place].view(np.int64)} | places)
+
+    rows = texts.join(broadcast_if_small(stretches), "doc_id").mapInArrow(emit, "shingle long, doc_id long, place int")
+    new = rows.groupBy("shingle").agg(F.min(F.struct("doc_id", "place")).alias("earliest")).select("earliest.*")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place") % PAGE_PLACES)
+    pages = new.groupBy("doc_id", F.floor(F.col("place") / PAGE_PLACES).alias("page")).agg(F.bit_or(bit).alias("bits"))
+    return pages.groupBy("doc_id").agg(F.collect_list(F.struct("page", "bits")).alias("new"))
+
+
+def _in_cells(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Deal a signature's windows into a grid, where each that has ``marks`` meets each source in one cell."""
+    is_source = F.col("marks").isNull()
+    # In its own text, a window comes after the sources with a passage that ends before its last one begins.
+    place = F.when(is_source, F.col("first")).otherwise(F.col("last") - rule.width)
+    sizes = windows.groupBy("signature").agg(F.count("*").alias("n_rows"), F.count("marks").alias("n_seekers"))
+
+    def parts(n_windows: Column, is_dealt: Column) -> Column:
+        n_parts = F.greatest(F.ceil(n_windows / _CELL_WINDOWS), F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("doc_id", "first"), n_parts))
+        return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), n_parts - 1)))
+
+    return (
+        attach_summary(windows, sizes, ["signature"])
+        .withColumn("row", parts(F.col("n_seekers"), ~is_source))
+        .withColumn("column", parts(F.col("n_rows") - F.col("n_seekers"), is_source))
+        .drop("n_rows", "n_seekers")
+        .repartition(*_CELL)
+        .sortWithinPartitions(*_CELL, "doc_id", place, ~is_source)
+    )
+
+
+def _match_cells(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "first": pa.int32(), "last": pa.int32()})
+    for table in whole_runs(batches, _CELL):
+        if runs := list(Cells(table, run_bounds(table, _CELL), rule.width, rule.threshold).matches()):
+            yield pa.record_batch([list(column) for column in zip(*runs, strict=True)], schema=schema)
+
+
 def _join_spans(runs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Turn runs of shingles into spans of words, and join those that touch."""
+    """Join the runs of shingles whose words touch."""
     in_order = Window.partitionBy("doc_id").orderBy("first", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -292,12 +442,7 @@ def _join_spans(runs: DataFrame, rule: PassageRule) -> DataFrame:
         .withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)))
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("doc_id", "span")
-        .agg(
-            F.min("first").alias("first_word"),
-            (F.max("end") - F.min("first")).alias("n_words"),
-            F.min("source_id").alias("source_id"),
-        )
-        .where(F.col("n_words") >= rule.min_words)
+        .agg(F.min("source_id").alias("source_id"), F.min("first").alias("first"), F.max("last").alias("last"))
         .drop("span")
     )
 

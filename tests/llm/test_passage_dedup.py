@@ -1,11 +1,12 @@
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallyline.llm import passage_dedup, queries
-from tallyline.llm.compact_windows import compact_windows, fitting_starts, shingle_sequences, window_overlaps
+from tallyline.llm.compact_windows import compact_windows, fitting_starts, shingle_sequences, true_runs, window_overlaps
 from tallyline.llm.passage_dedup import PassageRule, drop_repeated_passages, repeated_spans
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_word, without_clashing_columns
 from tests.support import rows, run_sql
@@ -32,6 +33,48 @@ def exactly_repeated_words(texts_by_id, n_words):
     return repeated
 
 
+def nearly_repeated_words(texts, rule=PassageRule()):
+    """Compare each passage with all that end before it and share a shingle, without any hashing."""
+    holders, sets, repeated = defaultdict(list), {}, set()
+    for doc_id, text in enumerate(texts):
+        words = text.split()
+        shingles = list(zip(*(words[skipped:] for skipped in range(rule.shingle_words))))
+        is_marked = np.zeros(len(words), bool)
+        for start in range(len(words) - rule.min_words + 1):
+            own = sets[doc_id, start] = set(shingles[start : start + rule.width])
+            for other, n_shared in Counter(other for shingle in own for other in holders[shingle]).items():
+                is_similar = n_shared / (len(own) + len(sets[other]) - n_shared) >= rule.threshold
+                if is_similar and other <= (doc_id, start - rule.width):
+                    shared = [at for at in range(start, start + rule.width) if shingles[at] in sets[other]]
+                    is_marked[shared[0] : shared[-1] + rule.shingle_words] = True
+            for shingle in own:
+                holders[shingle].append((doc_id, start))
+        for first, last in zip(*true_runs(is_marked)):
+            if last - first + 1 >= rule.min_words:
+                repeated.update((doc_id, place) for place in range(first, last + 1))
+    return repeated
+
+
+def quoted_families(n_families):
+    """Four made-up texts each: two partial quotes of a passage, the passage, and a near copy of it."""
+    texts = []
+    for seed in range(n_families):
+        draw = random.Random(seed)
+        words = prose(seed, draw.randrange(52, 70)).split()
+        n_quoted, at = draw.choice([40, 44, 47]), draw.randrange(10, len(words) - 10)
+        edit = draw.choice([["changed"], [], [words[at], "added"]])
+        family = words[:n_quoted], words[-n_quoted:], words, [*words[:at], *edit, *words[at + 1 :]]
+        for part in family:
+            padding = prose(10**6 + len(texts), 24).split()
+            texts.append(" ".join([*padding[:12], *part, *padding[12:]]))
+    return texts
+
+
+def cut_words(spark, texts):
+    spans = rows(repeated_spans(documents(spark, texts)))
+    return {(doc_id, place) for doc_id, first, n_words, _ in spans for place in range(first, first + n_words)}
+
+
 @pytest.mark.parametrize(("width", "n_values"), [(2, 1000), (7, 1000), (16, 3), (500, 9)])
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_trees(width, n_values):
     hashes, offsets = np.random.default_rng(0).integers(n_values, size=400), [0, 0, 5, 150, 150, 400]
@@ -72,6 +115,23 @@ def test_no_exact_repeat_hides_behind_unrelated_passages_with_its_min_hashes(spa
     assert set() < exactly_repeated_words(enumerate(texts), 9) <= found
 
 
+def test_no_near_repeat_hides_behind_earlier_partial_quotes(spark):
+    texts = quoted_families(30)
+    expected = nearly_repeated_words(texts)
+    assert {doc_id for doc_id, _ in expected} >= set(range(3, len(texts), 4))
+    assert cut_words(spark, texts) == expected
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_one_source_among_many_uses_of_a_template_is_found(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_CELL_WINDOWS", 4)
+    filled = [f"{prose(seed, 6)} {prose(0, 40)} {prose(100 + seed, 6)}" for seed in range(1, 41)]
+    texts = filled + [with_word(filled[number], number, "changed") for number in range(15, 35)]
+    expected = nearly_repeated_words(texts)
+    assert {doc_id for doc_id, _ in expected} == set(range(40, 60))
+    assert cut_words(spark, texts) == expected
+
+
 def test_exact_and_near_repeats_go_and_all_else_stays(spark):
     passage, book = prose(0, 200), prose(1, 60_000)
     words = passage.split()
