@@ -9,6 +9,8 @@ language with the shortest code wins.
 A string of bytes is held as one integer: a 1 bit followed by the bytes, oldest first.
 """
 
+import warnings
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -41,12 +43,13 @@ class LanguageModel:
     counts: dict[str, tuple[np.ndarray, np.ndarray]]
 
 
-def fit_languages(docs: DataFrame, order: int = 3, max_entries: int = 2**21) -> LanguageModel:
+def fit_languages(docs: DataFrame, order: int = 3, max_entries: int | None = None) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in every whole ``text``, per ``lang``.
 
-    Rows that lack either teach nothing, and repeated rows count each time. The model has at most
-    ``max_entries`` counts of 16 bytes, in equal parts per language. A tree that would outgrow its
-    part ends earlier on its rarest branches, whose bytes are then coded in shorter contexts.
+    Rows that lack either teach nothing, and repeated rows count each time. The model keeps every count, at
+    16 bytes each on the driver and more in every worker, unless ``max_entries`` bounds their number.
+    Large languages then share the room that small ones leave. A tree that still does not fit ends earlier
+    on its rarest branches, whose bytes are coded in shorter contexts, and a warning tells how many counts went.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {_MAX_ORDER}, not {order}")
@@ -59,7 +62,8 @@ def fit_languages(docs: DataFrame, order: int = 3, max_entries: int = 2**21) ->
         .agg(F.sum("n").alias("n"))
     )
     with scratch_scope():
-        table = _commonest_contexts(entries, max_entries).toArrow().sort_by("string")
+        kept = entries if max_entries is None else _commonest_contexts(entries, max_entries)
+        table = kept.toArrow().sort_by("string")
     per_language = {lang: table.filter(pc.field("lang") == lang) for lang in sorted(table["lang"].unique().to_pylist())}
     return LanguageModel(
         order, {lang: (own["string"].to_numpy(), own["n"].to_numpy()) for lang, own in per_language.items()}
@@ -180,10 +184,23 @@ def _commonest_contexts(entries: DataFrame, max_entries: int) -> DataFrame:
     total = F.sum("n").over(Window.partitionBy("lang", context))
     rarity = F.when(context == _ROOT, float("-inf")).otherwise(-F.floor(F.log2(total) * _CLASSES_PER_DOUBLING))
     entries = materialize(entries.withColumn("rarity", rarity))
-    n_languages = entries.select("lang").distinct().count()
+    up_to_rarity = F.sum("count").over(Window.partitionBy("lang").orderBy("rarity"))
+    classes = entries.groupBy("lang", "rarity").count().withColumn("n_entries", up_to_rarity).collect()
+    n_languages = len({row.lang for row in classes})
     if n_languages * _ALPHABET > max_entries:
         raise ValueError(f"{n_languages} languages need at least {n_languages * _ALPHABET} entries")
-    up_to_rarity = F.sum("count").over(Window.partitionBy("lang").orderBy("rarity"))
-    classes = entries.groupBy("lang", "rarity").count().withColumn("n_entries", up_to_rarity)
-    fitting = classes.where(F.col("n_entries") * n_languages <= max_entries)
-    return entries.join(F.broadcast(fitting), ["lang", "rarity"], "left_semi").select("lang", "string", "n")
+
+    # The tree that stays smallest grows next. One that has lost a class takes none of its rarer ones.
+    fitting, pruned, room = [], Counter(), max_entries
+    for lang, rarity_class, size, _ in sorted(classes, key=lambda row: (row.n_entries, row.lang)):
+        if lang in pruned or size > room:
+            pruned[lang] += size
+        else:
+            fitting.append((lang, rarity_class))
+            room -= size
+    if pruned:
+        n_counted = max_entries - room + pruned.total()
+        message = f"max_entries={max_entries} pruned {pruned.total()} of {n_counted} counts: {dict(pruned)}"
+        warnings.warn(message, stacklevel=3)
+    kept = entries.sparkSession.createDataFrame(fitting, "lang string, rarity double")
+    return entries.join(F.broadcast(kept), ["lang", "rarity"], "left_semi").select("lang", "string", "n")

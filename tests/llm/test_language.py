@@ -67,6 +67,30 @@ def test_a_bounded_tree_still_gives_a_distribution(spark):
         assert np.exp2(-ContextTree(strings, counts, 3).bits(windows)).sum() == pytest.approx(1)
 
 
+def tree_sizes(model):
+    return {lang: len(strings) for lang, (strings, _) in model.counts.items()}
+
+
+def test_no_count_is_pruned_unless_a_bound_is_given(spark):
+    # Random characters, made up for the test so that nearly every long context is new.
+    text = np.random.default_rng(0).integers(33, 127, 500_000, np.uint8).tobytes()
+    padded = b" " * 6 + text
+    n_counted = sum(len({padded[at - size : at + 1] for at in range(6, len(padded))}) for size in range(7))
+    assert n_counted > 2**21
+    assert tree_sizes(fit_languages(training_table(spark, {"xx": [text.decode()]}), order=6)) == {"xx": n_counted}
+
+
+def test_a_large_language_gets_the_room_that_is_left_and_pruning_is_reported(spark, recwarn):
+    table = training_table(spark, {"large": [prose(0, 3000)], "small": ["ab"]})
+    whole = tree_sizes(fit_languages(table))
+    n_counted = sum(whole.values())
+    assert tree_sizes(fit_languages(table, max_entries=n_counted)) == whole
+    bounded = tree_sizes(fit_languages(table, max_entries=n_counted - 1))
+    (report,) = (str(warning.message) for warning in recwarn if "pruned" in str(warning.message))
+    assert f"pruned {whole['large'] - bounded['large']} of {n_counted} counts" in report
+    assert bounded["small"] == whole["small"]
+
+
 def test_ties_go_to_the_first_language_and_no_language_gives_und(spark):
     def predicted(training, texts):
         model = fit_languages(training_table(spark, training))
