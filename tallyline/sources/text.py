@@ -10,7 +10,9 @@ subfolders with a glob such as ``folder/*/*``.
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tallyline.sources.paths import (
     require_folder,
 )
 from tallyline.sources.readers import ANY_FILE_NAME, file_stream
+from tallyline.sources.scratch import store
 
 # Sorting by these columns of ``read_lines`` gives file after file by path, and line after line.
 ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
@@ -33,6 +36,7 @@ ARRIVAL_ORDER = ("file_path", "split_start", "scan_id")
 BYTE_ORDER_MARK = "\ufeff"
 
 _IDS_PER_TASK = 2**33
+_COPY_BYTES = 2**20
 _SCHEME_AND_HOST = r"[^/]*(?://[^/]*)?+"
 
 
@@ -74,22 +78,13 @@ def write_lines(
     """Write one string column as text into the folder ``path``, replacing earlier output, and count the lines.
 
     With ``single_file``, ``path`` becomes one plain file, sorted by ``order`` or else by the lines
-    themselves. All tasks compute the lines, but one sorts and writes them, so it is meant for
-    reports that one machine can hold. The file appears whole or not at all.
+    themselves. All tasks sort and write ranges of the lines, and the driver only streams these parts
+    into the file, one after the other. The file appears whole or not at all.
     """
     check_outputs(df.sparkSession, [Output(path, is_file=single_file)])
     if single_file:
-        df = df.repartition(1).sortWithinPartitions(*(order or [column]))
-    # Readers drop a byte-order mark that opens a file, so a first line's own gets one ahead of it.
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    mark = F.when(opens_file & F.col(column).startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    written = Observation()
-    text = df.select(F.concat_ws("", mark, column)).observe(written, F.count("*").alias("n_lines"))
-    if single_file:
-        _publish_file(text, path)
-    else:
-        text.write.mode("overwrite").text(path)
-    return written.get["n_lines"]
+        return _publish_file(df, path, column, order or [column])
+    return _write_parts(df, path, column)
 
 
 def write_line_folders(df: DataFrame, path: str, folder_column: str, column: str = "line") -> None:
@@ -154,18 +149,48 @@ def _glob_pattern(glob: str) -> str:
     return "".join(map(translated, re.findall(r"\[[^]]+]|.", glob, re.DOTALL)))
 
 
-def _publish_file(text: DataFrame, path: str) -> None:
-    """Write one partition into a hidden folder beside ``path``, and move its file into place."""
-    spark = text.sparkSession
+def _write_parts(df: DataFrame, folder: str, column: str, **options: str | int) -> int:
+    # Readers drop a byte-order mark that opens a file, so a first line's own gets one ahead of it.
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    mark = F.when(opens_file & F.col(column).startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    written = Observation()
+    text = df.select(F.concat_ws("", mark, column)).observe(written, F.count("*").alias("n_lines"))
+    text.write.mode("overwrite").options(**options).text(folder)
+    return written.get["n_lines"]
+
+
+def _publish_file(df: DataFrame, path: str, column: str, order: Sequence[str]) -> int:
+    """Write sorted parts into a hidden folder beside ``path``, join them there, and move the whole into place."""
+    spark = df.sparkSession
     file_system, target = locate(spark, path)
     draft = join_path(target.getParent().toString(), f".tallyline-draft-{uuid.uuid4().hex}")
+    parts, whole = join_path(draft, "parts"), locate(spark, join_path(draft, "whole"))[1]
     rename = hadoop_class(spark, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(rename, 1)
     overwrite[0] = rename.OVERWRITE
     try:
-        text.write.options(maxRecordsPerFile=0, **ANY_FILE_NAME).text(draft)
-        (written,) = file_system.globStatus(locate(spark, join_path(escape_glob(draft), "part-*"))[1])
+        # Finding the ranges takes a pass of its own, which would compute and observe unstored rows twice.
+        rows = store(df.select(*dict.fromkeys([*order, column])), join_path(draft, "rows"))
+        n_lines = _write_parts(rows.orderBy(*order), parts, column, maxRecordsPerFile=0, **ANY_FILE_NAME)
+        _join_parts(spark, parts, whole)
         files = hadoop_class(spark, "FileContext").getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
-        files.rename(written.getPath(), target, overwrite)
+        files.rename(whole, target, overwrite)
+        return n_lines
     finally:
         file_system.delete(locate(spark, draft)[1], True)
+
+
+def _join_parts(spark: SparkSession, folder: str, whole: JavaObject) -> None:
+    """Copy the parts into one file by their numbers. Only the first with lines keeps an added byte-order mark."""
+    file_system, pattern = locate(spark, join_path(escape_glob(folder), "part-*"))
+    if whole.toUri().getScheme() == "file":
+        # A local disk would otherwise get a checksum file beside the report.
+        file_system = file_system.getRawFileSystem()
+    parts = [entry.getPath() for entry in file_system.globStatus(pattern) if entry.getLen()]
+    mark = BYTE_ORDER_MARK.encode()
+    with closing(file_system.create(whole)) as output:
+        for number, part in enumerate(sorted(parts, key=lambda part: int(part.getName().split("-")[1]))):
+            with closing(file_system.open(part)) as stream:
+                if number and bytes(stream.readNBytes(len(mark))) != mark:
+                    stream.seek(0)
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BYTES)

@@ -1,7 +1,9 @@
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyline.sources import numbered, text
@@ -134,12 +136,32 @@ def test_writing_replaces_earlier_output(spark, tmp_path, single_file):
     assert list(tmp_path.iterdir()) == [out] and out.is_file() == single_file
 
 
-def test_a_single_file_is_computed_by_all_tasks(spark, tmp_path, monkeypatch):
-    plans = []
-    monkeypatch.setattr(text, "_publish_file", lambda lines, _: plans.append(physical_plan(lines)) or lines.collect())
-    lines = read_lines(spark, write_files(tmp_path / "in", {"a": "x"})).select(F.upper("line").alias("line"))
-    write_lines(lines, str(tmp_path / "out"), single_file=True)
-    assert plans[0].index("Sort") < plans[0].index("Exchange SinglePartition") < plans[0].index("upper")
+def test_a_single_file_is_computed_by_all_tasks_and_only_once(spark, tmp_path):
+    seen = Observation()
+    lines = spark.range(8, numPartitions=4).selectExpr("string(spark_partition_id()) AS line")
+    write_lines(lines.observe(seen, F.count("*").alias("n")), str(tmp_path / "out"), single_file=True)
+    assert (tmp_path / "out").read_text().split() == list("00112233") and seen.get == {"n": 8}
+
+
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_a_single_file_is_sorted_and_written_by_many_tasks(spark, tmp_path, monkeypatch, mark):
+    session, sizes, join_parts = spark.newSession(), [], text._join_parts
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def measure_and_join(session, folder, whole):
+        sizes.extend(part.read_bytes().count(b"\n") for part in Path(folder.removeprefix("file:")).glob("part-*"))
+        join_parts(session, folder, whole)
+
+    monkeypatch.setattr(text, "_join_parts", measure_and_join)
+    lines = session.range(1000).selectExpr("-id AS place", f"concat('{mark}', id) AS line")
+    assert write_lines(lines, str(tmp_path / "out"), single_file=True, order=["place"]) == 1000
+    assert (tmp_path / "out").read_text() == mark + "".join(f"{mark}{n}\n" for n in reversed(range(1000)))
+    assert sum(sizes) == 1000 and max(sizes) < 300
+
+
+def test_a_single_file_without_lines_is_empty(spark, tmp_path):
+    assert write_lines(frame(spark, [], "line string"), str(tmp_path / "out"), single_file=True) == 0
+    assert (tmp_path / "out").read_bytes() == b""
 
 
 def test_a_failed_write_leaves_the_earlier_file_whole(spark, tmp_path):
