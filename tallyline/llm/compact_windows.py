@@ -52,10 +52,15 @@ def own_repeats(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarr
     is_repeat = fitting_starts(offsets, width)
     starts = np.flatnonzero(is_repeat)
     text = np.arange(len(offsets) - 1).repeat(np.diff(offsets))
-    is_repeat[starts] = pd.Series(scramble(_over_windows(hashes, width, _hash_both)[starts], text[starts])).duplicated()
+    is_repeat[starts] = ~first_in_text(_over_windows(hashes, width, _hash_both)[starts], text[starts])
     return is_repeat
 
 
+def first_in_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each hash is the first of its value in its text."""
+    return ~pd.Series(scramble(hashes, text)).duplicated().to_numpy()
+
+
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int, starts: np.ndarray) -> CompactWindows:
     """The nodes of each text's Cartesian tree whose subtrees span ``width`` hashes from one of ``starts`` on.
 
@@ -93,6 +98,19 @@ def window_sums(values: np.ndarray, width: int) -> np.ndarray:
     return totals[np.minimum(np.arange(len(values)) + width, len(values))] - totals[:-1]
 
 
+def heavy_stretches(
+    first: np.ndarray, last: np.ndarray, weight: np.ndarray, bounds: np.ndarray, min_weight: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each group of intervals weighs a positive ``min_weight`` or more: the group's bound, first and last."""
+    base = np.arange(len(bounds) - 1).repeat(np.diff(bounds)) << _PLACE_BITS
+    ends = np.concatenate([base + first, base + last + 1])
+    order = ends.argsort()
+    ends, weights = ends[order], np.concatenate([weight, -weight])[order].cumsum()
+    is_final = np.diff(ends, append=-1) != 0
+    ends, (opens, closes) = ends[is_final], true_runs(weights[is_final] >= min_weight)
+    return bounds[ends[opens] >> _PLACE_BITS], ends[opens].astype(np.int32), (ends[closes + 1] - 1).astype(np.int32)
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last place of each run of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
@@ -114,8 +132,8 @@ def _hash_both(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 
 def distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     """A window has one distinct value less for each two successive occurrences of a value that it holds."""
-    order = values.argsort(kind="stable")
-    earlier, later = order[:-1], order[1:]
-    repeats = (values[earlier] == values[later]) & (later - earlier < width)
-    enters = np.bincount(np.maximum(later[repeats] - width + 1, 0), minlength=len(values))
-    return width - (enters - np.bincount(earlier[repeats] + 1, minlength=len(values))).cumsum()
+    placed = np.sort(pd.factorize(values)[0] << _PLACE_BITS | np.arange(len(values)))
+    repeats = np.flatnonzero(np.diff(placed) < width)
+    earlier, later = placed[repeats] & (2**_PLACE_BITS - 1), placed[repeats + 1] & (2**_PLACE_BITS - 1)
+    enters = np.bincount(np.maximum(later - width + 1, 0), minlength=len(values))
+    return width - (enters - np.bincount(earlier + 1, minlength=len(values))).cumsum()

@@ -8,12 +8,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyline.llm.compact_windows import distinct_counts, fitting_starts, true_runs, window_sums
-from tallyline.llm.tasks import binary_array, byte_view, list_offsets, offsets_of
+from tallyline.llm.tasks import binary_array, byte_view, even_slices, list_offsets, offsets_of
 
 PAGE_PLACES = 64
+# The probe that every source holds.
+ANY_SHINGLE = -1
+
+_LOW_HALF = 2**32 - 1
+_TRIES_FACTOR = 8
+# These bound the working arrays, however many pairs a cell has.
+_STEP_ITEMS = 2**19
+_SORTED_ITEMS = 2**16
 
 
 def promising_runs(docs: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatch:
@@ -52,126 +61,230 @@ def listed_places(runs: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return owner, places - offsets[owner]
 
 
+def with_shingle_sets(excerpts: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Add each excerpt's distinct shingles in order as ``held``, and how few a passage of it has as ``least_size``."""
+    shingles, offsets = _unpacked(excerpts["shingles"])
+    keys = np.sort(_owners(offsets) << 32 | shingles)
+    distinct = np.flatnonzero(np.diff(keys, prepend=-1))
+    held = pa.ListArray.from_arrays(distinct.searchsorted(offsets).astype(np.int32), keys[distinct] & _LOW_HALF)
+    sizes = np.where(fitting_starts(offsets, width), distinct_counts(shingles, width), width)
+    least_sizes = np.minimum.reduceat(sizes, offsets[:-1]).astype(np.int32)
+    return excerpts.append_column("held", held).append_column("least_size", pa.array(least_sizes))
+
+
+def with_probes(seekers: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatch:
+    """Repeat each excerpt for every ``probe``: a few of its shingles, of which any source of use holds one.
+
+    ``holders`` lists the shingles that earlier sources may hold, with the number and the ``least_size`` of the
+    sources that do. Where probes would not rule out most sources, the only one is ``ANY_SHINGLE``.
+    """
+    shingles, offsets = _unpacked(seekers["shingles"])
+    owner, holders = _owners(offsets), seekers["holders"].flatten()
+    listed = _owners(list_offsets(seekers["holders"])) << 32 | holders.field("probe").to_numpy()
+    at = pc.index_in(owner << 32 | shingles, pa.array(listed)).fill_null(len(listed)).to_numpy()
+    n_holders, least_sizes = (np.append(holders.field(name), 0)[at] for name in ("n_rows", "least_size"))
+    probes = _probes(shingles, offsets, byte_view(seekers["marks"])[0] > 0, n_holders, least_sizes, width, threshold)
+    n_met = np.bincount(owner[probes], n_holders[probes], seekers.num_rows)
+    meets_all = 2 * n_met > np.maximum.reduceat(n_holders, offsets[:-1])
+    probes, others = probes[~meets_all[owner[probes]]], np.flatnonzero(meets_all)
+    values = pa.array(np.append(shingles[probes], np.full_like(others, ANY_SHINGLE)))
+    return seekers.drop_columns("holders").take(np.append(owner[probes], others)).append_column("probe", values)
+
+
 class Cells:
     """Groups of excerpts, as ``doc_id``, ``first`` and packed ``shingles``, with an index of each group's shingles.
 
-    An excerpt with ``marks`` seeks its sources among those without that stand before it in its cell.
+    An excerpt with ``marks`` seeks its sources among those without that stand before it in its cell. All passages
+    of a cell hold the shingle behind its signature, so whatever is marked in one excerpt forms one run.
     """
 
     def __init__(self, excerpts: pa.Table, bounds: np.ndarray, width: int, threshold: float):
         self._width, self._threshold, self._n_rows = width, threshold, excerpts.num_rows
         self._doc_ids, self._firsts = excerpts["doc_id"].to_numpy(), excerpts["first"].to_numpy()
-        data, offsets = byte_view(excerpts["shingles"].combine_chunks())
-        self._shingles = data.view(np.uint32)
-        self._offsets = offsets // self._shingles.itemsize
-        row, cell = _owners(self._offsets), _owners(bounds)
-        self._is_seeking = excerpts["marks"].is_valid().to_numpy()[row]
+        self._shingles, self._offsets = _unpacked(excerpts["shingles"].combine_chunks())
+        self._n_starts = np.diff(self._offsets) - width + 1
+        self._is_seeker = excerpts["marks"].is_valid().to_numpy()
+        row = _owners(self._offsets)
+        base, is_seeking = self._offsets[row], self._is_seeker[row]
         self._is_marked = np.zeros(len(row), bool)
-        self._is_marked[self._is_seeking] = byte_view(excerpts["marks"].combine_chunks().drop_null())[0]
+        self._is_marked[is_seeking] = byte_view(excerpts["marks"].combine_chunks().drop_null())[0]
 
-        keys = cell[row] << 32 | self._shingles
-        numbers = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
-        order = np.sort(numbers << 32 | np.arange(len(row))) & (2**32 - 1)
-        self._lists = numbers * self._n_rows
-        postings = (self._lists + row)[order]
+        self._numbers = _numbered(_owners(bounds)[row] << 32 | self._shingles)
+        order = np.sort(self._numbers << 32 | np.arange(len(row))) & _LOW_HALF
+        postings = (self._numbers << 32 | row)[order]
         is_distinct = np.diff(postings, prepend=-1) != 0
-        is_posted = is_distinct & ~self._is_seeking[order]
-        self._postings, self._holders = postings[is_posted], row[order[is_posted]].astype(np.int32)
-        self._is_distinct, self._ends = np.empty_like(is_distinct), np.empty_like(order)
-        self._is_distinct[order], self._ends[order] = is_distinct, is_posted.cumsum()
-        begins = offsets_of(np.bincount(self._postings // self._n_rows, minlength=numbers.max() + 1))
-        self._n_holders = self._ends - begins[numbers]
-
-        sizes, fits = distinct_counts(numbers, width), fitting_starts(self._offsets, width)
-        self._least_sizes = np.minimum.reduceat(np.where(fits, sizes, width), self._offsets[:-1])
-        self._most_sizes = np.maximum.reduceat(np.where(fits, sizes, 0), self._offsets[:-1])
-        # How many distinct shingles of a passage each source, and any source of its cell, may lack and be similar.
-        n_lacked = np.arange(1, width)
-        best = (width - n_lacked) / np.maximum(self._least_sizes[:, None] + n_lacked, width)
-        self._source_may_lack = (best >= threshold).sum(axis=1)
-        self._may_lack = np.maximum.reduceat(self._source_may_lack, bounds[:-1])[cell]
-
-    def matches(self) -> Iterator[tuple[int, ...]]:
-        """The document, the source and the first and last shingle of each run that an earlier passage marks."""
-        width, is_held, row = self._width, self._n_holders > 0, _owners(self._offsets)
-        is_open = self._is_seeking & fitting_starts(self._offsets, width)
-        is_open &= window_sums(self._is_distinct & ~is_held, width) <= self._may_lack[row]
-        is_open[: len(row) - width + 1] &= _marks_more(*_held_ends(is_held, width), self._is_marked)
-        for seeker in np.unique(row[is_open]):
-            yield from self._matches_of(seeker)
-
-    def _matches_of(self, seeker: int) -> Iterator[tuple[int, ...]]:
-        """Try the sources in order, as long as one of them could mark more."""
-        width, own = self._width, self._places(seeker)
-        sources, is_marked = self._candidates(seeker), self._is_marked[own]
-        if not len(sources):
-            return
-        lists, numbers = np.unique_inverse(self._lists[own])
-        wanted = lists[:, None] + sources
-        is_held = (self._postings.take(self._postings.searchsorted(wanted), mode="clip") == wanted).T
-        sets = _as_sets(sliding_window_view(numbers, width), len(lists))
-        most_shared = np.minimum(is_held @ sets.T, self._most_sizes[sources, None])
-        least_union = sets.sum(axis=1) + np.maximum(self._least_sizes[sources, None] - most_shared, 0)
-        is_possible = most_shared / least_union >= self._threshold
-        kept = np.flatnonzero(is_possible.any(axis=1))
-        if not len(kept):
-            return
-        sources, is_possible, left = sources[kept], is_possible[kept], np.arange(len(kept))
-        first, last = _held_ends(is_held[kept][:, numbers], width)
-
-        def useful(some: np.ndarray) -> np.ndarray:
-            return some[(is_possible[some] & _marks_more(first[some], last[some], is_marked)).any(axis=1)]
-
-        left = useful(left)
-        while len(left):
-            source, left = sources[left[0]], left[1:]
-            marks = self._marked_by(source, seeker)
-            if (marks & ~is_marked).any():
-                is_marked = is_marked | marks
-                left = useful(left)
-                for ends in (np.column_stack(true_runs(marks)) + self._firsts[seeker]).tolist():
-                    yield int(self._doc_ids[seeker]), int(self._doc_ids[source]), *ends
-
-    def _candidates(self, seeker: int) -> np.ndarray:
-        """The holders of a few rare shingles, chosen so that no source of any use can lack them all."""
-        own = self._places(seeker)
-        n_holders, is_marked = self._n_holders[own], self._is_marked[own]
-        distinct, unmarked = np.flatnonzero(self._is_distinct[own]), np.flatnonzero(~is_marked)
-        n_starts = len(is_marked) - self._width + 1
-        probes = distinct[n_holders[distinct].argsort()[: self._may_lack[seeker] + n_starts]]
-        # Unless there is a gap between marks to close, a source must hold an unmarked shingle.
-        n_runs = int(is_marked[0]) + np.count_nonzero(is_marked[1:] > is_marked[:-1])
-        if n_runs == 1 and n_holders[unmarked].sum() < n_holders[probes].sum():
-            probes = unmarked
-        sizes = n_holders[probes]
-        holders, n_held = np.unique_counts(self._holders[_ranges(self._ends[own][probes] - sizes, sizes)])
-        return np.sort(holders[len(probes) - n_held < self._source_may_lack[holders] + n_starts])
-
-    def _marked_by(self, source: int, seeker: int) -> np.ndarray:
-        """Compare every passage of an excerpt with every passage of a source, however they are shifted."""
-        width, own, other = self._width, self._shingles[self._places(seeker)], self._shingles[self._places(source)]
-        values, numbers = np.unique_inverse(np.concatenate([own, other]))
-        windows = sliding_window_view(numbers, width)
-        passages, other_passages = windows[: len(own) - width + 1], windows[len(own) :]
-        sets, other_sets = _as_sets(passages, len(values)), _as_sets(other_passages, len(values))
-        n_shared = sets @ other_sets.T
-        is_similar = n_shared / (sets.sum(axis=1)[:, None] + other_sets.sum(axis=1) - n_shared) >= self._threshold
-        if self._doc_ids[source] == self._doc_ids[seeker]:
-            # Any passage resembles those that it overlaps, without repeating them.
-            other_ends = self._firsts[source] + np.arange(len(other_sets)) + width
-            is_similar &= other_ends <= self._firsts[seeker] + np.arange(len(sets))[:, None]
-        starts = np.flatnonzero(is_similar.any(axis=1))
-        is_held = np.take_along_axis(is_similar[starts] @ other_sets > 0, passages[starts], axis=1)
-        return _in_runs(starts + is_held.argmax(axis=1), starts + width - is_held[:, ::-1].argmax(axis=1), len(own))
-
-    def _places(self, row: int) -> slice:
-        return slice(self._offsets[row], self._offsets[row + 1])
-
-
-def _as_sets(passages: np.ndarray, n_values: int) -> np.ndarray:
-    sets = np.zeros((len(passages), n_values))
-    np.put_along_axis(sets, passages, 1, axis=1)
-    return sets
+
+        # A place counts for the starts from ``enters`` to before ``leaves``, which first meet its shingle there.
+        place, again = np.arange(len(row)) - base, np.flatnonzero(~is_distinct)
+        self._enters, self._leaves = np.maximum(place - width + 1, 0), np.minimum(place + 1, self._n_starts[row])
+        later = order[again]
+        self._enters[later] = np.clip(place[order[again - 1]] + 1, self._enters[later], self._leaves[later])
+        self._sizes = _depths(base + self._enters, base + self._leaves, len(row))
+        self._least_sizes = np.minimum.reduceat(np.where(self._sizes > 0, self._sizes, width), self._offsets[:-1])
+
+        is_posted = (~is_seeking & (self._enters < self._leaves))[order]
+        self._posted_places, self._postings = order[is_posted], postings[is_posted & is_distinct]
+        self._posting_bounds = np.flatnonzero(np.append(is_distinct[is_posted], True))
+        self._least_holder_sizes = np.full(len(row), width)
+        np.minimum.at(self._least_holder_sizes, self._postings >> 32, self._least_sizes[self._postings & _LOW_HALF])
+
+    def matches(self) -> Iterator[pa.RecordBatch]:
+        """The ``doc_id``, ``source_id``, ``first`` and ``last`` shingle of the runs that earlier passages mark.
+
+        All seekers try their sources in order, more of them at each step, as long as one could mark more.
+        """
+        seekers, n_tries = np.flatnonzero(self._is_seeker), _TRIES_FACTOR
+        untried = np.zeros_like(seekers)
+        while len(seekers):
+            places, offsets = self._places(seekers)
+            owner, lists = _owners(offsets), self._numbers[places] << 32
+            begins, ends = (self._postings.searchsorted(lists | rows[owner]) for rows in (untried, seekers))
+            holders = ends - begins, self._least_holder_sizes[self._numbers[places]]
+            own = self._shingles[places], offsets, self._is_marked[places]
+            probes = _probes(*own, *holders, self._width, self._threshold)
+            owner, lists, begins, ends = owner[probes], lists[probes], begins[probes], ends[probes]
+
+            untried, has_more = seekers.copy(), begins + n_tries < ends
+            np.minimum.at(untried, owner[has_more], self._postings[begins[has_more] + n_tries] & _LOW_HALF)
+            sizes = self._postings.searchsorted(lists | untried[owner]) - begins
+            for rows in even_slices(np.bincount(owner, sizes).astype(np.int64), _STEP_ITEMS):
+                some = slice(*owner.searchsorted([rows.start, rows.stop]))
+                sources = self._postings[_ranges(begins[some], sizes[some])] & _LOW_HALF
+                pairs = np.unique(seekers[owner[some]].repeat(sizes[some]) << 32 | sources)
+                yield self._mark(pairs >> 32, pairs & _LOW_HALF)
+            goes_on = untried < seekers
+            seekers, untried, n_tries = seekers[goes_on], untried[goes_on], n_tries * _TRIES_FACTOR
+
+    def _mark(self, seekers: np.ndarray, sources: np.ndarray) -> pa.RecordBatch:
+        """Compare pairs, and give one run for each seeker that gains marks, with the earliest source that adds any."""
+        first, last = np.full_like(seekers, len(self._is_marked)), np.full_like(seekers, -1)
+        by_shape = self._n_starts[sources].argsort(kind="stable")
+        costs = (self._n_starts[seekers] + self._width) * (self._n_starts[sources] + 1)
+        for rows in even_slices(costs[by_shape], _STEP_ITEMS):
+            some = by_shape[rows]
+            some = some[self._may_mark(seekers[some], sources[some])]
+            if len(some):
+                pair, places = self._similar_places(seekers[some], sources[some])
+                np.minimum.at(first, some[pair], places)
+                np.maximum.at(last, some[pair], places)
+
+        useful = np.flatnonzero(_marks_more(first, last, self._is_marked))
+        opens = np.flatnonzero(np.diff(seekers[useful], prepend=-1))
+        first, last = np.minimum.reduceat(first[useful], opens), np.maximum.reduceat(last[useful], opens)
+        self._is_marked[_ranges(first, last - first + 1)] = True
+        seekers, sources = seekers[useful[opens]], sources[useful[opens]]
+        shift = self._firsts[seekers] - self._offsets[seekers]
+        return pa.record_batch(
+            {"doc_id": self._doc_ids[seekers], "source_id": self._doc_ids[sources]}
+            | {"first": (first + shift).astype(np.int32), "last": (last + shift).astype(np.int32)}
+        )
+
+    def _may_mark(self, seekers: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Whether a source would add marks if one passage of it had all the shingles that it shares with the seeker."""
+        places, offsets = self._places(seekers)
+        pair = _owners(offsets)
+        is_held = self._look_up(places, sources[pair])[1]
+        base, held = offsets[pair[is_held]], places[is_held]
+        starts = _ranges(offsets[:-1], self._n_starts[seekers])
+        n_held = _depths(base + self._enters[held], base + self._leaves[held], len(places))[starts]
+        best = _best_similarity(n_held, self._sizes[places[starts]], self._least_sizes[sources[pair[starts]]])
+        starts = starts[best >= self._threshold]
+        first, last = _held_ends(is_held, self._width)
+        starts = starts[_marks_more(first[starts], last[starts], self._is_marked[places])]
+        return np.bincount(pair[starts], minlength=len(seekers)) > 0
+
+    def _similar_places(self, seekers: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pair and the seeker's place of each shingle that two similar passages share, however they are shifted.
+
+        In a table of the seekers' starts by their sources' starts, two equal shingles count for a rectangle.
+        """
+        own, offsets = self._places(seekers)
+        pair = _owners(offsets)
+        at, is_held = self._look_up(own, sources[pair])
+        begins = self._posting_bounds[at[is_held]]
+        n_equal = self._posting_bounds[at[is_held] + 1] - begins
+        own, pair = own[is_held].repeat(n_equal), pair[is_held].repeat(n_equal)
+        other = self._posted_places[_ranges(begins, n_equal)]
+
+        bounds, columns = offsets_of(self._n_starts[seekers]), np.arange(self._n_starts[sources].max())
+        top, bottom = bounds[pair] + self._enters[own], bounds[pair] + self._leaves[own]
+        left, right = self._enters[other], self._leaves[other]
+        n_shared = _rectangle_depths(top, bottom, left, right, bounds[-1], len(columns))
+
+        owner = _owners(bounds)
+        seeker, source, start = seekers[owner], sources[owner], np.arange(bounds[-1]) - bounds[owner]
+        # Any passage resembles those that it overlaps, without repeating them.
+        n_before = self._firsts[seeker] + start - self._width + 1 - self._firsts[source]
+        n_allowed = np.where(self._doc_ids[seeker] == self._doc_ids[source], n_before, len(columns))
+        other_sizes = self._sizes.take(self._offsets[sources, None] + columns, mode="clip")[owner]
+        n_either = self._sizes[self._offsets[seeker] + start, None] + other_sizes - n_shared
+        is_similar = (n_shared / n_either >= self._threshold) & (columns < n_allowed[:, None])
+
+        totals = np.pad(is_similar, (1, 0)).cumsum(axis=1, dtype=np.int32).cumsum(axis=0, dtype=np.int32)
+        top = bounds[pair] + np.maximum(own - self._offsets[seekers[pair]] - self._width + 1, 0)
+        is_shared = totals[bottom, right] - totals[top, right] > totals[bottom, left] - totals[top, left]
+        return pair[is_shared], own[is_shared]
+
+    def _look_up(self, places: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a source's posting for the shingle at a place would stand, and whether it does."""
+        wanted = self._numbers[places] << 32 | sources
+        at = self._postings.searchsorted(wanted)
+        return at, self._postings.take(at, mode="clip") == wanted
+
+    def _places(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of some excerpts laid end to end, and their offsets."""
+        sizes = self._n_starts[rows] + self._width - 1
+        return _ranges(self._offsets[rows], sizes), offsets_of(sizes)
+
+
+def _probes(
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    is_marked: np.ndarray,
+    n_holders: np.ndarray,
+    least_sizes: np.ndarray,
+    width: int,
+    threshold: float,
+) -> np.ndarray:
+    """The places of a few rare shingles of each excerpt, chosen so that no source of any use can lack them all.
+
+    With a passage's shingles in order of rarity, one is needed if a holder could lack all before it and be similar.
+    """
+    owner, is_held = _owners(offsets), n_holders > 0
+    numbers = _numbered(owner << 32 | shingles)
+    first_places = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))[numbers]
+    is_open = fitting_starts(offsets, width)
+    is_open[: len(owner) - width + 1] &= _marks_more(*_held_ends(is_held, width), is_marked)
+    starts, passages = np.flatnonzero(is_open), sliding_window_view(n_holders << 32 | first_places, width)
+    is_rare, is_unmarked = np.zeros((2, len(owner)), bool)
+    for some in even_slices(np.full_like(starts, width), _SORTED_ITEMS):
+        ranked = np.sort(passages[starts[some]], axis=1)
+        rank, places = (np.diff(ranked, prepend=-1) != 0).cumsum(axis=1), ranked & _LOW_HALF
+        sizes = rank[:, -1:]
+        is_rare[places[_best_similarity(sizes - rank + 1, sizes, least_sizes[places]) >= threshold]] = True
+
+    # Unless there is a gap between marks to close, a source must hold an unmarked shingle.
+    is_unmarked[first_places[~is_marked]] = True
+    opens_run = is_marked & ~np.roll(is_marked, 1)
+    opens_run[offsets[:-1]] = is_marked[offsets[:-1]]
+    has_one_run = np.bincount(owner[opens_run], minlength=len(offsets) - 1) == 1
+    is_cheaper = np.add.reduceat(n_holders * is_rare - n_holders * is_unmarked, offsets[:-1]) > 0
+    return np.flatnonzero(is_held & np.where((has_one_run & is_cheaper)[owner], is_unmarked, is_rare))
+
+
+def _best_similarity(most_shared: np.ndarray, size: np.ndarray, least_other_size: np.ndarray) -> np.ndarray:
+    return most_shared / (size + np.maximum(least_other_size - most_shared, 0))
+
+
+def _unpacked(excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = byte_view(excerpts)
+    shingles = data.view(np.uint32)
+    return shingles, offsets // shingles.itemsize
+
+
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """Number the distinct keys in the order in which they first occur."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _held_ends(is_held: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,11 +306,21 @@ def _in_listed_runs(lists: pa.Array, offsets: np.ndarray) -> np.ndarray:
     runs, owner = lists.flatten(), _owners(list_offsets(lists))
     base, limit = offsets[owner], offsets[owner + 1]
     first, end = base + runs.field("first").to_numpy(), base + runs.field("last").to_numpy() + 1
-    return _in_runs(np.minimum(first, limit), np.minimum(end, limit), offsets[-1])
+    return _depths(np.minimum(first, limit), np.minimum(end, limit), offsets[-1]) > 0
+
+
+def _depths(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """In how many of some half-open intervals each place lies."""
+    return (np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)).cumsum()[:size]
 
 
-def _in_runs(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
-    return (np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)).cumsum()[:size] > 0
+def _rectangle_depths(
+    top: np.ndarray, bottom: np.ndarray, left: np.ndarray, right: np.ndarray, n_rows: int, n_columns: int
+) -> np.ndarray:
+    """In how many of some half-open rectangles each field of a table lies."""
+    size = (n_rows + 1) * n_columns
+    opened, closed = (_depths(row * n_columns + left, row * n_columns + right, size) for row in (top, bottom))
+    return (opened - closed).reshape(-1, n_columns)[:-1].cumsum(axis=0)
 
 
 def _owners(offsets: np.ndarray) -> np.ndarray:

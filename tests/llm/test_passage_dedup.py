@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from tallyline.llm import passage_dedup, queries
 from tallyline.llm.compact_windows import compact_windows, fitting_starts, shingle_sequences, true_runs, window_overlaps
 from tallyline.llm.passage_dedup import PassageRule, drop_repeated_passages, repeated_spans
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_word, without_clashing_columns
-from tests.support import rows, run_sql
+from tests.support import frame, rows, run_sql
 
 
 def wide_nodes(hashes, left, right, width):
@@ -75,6 +76,18 @@ def cut_words(spark, texts):
     return {(doc_id, place) for doc_id, first, n_words, _ in spans for place in range(first, first + n_words)}
 
 
+def windows_of_one_signature(spark, excerpts, marks, rule):
+    """A source for each document's shingles, and a seeker for those that have ``marks``."""
+    sources = [(1, n, 0, len(own) - rule.width, np.array(own, np.uint32).tobytes()) for n, own in enumerate(excerpts)]
+    windows = [(*source, None) for source in sources] + [(*sources[n], bytes(own)) for n, own in marks.items()]
+    columns = "signature long, doc_id long, first int, last int, shingles binary, marks binary"
+    return frame(spark, windows, columns)
+
+
+def runs_in(cells, rule):
+    return rows(cells.mapInArrow(partial(passage_dedup._match_cells, rule), passage_dedup._RUNS))
+
+
 @pytest.mark.parametrize(("width", "n_values"), [(2, 1000), (7, 1000), (16, 3), (500, 9)])
 def test_compact_windows_are_the_wide_nodes_of_the_cartesian_trees(width, n_values):
     hashes, offsets = np.random.default_rng(0).integers(n_values, size=400), [0, 0, 5, 150, 150, 400]
@@ -132,6 +145,47 @@ def test_the_one_source_among_many_uses_of_a_template_is_found(spark, monkeypatc
     assert cut_words(spark, texts) == expected
 
 
+def test_passages_that_share_only_a_common_shingle_are_not_sent_to_one_another(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_CELL_WINDOWS", 4)
+    rule, n_pairs = PassageRule(), 100
+    excerpts = [[0] * 41 + [1 + 5 * (n % n_pairs) + step for step in range(5)] for n in range(2 * n_pairs)]
+    windows = windows_of_one_signature(spark, excerpts, dict.fromkeys(range(2 * n_pairs), [0] * 46), rule)
+    cells = passage_dedup._in_cells(windows, rule)
+    assert cells.count() <= 2 * windows.count()
+    assert set(runs_in(cells, rule)) == {(n + n_pairs, n, 0, 45) for n in range(n_pairs)}
+
+
+@pytest.mark.parametrize("cell_windows", [16, 4096])
+def test_cells_add_the_marks_and_the_source_that_comparing_all_passages_does(spark, monkeypatch, cell_windows):
+    monkeypatch.setattr(passage_dedup, "_CELL_WINDOWS", cell_windows)
+    draw, rule = random.Random(0), PassageRule(min_words=8, shingle_words=1, threshold=0.7)
+    excerpts, marks, earlier, expected = [], {}, [], []
+    for doc_id in range(400):
+        size, known = draw.randrange(8, 13), range(doc_id % 5 * 8, doc_id % 5 * 8 + draw.choice([3, 12]))
+        own = [0 if place == 7 else draw.choice(known) for place in range(size)]
+        gap = range(*sorted(draw.sample(range(size + 1), 2)))
+        excerpts.append(own)
+        marks[doc_id] = [place not in gap for place in range(size)]
+        passages = [set(own[start : start + 8]) for start in range(size - 7)]
+        for start, passage in enumerate(passages):
+            for source_id, other in earlier:
+                if len(passage & other) / len(passage | other) >= rule.threshold:
+                    shared = [place for place in range(start, start + 8) if own[place] in other]
+                    expected.append((doc_id, source_id, shared[0], shared[-1]))
+        earlier += [(doc_id, passage) for passage in passages]
+
+    def gains(runs):
+        added, sources = set(), {}
+        for doc_id, source_id, first, last in sorted(runs):
+            if places := {(doc_id, place) for place in range(first, last + 1) if not marks[doc_id][place]}:
+                added |= places
+                sources.setdefault(doc_id, source_id)
+        return added, sources
+
+    cells = passage_dedup._in_cells(windows_of_one_signature(spark, excerpts, marks, rule), rule)
+    assert expected and gains(runs_in(cells, rule)) == gains(expected)
+
+
 def test_exact_and_near_repeats_go_and_all_else_stays(spark):
     passage, book = prose(0, 200), prose(1, 60_000)
     words = passage.split()
