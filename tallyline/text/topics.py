@@ -1,9 +1,9 @@
 """Topics learnt from the word counts of each text, by variational EM for latent Dirichlet allocation.
 
 Every word takes part, weighed by how few texts hold it. The model is a table with one row per word,
-so no machine ever holds the vocabulary. The texts are dealt into blocks once. In each pass a block
-is sent the rows of its own words, fits its texts' mixtures, and sends back how it shares out those
-words among the topics.
+so no machine ever holds the vocabulary. The texts are dealt into blocks once, and bundles of blocks stay
+on the executors. In each pass a bundle is sent the rows of its own words, fits its texts' mixtures block
+by block, and sends back how it shares out those words among the topics.
 """
 
 import math
@@ -22,9 +22,19 @@ from tallyline.operators.aggregates import top_per_group
 from tallyline.operators.batches import run_bounds
 from tallyline.operators.joins import Summary
 from tallyline.operators.words import count_words
-from tallyline.sources.scratch import Passes, materialize, materialize_measured, scratch_folder, scratch_scope, store
+from tallyline.sources.scratch import (
+    Passes,
+    cached,
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    scratch_scope,
+    store,
+)
 
 BLOCK_ENTRIES = 2**18
+# Up to this many blocks go to one task, where they share a single copy of each word's row.
+BUNDLE_BLOCKS = 16
 
 # The fit tends to settle with two themes in one topic and another topic empty. Fitting more topics
 # than are wanted, and then joining the most alike, avoids that.
@@ -69,11 +79,13 @@ def learn_topics(
     spark = lines.sparkSession
     mixtures_path, words_path = scratch_folder(spark, "mixtures"), scratch_folder(spark, "leading-words")
     with scratch_scope():
-        entries, words = _weighted_entries(lines)
-        routes = materialize(entries.select("block", "word_id").distinct())
-        settle = partial(_settle, entries, routes, Passes(spark), tolerance, max_passes)
-        with_spares = settle(_random_model(words, _SPARE_FACTOR * n_topics, seed))
-        fit = settle(_join_alike(with_spares, n_topics))
+        entries, words, n_bundles = _weighted_entries(lines)
+        with cached(entries):
+            needs = entries.select("bundle", "word_id").distinct().repartition("word_id")
+            routes = materialize(needs.groupBy("word_id").agg(F.collect_list("bundle").alias("bundles")))
+            settle = partial(_settle, entries, routes, n_bundles, Passes(spark), tolerance, max_passes)
+            with_spares = settle(_random_model(words, _SPARE_FACTOR * n_topics, seed))
+            fit = settle(_join_alike(with_spares, n_topics))
 
         parts, whole = F.col("parts"), _sum_of(range(n_topics))
         texts = lines.select("text_id").distinct().join(fit.totals("text_id"), "text_id", "left")
@@ -92,7 +104,8 @@ class _Model:
     def totals(self, key: str) -> DataFrame:
         """The parts per ``word_id`` or per ``text_id``."""
         sums = F.array(*(F.sum(F.col("parts")[topic]) for topic in range(len(self.sizes))))
-        return self.shared_out.where(F.isnotnull(key)).groupBy(key).agg(sums.alias("parts"))
+        # A key has one row per bundle at most. Summing ahead of the shuffle would only widen them to doubles.
+        return self.shared_out.where(F.isnotnull(key)).repartition(key).groupBy(key).agg(sums.alias("parts"))
 
     def word_parts(self) -> DataFrame:
         """Each word's totals once per ``topic_id``, with that topic's ``part`` and the word's ``whole`` weight."""
@@ -104,9 +117,10 @@ def _sum_of(topics: Iterable[int]) -> Column:
     return sum(F.col("parts")[topic] for topic in topics)
 
 
-def _weighted_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``weight`` of each ``word_id`` in each ``text_id``, by ``block``, and the ``word`` of each id.
+def _weighted_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The ``weight`` of each ``word_id`` in each ``text_id``, the ``word`` of each id, and the number of bundles.
 
+    The weights are partitioned and sorted by the ``bundle`` of their ``block``, so that no pass has to move them.
     A text with more words than a block should hold is dealt over several, which each fit their own part of it.
     """
     counts, size = materialize_measured(
@@ -116,13 +130,16 @@ def _weighted_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     holders = counts.groupBy("word").agg(F.count("*").alias("n_rows"))
     words = Summary(holders.withColumn("word_id", F.xxhash64("word")), ["word"])
 
-    n_blocks = max(math.ceil(size["entries"] / BLOCK_ENTRIES), lines.sparkSession.sparkContext.defaultParallelism)
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(size["entries"] / BLOCK_ENTRIES), n_cores)
+    n_bundles = n_cores * math.ceil(n_blocks / BUNDLE_BLOCKS / n_cores)
     weight = F.col("word_count") * F.log((texts.table.count() + 1) / F.col("n_rows"))
     weighted = words.attach_to(counts).select("text_id", "word_id", weight.alias("weight"))
     part_of_text = F.pmod("word_id", F.ceil(F.col("n_rows") / BLOCK_ENTRIES))
     block = F.pmod(F.xxhash64("text_id", part_of_text), F.lit(n_blocks)).cast("int")
     entries = texts.attach_to(weighted).select(block.alias("block"), *weighted.columns)
-    return materialize(entries).repartitionById(n_blocks, "block"), words.table.select("word_id", "word")
+    bundles = entries.withColumn("bundle", F.col("block") % n_bundles).repartitionById(n_bundles, "bundle")
+    return bundles.sortWithinPartitions("bundle"), words.table.select("word_id", "word"), n_bundles
 
 
 def _random_model(words: DataFrame, n_topics: int, seed: int) -> _Model:
@@ -133,9 +150,15 @@ def _random_model(words: DataFrame, n_topics: int, seed: int) -> _Model:
 
 
 def _settle(
-    entries: DataFrame, routes: DataFrame, passes: Passes, tolerance: float, max_passes: int, model: _Model
+    entries: DataFrame,
+    routes: DataFrame,
+    n_bundles: int,
+    passes: Passes,
+    tolerance: float,
+    max_passes: int,
+    model: _Model,
 ) -> _Model:
-    """Improve a model pass by pass. ``routes`` says which blocks need which words.
+    """Improve a model pass by pass. ``routes`` lists the ``bundles`` that need each word.
 
     A word that one topic has to itself would stay there for good. So the first pass shares each word
     out loosely, just as its texts are, and the comparison of likelihoods starts after it.
@@ -146,8 +169,10 @@ def _settle(
         "sizes": F.array(*(F.coalesce(F.sum(of_texts[topic]), F.lit(0.0)) for topic in range(len(model.sizes)))),
     }
     for number in range(max_passes):
-        blocks = entries.groupBy("block").cogroup(routes.join(model.totals("word_id"), "word_id").groupBy("block"))
-        shared_out = blocks.applyInArrow(partial(_share_out, model.sizes, number == 0), _SHARED_OUT)
+        rows = routes.join(model.totals("word_id"), "word_id").withColumn("bundle", F.explode("bundles"))
+        sent = rows.drop("bundles").repartitionById(n_bundles, "bundle")
+        bundles = entries.groupBy("bundle").cogroup(sent.groupBy("bundle"))
+        shared_out = bundles.applyInArrow(partial(_share_out, model.sizes, number == 0), _SHARED_OUT)
         shared_out, totals = passes.store_measured(shared_out, **measures)
         model = _Model(shared_out, np.array(totals["sizes"]) + _TINY)
         if (totals["likelihood"] - likelihood) / model.sizes.sum() < tolerance:
@@ -157,15 +182,35 @@ def _settle(
 
 
 def _share_out(topic_sizes: np.ndarray, loosely: bool, entries: pa.Table, model: pa.Table) -> pa.Table:
-    """Fit the mixtures of a block's texts, and give what each topic then gets of every word and of every text."""
-    entries, model = entries.sort_by([("text_id", "ascending"), ("word_id", "ascending")]), model.sort_by("word_id")
-    word_ids, weights = model["word_id"].to_numpy(), entries["weight"].to_numpy()
-    bounds = run_bounds(entries, ["text_id"])
-    word_at, lengths = word_ids.searchsorted(entries["word_id"].to_numpy()), np.diff(bounds)
-    word_parts = model["parts"].combine_chunks().flatten().to_numpy().reshape(len(word_ids), -1)
-    in_topic = (_discounted(word_parts) / (topic_sizes + 1)).T[:, word_at]
-
-    text_parts = np.ones((len(topic_sizes), len(lengths)))
+    """Fit the mixtures of a bundle's texts, and give what each topic then gets of every word and of every text."""
+    model, blocks = model.sort_by("word_id"), entries["block"].to_numpy()
+    word_ids = model["word_id"].to_numpy()
+    known = model["parts"].combine_chunks().flatten().to_numpy().reshape(len(word_ids), -1)
+    in_topic = (_discounted(known) / (topic_sizes + 1)).T
+
+    def as_lists(by_topic: np.ndarray) -> pa.Array:
+        rows = pa.FixedSizeListArray.from_arrays(by_topic.T.ravel().astype(np.float32), len(topic_sizes))
+        return rows.cast(pa.list_(pa.float32()))
+
+    word_parts, per_text = np.zeros(in_topic.shape), []
+    for number in np.unique(blocks):
+        block = entries.filter(blocks == number).sort_by([("text_id", "ascending"), ("word_id", "ascending")])
+        bounds, word_at = run_bounds(block, ["text_id"]), word_ids.searchsorted(block["word_id"].to_numpy())
+        parts, text_parts, likelihood = _fit_texts(in_topic[:, word_at], block["weight"].to_numpy(), bounds, loosely)
+        for total, own in zip(word_parts, parts, strict=True):
+            total += np.bincount(word_at, own, len(word_ids))
+        text_ids = block["text_id"].take(bounds[:-1])
+        per_text.append(pa.table({"text_id": text_ids, "parts": as_lists(text_parts), "likelihood": likelihood}))
+    per_word = pa.table({"word_id": word_ids, "parts": as_lists(word_parts)})
+    return pa.concat_tables([per_word, *per_text], promote_options="default")
+
+
+def _fit_texts(
+    in_topic: np.ndarray, weights: np.ndarray, bounds: np.ndarray, loosely: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each topic's part of every entry and of every text of a block, and each text's log-likelihood."""
+    lengths = np.diff(bounds)
+    text_parts = np.ones((len(in_topic), len(lengths)))
     for _ in range(_STEPS_PER_TEXT):
         mixtures = _discounted(text_parts)
         parts = np.repeat(mixtures / mixtures.sum(axis=0), lengths, axis=1) * in_topic
@@ -174,19 +219,7 @@ def _share_out(topic_sizes: np.ndarray, loosely: bool, entries: pa.Table, model:
         text_parts = np.add.reduceat(parts, bounds[:-1], axis=1)
     if loosely:
         parts = np.repeat(mixtures / mixtures.sum(axis=0), lengths, axis=1) * weights
-    word_parts = np.array([np.bincount(word_at, own, len(word_ids)) for own in parts])
-
-    def as_lists(by_topic: np.ndarray) -> pa.Array:
-        rows = pa.FixedSizeListArray.from_arrays(by_topic.T.ravel().astype(np.float32), len(topic_sizes))
-        return rows.cast(pa.list_(pa.float32()))
-
-    per_text = {
-        "text_id": entries["text_id"].take(bounds[:-1]),
-        "parts": as_lists(text_parts),
-        "likelihood": np.add.reduceat(weights * np.log(chances), bounds[:-1]),
-    }
-    per_word = {"word_id": word_ids, "parts": as_lists(word_parts)}
-    return pa.concat_tables([pa.table(per_word), pa.table(per_text)], promote_options="default")
+    return parts, text_parts, np.add.reduceat(weights * np.log(chances), bounds[:-1])
 
 
 def _discounted(counts: np.ndarray) -> np.ndarray:

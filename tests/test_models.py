@@ -16,6 +16,7 @@ from tallyline.operators.graph import random_walk_scores
 from tallyline.plans import models, sql
 from tallyline.plans.vocabulary import WORD_PAIR_COUNT_SQL
 from tallyline.plans.words import WORD_COUNT_SQL
+from tallyline.sources.scratch import Passes
 from tallyline.sources.tables import read_table
 from tallyline.text.topics import learn_topics
 from tests.support import assert_matches_sql, assert_rows, frame, rows, run_sql
@@ -174,6 +175,33 @@ def test_topics_are_found_in_short_texts_that_repeat_no_word(spark):
     assert len(leading) == 300 and len(set(leading)) == len({topic for _, topic in leading}) == 3
 
 
+def test_a_pass_moves_a_word_once_per_bundle_and_leaves_the_counts_in_place(spark, monkeypatch):
+    draw, n_cores = random.Random(4), spark.sparkContext.defaultParallelism
+    themes = [[f"{stem}{letter}" for letter in "abcdefghij"] for stem in ("sea", "farm")]
+    lines = [(text_id, " ".join(draw.sample(themes[text_id % 2], 8))) for text_id in range(48 * n_cores)]
+    store_measured, n_word_rows, moved_columns = Passes.store_measured, [], set()
+
+    def note_shuffles(plan):
+        if plan.nodeName() == "Exchange":
+            moved_columns.update(plan.schema().fieldNames())
+        for child in range(plan.children().size()):
+            note_shuffles(plan.children().apply(child))
+
+    def watched(passes, df, **measures):
+        note_shuffles(df._jdf.queryExecution().executedPlan().initialPlan())
+        stored, totals = store_measured(passes, df, **measures)
+        n_word_rows.append(stored.where("word_id IS NOT NULL").count())
+        return stored, totals
+
+    monkeypatch.setattr("tallyline.text.topics.BLOCK_ENTRIES", 32)
+    monkeypatch.setattr(Passes, "store_measured", watched)
+    mixtures = rows(learn_topics(frame(spark, lines, "text_id long, line string"), n_topics=2).mixtures)
+    leading = [(text_id % 2, topic) for text_id, topic, share in mixtures if share > 0.95]
+    assert len(leading) == len(lines) and len(set(leading)) == len({topic for _, topic in leading}) == 2
+    assert max(n_word_rows) <= 20 * n_cores
+    assert "parts" in moved_columns and "weight" not in moved_columns
+
+
 def test_every_text_gets_a_whole_mixture(spark, awkward_tables):
     totals = models.text_topics(spark, awkward_tables).groupBy("text_id").agg(F.count("*"), F.sum("topic_share"))
     assert_rows(totals, rows(run_sql(awkward_tables, "SELECT DISTINCT text_id, 8, 1::DOUBLE FROM prose_lines")))
