stream_load_reports: deal arriving files out to tasks by size

Symptom: Loading many small reports paid for thousands of tiny tasks in every pass, and left tiny Parquet files for the account to open again.
Evidence: 5,096 files took 5,096 look-up tasks, three stages of 1,274 tasks and a read-back of 637. Spark plans a file source with the caller's session, from which the small-file settings were removed as soon as the stream had started.
Fix: start_loading keeps those settings on the session until the query is stopped or awaited to its end. A caller's own settings still win, and large files are still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 544 s, shuffle 0.87 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.89 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3614 -> 1887 s, shuffle 5.20 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 24.00 -> 23.13 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 956 -> 504 s, shuffle 0.87 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 3.90 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,7 +17,7 @@ from tallyline.sources.paths import join_path, make_folder
 from tallyline.sources.scratch import cached, scratch_scope
 from tallyline.sources.tables import SCHEMAS
 from tallyline.sources.text import with_scan_id
-from tallyline.streaming.runner import read_appended, result_path, start, start_appends, start_upserts
+from tallyline.streaming.runner import read_appended, result_path, start_appends, start_on_small_files, start_upserts
 
 
 def start_window_means(
@@ -69,7 +69,7 @@ def start_loading(lines: DataFrame, folder: str, *, every: timedelta | None = No
             loading.write_load(number_lines(scanned), join_path(result_path(folder), f"batch={batch_id}"))
 
     make_folder(lines.sparkSession, result_path(folder))
-    return start(lines.sparkSession, lines.writeStream.foreachBatch(load_batch), folder, every)
+    return start_on_small_files(lines.sparkSession, lines.writeStream.foreachBatch(load_batch), folder, every)
 
 
 def read_loaded(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a stream whose checkpoint lies beside its result, so that the two cannot get out of step."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,20 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: tim
         return writer.trigger(**trigger).start()
 
 
+def start_on_small_files(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: timedelta | None
+) -> StreamingQuery:
+    """As ``start``, with the files of each batch looked up in a few tasks and dealt out by size.
+
+    A file source plans every batch with the settings of ``spark`` itself, not with the query's copy.
+    So the session keeps those for small files until the query is stopped or awaited to its end.
+    """
+    with ExitStack() as settings:
+        settings.enter_context(temporary_defaults(spark, small_file_settings(spark)))
+        query = start(spark, writer, folder, every)
+        return _QueryWithSettings(query, settings.pop_all())
+
+
 def start_upserts(aggregate: DataFrame, table: KeyedTable, folder: str, every: timedelta | None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes.
 
@@ -51,3 +66,22 @@ def start_appends(rows: DataFrame, folder: str, every: timedelta | None) -> Stre
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(escape_glob(result_path(folder)))
+
+
+class _QueryWithSettings(StreamingQuery):
+    """A query that takes its ``settings`` off the session once it has ended."""
+
+    def __init__(self, query: StreamingQuery, settings: ExitStack):
+        super().__init__(query._jsq)
+        self._settings = settings
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        try:
+            return super().awaitTermination(timeout)
+        finally:
+            if not self.isActive:
+                self._settings.close()
+
+    def stop(self) -> None:
+        with self._settings:
+            super().stop()

@@ -6,6 +6,8 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyline.functions.times import HOUR
 from tallyline.inventory.parsing import parse_readings
@@ -89,6 +91,49 @@ def test_loading(spark, inbox, tmp_path):
     assert sum(map(sum, account)) == len(made_up.awkward_tables()["report_lines"])
 
 
+def test_loading_deals_files_out_by_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    # Made-up reports, with a blank, a repeated and a corrupt line.
+    record = "2024-02-20T08:00:00,NUT000001,Nuts,10"
+    small = {f"small {number}": ["", record, record, f'{record},"unclosed'] for number in range(40)}
+    files = small | {"large": [record] * 20_000, "empty": ""}
+    path, folder = write_files(tmp_path / "inbox", files), tmp_path / "stream"
+    inventory.start_loading(stream_lines(session, path), str(folder)).awaitTermination()
+
+    # Each task writes one part. The large file fills three tasks, and so do the small ones together.
+    assert len(list(folder.glob("result/batch=0/status=loaded/part-*"))) == 6
+    origin = F.substring_index("file_path", "/", -1), "line_no"
+    assert rows(inventory.read_loaded(session, str(folder)).select(*origin)) == sorted(
+        (name, number) for name in files for number, line in enumerate(files[name], start=1) if line == record
+    )
+    assert rows(inventory.read_quarantine(session, str(folder)).select(*origin, "reason")) == sorted(
+        (name, *refusal) for name in small for refusal in [(1, "no_id_pattern"), (4, "bad_csv")]
+    )
+
+
+def test_loading_leaves_the_session_as_it_was_however_it_ends(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 123)
+    before = session.conf.getAll
+    lines = stream_lines(session, write_files(tmp_path / "inbox", {"a": "line"}))
+
+    inventory.start_loading(lines, str(tmp_path / "finished")).awaitTermination()
+    assert session.conf.getAll == before
+
+    running = inventory.start_loading(lines, str(tmp_path / "finished"), every=HOUR)
+    has_ended, meanwhile = running.awaitTermination(1), session.conf.getAll
+    running.stop()
+    assert not has_ended and meanwhile != before
+    assert session.conf.getAll == before
+
+    unreadable = lines.withColumn("line", F.raise_error("this batch is meant to fail").cast("string"))
+    with pytest.raises(StreamingQueryException, match="meant to fail"):
+        inventory.start_loading(unreadable, str(tmp_path / "failed")).awaitTermination()
+    assert session.conf.getAll == before
+
+
 def test_current_stock(spark, inbox, awkward_tables):
     folder = inbox("stock_readings").run_with_a_stop(inventory.start_current_stock).folder
     assert_matches_sql(inventory.read_current_stock(spark, folder), awkward_tables, plans.STREAM_LATEST_PER_KEY_SQL)
