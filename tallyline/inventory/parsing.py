@@ -7,6 +7,8 @@
 Every function takes a table or a stream with a ``line`` column, and keeps its other columns.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +28,47 @@ WELL_FORMED_ID = r"\A[A-Z]{3}[0-9]{6}\z"
 
 TIME_FIELD, ITEM_FIELD, DESCRIPTION_FIELD, QUANTITY_FIELD = range(4)
 
+_PARSED_TIME, _PARSED_QUANTITY = "_parsed_event_time", "_parsed_qty"
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     return keep_matching(lines, ID_PATTERN)
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """The records, with their ``fields`` and their verbatim ``item_id``."""
-    return key_by_field(parse_csv(lines), ITEM_FIELD, "item_id").where(_is_data_line())
+def parse_records(lines: DataFrame, *, keep_all: bool = False) -> DataFrame:
+    """The records, with their ``fields`` and their verbatim ``item_id``.
+
+    With ``keep_all`` the other lines stay, and their ``item_id`` is null.
+    """
+    keyed = key_by_field(parse_csv(lines, keep_all=keep_all), ITEM_FIELD, "item_id", keep_all=keep_all)
+    if keep_all:
+        return keyed.withColumn("item_id", F.when(_is_data_line(), F.col("item_id")))
+    return keyed.where(_is_data_line())
+
+
+def parse_ahead(records: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Parse those of ``event_time`` and ``qty`` that are in ``columns``, for records that will be cached.
+
+    No row is dropped yet. ``with_event_time`` and ``with_quantity`` do that, and need not parse again.
+    """
+    if "event_time" in columns:
+        records = assign_event_time(records, TIME_FIELD, _PARSED_TIME, keep_all=True)
+    if "qty" in columns:
+        records = int_measure(records, QUANTITY_FIELD, _PARSED_QUANTITY, keep_all=True)
+    return records
 
 
 def with_quantity(records: DataFrame) -> DataFrame:
     """The records that have a valid ``qty``."""
+    if _PARSED_QUANTITY in records.columns:
+        return records.withColumn("qty", F.col(_PARSED_QUANTITY)).where(F.isnotnull("qty"))
     return int_measure(records, QUANTITY_FIELD, "qty")
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
     """The records that have a valid ``event_time``."""
+    if _PARSED_TIME in records.columns:
+        return records.withColumn("event_time", F.col(_PARSED_TIME)).where(F.isnotnull("event_time"))
     return assign_event_time(records, TIME_FIELD)
 
 

@@ -1,28 +1,37 @@
 """The inventory report jobs: text files in, one text report out."""
 
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.inventory import reports
-from tallyline.inventory.parsing import data_lines, parse_records
+from tallyline.inventory.parsing import data_lines, parse_ahead, parse_records
+from tallyline.session import temporary_defaults
 from tallyline.sources.outputs import Output, check_outputs
 from tallyline.sources.paths import escape_glob, join_path, require_path
 from tallyline.sources.scratch import cached, scratch_scope, store
 from tallyline.sources.text import ARRIVAL_ORDER, read_folder_lines, read_lines, write_lines
 
+# Blocks are compressed as they go to disk. Encoding their columns first would hash every row's file path.
+_DISK_CACHE_DEFAULTS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @dataclass(frozen=True)
 class Report:
-    """How to get a report's rows: from parsed records, or else from raw lines that it passes on."""
+    """How to get a report's rows: from parsed records, or else from raw lines that it passes on.
+
+    ``parses`` names the typed columns that it takes from the records' fields.
+    """
 
     summary: str
     rows: Callable[[DataFrame], DataFrame]
     on_records: bool = True
+    parses: tuple[str, ...] = ()
 
     @property
     def text_column(self) -> str:
@@ -33,13 +42,20 @@ REPORTS = {
     "copy": Report("every line, unchanged", lambda lines: lines, on_records=False),
     "clean": Report("the data lines, without titles and headers", data_lines, on_records=False),
     "keyed_report": Report("every record under its item id", partial(reports.keyed_report, keep=ARRIVAL_ORDER)),
-    "event_time": Report("every record with its own time", partial(reports.event_time_report, keep=ARRIVAL_ORDER)),
-    "latest": Report("each item's last quantity to arrive", partial(reports.latest_report, arrival=ARRIVAL_ORDER)),
-    "quantity_total": Report("the sum of each item's quantities", reports.quantity_total_report),
-    "windowed_mean": Report("each item's mean per 30-day window", reports.windowed_mean_report),
+    "event_time": Report(
+        "every record with its own time", partial(reports.event_time_report, keep=ARRIVAL_ORDER), parses=("event_time",)
+    ),
+    "latest": Report(
+        "each item's last quantity to arrive", partial(reports.latest_report, arrival=ARRIVAL_ORDER), parses=("qty",)
+    ),
+    "quantity_total": Report("the sum of each item's quantities", reports.quantity_total_report, parses=("qty",)),
+    "windowed_mean": Report(
+        "each item's mean per 30-day window", reports.windowed_mean_report, parses=("event_time", "qty")
+    ),
     "pairwise_mean": Report(
         "each item's pairwise average per 30-day window, which weighs later arrivals more",
         partial(reports.pairwise_mean_report, arrival=ARRIVAL_ORDER),
+        parses=("event_time",),
     ),
 }
 
@@ -81,8 +97,9 @@ def run_reports(
     """Write each named report to ``output_path/<name>``, and return how many lines each holds.
 
     All names and paths are checked before anything is written. The input is listed once, so all
-    reports cover the same files even while new ones land. It is also parsed once: the records wait
-    on the executors' disks, and those of a lost executor are parsed again from the files.
+    reports cover the same files even while new ones land. If several need its records, it is also
+    read and parsed once: the rows wait on the executors' disks, and those of a lost executor are
+    parsed again from the files.
     """
     outputs = {name: Output(join_path(require_path(output_path), name)) for name in names}
     _check_request(spark, outputs, input_path)
@@ -108,15 +125,32 @@ def _check_request(spark: SparkSession, outputs: Mapping[str, Output], input_pat
 
 def _write_reports(lines: DataFrame, outputs: Mapping[str, Output]) -> dict[str, int]:
     chosen = {name: REPORTS[name] for name in outputs}
-    records = parse_records(lines).drop("line")
     is_shared = sum(report.on_records for report in chosen.values()) > 1
-    with scratch_scope(), cached(records, StorageLevel.DISK_ONLY) if is_shared else nullcontext():
+    sources = _read_once(lines, chosen.values()) if is_shared else nullcontext((lines, parse_records(lines)))
+    with scratch_scope(), sources as (all_lines, records):
         return {
-            name: _write_counted(report, records if report.on_records else lines, outputs[name])
+            name: _write_counted(report, records if report.on_records else all_lines, outputs[name])
             for name, report in chosen.items()
         }
 
 
+@contextmanager
+def _read_once(lines: DataFrame, chosen: Collection[Report]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The lines and their records, with all that the chosen reports need of them cached by one scan."""
+    needs_lines = not all(report.on_records for report in chosen)
+    typed_columns = {column for report in chosen for column in report.parses}
+    parsed = parse_ahead(parse_records(lines, keep_all=needs_lines), typed_columns)
+    if needs_lines:
+        # A line that is just its fields with commas between need not be stored beside them.
+        rejoined = F.concat_ws(",", "fields")
+        parsed = parsed.withColumn("line", F.nullif("line", rejoined))
+        lines = parsed.select(*ARRIVAL_ORDER, F.coalesce("line", rejoined).alias("line"))
+    else:
+        parsed = parsed.drop("line")
+    with temporary_defaults(lines.sparkSession, _DISK_CACHE_DEFAULTS), cached(parsed, StorageLevel.DISK_ONLY):
+        yield lines, parsed.where(F.isnotnull("item_id")).drop("line")
+
+
 def _write_counted(report: Report, source: DataFrame, output: Output) -> int:
     rows = report.rows(source)
     order = [column for column in ARRIVAL_ORDER if output.is_file and column in rows.columns]

@@ -1,6 +1,7 @@
 """From lines to typed records. These steps shuffle nothing and also run on streams.
 
-Each keeps the columns it is given, adds its own, and drops the rows it cannot parse.
+Each keeps the columns it is given, adds its own, and drops the rows it cannot parse. With
+``keep_all`` those rows stay, and get a null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,19 +25,20 @@ def keep_matching(lines: DataFrame, pattern: str, column: str = "line") -> DataF
     return lines.where(F.col(column).rlike(pattern))
 
 
-def parse_csv(lines: DataFrame, column: str = "line") -> DataFrame:
+def parse_csv(lines: DataFrame, column: str = "line", *, keep_all: bool = False) -> DataFrame:
     """Add ``fields``, the line read as one strict CSV record of any width."""
-    return _keep_parsed(lines, "fields", csv_fields(column))
+    return _keep_parsed(lines, "fields", csv_fields(column), keep_all)
 
 
-def key_by_field(records: DataFrame, position: int, name: str = "key") -> DataFrame:
+def key_by_field(records: DataFrame, position: int, name: str = "key", *, keep_all: bool = False) -> DataFrame:
     """Add the field at ``position``, counted from 0, as a key. It is taken verbatim, even if empty."""
-    return records.withColumn(name, F.get("fields", position)).where(F.col(name).isNotNull())
+    keyed = records.withColumn(name, F.get("fields", position))
+    return keyed if keep_all else keyed.where(F.col(name).isNotNull())
 
 
-def int_measure(records: DataFrame, position: int, name: str = "value") -> DataFrame:
+def int_measure(records: DataFrame, position: int, name: str = "value", *, keep_all: bool = False) -> DataFrame:
     """Add the field at ``position`` as a 64-bit integer."""
-    return _keep_parsed(records, name, parse_integer(F.get("fields", position)))
+    return _keep_parsed(records, name, parse_integer(F.get("fields", position)), keep_all)
 
 
 def float_measure(records: DataFrame, position: int, name: str = "value") -> DataFrame:
@@ -44,10 +46,13 @@ def float_measure(records: DataFrame, position: int, name: str = "value") -> Dat
     return int_measure(records, position, name).withColumn(name, F.col(name).cast("float"))
 
 
-def assign_event_time(records: DataFrame, position: int, name: str = "event_time") -> DataFrame:
+def assign_event_time(
+    records: DataFrame, position: int, name: str = "event_time", *, keep_all: bool = False
+) -> DataFrame:
     """Add the field at ``position`` as the record's event time, to the millisecond."""
-    return _keep_parsed(records, name, parse_time(F.get("fields", position)))
+    return _keep_parsed(records, name, parse_time(F.get("fields", position)), keep_all)
 
 
-def _keep_parsed(df: DataFrame, name: str, value: Column) -> DataFrame:
-    return with_parsed(df, **{name: value}).where(F.col(name).isNotNull())
+def _keep_parsed(df: DataFrame, name: str, value: Column, keep_all: bool) -> DataFrame:
+    parsed = with_parsed(df, **{name: value})
+    return parsed if keep_all else parsed.where(F.col(name).isNotNull())

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tallyline.jobs import loading
+from tallyline.jobs import reports as report_jobs
 from tallyline.jobs.reports import REPORTS, STANDARD_REPORTS, publish_reports, run_report, run_reports
 from tallyline.jobs.word_counts import run_windowed_word_count, run_word_count
+from tallyline.sources.text import write_lines
 from tests.made_up import LARGEST
 from tests.support import rows, write_files, written_lines
 
@@ -88,6 +90,41 @@ def test_several_reports_in_one_run(spark, reports, out):
         assert sorted(written_lines(out / name)) == sorted(EXPECTED[name])
 
 
+def test_reports_of_one_run_neither_read_nor_parse_again(spark, reports, out, monkeypatch):
+    plans = []
+
+    def write_and_note_plan(df, *args, **options):
+        # The cached table's own plan is printed below it, and runs only once.
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().partition("InMemoryRelation"))
+        return write_lines(df, *args, **options)
+
+    monkeypatch.setattr(report_jobs, "write_lines", write_and_note_plan)
+    run_reports(spark, reports, str(out))
+    assert [source for _, source, _ in plans] == ["InMemoryRelation"] * len(STANDARD_REPORTS)
+    assert not any("Generate" in steps for steps, _, _ in plans)
+
+
+def test_odd_lines_give_the_same_reports_together_as_alone(spark, tmp_path, out):
+    # Made up: blank, short, quoted, repeated and Latin-1 lines, and ids outside the item field.
+    lines = [
+        *(b"", b",", b",,,", b"NUT000001", b"NUT000001,", b'"NUT000001","",,"3"', b'NUT000001,a"b,x,1'),
+        *[b"2024-02-20T08:00:00,NUT000001,a|b,10,,"] * 2,
+        b"2024-02-20T08:00:00,no id,Nuts,10",
+        b"2024-02-20T08:00:00,,see NUT000001,4",
+        b"2024-02-30T08:00:00,NUT000001,Mir\xf3,8",
+        b'2024-02-21T08:00:00,"NUT000001",lone\rreturn,',
+        b"\xff\xfe,\xf0",
+    ]
+    content = b"".join(line + b"\n" for line in lines)
+    source = tmp_path / "export.csv"
+    source.write_bytes(content)
+    publish_reports(spark, str(tmp_path), source.name, {name: str(out / name) for name in REPORTS})
+    assert (out / "copy").read_bytes() == content
+    for name in REPORTS:
+        run_report(spark, name, str(source), str(tmp_path / "alone"), single_file=True)
+        assert (out / name).read_bytes() == (tmp_path / "alone").read_bytes(), name
+
+
 def test_reports_on_an_empty_file_are_empty(spark, tmp_path, out):
     empty = write_files(tmp_path / "in", {"empty.csv": ""})
     assert run_reports(spark, empty, str(out), list(REPORTS)) == dict.fromkeys(REPORTS, 0)
