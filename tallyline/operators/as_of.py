feed_stock_at_report_time: stop rereading the merged history

Symptom: The as-of join stored reports and feed as one history and then read all of it four times.
Evidence: Counting it, sampling it, summing up the slices of hot items and the shuffle each scanned 4,330,766 rows, in which three feed columns were stored twice.
Fix: The history is stored in flat columns and is counted and sampled by that same write. Only the shuffle reads all of it, and the slices are summed up from the feed rows alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 623 -> 575 s, shuffle 1.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2403 -> 2071 s, shuffle 9.24 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 29.63 -> 14.99 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 572 -> 600 s, shuffle 1.53 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.41 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.history import last_before, scan_history
-from tallyline.sources.scratch import materialize
 
 
 def as_of_join(
@@ -27,11 +26,16 @@ def as_of_join(
     Both tables are merged into one history per key, along which the last row of ``right`` is carried.
     No pairs of rows are formed, and a hot key is cut into slices.
     """
-    carried = F.struct(*(column for column in right.columns if column not in keys))
-    offered = right.dropna(subset=[*keys, time]).select(
-        *keys, time, F.lit(False).alias("_is_left"), F.struct(*tie_order).alias("_tie"), carried.alias("_offer")
-    )
+    renamed = {column: f"_offered_{column}" for column in right.columns if column not in (*keys, time)}
+    offered = right.dropna(subset=[*keys, time]).withColumnsRenamed(renamed).withColumn("_is_left", F.lit(False))
     merged = left.withColumn("_is_left", F.lit(True)).unionByName(offered, allowMissingColumns=True)
-    order = [time, "_is_left", "_tie", *identity]
-    scanned = scan_history(materialize(merged), keys, order, **{name: last_before("_offer")})
+    order = [time, "_is_left", *(renamed.get(column, column) for column in tie_order), *identity]
+
+    # The struct is built as the history is read back, so that no value is stored twice.
+    values = {column: F.col(stored) for column, stored in renamed.items()}
+    values[time] = F.col(time).cast(right.schema[time].dataType)
+    offer = F.struct(*(values[column].alias(column) for column in right.columns if column not in keys))
+    is_offer = ~F.col("_is_left")
+    scans = {name: last_before(F.when(is_offer, offer))}
+    scanned = scan_history(merged, keys, order, store=True, has_values=is_offer, **scans)
     return scanned.where("_is_left").select(*left.columns, name)

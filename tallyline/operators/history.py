@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import ColumnOrName, as_column
 from tallyline.operators.joins import join_on_keys, slice_count
+from tallyline.session import temporary_defaults
+from tallyline.sources.scratch import materialize_measured
 
 MIN_SLICE_ROWS = 4096
 
@@ -90,7 +92,14 @@ def sum_of_all(value: ColumnOrName) -> Scan:
 
 
 def scan_history(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, backwards: bool = False, **scans: Scan
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    backwards: bool = False,
+    store: bool = False,
+    has_values: Column | None = None,
+    **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, going through each key's rows by ``order``, or ``backwards``.
 
@@ -98,12 +107,15 @@ def scan_history(
     other. They come back as one row, and the added column ``copies`` says how many it stands for.
     No cut can part copies, so where they pile up beyond a slice they are counted before the shuffle.
 
-    ``df`` is read up to four times; ``materialize`` it first unless it is a plain scan.
+    ``df`` is read up to four times, which suits only a plain scan. With ``store`` it is computed once,
+    counted and sampled as it is materialized, and read back at most twice. If the values of all scans
+    are null except where ``has_values`` holds, only those rows are read to sum up the slices.
     """
     if not keys:
         # Catalyst would fold a literal key and turn the joins below into nested loops.
         keyed = df.withColumn("_whole", F.hash(*order) % 1)
-        return scan_history(keyed, ["_whole"], order, backwards=backwards, **scans).drop("_whole")
+        whole = scan_history(keyed, ["_whole"], order, backwards=backwards, store=store, has_values=has_values, **scans)
+        return whole.drop("_whole")
 
     direction = F.desc if backwards else F.asc
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order))
@@ -118,28 +130,38 @@ def scan_history(
         firsts = rows.withColumns(scanned | merging).where("_is_first_copy")
         return firsts.withColumn("copies", F.col("_n_copies")).drop(*merging)
 
-    single_rows = df.withColumn("copies", F.lit(1).cast("long"))
-    cuts = _find_cuts(single_rows, keys, order, backwards)
+    df, sample = _materialize_sampled(df) if store else (df, _Sample(df, 1, df.count()))
+    single_rows = _as_single_rows(df)
+    cuts = _find_cuts(sample, keys, order, backwards)
     if cuts is None:
         return scan_slices(single_rows.withColumn("_slice", F.lit(0))).drop("_slice")
 
     rows = df.groupBy(*df.columns).agg(F.count("*").alias("copies")) if cuts.piled else single_rows
     rows = scan_slices(cuts.assign(rows, "left"))
     # There are at most twice as many slices of hot keys as cuts, which bounds this broadcast.
-    rows = join_on_keys(rows, _carries(single_rows, cuts, scans), [*keys, "_slice"], broadcast=True)
+    rows = join_on_keys(rows, _carries(single_rows, cuts, scans, has_values), [*keys, "_slice"], broadcast=True)
     joined = {name: scan.join(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
     return rows.withColumns(joined).drop("_slice", *(f"_carried_{name}" for name in scans))
 
 
-def _carries(rows: DataFrame, cuts: "_Cuts", scans: dict[str, Scan]) -> DataFrame:
+def _as_single_rows(df: DataFrame) -> DataFrame:
+    return df.withColumn("copies", F.lit(1).cast("long"))
+
+
+def _carries(rows: DataFrame, cuts: "_Cuts", scans: dict[str, Scan], has_values: Column | None) -> DataFrame:
     """For each slice of a hot key, what each scan carries into it from the key's other slices."""
 
     def last(column: Column) -> Column:
         position = F.when(column.isNotNull(), F.struct(*cuts.order))
         return F.min_by(column, position) if cuts.backwards else F.max_by(column, position)
 
-    whole_slices = any(scan.needs_whole_slices for scan in scans.values())
-    hot_rows = cuts.assign(rows, "inner") if whole_slices else cuts.slice_ends()
+    if not any(scan.needs_whole_slices for scan in scans.values()):
+        hot_rows = cuts.slice_ends()
+    elif has_values is None:
+        hot_rows = cuts.assign(rows, "inner")
+    else:
+        # A slice without values of its own still needs what is carried into it.
+        hot_rows = cuts.assign(rows.where(has_values), "inner").unionByName(cuts.slices(), allowMissingColumns=True)
     over_slices = Window.partitionBy(*cuts.keys).orderBy(F.desc("_slice") if cuts.backwards else "_slice")
     carried = {f"_carried_{name}": scan for name, scan in scans.items()}
     return (
@@ -164,6 +186,10 @@ class _Cuts:
     most_per_key: int
     piled: bool
 
+    def slices(self) -> DataFrame:
+        """The key and number of every slice."""
+        return self.by_key.select(*self.keys, F.explode(F.sequence(F.lit(0), F.array_size("_cuts"))).alias("_slice"))
+
     def slice_ends(self) -> DataFrame:
         """The row that ends each slice, and an empty one for each key's final slice, which no cut ends."""
         final = F.lit(0) if self.backwards else F.array_size("_cuts")
@@ -182,16 +208,35 @@ class _Cuts:
         return rows.drop("_cuts")
 
 
-def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], backwards: bool) -> _Cuts | None:
+@dataclass(frozen=True)
+class _Sample:
+    """A random ``share`` of a table of ``n_rows`` rows."""
+
+    rows: DataFrame
+    share: float
+    n_rows: int
+
+
+def _materialize_sampled(df: DataFrame) -> tuple[DataFrame, _Sample]:
+    """Store and count ``df``, with the largest share that ``_find_cuts`` can ask for in a folder of its own."""
+    share = min(_SAMPLES_PER_SLICE / MIN_SLICE_ROWS, 1)
+    marked = df.withColumn("_is_drawn", F.rand(seed=0) < share)
+    # With a file open for each folder, a task need not sort its rows first.
+    with temporary_defaults(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+        stored, size = materialize_measured(marked, ["_is_drawn"], rows=F.count("*"))
+    return stored.drop("_is_drawn"), _Sample(stored.where("_is_drawn").drop("_is_drawn"), share, size["rows"])
+
+
+def _find_cuts(sample: _Sample, keys: Sequence[str], order: Sequence[str], backwards: bool) -> _Cuts | None:
     """Take every 32nd sampled row of a key as a cut. A key too small to fill a slice gets none."""
+    df, n_rows = _as_single_rows(sample.rows), sample.n_rows
     spark = df.sparkSession
-    n_rows = df.count()
     if n_rows <= MIN_SLICE_ROWS:
         return None
     slice_rows = max(n_rows // slice_count(spark), MIN_SLICE_ROWS)
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     found = (
-        df.sample(fraction=samples_per_slice / slice_rows, seed=0)
+        df.sample(fraction=samples_per_slice / slice_rows / sample.share, seed=0)
         .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_nth") % samples_per_slice == 0)
         .groupBy(*keys)

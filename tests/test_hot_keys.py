@@ -1,6 +1,7 @@
 """The steps that split hot keys give what a plain loop gives, and really do split them."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import median_low
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import joins
+from tallyline.operators.as_of import as_of_join
 from tallyline.operators.batches import map_pieces, thin_out_copies
 from tallyline.operators.history import last_before, max_before, previous, scan_history, sum_before, sum_of_all
 from tallyline.operators.joins import attach_summary
@@ -123,6 +125,46 @@ def test_a_hot_key_at_one_instant_is_spread_over_the_tasks(unmerged_partitions,
     assert "NestedLoop" not in physical_plan(scanned)
 
 
+@pytest.mark.parametrize(("sliced", "n_copies"), [(False, 2), (True, 1), (True, 40)])
+def test_an_as_of_join_matches_a_loop(spark, request, events, sliced, n_copies):
+    if sliced:
+        request.getfixturevalue("tiny_slices")
+    asked = [event[:3] for event in events] + [("hot", None, 601)]
+    # So few rows are offered that most slices have none of their own.
+    offered = [("hot", 3, 1), ("hot", 3, 2), ("hot", 3, None), ("hot", 11, 3), ("cold 0", 0, 4)]
+    unmatchable = [(None, 0, 5), ("hot", None, 6), ("other", 0, 7)]
+    left = frame(spark, asked[1:] + asked[:1] * n_copies, "key string, time int, id int")
+    right = frame(spark, offered * n_copies + unmatchable, "key string, time int, version int")
+    joined = as_of_join(left, right, ["key"], "time", ["id"], ["version"], "found")
+
+    def newest(key, time):
+        earlier = [row[1:] for row in offered if row[0] == key and time is not None and row[1] <= time]
+        return max(earlier, key=lambda row: (row[0], row[1] or 0), default=(None, None))
+
+    assert_rows(joined.select("id", "found.*"), [(number, *newest(key, time)) for key, time, number in asked])
+
+
+def test_an_as_of_join_reads_its_whole_history_only_to_shuffle_it(spark, monkeypatch):
+    ids = spark.range(20_000)
+    table = ids.select(F.lit("hot").alias("key"), F.col("id").alias("time"), "id")
+    count, sample = type(ids).count, type(ids).sample
+    looked_at = []
+    monkeypatch.setattr(type(ids), "count", lambda df: looked_at.append(df) or count(df))
+    monkeypatch.setattr(type(ids), "sample", lambda df, **options: looked_at.append(df) or sample(df, **options))
+    joined = as_of_join(table, table, ["key"], "time", ["id"], ["id"], "found")
+    assert sum(map(count, looked_at)) < 1000
+    scan_filters = re.findall(r"FileScan .*DataFilters: \[(.*?)]", physical_plan(joined))
+    assert sorted("NOT _is_left" in filters for filters in scan_filters) == [False, True]
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_the_sample_of_a_stored_history_spreads_a_hot_key(unmerged_partitions, keys):
+    df = unmerged_partitions.range(400_000).withColumn("key", F.col("id") * (F.col("id") % 2))
+    scanned = scan_history(df, keys, ["id"], store=True, before=sum_before("id"))
+    assert scanned.columns == ["id", "key", "copies", "before"]
+    assert largest_share(scanned, "before") < 0.25
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_lower_median(spark, events):
     histogram = Counter((key, value) for key, _, _, value, _ in events) + Counter([("two", 1), ("two", 8)])
